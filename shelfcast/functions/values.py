@@ -22,9 +22,12 @@ def is_finite(value: Column | str) -> Column:
 
 
 def floor_at_zero(value: Column | str) -> Column:
-    """Zero in place of a negative value. ``greatest`` would also turn null into zero."""
-    column = as_column(value)
-    return F.when(column < 0, 0.0).otherwise(column)
+    """Zero in place of a negative value.
+
+    ``greatest`` skips nulls, so they pass through it as NaN. A ``when`` would be plainer, but would copy
+    ``value``, often a large expression, into the plan twice.
+    """
+    return nan_to_null(F.greatest(F.lit(0.0), F.coalesce(value, F.lit(math.nan))))
 
 
 def to_log_scale(sales: Column | str) -> Column:

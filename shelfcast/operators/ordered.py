@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.operators.joins import lookup
+from shelfcast.session import shuffle_partitions
 from shelfcast.sources.scratch import materialize
 
 GROUP_LIMIT_SETTING = "spark.shelfcast.maxGroupRows"
@@ -136,8 +137,8 @@ def _slice_large_groups(
 
     Spark chooses range bounds anew in every job, so the sliced rows must be consumed by a single one.
     """
-    settings = frame.sparkSession.conf
-    limit = int(settings.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+    spark = frame.sparkSession
+    limit = int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
     share = min(1.0, _PROBE_ROWS / limit)
     sizes = frame.select(*keys).sample(share, seed=0).groupBy(*keys).count()
     large = sizes.where(F.col("count") > limit * share).select(*keys)
@@ -146,6 +147,6 @@ def _slice_large_groups(
 
     # Both sides must see the same list of groups, or rows would be lost or doubled.
     large = materialize(large)
-    slices = _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
     ranges = lookup(frame, large, keys, "left_semi").repartitionByRange(slices, *keys, *order)
     return lookup(frame, large, keys, "left_anti"), ranges.withColumn(_SLICE, F.spark_partition_id())

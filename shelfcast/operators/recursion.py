@@ -1,10 +1,15 @@
 """Multi-day forecasts in which each day's forecast feeds the lags of the next.
 
 Series don't affect each other, so each is packed into one row and advanced there, without a shuffle
-between steps. The row holds ``path``, the recent sales followed by the forecasts so far, and ``queue``,
-the requests in order. Requests of one day share their lag inputs, and only the last few of them can
-reach a later day's lags. Only those are queued, so the row's size is bounded by the horizon however
-often a day is requested. The inputs found for each day are then joined back to all of its requests.
+between steps. The row holds three arrays:
+
+* ``path``: the series' recent sales, followed by the forecasts made so far;
+* ``queue``: its requests in order;
+* ``known``: for each of them, how many values of the path lie before its day.
+
+Requests of one day share their lag inputs, and only the last few of them can reach a later day's lags.
+Only those are queued, so the row's size is bounded by the horizon however often a day is requested.
+The inputs found for each day are then joined back to all of its requests.
 """
 
 from collections.abc import Sequence
@@ -20,6 +25,7 @@ from shelfcast.operators.lags import with_recent_sales
 from shelfcast.operators.log_linear import LogLinearScorer
 from shelfcast.operators.ordered import last_rows
 from shelfcast.panel import ROW_ORDER, SERIES
+from shelfcast.session import shuffle_partitions
 from shelfcast.sources.scratch import materialize
 
 # How many steps are chained into one query before their result is written down.
@@ -63,44 +69,43 @@ def forecast_one_step(
     ``actuals`` follows ``history`` in time and has a row for every requested series and date.
     """
     packed = _pack(history, actuals.select(*SERIES, *ROW_ORDER, "sales"), SERIES)
-    return _score(requests.drop(*LAG_FEATURES), packed.withColumn("path", F.concat("path", "queue.sales")), SERIES, model)
+    paths = packed.withColumn("path", F.concat("path", "queue.sales"))
+    return _score(requests.drop(*LAG_FEATURES), paths, SERIES, model)
 
 
 def _pack(history: DataFrame, requests: DataFrame, keys: Sequence[str]) -> DataFrame:
     details = [name for name in requests.columns if name not in (*keys, *ROW_ORDER)]
+    # A packed row is small but costly to advance. A fixed count keeps Spark from merging partitions by size.
     queues = (
         last_rows(requests, [*keys, "date"], ["id"], REACH)
+        .repartition(shuffle_partitions(requests.sparkSession), *SERIES)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct(*ROW_ORDER, *details))).alias("queue"))
     )
-    started = with_recent_sales(queues, history)
-    return started.selectExpr(*keys, "queue", "size(recent_sales) AS origin", "recent_sales AS path")
-
-
-def _inputs_on(day: Column, path: Column) -> dict[str, Column]:
-    """Lag inputs from the part of ``path`` that lies before ``day``."""
-    queued_earlier = F.array_position("queue.date", day).cast("int") - 1
-    return lag_inputs(path, F.col("origin") + queued_earlier)
+    known = "transform(days, day -> size(recent_sales) + int(array_position(days, day)) - 1)"
+    started = with_recent_sales(queues, history).withColumn("days", F.col("queue.date"))
+    return started.selectExpr(*keys, "queue", f"{known} AS known", "recent_sales AS path")
 
 
 def _advance_by_formula(packed: DataFrame, scorer: LogLinearScorer) -> DataFrame:
     """A formula can be evaluated inside a fold, so one pass covers a horizon of any length."""
 
-    def step(path: Column, day: Column) -> Column:
-        inputs = list(_inputs_on(day, path).values())
+    def step(path: Column, known: Column) -> Column:
+        inputs = list(lag_inputs(path, known).values())
         return F.array_append(path, from_log_scale(scorer.log_forecast(inputs)))
 
-    return scorer.with_coefficients(packed).withColumn("path", F.aggregate("queue.date", "path", step))
+    return scorer.with_coefficients(packed).withColumn("path", F.aggregate("known", "path", step))
 
 
 def _advance_by_model(packed: DataFrame, model: LagModel) -> DataFrame:
     """Score the next queued request of every series at once, until all queues are worked off."""
     carried = [name for name in packed.columns if name != "path"]
-    waiting = F.expr("origin + size(queue) - size(path)")
+    waiting = F.expr("known[0] + size(known) - size(path)")
     # A series that is done scores its last request again, so that the model never meets an empty row.
-    next_request = F.element_at("queue", -F.greatest(waiting, F.lit(1))).alias("request")
-    inputs = [value.alias(name) for name, value in _inputs_on(F.col("request.date"), F.col("path")).items()]
-    longer_path = F.array_append("path", from_log_scale("prediction"))
+    from_end = -F.greatest(waiting, F.lit(1))
+    next_up = [F.element_at("queue", from_end).alias("request"), F.element_at("known", from_end).alias("visible")]
+    inputs = [value.alias(name) for name, value in lag_inputs(F.col("path"), F.col("visible")).items()]
+    longer_path = F.concat("path", F.array(from_log_scale("prediction")))
     next_path = F.when(waiting > 0, longer_path).otherwise(F.col("path")).alias("path")
 
     active, finished = materialize(packed), []
@@ -109,13 +114,13 @@ def _advance_by_model(packed: DataFrame, model: LagModel) -> DataFrame:
             written = materialize(active)
             finished.append(written.where(waiting == 0))
             active = written.where(waiting > 0)
-        rows = active.select("*", next_request).select(*carried, "path", "request.*", *inputs)
+        rows = active.select("*", *next_up).select(*carried, "path", "request.*", *inputs)
         active = model.transform(rows).select(*carried, next_path)
     return union_all([*finished, materialize(active)])
 
 
 def _score(requests: DataFrame, paths: DataFrame, keys: Sequence[str], model: LagModel) -> DataFrame:
-    days = paths.withColumn("date", F.explode(F.array_distinct("queue.date")))
-    inputs = days.withColumns(_inputs_on(F.col("date"), F.col("path"))).select(*keys, "date", *LAG_FEATURES)
+    days = paths.selectExpr(*keys, "path", "inline_outer(array_distinct(arrays_zip(queue.date, known)))")
+    inputs = days.withColumns(lag_inputs(F.col("path"), F.col("known"))).drop("path", "known")
     scored = model.transform(lookup(requests, inputs, [*keys, "date"]))
     return scored.select(*requests.columns, *LAG_FEATURES, from_log_scale("prediction").alias("forecast_sales"))

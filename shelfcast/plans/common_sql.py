@@ -3,8 +3,8 @@
 Statements read the input tables as views of the same names, and assume the jobs' default parameters.
 """
 
-HISTORY = "(SELECT * REPLACE (nullif(sales, 'NaN'::DOUBLE) AS sales) FROM daily_sales)"
-UPDATES = "(SELECT * REPLACE (nullif(sales, 'NaN'::DOUBLE) AS sales) FROM sales_updates)"
+HISTORY = "(SELECT * REPLACE (IF(isnan(sales), NULL, sales) AS sales) FROM daily_sales)"
+UPDATES = "(SELECT * REPLACE (IF(isnan(sales), NULL, sales) AS sales) FROM sales_updates)"
 EARLIER = f"(SELECT * FROM {HISTORY} WHERE date < DATE '2017-08-01')"
 LATER = f"(SELECT * FROM {HISTORY} WHERE date >= DATE '2017-08-01')"
 HOLDOUT = f"(SELECT * FROM {LATER} WHERE sales IS NOT NULL)"

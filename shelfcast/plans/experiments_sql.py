@@ -3,7 +3,7 @@
 from shelfcast.plans.common_sql import RUN_STAMP, correlation, latest, rmsle
 
 _RUNS = """(
-    SELECT * REPLACE (nullif(cv_rmsle, 'NaN'::DOUBLE) AS cv_rmsle, nullif(lb_rmsle, 'NaN'::DOUBLE) AS lb_rmsle)
+    SELECT * REPLACE (IF(isnan(cv_rmsle), NULL, cv_rmsle) AS cv_rmsle, IF(isnan(lb_rmsle), NULL, lb_rmsle) AS lb_rmsle)
     FROM run_log
 )"""
 

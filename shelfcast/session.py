@@ -18,6 +18,14 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Keep one quantile sketch per family in memory, instead of sorting beyond 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Stream state grows with the messages seen, so keep it on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # List a batch of small uploads with a few tasks, not with one task per file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # Let Spark remove the checkpoints of a tree fit once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -29,6 +37,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session has been sized to shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], workers: int = 8
 ) -> list[Result]:

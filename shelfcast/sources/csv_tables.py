@@ -1,5 +1,6 @@
 """Typed tables in CSV files with a header. A table is one file or a folder of parts."""
 
+import csv
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -21,14 +22,9 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, target: Location) -> None:
-    """Write ``rows`` to a new folder of CSV parts, each with a header."""
-    rows.write.options(**_DIALECT).csv(target.path)
-
-
-def read_header(source: Location) -> list[str]:
-    """The column names of a CSV table, in file order."""
-    return source.spark.read.options(**_DIALECT, multiLine=True).csv(source.path).columns
+def write_csv(rows: DataFrame, target: Location, rows_per_file: int = 2_000_000) -> None:
+    """Write ``rows`` to a new folder of CSV parts, each with a header and small enough for one task to read."""
+    rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(target.path)
 
 
 def read_csv(source: Location, columns: Mapping[str, str]) -> DataFrame:
@@ -37,15 +33,17 @@ def read_csv(source: Location, columns: Mapping[str, str]) -> DataFrame:
     A missing column raises here. A malformed line or an unreadable value fails the job that reads it,
     with a message that names the file, the column and the text.
     """
-    header = read_header(source)
-    if missing := [name for name in columns if name not in header]:
+    first_line = "".join(row.value for row in source.spark.read.text(source.path, lineSep="\n").take(1))
+    header = next(csv.reader([first_line]))
+    if missing := [name for name in columns if header.count(name) != 1]:
         raise ValueError(f"{source} must have exactly one column named {', '.join(missing)}: found {header}")
-    texts = (
-        source.spark.read.schema(StructType([StructField(name, StringType()) for name in header]))
-        .options(**_DIALECT, enforceSchema=False, mode="FAILFAST", multiLine=not _should_split(source))
-        .csv(source.path)
-    )
-    return texts.select(*(_typed(name, data_type, source) for name, data_type in columns.items()))
+
+    reader = source.spark.read.schema(StructType([StructField(name, StringType()) for name in header]))
+    reader = reader.options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
+    if not _should_split(source):
+        # Left to detect the line ending, the parser would also rewrite the line breaks inside values.
+        reader = reader.options(multiLine=True, lineSep="\r\n" if first_line.endswith("\r") else "\n")
+    return reader.csv(source.path).select(*(_typed(name, kind, source) for name, kind in columns.items()))
 
 
 def _should_split(source: Location) -> bool:

@@ -34,6 +34,14 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Spark's reliable checkpoint, in the shared folder. Lighter to scan than a table, but without a size."""
+    context = frame.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_shared_root(frame.sparkSession))
+    return frame.checkpoint()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if root := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():

@@ -38,4 +38,5 @@ def upload_stream(spark: SparkSession, folder: str, files_per_batch: int = DEFAU
 
 
 def _reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark ignores a file whose time is over a week before that of the newest one.
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

@@ -41,5 +41,9 @@ class SeriesState(BatchwiseJob):
         )
         self.state.add(counts.join(recent, list(SERIES)).withColumns(lag_inputs(F.col("recent.sales"))), tag)
 
+    def recent_history(self) -> DataFrame:
+        """The kept rows. A recursive forecast gives the same result from them as from the whole history."""
+        return self.state.read().select(*SERIES, F.inline("recent"))
+
     def result(self) -> DataFrame:
         return self.state.read().select(*SERIES, "rows_seen", "last_date", *LAG_FEATURES)
