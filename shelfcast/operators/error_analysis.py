@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.metrics import log_error, rmsle, root_mean_square
-from shelfcast.functions.values import floor_at_zero, is_promoted, to_log_scale
+from shelfcast.functions.values import floor_at_zero, from_log_scale, is_promoted, to_log_scale
 from shelfcast.operators.holdout import split_at
 from shelfcast.operators.joins import lookup, union_all
 from shelfcast.operators.lags import recent_rows
@@ -83,6 +83,13 @@ def blend_weights(scored: DataFrame, first: str, second: str) -> DataFrame:
     return moments.where("scored_rows > 0").selectExpr("family", "scored_rows", "weight", blend_error)
 
 
+def blend(forecasts: DataFrame, weights: DataFrame, first: str, second: str) -> DataFrame:
+    """Add the family's ``weight`` from ``blend_weights``, else 1, and the blended forecast as ``sales``."""
+    weighted = lookup(forecasts, weights.select("family", "weight"), ["family"]).fillna(1.0, "weight")
+    mixed = F.col("weight") * to_log_scale(first) + (1 - F.col("weight")) * to_log_scale(second)
+    return weighted.withColumn("sales", from_log_scale(mixed))
+
+
 def with_intervals(
     forecasts: DataFrame, scored: DataFrame, forecast: str, low_percent: int = 10, high_percent: int = 90
 ) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import day_of_week
 from shelfcast.functions.values import floor_at_zero
 from shelfcast.operators.joins import lookup
-from shelfcast.sources.scratch import materialize
 
 # The columns that rows must share to fall into one group. The empty level takes all rows.
 Level = tuple[str, ...]
@@ -55,13 +54,16 @@ def level_table(cells: DataFrame, levels: Levels) -> DataFrame:
 
 @dataclass(frozen=True)
 class Fallback:
-    """The rule "take the mean of the first level that has one", as columns for ``GroupTotals.apply``."""
+    """The rule "take the mean of the first level that has one", as columns for ``GroupTotals.apply``.
+
+    ``measure`` is the position of a measure in the fit, or the name of a column that holds it per row.
+    """
 
     levels: Levels
-    measure: str = "sales"
+    measure: int | str = 0
 
     def mean(self) -> Column:
-        return F.coalesce(*self._names("mean"))
+        return _first_of(self._per_level("mean"))
 
     def forecast(self) -> Column:
         """The mean, floored at zero after the choice: a negative mean answers, and gives 0."""
@@ -69,15 +71,14 @@ class Fallback:
 
     def support(self) -> Column:
         """The number of values behind the mean; 0 if no level answers."""
-        return F.coalesce(*self._names("support"), F.lit(0))
+        return _first_of([*self._per_level("support"), "0"])
 
     def level(self) -> Column:
         """The position, from 1, of the level that answers."""
-        numbered = enumerate(self._names("mean"), 1)
-        return F.coalesce(*(F.when(F.isnotnull(name), number) for number, name in numbered))
+        return _first_of(f"IF({mean} IS NULL, NULL, {n})" for n, mean in enumerate(self._per_level("mean"), 1))
 
-    def _names(self, statistic: str) -> list[str]:
-        return [_joined_name(self.measure, statistic, level) for level in self.levels]
+    def _per_level(self, statistic: str) -> list[str]:
+        return [f"get({_joined_name(statistic, level)}, {self.measure})" for level in self.levels]
 
 
 @dataclass(frozen=True)
@@ -89,14 +90,14 @@ class GroupTotals:
 
     @classmethod
     def fit(cls, rows: DataFrame, levels: Levels, measures: Mapping[str, Column] | None = None) -> Self:
-        """Sum each level from the nearest finer one. Spark then runs every shared shuffle only once."""
-        cells = sum_cells(rows, levels, measures)
-        names = tuple(measures or ("sales",))
-        if len(names) > 1:
-            # Lookups that need different measures would be pruned apart, each with a scan of its own.
-            cells = materialize(cells)
+        """Totals for use in one query, within which Spark runs every shared shuffle only once."""
+        return cls.from_cells(sum_cells(rows, levels, measures), levels)
 
+    @classmethod
+    def from_cells(cls, cells: DataFrame, levels: Levels) -> Self:
+        """Sum each level from the nearest finer one, starting at the ``sum_cells`` of the same levels."""
         keys = level_keys(levels)
+        names = [column.removesuffix("_total") for column in cells.columns[len(keys) :: 2]]
         sums = [F.sum(column).alias(column) for column in cells.columns[len(keys) :]]
         built = {frozenset(keys): cells}
         for level in sorted(levels, key=len, reverse=True):
@@ -119,12 +120,14 @@ class GroupTotals:
         return joined.select(*kept, *(column.alias(name) for name, column in columns.items()))
 
     def _statistics(self, level: Level) -> Iterable[str]:
-        # Unusable groups are blanked rather than filtered out: a filter would be pushed down to the scan.
-        for measure in self.measures:
-            usable = f"{measure}_count > 0 AND {_all_known(level)}"
-            values = {"mean": f"{measure}_total / {measure}_count", "support": f"{measure}_count"}
-            for statistic, value in values.items():
-                yield f"IF({usable}, {value}, NULL) AS {_joined_name(measure, statistic, level)}"
+        """An array of means and one of counts, with an element per measure.
+
+        Unusable groups are blanked rather than filtered out. A filter would be pushed down to the scan,
+        and the level would then no longer share that scan with the others.
+        """
+        for statistic, value in {"mean": "{0}_total / {0}_count", "support": "{0}_count"}.items():
+            elements = (f"IF({m}_count > 0 AND {_all_known(level)}, {value.format(m)}, NULL)" for m in self.measures)
+            yield f"array({', '.join(elements)}) AS {_joined_name(statistic, level)}"
 
 
 def _with_weekday(rows: DataFrame, levels: Iterable[Level]) -> DataFrame:
@@ -132,9 +135,13 @@ def _with_weekday(rows: DataFrame, levels: Iterable[Level]) -> DataFrame:
     return rows.withColumn("dayofweek", day_of_week()) if needed else rows
 
 
+def _first_of(values: Iterable[str]) -> Column:
+    return F.expr(f"coalesce({', '.join(values)})")
+
+
 def _all_known(level: Level) -> str:
     return " AND ".join(f"{key} IS NOT NULL" for key in level) or "true"
 
 
-def _joined_name(measure: str, statistic: str, level: Level) -> str:
-    return "__".join(("", measure, statistic, *level))
+def _joined_name(statistic: str, level: Level) -> str:
+    return "__".join(("", statistic, *level))

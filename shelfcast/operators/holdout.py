@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from shelfcast.functions.metrics import rmsle
 from shelfcast.functions.values import from_log_scale, is_promoted, to_log_scale
 from shelfcast.operators.enrich import with_holiday_flag
-from shelfcast.operators.group_totals import Fallback, GroupTotals, Levels
-from shelfcast.operators.joins import lookup
+from shelfcast.operators.group_totals import Fallback, GroupTotals, Levels, sum_cells
+from shelfcast.operators.joins import lookup, union_all
 from shelfcast.operators.mean_models import HIERARCHY, MEAN_MODELS, all_levels, mean_forecasts
 from shelfcast.panel import HOLDOUT_START, SERIES
+from shelfcast.sources.scratch import materialize
+
+# The positions of the two measures in a ``HoldoutAndRefit``.
+_BEFORE_HOLDOUT, _ALL_ROWS = range(2)
 
 
 def split_at(rows: DataFrame, start: date = HOLDOUT_START) -> tuple[DataFrame, DataFrame]:
@@ -40,23 +44,39 @@ class HoldoutAndRefit:
 
     @classmethod
     def fit(cls, history: DataFrame, models: Mapping[str, Levels], start: date = HOLDOUT_START) -> Self:
-        measures = {"sales": F.col("sales"), "earlier": F.when(F.col("date") < start, F.col("sales"))}
+        levels = all_levels(models)
+        measures = {"earlier": F.when(F.col("date") < start, F.col("sales")), "sales": F.col("sales")}
+        totals = GroupTotals.from_cells(materialize(sum_cells(history, levels, measures)), levels)
         _, later = split_at(history, start)
-        return cls(models, GroupTotals.fit(history, all_levels(models), measures), later.dropna(subset="sales"))
+        return cls(models, totals, later.dropna(subset="sales"))
 
     def holdout_forecasts(self) -> DataFrame:
         """The holdout rows that have sales, with a forecast column per model from the earlier fit."""
-        return self._forecast(self.holdout, "earlier")
+        return self._forecast(self.holdout, measure=_BEFORE_HOLDOUT)
 
     def forecasts(self, requests: DataFrame) -> DataFrame:
         """``requests`` with a forecast column per model from the full fit."""
-        return self._forecast(requests, "sales")
+        return self._forecast(requests, measure=_ALL_ROWS)
 
-    def _forecast(self, rows: DataFrame, measure: str) -> DataFrame:
+    def _forecast(self, rows: DataFrame, measure: int) -> DataFrame:
         columns = {name: Fallback(levels, measure).forecast() for name, levels in self.models.items()}
         return self.totals.apply(rows, columns)
 
 
+def score_by_id(forecast: DataFrame, actuals: DataFrame) -> float:
+    """The RMSLE of two tables of ``id`` and ``sales``, which must pair up one to one and hold no nulls."""
+    pairs = (
+        union_all([forecast.selectExpr("id", "sales AS forecast"), actuals.select("id", "sales")])
+        .groupBy("id")
+        .agg(F.count("*").alias("rows"), F.max("forecast").alias("forecast"), F.max("sales").alias("sales"))
+    )
+    unpaired = F.expr("count_if(rows != 2 OR forecast IS NULL OR sales IS NULL)")
+    score, flaws = pairs.agg(rmsle("forecast"), unpaired).first()
+    if flaws or score is None:
+        raise ValueError(f"each id needs exactly one forecast and one actual; {flaws or 'all'} ids fall short")
+    return score
+
+
 def score_models(forecasts: DataFrame, models: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``scored_rows`` and ``rmsle`` per ``model`` and group, from one forecast column per model."""
     return _one_row_per_model(_scores_side_by_side(forecasts, models, by), models, by)
@@ -100,26 +120,21 @@ def backtest(
 
     Each fold is a measure of the same aggregation, so all folds share one fit and one set of lookups.
     """
-    starts = {f"fold{number}": last_start - timedelta(number * fold_days) for number in range(folds)}
-    day = F.col("date")
-    measures = {fold: F.when(day < start, F.col("sales")) for fold, start in starts.items()}
-    forecasts = {
-        name: F.coalesce(
-            *(F.when(F.col("fold_start") == start, Fallback(levels, fold).forecast()) for fold, start in starts.items())
-        )
-        for name, levels in models.items()
-    }
+    starts = [last_start - timedelta(fold * fold_days) for fold in range(folds)]
+    last_day = last_start + timedelta(fold_days - 1)
+    measures = {f"fold{n}": F.when(F.col("date") < start, F.col("sales")) for n, start in enumerate(starts)}
     holdouts = (
         history.dropna(subset="sales")
-        .where((day >= min(starts.values())) & (day < last_start + timedelta(fold_days)))
-        .withColumn("fold_start", F.coalesce(*(F.when(day >= start, start) for start in starts.values())))
+        .where(F.col("date").between(starts[-1], last_day))
+        .withColumn("fold", F.floor(F.datediff(F.lit(last_day), "date") / fold_days).cast("int"))
     )
+    forecasts = {name: Fallback(levels, measure="fold").forecast() for name, levels in models.items()}
     scored = GroupTotals.fit(history, all_levels(models), measures).apply(holdouts, forecasts)
-    scores = _scores_side_by_side(scored, list(models), ["fold_start"])
+    scores = _scores_side_by_side(scored, list(models), ["fold"])
 
-    each_start = F.explode(F.lit(list(starts.values()))).alias("fold_start")
+    each_start = F.posexplode(F.lit(starts)).alias("fold", "fold_start")
     every_fold = history.sparkSession.range(1, numPartitions=1).select(each_start)
-    complete = every_fold.join(scores, "fold_start", "left").fillna(0, "scored_rows")
+    complete = every_fold.join(scores, "fold", "left").fillna(0, "scored_rows")
     return _one_row_per_model(complete, list(models), ["fold_start"])
 
 
@@ -133,10 +148,10 @@ def ablate_hierarchy(history: DataFrame, events: DataFrame, start: date = HOLDOU
         "with_holiday": [(*finest, "is_holiday"), *coarser],
     }
     forecasts = {name: Fallback(levels).forecast() for name, levels in variants.items()}
-    forecasts["log_means"] = from_log_scale(Fallback(HIERARCHY, "log").mean())
+    measures = {"sales": F.col("sales"), "log": to_log_scale("sales")}
+    forecasts["log_means"] = from_log_scale(Fallback(HIERARCHY, measure=1).mean())
 
     earlier, later = split_at(with_holiday_flag(history, events).withColumn("promoted", is_promoted()), start)
-    measures = {"sales": F.col("sales"), "log": to_log_scale("sales")}
     totals = GroupTotals.fit(earlier, all_levels(variants), measures)
     scores = score_models(totals.apply(later.dropna(subset="sales"), forecasts), list(forecasts))
     return scores.withColumnRenamed("model", "variant")

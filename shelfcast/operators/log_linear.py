@@ -1,7 +1,8 @@
 """A linear model on the log scale over the four lag features: a light stand-in for the trees."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 from itertools import combinations_with_replacement
 from typing import Self
 
@@ -11,7 +12,10 @@ from pyspark.sql import functions as F
 from shelfcast.functions.lag_inputs import LAG_FEATURES
 from shelfcast.functions.values import to_log_scale
 from shelfcast.operators.joins import lookup
+from shelfcast.operators.lags import with_lag_features
+from shelfcast.panel import TRAINING_START
 from shelfcast.sources.commits import Commit, Storable
+from shelfcast.sources.scratch import materialize
 
 WEIGHT_COLUMNS = tuple(name.replace("sales_", "weight_") for name in LAG_FEATURES)
 
@@ -32,8 +36,8 @@ class LogLinearScorer(Storable):
     by_family: DataFrame | None = None
 
     @classmethod
-    def fit(cls, lagged: DataFrame, penalty: float = 1.0) -> Self:
-        """Learn each family's coefficients by ridge regression on the complete rows of ``lagged``.
+    def fit(cls, history: DataFrame, start: date = TRAINING_START, penalty: float = 1.0) -> Self:
+        """Learn each family's coefficients by ridge regression on its rows from ``start`` on that have all lags.
 
         One aggregation reduces a family to its means and cross products, whatever its size. The
         intercept is not penalised, and a positive ``penalty`` makes the solution unique.
@@ -44,7 +48,9 @@ class LogLinearScorer(Storable):
         logs = [to_log_scale(name).alias(f"v{index}") for index, name in enumerate(columns)]
         pairs = combinations_with_replacement(range(len(columns)), 2)
         moments = (
-            lagged.dropna(subset=columns)
+            with_lag_features(history)
+            .where(F.col("date") >= start)
+            .dropna(subset=columns)
             .select("family", *logs)
             .groupBy("family")
             .agg(
@@ -55,6 +61,10 @@ class LogLinearScorer(Storable):
         )
         return cls(by_family=_solve_ridge(moments, penalty))
 
+    def stored(self) -> Self:
+        """The same scorer with its fit computed once, for use without saving it."""
+        return self if self.by_family is None else replace(self, by_family=materialize(self.by_family))
+
     def with_coefficients(self, rows: DataFrame) -> DataFrame:
         """Attach what ``log_forecast`` reads."""
         default = F.lit([0.0, *map(float, self.weights)])

@@ -22,7 +22,6 @@ DEFAULT_GROUP_LIMIT = 100_000
 
 # Group sizes are estimated. A group at the limit shows this many rows, which pins it to about 15%.
 _PROBE_ROWS = 50
-_SLICES_PER_PARTITION = 4
 _SLICE = "_slice"
 
 
@@ -120,7 +119,7 @@ def _accumulate(
 
     local = materialize(sliced.withColumn(name, running(*keys, _SLICE)))
     earlier_slices = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carries = (
+    carries = materialize(
         local.groupBy(*keys, _SLICE)
         .agg(F.max(name).alias(name))
         .withColumns({"_carry": aggregate(name).over(earlier_slices), final: aggregate(name).over(group)})
@@ -147,6 +146,12 @@ def _slice_large_groups(
 
     # Both sides must see the same list of groups, or rows would be lost or doubled.
     large = materialize(large)
-    slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
-    ranges = lookup(frame, large, keys, "left_semi").repartitionByRange(slices, *keys, *order)
-    return lookup(frame, large, keys, "left_anti"), ranges.withColumn(_SLICE, F.spark_partition_id())
+    slices = shuffle_partitions(spark)
+    sliced = (
+        lookup(frame, large, keys, "left_semi")
+        .repartitionByRange(slices, *keys, *order)
+        .withColumn(_SLICE, F.spark_partition_id())
+        # A window over slices would otherwise hash them, and give some tasks several and others none.
+        .repartitionById(slices, _SLICE)
+    )
+    return lookup(frame, large, keys, "left_anti"), sliced

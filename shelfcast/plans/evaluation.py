@@ -6,12 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.error_analysis import error_breakdown, error_growth, worst_series
-from shelfcast.operators.holdout import ablate_hierarchy, backtest, compare_models, holdout_forecasts
-from shelfcast.operators.log_linear import FIXED_SCORER
-from shelfcast.operators.mean_models import HIERARCHY
+from shelfcast.operators.holdout import (
+    ablate_hierarchy,
+    backtest,
+    compare_models,
+    holdout_forecasts,
+    score_models,
+    split_at,
+)
+from shelfcast.operators.joins import union_all
+from shelfcast.operators.lags import recent_rows
+from shelfcast.operators.log_linear import FIXED_SCORER, LogLinearScorer
+from shelfcast.operators.mean_models import HIERARCHY, MEAN_MODELS
+from shelfcast.operators.recursion import as_demand, forecast_recursively
 from shelfcast.panel import HOLDOUT_START
 from shelfcast.sources.dataset import Dataset
-from shelfcast.sources.scratch import output_folder
+from shelfcast.sources.scratch import materialize, output_folder
 from shelfcast.sources.stored_table import StoredTable
 
 
@@ -55,3 +65,19 @@ def hierarchy_ablation(spark: SparkSession, data_dir: str, holdout_start: date =
 def recursive_error_by_day(spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START) -> DataFrame:
     """Show per holdout date how much worse the lag formula gets when it is fed its own forecasts."""
     return error_growth(Dataset(spark, data_dir).history, FIXED_SCORER, holdout_start)
+
+
+def lag_versus_mean_by_day(spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START) -> DataFrame:
+    """Score both mean models and both recursive lag formulas per holdout date, to choose between the two kinds.
+
+    Lag models start ahead and lose ground as they feed on their own forecasts; this shows whether, and on
+    which day, the means overtake them. Nothing is fitted on the holdout.
+    """
+    history = Dataset(spark, data_dir).history
+    earlier, holdout = split_at(history, holdout_start)
+    start = materialize(recent_rows(as_demand(earlier)))
+    scores = [score_models(holdout_forecasts(history, start=holdout_start), list(MEAN_MODELS), by=["date"])]
+    for name, scorer in {"fixed_lags": FIXED_SCORER, "learned_lags": LogLinearScorer.fit(earlier).stored()}.items():
+        scored = forecast_recursively(start, holdout, scorer).dropna(subset="sales")
+        scores.append(score_models(scored.withColumnRenamed("forecast_sales", name), [name], by=["date"]))
+    return union_all(scores)

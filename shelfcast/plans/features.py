@@ -1,6 +1,5 @@
 """The feature tables, from single steps up to the complete training set."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,17 +7,14 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import calendar_parts
 from shelfcast.operators.categories import CATEGORIES, CODE_COLUMNS, CategoryDictionary, encode_categories
-from shelfcast.operators.enrich import OIL_PRICE, Context, fill_gaps, holidays, with_store_attributes
-from shelfcast.operators.features import FEATURES, FeatureEncoder, training_rows, unlabelled_rows
+from shelfcast.operators.enrich import OIL_PRICE, fill_gaps, holidays, with_store_attributes
+from shelfcast.operators.features import FEATURES
 from shelfcast.operators.lags import with_lag_features
 from shelfcast.operators.target_encoding import ENCODINGS, TargetEncodings, target_encode
 from shelfcast.panel import SERIES, TRAINING_START
+from shelfcast.plans.training_data import TrainingData, context_of
 from shelfcast.sources.dataset import Dataset
-from shelfcast.sources.location import Location
 from shelfcast.sources.scratch import output_folder
-from shelfcast.sources.stored_table import StoredTable
-
-logger = logging.getLogger(__name__)
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,23 +85,9 @@ def training_set(
 ) -> DataFrame:
     """Build the tree models' input from the raw tables: the 24 features in order, and the label."""
     data = Dataset(spark, data_dir)
-    set_aside_unlabelled(data.history, output_folder(spark, output_dir), training_start)
-    encoder = FeatureEncoder.fit(data.history, data.stores)
-    rows = training_rows(data.history, context_of(data), encoder, training_start)
+    rows = TrainingData(data, output_folder(spark, output_dir), "boosted", training_start).fitted_rows()
     return rows.select("id", "date", *FEATURES, "label")
 
 
-def context_of(data: Dataset) -> Context:
-    """The side tables of an input folder."""
-    return Context(data.stores, data.oil, data.events)
-
-
-def set_aside_unlabelled(history: DataFrame, output: Location, training_start: date) -> None:
-    """Store and count the rows that training has to skip, so that they don't vanish unnoticed."""
-    table = StoredTable(output / "reports/unlabelled_rows")
-    count = table.replace(unlabelled_rows(history, training_start)).count()
-    logger.info("set aside %d rows whose sales give no label in %s", count, table.root)
-
-
 def _history_dictionary(data: Dataset) -> CategoryDictionary:
     return CategoryDictionary.fit(with_store_attributes(data.history.select(*SERIES).distinct(), data.stores))

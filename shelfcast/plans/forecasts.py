@@ -6,12 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.error_analysis import choose_per_series, with_intervals
+from shelfcast.operators.error_analysis import blend, blend_weights, choose_per_series, with_intervals
 from shelfcast.operators.group_totals import Levels
 from shelfcast.operators.holdout import HoldoutAndRefit
 from shelfcast.operators.joins import lookup, union_all
 from shelfcast.operators.lags import start_state
-from shelfcast.operators.log_linear import FIXED_SCORER
+from shelfcast.operators.log_linear import FIXED_SCORER, LogLinearScorer
 from shelfcast.operators.mean_models import (
     HIERARCHY,
     MEAN_MODELS,
@@ -22,10 +22,10 @@ from shelfcast.operators.mean_models import (
 )
 from shelfcast.operators.recursion import LagModel, as_demand, forecast_recursively
 from shelfcast.operators.scenarios import promotion_uplift, roll_up
-from shelfcast.panel import HOLDOUT_START, SERIES
+from shelfcast.panel import HOLDOUT_START, SERIES, TRAINING_START
 from shelfcast.session import run_concurrently
 from shelfcast.sources.dataset import Dataset
-from shelfcast.sources.scratch import output_folder
+from shelfcast.sources.scratch import materialize, output_folder
 from shelfcast.sources.stored_table import StoredTable
 
 
@@ -83,6 +83,17 @@ def best_model_per_series(
     )
 
 
+def blended_forecast(spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START) -> DataFrame:
+    """Forecast by the log-scale blend of both mean models that did best for each family on the holdout.
+
+    ``weight`` is the hierarchical mean's share, and 1 for a family without holdout rows.
+    """
+    data = Dataset(spark, data_dir)
+    fits = HoldoutAndRefit.fit(data.history, MEAN_MODELS, holdout_start)
+    weights = materialize(blend_weights(fits.holdout_forecasts(), *MEAN_MODELS))
+    return blend(fits.forecasts(data.requests), weights, *MEAN_MODELS).select("id", "weight", "sales")
+
+
 def smoothed_weekday_forecast(spark: SparkSession, data_dir: str, prior_weight: float = 10.0) -> DataFrame:
     """Forecast by weekday means that are shrunk toward the baseline where few days back them."""
     data = Dataset(spark, data_dir)
@@ -113,3 +124,9 @@ def recursive_forecast(spark: SparkSession, data_dir: str, model: LagModel = FIX
     """Forecast the requests day by day, feeding each forecast into the next day's lags."""
     data = Dataset(spark, data_dir)
     return forecast_recursively(as_demand(data.history), data.requests, model).drop("onpromotion")
+
+
+def learned_lag_forecast(spark: SparkSession, data_dir: str, training_start: date = TRAINING_START) -> DataFrame:
+    """Forecast the requests recursively with lag weights that are learned per family instead of fixed."""
+    scorer = LogLinearScorer.fit(Dataset(spark, data_dir).history, training_start)
+    return recursive_forecast(spark, data_dir, scorer.stored())

@@ -15,6 +15,7 @@ from shelfcast.plans.common_sql import (
     recursive_forecast,
     rmsle,
 )
+from shelfcast.plans.weights_sql import FAMILY_BLEND_WEIGHTS
 
 HIERARCHICAL_FORECAST = f"SELECT id, date, store_nbr, family, forecast AS sales FROM {REQUEST_FORECAST}"
 
@@ -57,6 +58,13 @@ WITH baseline_wins AS (
 SELECT id, model, sales FROM chosen JOIN ({FORECAST_FROM_SAVED_MEANS}) USING (id, model)
 """
 
+BLENDED_FORECAST = f"""
+SELECT id, coalesce(weight, 1) AS weight,
+       pow(1 + forecast, coalesce(weight, 1)) * pow(1 + baseline, 1 - coalesce(weight, 1)) - 1 AS sales
+FROM {REQUEST_FORECAST} LEFT JOIN ({FAMILY_BLEND_WEIGHTS}) USING (family)
+JOIN (SELECT id, forecast AS baseline FROM {mean_forecast(HISTORY, "forecast_requests", BASELINE)}) USING (id)
+"""
+
 SMOOTHED_WEEKDAY_FORECAST = f"""
 WITH weekdays AS (
     SELECT store_nbr, family, dayofweek, count(sales) AS n, sum(sales) AS total FROM {keyed(HISTORY)} GROUP BY ALL

@@ -9,7 +9,7 @@ from shelfcast.operators.incremental import StoredForecast, StoredHistory, Store
 from shelfcast.operators.log_linear import FIXED_SCORER
 from shelfcast.operators.mean_models import MeanModel
 from shelfcast.panel import SERIES
-from shelfcast.sources.commits import finished_commits
+from shelfcast.sources.commits import has_commits
 from shelfcast.sources.dataset import Dataset
 from shelfcast.sources.scratch import output_folder
 
@@ -28,7 +28,7 @@ def history_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
 def incremental_means_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the saved hierarchical mean model from the changed rows alone, and return its means."""
     data, root = Dataset(spark, data_dir), output_folder(spark, output_dir) / "models/hierarchical_mean"
-    if not any(finished_commits(root)):
+    if not has_commits(root):
         MeanModel.fit(data.history).save(root)
     return refresh_saved_means(root, data.history, data.updates).means()
 

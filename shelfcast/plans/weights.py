@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.effects import sales_factors
 from shelfcast.operators.error_analysis import blend_weights
-from shelfcast.operators.holdout import holdout_forecasts, split_at
-from shelfcast.operators.lags import with_lag_features
+from shelfcast.operators.holdout import holdout_forecasts
 from shelfcast.operators.log_linear import LogLinearScorer
 from shelfcast.panel import HOLDOUT_START, TRAINING_START
 from shelfcast.sources.dataset import Dataset
@@ -23,8 +22,8 @@ def linear_lag_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, training_start: date = TRAINING_START
 ) -> DataFrame:
     """Learn each family's weights of the lag formula, and save them as a scorer for recursive forecasts."""
-    _, lagged = split_at(with_lag_features(Dataset(spark, data_dir).history), training_start)
-    return LogLinearScorer.fit(lagged).save(output_folder(spark, output_dir) / "models/linear_lags").by_family
+    scorer = LogLinearScorer.fit(Dataset(spark, data_dir).history, training_start)
+    return scorer.save(output_folder(spark, output_dir) / "models/linear_lags").by_family
 
 
 def family_blend_weights(spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START) -> DataFrame:

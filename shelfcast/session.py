@@ -1,8 +1,9 @@
 """Session settings, and a way to keep a cluster busy with several small jobs."""
 
+import operator
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -56,3 +57,8 @@ def run_concurrently(
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """``run_concurrently`` for a few different jobs. Returns their results in order."""
+    return run_concurrently(spark, operator.call, jobs)

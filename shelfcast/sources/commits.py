@@ -9,6 +9,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import Any, Self
 
 from pyspark.sql import DataFrame
@@ -29,6 +30,11 @@ class Commit:
     folder: Location
     manifest: dict[str, Any]
 
+    @property
+    def is_snapshot(self) -> bool:
+        """Whether this commit stands alone, rather than adding to the ones before it."""
+        return self.manifest.get("snapshot", True)
+
     def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write one of several tables that must be published together."""
         rows.write.partitionBy(*partition_by).parquet((self.folder / name).path)
@@ -87,6 +93,28 @@ def finished_commits(root: Location) -> Iterator[Commit]:
             yield Commit(folder, json.loads(manifest.read_text()))
 
 
+def has_commits(root: Location) -> bool:
+    """Whether anything has been published under ``root``."""
+    return any(finished_commits(root))
+
+
+def live_commits(root: Location) -> list[Commit]:
+    """The latest snapshot and the commits after it, oldest first."""
+    live = []
+    for commit in finished_commits(root):
+        live.append(commit)
+        if commit.is_snapshot:
+            break
+    return live[::-1]
+
+
+def superseded_folders(root: Location) -> list[Location]:
+    """The folders before the live commits. A retention job may delete them once their readers are done."""
+    live = {commit.folder.path for commit in live_commits(root)}
+    folders = (_folder(root, number) for number in sorted(_numbers(root)))
+    return list(takewhile(lambda folder: folder.path not in live, folders)) if live else []
+
+
 def latest_commit(root: Location) -> Commit:
     """The newest published commit under ``root``."""
     for commit in finished_commits(root):

@@ -59,5 +59,7 @@ def _typed(name: str, data_type: str, source: Location) -> Column:
     if data_type == "string":
         return text.alias(name)
     value = parse_strictly(text, data_type) if data_type == "date" else text.try_cast(data_type)
+    if data_type == "timestamp":
+        value = F.coalesce(F.try_to_timestamp(text, F.lit("yyyyMMdd'T'HHmmssX")), value)
     complaint = F.concat(F.lit(f"{source}: column {name} holds a value that is no {data_type}: "), text)
     return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(complaint))).alias(name)

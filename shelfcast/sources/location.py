@@ -34,11 +34,12 @@ class Location:
 
     def child_names(self) -> list[str]:
         """The names in this folder; none if it doesn't exist."""
-        return [status.getPath().getName() for status in self._listing()]
+        entries = self.file_system.listStatus(self.hadoop_path) if self.exists() else []
+        return [entry.getPath().getName() for entry in entries]
 
     def file_sizes(self) -> list[int]:
         """The size in bytes of this file, or of each file directly in this folder."""
-        return [status.getLen() for status in self._listing()]
+        return [status.getLen() for status in self.file_system.listStatus(self.hadoop_path)]
 
     def signature(self) -> str:
         """Text that changes when the data here is rewritten or added to. Reads no data."""
@@ -69,6 +70,3 @@ class Location:
             raise FileExistsError(f"{target} already exists")
         if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"could not rename {self} to {target}")
-
-    def _listing(self):
-        return self.file_system.listStatus(self.hadoop_path) if self.exists() else []

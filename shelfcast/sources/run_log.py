@@ -13,10 +13,11 @@ from shelfcast.sources.stored_table import StoredTable
 
 
 class RunLog(StoredTable):
-    """The table ``runs`` in an output folder. Each record is appended in a file of its own."""
+    """The table ``run_log`` in an output folder, which jobs that read the log accept as their input."""
 
     def __init__(self, output: Location):
-        super().__init__(output / "runs")
+        super().__init__(output / "run_log")
+        self.compacts = True
 
     @classmethod
     def open(cls, output: Location, data: Dataset) -> "RunLog":

@@ -9,32 +9,35 @@ from pyspark.sql.types import StructType
 from shelfcast.sources.commits import (
     COMMIT_COLUMN,
     Commit,
-    finished_commits,
+    has_commits,
     has_tag,
     latest_commit,
+    live_commits,
     new_commit,
 )
 from shelfcast.sources.location import Location
 
-# A keyed table is rewritten as one snapshot after this many commits, which keeps reading it cheap.
+# After this many commits a table that compacts is rewritten as one snapshot, which keeps reads cheap.
 COMPACT_AFTER = 32
 
 
 class StoredTable:
     """The latest snapshot in a folder, together with the rows added since.
 
-    With a ``key``, an added row supersedes the stored row of the same key, so an upsert writes only
-    the rows that change. A write that repeats the ``tag`` of the previous one is skipped, which makes
-    a replayed batch harmless. Both writes return the rows that they stored, as read back.
+    If the writer names a ``key``, an added row supersedes the stored row of the same key, so an upsert
+    writes only the rows that change. A write that repeats the ``tag`` of the previous one is skipped,
+    which makes a replayed batch harmless. Both writes return the rows that they stored, as read back.
     """
 
     def __init__(self, root: Location, key: Sequence[str] = (), partition_by: Sequence[str] = ()):
         self.root = root
         self.key = list(key)
         self.partition_by = list(partition_by)
+        # Rewriting a table that only ever grows would cost more and more, and remove no rows.
+        self.compacts = bool(key)
 
     def exists(self) -> bool:
-        return any(finished_commits(self.root))
+        return has_commits(self.root)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table."""
@@ -46,22 +49,23 @@ class StoredTable:
         """Append ``rows``, or upsert them if the table has a key. Columns are matched by name."""
         if has_tag(self.root, tag):
             return self.last_written()
-        if self.key and len(self._live_commits()) >= COMPACT_AFTER:
+        if self.compacts and len(live_commits(self.root)) >= COMPACT_AFTER:
             self.replace(self.read())
         return self._write(rows, tag, snapshot=False)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't change what the result returns."""
-        commits = self._live_commits()
+        commits = live_commits(self.root)
         if not commits:
             raise FileNotFoundError(f"nothing has been stored in {self.root}")
-        if not self.key or len(commits) == 1:
+        key = commits[-1].manifest["key"]
+        if not key or len(commits) == 1:
             return self._scan(commits).drop(COMMIT_COLUMN)
-        if not commits[0].manifest["snapshot"]:
+        if not commits[0].is_snapshot:
             return self._newest_rows(commits)
         # Only the upserts are sorted. The snapshot, which is far larger, is just filtered by their keys.
         snapshot, *upserts = commits
-        kept = self._newest_rows([snapshot]).join(self._scan(upserts), self.key, "left_anti")
+        kept = self._newest_rows([snapshot]).join(self._scan(upserts), key, "left_anti")
         return self._newest_rows(upserts).unionByName(kept, allowMissingColumns=True)
 
     def last_written(self) -> DataFrame:
@@ -69,19 +73,11 @@ class StoredTable:
         return self._newest_rows([latest_commit(self.root)])
 
     def _write(self, rows: DataFrame, tag: str | None, snapshot: bool) -> DataFrame:
-        with new_commit(self.root, tag=tag, snapshot=snapshot, schema=rows.schema.jsonValue()) as commit:
+        facts = {"tag": tag, "snapshot": snapshot, "key": self.key, "schema": rows.schema.jsonValue()}
+        with new_commit(self.root, **facts) as commit:
             rows.write.partitionBy(*self.partition_by).parquet(commit.folder.path)
         return self._newest_rows([commit])
 
-    def _live_commits(self) -> list[Commit]:
-        """The latest snapshot and the commits after it, oldest first."""
-        live = []
-        for commit in finished_commits(self.root):
-            live.append(commit)
-            if commit.manifest["snapshot"]:
-                break
-        return live[::-1]
-
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         schemas = [StructType.fromJson(commit.manifest["schema"]) for commit in commits]
         fields = {field.name: field for schema in schemas for field in schema}
@@ -93,6 +89,6 @@ class StoredTable:
     def _newest_rows(self, commits: Sequence[Commit]) -> DataFrame:
         rows = self._scan(commits)
         if len(commits) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(COMMIT_COLUMN)))
-            rows = rows.withColumn("_age", age).where("_age = 1").drop("_age")
+            newest_first = Window.partitionBy(*commits[-1].manifest["key"]).orderBy(F.desc(COMMIT_COLUMN))
+            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
         return rows.drop(COMMIT_COLUMN)

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.operators.mean_models import MeanModel
 from shelfcast.panel import SERIES
-from shelfcast.sources.commits import finished_commits
+from shelfcast.sources.commits import has_commits
 from shelfcast.sources.location import Location
 from shelfcast.sources.schemas import ddl
 from shelfcast.streaming.job import StreamJob
@@ -20,7 +20,7 @@ class ForecastServing(StreamJob):
         """The hierarchical mean is fitted on ``history`` at the first start; restarts load that model."""
         super().__init__(folder)
         saved = folder / "model"
-        self.model = MeanModel.load(saved) if any(finished_commits(saved)) else MeanModel.fit(history).save(saved)
+        self.model = MeanModel.load(saved) if has_commits(saved) else MeanModel.fit(history).save(saved)
         self.answers = folder / "answers"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:

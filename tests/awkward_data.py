@@ -191,7 +191,8 @@ def _uploads() -> list[str | None]:
         plain,
         plain,
         "\ufeff" + "\r\n".join([HEADER, *reversed(lines), ""]),
-        'note,"sales",family,onpromotion,store_nbr,date,id,note\n"x,y",7,TEA,1,2,2017-09-03,3,\n,8,a\rb,1,2,2017-09-03,5,\r',
+        'note,"sales",family,onpromotion,store_nbr,date,id,note\n'
+        '"x,y",7,TEA,1,2,2017-09-03,3,\n,8,a\rb,1,2,2017-09-03,5,\r',
         f"{HEADER}\n6,2017-09-01,1,TEA,1,0\r",
         f"{HEADER},id\n1,2017-09-01,1,TEA,1,0,1",
         f"{HEADER.upper()}\n{lines[0]}",

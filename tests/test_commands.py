@@ -94,7 +94,8 @@ def test_a_log_starts_empty_without_earlier_runs_and_gains_new_columns(spark, tm
     baseline_forecast_job(spark, data_dir, folder.path)
     log = RunLog(folder)
     log.record(august_at(2), "tuned", "trees", cv_rmsle=1, seed=42)
-    assert_same_rows(log.read().select("run_name", "cv_rmsle", "seed"), [("baseline_mean", None, None), ("tuned", 1.0, 42)])
+    runs = log.read().select("run_name", "cv_rmsle", "seed")
+    assert_same_rows(runs, [("baseline_mean", None, None), ("tuned", 1.0, 42)])
 
 
 def test_the_submission_check_names_every_offending_id(spark, awkward_dir, folder):

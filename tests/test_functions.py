@@ -83,7 +83,7 @@ def test_lag_inputs_fall_back_for_shortness_but_not_for_null(spark, values, expe
 
 @settings(max_examples=10, deadline=None, database=None)
 @given(
-    records=st.lists(st.lists(st.text('a", \\\t '), min_size=1, max_size=5), min_size=20, max_size=40),
+    records=st.lists(st.lists(st.text('a", \\\t\u2028'), min_size=1, max_size=5), min_size=20, max_size=40),
     quoting=st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
 )
 def test_splitting_undoes_the_standard_csv_writer(spark, records, quoting):

@@ -1,8 +1,10 @@
 """Fallback means and target encodings on a history small enough to work out by hand."""
 
+import math
+
 import pytest
 
-from shelfcast.operators.holdout import holdout_forecasts, split_at
+from shelfcast.operators.holdout import holdout_forecasts, score_by_id, split_at
 from shelfcast.operators.mean_models import (
     BASELINE,
     HIERARCHY,
@@ -111,3 +113,15 @@ def test_the_first_holdout_day_is_held_out_and_never_informs_its_forecast(histor
     assert (earlier.count(), later.count()) == (6, 1)
     scored = holdout_forecasts(history, start=august(14))
     assert_same_rows(scored.select("sales", "hierarchical_mean", "baseline"), [(20.0, 10.0, 35.0)])
+
+
+def test_scoring_pairs_rows_by_id_not_by_position(spark):
+    forecast = frame(spark, "submission_template", [(1, -5.0), (2, 0.0)])
+    actuals = frame(spark, "submission_template", [(2, math.e - 1), (1, 0.0)])
+    assert score_by_id(forecast, actuals) == pytest.approx(math.sqrt(0.5))
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None)], [(2, 1.0)], [(1, 1.0), (1, 1.0)]])
+def test_scoring_refuses_missing_null_unknown_and_repeated_forecasts(spark, rows):
+    with pytest.raises(ValueError, match="exactly one forecast"):
+        score_by_id(frame(spark, "submission_template", rows), frame(spark, "submission_template", [(1, 1.0)]))

@@ -1,8 +1,8 @@
 """Recursive forecasts with formulas and with arbitrary models, against a plain loop."""
 
 import math
+from collections import defaultdict
 
-import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.lag_inputs import LAG_FEATURES
 from shelfcast.operators import recursion
+from shelfcast.operators.holdout import split_at
 from shelfcast.operators.lags import with_lag_features
-from shelfcast.operators.log_linear import DEFAULT_WEIGHTS, WEIGHT_COLUMNS, LogLinearScorer
+from shelfcast.operators.log_linear import DEFAULT_WEIGHTS, FIXED_SCORER, WEIGHT_COLUMNS, LogLinearScorer
 from shelfcast.operators.recursion import as_demand, forecast_recursively
+from shelfcast.plans.common_sql import HOLDOUT_PAIR
+from shelfcast.plans.evaluation import lag_versus_mean_by_day
+from shelfcast.plans.forecasts import learned_lag_forecast, recursive_forecast
 from shelfcast.plans.weights import linear_lag_model
 from shelfcast.sources.dataset import Dataset
-from tests.brute_force import walk_forward
-from tests.comparison import assert_same_rows
+from tests.brute_force import rmsle, walk_forward
+from tests.comparison import assert_same_rows, run_sql
 from tests.tables import august, frame, one_series
 
 RESULT = ("id", *LAG_FEATURES, "forecast_sales")
@@ -67,16 +71,38 @@ def test_a_fitted_mllib_model_can_be_the_scorer(spark):
     assert_same_rows(result.select("id", "forecast_sales"), [(29, 3.0), (30, 9.0), (31, 4.0)])
 
 
-def test_saved_linear_weights_score_their_families_and_others_get_the_default(spark, awkward_dir, folder):
-    learned = linear_lag_model(spark, awkward_dir, folder.path).select("family", "intercept", *WEIGHT_COLUMNS)
-    coefficients = {family: rest for family, *rest in learned.collect()}
+def formula(scorer: LogLinearScorer):
+    """The scorer's forecast in plain Python. Families without learned weights get the default ones."""
+    learned = [] if scorer.by_family is None else scorer.by_family.collect()
+    coefficients = {row.family: [row[name] for name in ("intercept", *WEIGHT_COLUMNS)] for row in learned}
 
     def forecast(request, inputs):
         intercept, *weights = coefficients.get(request.family, (0.0, *DEFAULT_WEIGHTS))
         terms = (weight * math.log1p(value) for weight, value in zip(weights, inputs, strict=True))
         return max(math.expm1(intercept + sum(terms)), 0.0)
 
-    data = Dataset(spark, awkward_dir)
-    history, scorer = as_demand(data.history), LogLinearScorer.load(folder / "models/linear_lags")
-    expected = walk_forward(history.collect(), data.requests.collect(), forecast)
-    assert_same_rows(forecast_recursively(history, data.requests, scorer).select(*RESULT), expected)
+    return forecast
+
+
+def test_learned_weights_forecast_the_same_whether_saved_or_not(spark, awkward_dir, folder):
+    linear_lag_model(spark, awkward_dir, folder.path)
+    saved, data = LogLinearScorer.load(folder / "models/linear_lags"), Dataset(spark, awkward_dir)
+    expected = walk_forward(as_demand(data.history).collect(), data.requests.collect(), formula(saved))
+    assert_same_rows(recursive_forecast(spark, awkward_dir, saved).select(*RESULT), expected)
+    assert_same_rows(learned_lag_forecast(spark, awkward_dir).select(*RESULT), expected)
+
+
+def test_daily_scores_of_lag_and_mean_models(spark, awkward_dir):
+    earlier, later = split_at(Dataset(spark, awkward_dir).history)
+    holdout = {row.id: row for row in later.collect()}
+    pairs = defaultdict(list)
+    for name, scorer in {"fixed_lags": FIXED_SCORER, "learned_lags": LogLinearScorer.fit(earlier)}.items():
+        for row_id, *_, forecast in walk_forward(as_demand(earlier).collect(), holdout.values(), formula(scorer)):
+            if holdout[row_id].sales is not None:
+                pairs[holdout[row_id].date, name].append((forecast, holdout[row_id].sales))
+    means = run_sql(f"SELECT date, sales, forecast, baseline_forecast FROM {HOLDOUT_PAIR}", awkward_dir)
+    for day, sales, hierarchy, baseline in means.fetchall():
+        pairs[day, "hierarchical_mean"].append((hierarchy, sales))
+        pairs[day, "baseline"].append((baseline, sales))
+    expected = [(*key, len(scored), rmsle(scored)) for key, scored in pairs.items()]
+    assert_same_rows(lag_versus_mean_by_day(spark, awkward_dir), expected)

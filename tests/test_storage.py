@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from shelfcast.sources import stored_table
+from shelfcast.sources.commits import superseded_folders
 from shelfcast.sources.scratch import materialize, scratch_folder
 from shelfcast.sources.stored_table import StoredTable
 from tests.comparison import assert_same_rows
@@ -63,8 +64,10 @@ def test_upserts_give_the_newest_row_per_key_across_compactions(folder, pairs, m
         rows = {number: f"write {number}", number // 2: f"write {number}"}
         table.add(pairs(*rows.items()))
         expected |= rows
-        assert_same_rows(table.read(), expected.items())
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+        assert_same_rows(StoredTable(folder).read(), expected.items())
+    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
+    unused = {Path(old.path).name for old in superseded_folders(folder)}
+    assert len(in_use) <= 3 and sorted([*in_use, *unused]) == sorted(folder.child_names())
 
 
 def test_partitioned_commits_keep_their_column_order_even_when_empty(spark, folder):
