@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import day_of_week
 from shelfcast.functions.values import floor_at_zero
 from shelfcast.operators.joins import lookup
+from shelfcast.sources.scratch import materialize
 
 # The columns that rows must share to fall into one group. The empty level takes all rows.
 Level = tuple[str, ...]
@@ -89,22 +90,24 @@ class GroupTotals:
     measures: Sequence[str] = ("sales",)
 
     @classmethod
-    def fit(cls, rows: DataFrame, levels: Levels, measures: Mapping[str, Column] | None = None) -> Self:
-        """Totals for use in one query, within which Spark runs every shared shuffle only once."""
-        return cls.from_cells(sum_cells(rows, levels, measures), levels)
+    def fit(
+        cls, rows: DataFrame, levels: Levels, measures: Mapping[str, Column] | None = None, keep: bool = False
+    ) -> Self:
+        """Sum each level from the nearest finer one. Within a query, Spark runs every shared shuffle only once.
 
-    @classmethod
-    def from_cells(cls, cells: DataFrame, levels: Levels) -> Self:
-        """Sum each level from the nearest finer one, starting at the ``sum_cells`` of the same levels."""
+        ``keep`` writes the cells down, which pays if several queries use them or many levels start from them.
+        """
+        cells = sum_cells(rows, levels, measures)
+        if keep:
+            cells = materialize(cells)
         keys = level_keys(levels)
-        names = [column.removesuffix("_total") for column in cells.columns[len(keys) :: 2]]
-        sums = [F.sum(column).alias(column) for column in cells.columns[len(keys) :]]
+        sums = [F.sum(column).alias(column) for column in cells.columns if column not in keys]
         built = {frozenset(keys): cells}
         for level in sorted(levels, key=len, reverse=True):
             if frozenset(level) not in built:
                 nearest = min((finer for finer in built if finer.issuperset(level)), key=len)
                 built[frozenset(level)] = built[nearest].groupBy(*level).agg(*sums)
-        return cls({tuple(level): built[frozenset(level)] for level in levels}, names)
+        return cls({tuple(level): built[frozenset(level)] for level in levels}, tuple(measures or ["sales"]))
 
     @classmethod
     def from_level_table(cls, table: DataFrame, levels: Levels) -> Self:

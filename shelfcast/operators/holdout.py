@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from shelfcast.functions.metrics import rmsle
 from shelfcast.functions.values import from_log_scale, is_promoted, to_log_scale
 from shelfcast.operators.enrich import with_holiday_flag
-from shelfcast.operators.group_totals import Fallback, GroupTotals, Levels, sum_cells
+from shelfcast.operators.group_totals import Fallback, GroupTotals, Levels
 from shelfcast.operators.joins import lookup, union_all
 from shelfcast.operators.mean_models import HIERARCHY, MEAN_MODELS, all_levels, mean_forecasts
 from shelfcast.panel import HOLDOUT_START, SERIES
-from shelfcast.sources.scratch import materialize
+from shelfcast.session import constants
 
 # The positions of the two measures in a ``HoldoutAndRefit``.
 _BEFORE_HOLDOUT, _ALL_ROWS = range(2)
@@ -44,9 +44,8 @@ class HoldoutAndRefit:
 
     @classmethod
     def fit(cls, history: DataFrame, models: Mapping[str, Levels], start: date = HOLDOUT_START) -> Self:
-        levels = all_levels(models)
         measures = {"earlier": F.when(F.col("date") < start, F.col("sales")), "sales": F.col("sales")}
-        totals = GroupTotals.from_cells(materialize(sum_cells(history, levels, measures)), levels)
+        totals = GroupTotals.fit(history, all_levels(models), measures, keep=True)
         _, later = split_at(history, start)
         return cls(models, totals, later.dropna(subset="sales"))
 
@@ -132,8 +131,7 @@ def backtest(
     scored = GroupTotals.fit(history, all_levels(models), measures).apply(holdouts, forecasts)
     scores = _scores_side_by_side(scored, list(models), ["fold"])
 
-    each_start = F.posexplode(F.lit(starts)).alias("fold", "fold_start")
-    every_fold = history.sparkSession.range(1, numPartitions=1).select(each_start)
+    every_fold = constants(history.sparkSession, F.posexplode(F.lit(starts)).alias("fold", "fold_start"))
     complete = every_fold.join(scores, "fold", "left").fillna(0, "scored_rows")
     return _one_row_per_model(complete, list(models), ["fold_start"])
 
@@ -145,14 +143,15 @@ def ablate_hierarchy(history: DataFrame, events: DataFrame, start: date = HOLDOU
         "full": HIERARCHY,
         "no_promotion": coarser,
         "promotion_flag": [(*SERIES, "dayofweek", "promoted"), *coarser],
-        "with_holiday": [(*finest, "is_holiday"), *coarser],
+        # The flag follows from the count and splits no group. With it, this level is the cells themselves.
+        "with_holiday": [(*finest, "promoted", "is_holiday"), *coarser],
     }
-    forecasts = {name: Fallback(levels).forecast() for name, levels in variants.items()}
     measures = {"sales": F.col("sales"), "log": to_log_scale("sales")}
-    forecasts["log_means"] = from_log_scale(Fallback(HIERARCHY, measure=1).mean())
+    forecasts = {name: Fallback(levels).forecast() for name, levels in variants.items()}
+    forecasts["log_means"] = from_log_scale(Fallback(HIERARCHY, list(measures).index("log")).mean())
 
     earlier, later = split_at(with_holiday_flag(history, events).withColumn("promoted", is_promoted()), start)
-    totals = GroupTotals.fit(earlier, all_levels(variants), measures)
+    totals = GroupTotals.fit(earlier, all_levels(variants), measures, keep=True)
     scores = score_models(totals.apply(later.dropna(subset="sales"), forecasts), list(forecasts))
     return scores.withColumnRenamed("model", "variant")
 

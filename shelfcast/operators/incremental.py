@@ -15,7 +15,7 @@ from shelfcast.operators.joins import lookup
 from shelfcast.operators.lags import with_lag_features
 from shelfcast.operators.mean_models import MeanModel
 from shelfcast.operators.ordered import last_rows
-from shelfcast.operators.recursion import LagModel, as_demand, forecast_recursively
+from shelfcast.operators.recursion import LagModel, forecast_demand
 from shelfcast.operators.updates import (
     UPDATE_VERSION,
     apply_updates,
@@ -98,7 +98,7 @@ class StoredForecast:
         self.table = StoredTable(root, key=["id"])
         self.history, self.requests, self.model = history, requests, model
         if not self.table.exists():
-            original = forecast_recursively(as_demand(history), requests, model)
+            original = forecast_demand(history, requests, model)
             self.table.replace(original.selectExpr("id", "date", "forecast_sales AS original_sales", "forecast_sales"))
 
     def revise(self, updates: DataFrame, run_time: datetime) -> None:
@@ -108,7 +108,7 @@ class StoredForecast:
         today = run_time.astimezone(UTC).date()
         known, _ = split_at(apply_updates(self.history, updates.where(F.col("reported_at") < run_time)), today)
         _, remaining = split_at(self.requests, today)
-        revised = forecast_recursively(as_demand(known), remaining, self.model).select("id", "forecast_sales")
+        revised = forecast_demand(known, remaining, self.model).select("id", "forecast_sales")
         self.table.add(self.table.read().drop("forecast_sales").join(revised, "id"))
 
 

@@ -6,8 +6,13 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.lag_inputs import LAGS, REACH, ROLLING_MEAN, ROLLING_ROWS, lag_inputs
+from shelfcast.operators.joins import lookup
 from shelfcast.operators.ordered import last_rows, with_trailing
 from shelfcast.panel import ROW_ORDER, SERIES
+from shelfcast.sources.scratch import materialize
+
+# Long enough for a series with closed days and outages to still have all the rows that a lag can reach.
+_RECENT_DAYS = 2 * REACH
 
 
 def with_lag_features(history: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
@@ -15,27 +20,37 @@ def with_lag_features(history: DataFrame, series: Sequence[str] = SERIES) -> Dat
     return with_trailing(history, series, ROW_ORDER, REACH, _lag_columns)
 
 
-def recent_rows(history: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
-    """The last rows of each series, as many as a lag can reach: all the history that a forecast needs."""
-    return last_rows(history.select(*series, *ROW_ORDER, "sales"), series, ROW_ORDER, REACH)
+def recent_rows(history: DataFrame) -> DataFrame:
+    """The last rows of each series, as many as a lag can reach."""
+    return last_rows(history.select(*SERIES, *ROW_ORDER, "sales"), SERIES, ROW_ORDER, REACH)
+
+
+def history_for(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """A small part of ``history`` that has the same ``recent_rows`` for every requested series.
+
+    For most series these lie in the last few weeks. Older rows are kept only for the series where they
+    don't, which spares nearly all of a long history from being sorted.
+    """
+    since = F.lit(requests.agg(F.date_sub(F.min("date"), _RECENT_DAYS)).first()[0])
+    fresh, old = history.where(F.col("date") >= since), history.where(F.col("date") < since)
+    sightings = requests.selectExpr(*SERIES, "0 AS rows").union(fresh.selectExpr(*SERIES, "1"))
+    short = sightings.groupBy(*SERIES).agg(F.sum("rows").alias("rows")).where(F.col("rows") < REACH)
+    return fresh.unionByName(lookup(old, materialize(short.select(*SERIES)), SERIES, "left_semi"))
 
 
-def with_recent_sales(rows: DataFrame, history: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
+def with_recent_sales(rows: DataFrame, history: DataFrame) -> DataFrame:
     """Give rows, a few per series, ``recent_sales``: the last values that a lag can reach, oldest first.
 
     The array is empty for a series without history.
     """
-    recent = (
-        recent_rows(history, series)
-        .groupBy(*series)
-        .agg(F.sort_array(F.collect_list(F.struct(*ROW_ORDER, "sales")))["sales"].alias("recent_sales"))
-    )
-    return rows.join(recent, list(series), "left").withColumn("recent_sales", F.coalesce("recent_sales", F.array()))
+    in_order = F.sort_array(F.collect_list(F.struct(*ROW_ORDER, "sales")))
+    recent = recent_rows(history).groupBy(*SERIES).agg(in_order["sales"].alias("recent_sales"))
+    return rows.join(recent, list(SERIES), "left").withColumn("recent_sales", F.coalesce("recent_sales", F.array()))
 
 
 def start_state(history: DataFrame, requests: DataFrame) -> DataFrame:
     """One row per requested series, with its recent sales and the lag inputs of its first forecast."""
-    state = with_recent_sales(requests.select(*SERIES).distinct(), history)
+    state = with_recent_sales(requests.select(*SERIES).distinct(), history_for(requests, history))
     return state.withColumns(lag_inputs(F.col("recent_sales")))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.lag_inputs import LAG_FEATURES, REACH, lag_inputs
 from shelfcast.functions.values import floor_at_zero, from_log_scale
 from shelfcast.operators.joins import lookup, union_all
-from shelfcast.operators.lags import with_recent_sales
+from shelfcast.operators.lags import history_for, with_recent_sales
 from shelfcast.operators.log_linear import LogLinearScorer
 from shelfcast.operators.ordered import last_rows
 from shelfcast.panel import ROW_ORDER, SERIES
@@ -44,6 +44,11 @@ def as_demand(history: DataFrame) -> DataFrame:
     return history.withColumn("sales", F.zeroifnull(floor_at_zero("sales")))
 
 
+def forecast_demand(history: DataFrame, requests: DataFrame, model: LagModel) -> DataFrame:
+    """``forecast_recursively`` from a long, raw history, which is first cut down and read ``as_demand``."""
+    return forecast_recursively(as_demand(history_for(requests, history)), requests, model)
+
+
 def forecast_recursively(
     history: DataFrame, requests: DataFrame, model: LagModel, scenario: Sequence[str] = ()
 ) -> DataFrame:

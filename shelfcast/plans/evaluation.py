@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.error_analysis import error_breakdown, error_growth, worst_series
+from shelfcast.operators.error_analysis import error_breakdown, worst_series
 from shelfcast.operators.holdout import (
     ablate_hierarchy,
     backtest,
@@ -14,14 +14,12 @@ from shelfcast.operators.holdout import (
     score_models,
     split_at,
 )
-from shelfcast.operators.joins import union_all
-from shelfcast.operators.lags import recent_rows
+from shelfcast.operators.lag_holdout import error_growth, recursive_scores
 from shelfcast.operators.log_linear import FIXED_SCORER, LogLinearScorer
 from shelfcast.operators.mean_models import HIERARCHY, MEAN_MODELS
-from shelfcast.operators.recursion import as_demand, forecast_recursively
 from shelfcast.panel import HOLDOUT_START
 from shelfcast.sources.dataset import Dataset
-from shelfcast.sources.scratch import materialize, output_folder
+from shelfcast.sources.scratch import output_folder
 from shelfcast.sources.stored_table import StoredTable
 
 
@@ -74,10 +72,7 @@ def lag_versus_mean_by_day(spark: SparkSession, data_dir: str, holdout_start: da
     which day, the means overtake them. Nothing is fitted on the holdout.
     """
     history = Dataset(spark, data_dir).history
-    earlier, holdout = split_at(history, holdout_start)
-    start = materialize(recent_rows(as_demand(earlier)))
-    scores = [score_models(holdout_forecasts(history, start=holdout_start), list(MEAN_MODELS), by=["date"])]
-    for name, scorer in {"fixed_lags": FIXED_SCORER, "learned_lags": LogLinearScorer.fit(earlier).stored()}.items():
-        scored = forecast_recursively(start, holdout, scorer).dropna(subset="sales")
-        scores.append(score_models(scored.withColumnRenamed("forecast_sales", name), [name], by=["date"]))
-    return union_all(scores)
+    earlier, _ = split_at(history, holdout_start)
+    scorers = {"fixed_lags": FIXED_SCORER, "learned_lags": LogLinearScorer.fit(earlier).stored()}
+    means = score_models(holdout_forecasts(history, MEAN_MODELS, holdout_start), list(MEAN_MODELS), by=["date"])
+    return means.unionByName(recursive_scores(history, scorers, holdout_start))

@@ -20,7 +20,7 @@ from shelfcast.operators.mean_models import (
     mean_forecast,
     smoothed_forecast,
 )
-from shelfcast.operators.recursion import LagModel, as_demand, forecast_recursively
+from shelfcast.operators.recursion import LagModel, forecast_demand
 from shelfcast.operators.scenarios import promotion_uplift, roll_up
 from shelfcast.panel import HOLDOUT_START, SERIES, TRAINING_START
 from shelfcast.session import run_concurrently
@@ -123,7 +123,7 @@ def forecast_start_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def recursive_forecast(spark: SparkSession, data_dir: str, model: LagModel = FIXED_SCORER) -> DataFrame:
     """Forecast the requests day by day, feeding each forecast into the next day's lags."""
     data = Dataset(spark, data_dir)
-    return forecast_recursively(as_demand(data.history), data.requests, model).drop("onpromotion")
+    return forecast_demand(data.history, data.requests, model).drop("onpromotion")
 
 
 def learned_lag_forecast(spark: SparkSession, data_dir: str, training_start: date = TRAINING_START) -> DataFrame:

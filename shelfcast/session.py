@@ -1,4 +1,4 @@
-"""Session settings, and a way to keep a cluster busy with several small jobs."""
+"""Session settings, and small helpers around a session."""
 
 import operator
 from collections.abc import Callable, Iterable, Mapping
@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -43,6 +43,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def constants(spark: SparkSession, *columns: Column) -> DataFrame:
+    """A table made of literals, or generated from them. Unlike ``createDataFrame`` it starts no Python worker."""
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 def run_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], workers: int = 8
 ) -> list[Result]:

@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.session import constants
 from shelfcast.sources.dataset import Dataset
 from shelfcast.sources.location import Location
 from shelfcast.sources.schemas import SCHEMAS
@@ -34,4 +35,4 @@ class RunLog(StoredTable):
     def _one_row(self, values: dict[str, Any]) -> DataFrame:
         known = {name: F.lit(values.get(name)).cast(kind) for name, kind in SCHEMAS["run_log"].items()}
         new = {name: F.lit(value) for name, value in values.items() if name not in known and value is not None}
-        return self.root.spark.range(1, numPartitions=1).select().withColumns(known | new)
+        return constants(self.root.spark, *(value.alias(name) for name, value in (known | new).items()))
