@@ -1,6 +1,10 @@
-"""Family, store and weekday weights of sales, fitted by backfitting on the log scale."""
+"""Family, store and weekday weights of sales, fitted by backfitting on the log scale.
 
-from pyspark.sql import Column, DataFrame
+The history is read once, into a row per series that has, for each weekday d, the number of values ``n<d>``
+and their ``total<d>``. All sweeps work on that table, and no effect ever leaves the cluster.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import to_log_scale
@@ -10,43 +14,48 @@ from shelfcast.panel import SERIES
 from shelfcast.sources.scratch import materialize
 
 _WEEK = range(7)
+_MAX_BROADCAST_BYTES = 10 * 1024 * 1024
 
 
 def sales_factors(history: DataFrame, sweeps: int = 10) -> DataFrame:
     """One ``factor`` per ``kind`` and ``member``, such that their product estimates 1 + sales.
 
     A sweep renews the family effects, then the store effects, then the weekday effects, each as the
-    mean of what the others leave unexplained. The history is read once; the sweeps work on one row per
-    series, and each ends in a written table of store effects.
+    mean of what the others leave unexplained. It ends in a written table, so plans don't grow.
     """
     if sweeps < 1:
         raise ValueError("at least one sweep is needed")
     series = materialize(_weekday_totals(history))
-    overall = series.selectExpr("sum(n) AS n", "try_divide(sum(total), sum(n)) AS effect")
+    few_families = _family_bytes(series) <= _MAX_BROADCAST_BYTES
+    overall = series.selectExpr("'all' AS overall", "sum(n) AS n", "try_divide(sum(total), sum(n)) AS effect")
     overall_effect = overall.select("effect").scalar()
 
-    # The weekday effects are carried with the overall effect included, as an array of seven.
+    # A row's ``other`` is its store's effect while families are renewed, and its family's while stores are.
+    # ``week`` is the array of weekday effects, each with the overall effect added.
+    renewed = [
+        F.expr(f"sum(total - n * other - ({_per_day('n{0} * week[{0}]', ' + ')})) / sum(n) AS effect"),
+        F.expr("sum(n) AS n"),
+    ]
+    # Summed per store, these leave the weekdays nothing to do but add up the store table.
+    for_weekdays = [F.expr(f"sum(n{day}) AS n{day}") for day in _WEEK]
+    for_weekdays += [F.expr(f"sum(total{day} - n{day} * other) AS rest{day}") for day in _WEEK]
+    weekday_effects = _per_day("zeroifnull(try_divide(sum(rest{0} - n{0} * effect), sum(n{0})))")
+
     week = F.array_repeat(overall_effect, len(_WEEK))
-    with_stores = series.withColumn("effect", F.lit(0.0))
+    with_stores = series.withColumn("other", F.lit(0.0))
     for _ in range(sweeps):
-        families = _renew("family", with_stores, week)
-        with_families = lookup(series, families.select("family", "effect"), ["family"])
-        stores = materialize(_renew("store_nbr", with_families, week))
-        with_stores = lookup(series, stores.select("store_nbr", "effect"), ["store_nbr"])
-        weekdays = stores.selectExpr(
-            f"array({_per_day('sum(n{0})')}) AS n",
-            f"array({_per_day('zeroifnull(try_divide(sum(rest{0}), sum(n{0})))')}) AS effect",
-        )
-        week = weekdays.select("effect").scalar()
-
-    days = weekdays.selectExpr("posexplode(arrays_zip(n, effect)) AS (dayofweek, day)")
-    days = days.select("dayofweek", "day.n", (F.col("day.effect") - overall_effect).alias("effect"))
-    kinds = {
-        "overall": overall.withColumn("overall", F.lit("all")),
-        "family": families,
-        "store_nbr": stores,
-        "dayofweek": days,
-    }
+        families = with_stores.withColumn("week", week).groupBy("family").agg(*renewed)
+        with_families = _with_effect(series, F.broadcast(families) if few_families else families, "family")
+        stores = materialize(with_families.withColumn("week", week).groupBy("store_nbr").agg(*renewed, *for_weekdays))
+        with_stores = _with_effect(series, stores, "store_nbr")
+        week = stores.selectExpr(f"array({weekday_effects})").scalar()
+
+    weekdays = (
+        stores.selectExpr(f"array({_per_day('sum(n{0})')}) AS n", f"array({weekday_effects}) AS effect")
+        .selectExpr("posexplode(arrays_zip(n, effect)) AS (dayofweek, day)")
+        .select("dayofweek", "day.n", (F.col("day.effect") - overall_effect).alias("effect"))
+    )
+    kinds = {"overall": overall, "family": families, "store_nbr": stores, "dayofweek": weekdays}
     return union_all(
         effects.where("n > 0").selectExpr(
             f"'{kind}' AS kind", f"string({kind}) AS member", "n AS sales_count", "exp(effect) AS factor"
@@ -56,7 +65,6 @@ def sales_factors(history: DataFrame, sweeps: int = 10) -> DataFrame:
 
 
 def _weekday_totals(history: DataFrame) -> DataFrame:
-    """Per series, the count ``n`` and ``total`` of log sales, overall and as ``n0``, ``total0``, ... by weekday."""
     cells = sum_cells(history.dropna(subset="sales"), [(*SERIES, "dayofweek")], {"log": to_log_scale("sales")})
     sums = ["sum(log_count) AS n", "sum(log_total) AS total"]
     for day in _WEEK:
@@ -65,23 +73,13 @@ def _weekday_totals(history: DataFrame) -> DataFrame:
     return cells.groupBy(*SERIES).agg(*map(F.expr, sums))
 
 
-def _renew(kind: str, series: DataFrame, week: Column) -> DataFrame:
-    """New effects of ``kind``, given each series' ``effect`` of the other kind and the weekday effects.
+def _family_bytes(series: DataFrame) -> int:
+    """The size of a table of family effects. Spark would learn it only after a needless shuffle per sweep."""
+    return series.select("family").distinct().selectExpr("zeroifnull(sum(octet_length(family) + 32))").first()[0]
 
-    ``rest0`` to ``rest6`` are what the two kinds together leave for the weekdays to explain.
-    """
-    by_weekday = _per_day("n{0} * week[{0}]", " + ")
-    renewed = (
-        series.withColumn("week", week)
-        .groupBy(kind)
-        .agg(
-            F.expr(f"sum(total - n * effect - ({by_weekday})) / sum(n) AS renewed"),
-            *(F.expr(f"sum({count}) AS {count}") for count in ["n", *(f"n{day}" for day in _WEEK)]),
-            *(F.expr(f"sum(total{day} - n{day} * effect) AS rest{day}") for day in _WEEK),
-        )
-    )
-    rests = {f"rest{day}": F.expr(f"rest{day} - n{day} * renewed") for day in _WEEK}
-    return renewed.withColumns(rests).withColumnRenamed("renewed", "effect")
+
+def _with_effect(series: DataFrame, effects: DataFrame, kind: str) -> DataFrame:
+    return lookup(series, effects.selectExpr(kind, "effect AS other"), [kind])
 
 
 def _per_day(template: str, separator: str = ", ") -> str:

@@ -16,7 +16,7 @@ SETTINGS = {
     # Split an oversized join partition even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sales compress to a few bytes per row, so even a small file is worth several tasks.
-    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.files.openCostInBytes": "1m",
     # Keep one quantile sketch per family in memory, instead of sorting beyond 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Stream state grows with the messages seen, so keep it on disk rather than on the heap.
