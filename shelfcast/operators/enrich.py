@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import calendar_parts
+from shelfcast.functions.windows import all_rows, up_to_this_row
 
 OIL_PRICE = "dcoilwtico"
 
@@ -49,10 +50,9 @@ def fill_gaps(calendar: DataFrame, column: str = OIL_PRICE) -> DataFrame:
     For tables with one row per date only: the window has no partitions.
     """
     by_date = Window.orderBy("date")
-    so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everything = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    latest, first = F.last(column, ignorenulls=True), F.first(column, ignorenulls=True)
-    return calendar.withColumn(column, F.coalesce(latest.over(so_far), first.over(everything)))
+    latest = F.last(column, ignorenulls=True).over(up_to_this_row(by_date))
+    first = F.first(column, ignorenulls=True).over(all_rows(by_date))
+    return calendar.withColumn(column, F.coalesce(latest, first))
 
 
 def oil_by_date(rows: DataFrame, oil: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfcast.functions.windows import all_rows, up_to_this_row
 from shelfcast.operators.joins import lookup
 from shelfcast.session import shuffle_partitions
 from shelfcast.sources.scratch import materialize
@@ -107,13 +108,11 @@ def _accumulate(
     final = f"{name}_final"
 
     def running(*partition: str) -> Column:
-        so_far = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return aggregate(name).over(so_far)
+        return aggregate(name).over(up_to_this_row(Window.partitionBy(*partition).orderBy(*order)))
 
     group = Window.partitionBy(*keys)
-    whole_group = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ordinary, sliced = _slice_large_groups(frame, keys, order)
-    result = ordinary.withColumns({name: running(*keys), final: aggregate(name).over(whole_group)})
+    result = ordinary.withColumns({name: running(*keys), final: aggregate(name).over(all_rows(group.orderBy(*order)))})
     if sliced is None:
         return result
 

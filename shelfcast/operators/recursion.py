@@ -15,11 +15,12 @@ The inputs found for each day are then joined back to all of its requests.
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.lag_inputs import LAG_FEATURES, REACH, lag_inputs
 from shelfcast.functions.values import floor_at_zero, from_log_scale
+from shelfcast.functions.windows import all_rows
 from shelfcast.operators.joins import lookup, union_all
 from shelfcast.operators.lags import history_for, with_recent_sales
 from shelfcast.operators.log_linear import LogLinearScorer
@@ -28,8 +29,8 @@ from shelfcast.panel import ROW_ORDER, SERIES
 from shelfcast.session import shuffle_partitions
 from shelfcast.sources.scratch import materialize
 
-# How many steps are chained into one query before their result is written down.
-STEPS_PER_PASS = 24
+# How many days are chained into one query before their result is written down.
+STEPS_PER_PASS = 16
 
 
 class LagModel(Protocol):
@@ -62,7 +63,7 @@ def forecast_recursively(
     if isinstance(model, LogLinearScorer):
         paths = _advance_by_formula(_pack(history, requests.select(*keys, *ROW_ORDER), keys), model)
     else:
-        paths = _advance_by_model(_pack(history, requests.drop("sales"), keys), model)
+        paths = _advance_by_model(_pack(history, requests.drop("sales"), keys), keys, model)
     return _score(requests, paths, keys, model)
 
 
@@ -102,26 +103,34 @@ def _advance_by_formula(packed: DataFrame, scorer: LogLinearScorer) -> DataFrame
     return scorer.with_coefficients(packed).withColumn("path", F.aggregate("known", "path", step))
 
 
-def _advance_by_model(packed: DataFrame, model: LagModel) -> DataFrame:
-    """Score the next queued request of every series at once, until all queues are worked off."""
-    carried = [name for name in packed.columns if name != "path"]
-    waiting = F.expr("known[0] + size(known) - size(path)")
-    # A series that is done scores its last request again, so that the model never meets an empty row.
-    from_end = -F.greatest(waiting, F.lit(1))
-    next_up = [F.element_at("queue", from_end).alias("request"), F.element_at("known", from_end).alias("visible")]
-    inputs = [value.alias(name) for name, value in lag_inputs(F.col("path"), F.col("visible")).items()]
-    longer_path = F.concat("path", F.array(from_log_scale("prediction")))
-    next_path = F.when(waiting > 0, longer_path).otherwise(F.col("path")).alias("path")
-
-    active, finished = materialize(packed), []
-    for step in range(active.agg(F.max(waiting)).first()[0] or 0):
-        if step and step % STEPS_PER_PASS == 0:
-            written = materialize(active)
-            finished.append(written.where(waiting == 0))
-            active = written.where(waiting > 0)
-        rows = active.select("*", *next_up).select(*carried, "path", "request.*", *inputs)
-        active = model.transform(rows).select(*carried, next_path)
-    return union_all([*finished, materialize(active)])
+def _advance_by_model(packed: DataFrame, keys: Sequence[str], model: LagModel) -> DataFrame:
+    """Score the next day of every series at once, until all queues are worked off.
+
+    A model scores one request per row. So a series gets as many copies of its row, its lanes, as it has
+    requests queued for one day. After each step a window hands every lane the forecasts of all.
+    """
+    last_lane = F.expr("array_max(transform(known, (before, index) -> known[0] + index - before))")
+    lanes = materialize(packed.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane))))
+    carried = [name for name in lanes.columns if name != "path"]
+
+    done = F.expr("size(path) - known[0]")
+    index, finished = done + F.col("lane"), done == F.size("queue")
+    # An idle lane scores any request and discards the result, so that the model never meets an empty row.
+    request = F.coalesce(F.get("queue", index), F.get("queue", 0)).alias("request")
+    inputs = [value.alias(name) for name, value in lag_inputs(F.col("path")).items()]
+    forecast = F.when(F.get("known", index) == F.size("path"), F.array(from_log_scale("prediction")))
+    all_lanes = all_rows(Window.partitionBy(*keys).orderBy("lane"))
+    next_path = F.concat("path", F.flatten(F.collect_list(forecast).over(all_lanes))).alias("path")
+
+    days, results = lanes.agg(F.max(F.size(F.array_distinct("known")))).first()[0] or 0, []
+    for first_step in range(0, days, STEPS_PER_PASS):
+        results.append(lanes.where(finished))
+        lanes = lanes.where(~finished).repartition(shuffle_partitions(lanes.sparkSession), *keys)
+        for _ in range(min(STEPS_PER_PASS, days - first_step)):
+            rows = lanes.select("*", request).select(*carried, "path", "request.*", *inputs)
+            lanes = model.transform(rows).select(*carried, next_path)
+        lanes = materialize(lanes)
+    return union_all([*results, lanes]).where("lane = 0")
 
 
 def _score(requests: DataFrame, paths: DataFrame, keys: Sequence[str], model: LagModel) -> DataFrame:

@@ -34,7 +34,7 @@ class AddPromotions:
 
 
 def test_a_model_may_use_any_request_column_over_several_passes(spark, monkeypatch):
-    monkeypatch.setattr(recursion, "STEPS_PER_PASS", 6)
+    monkeypatch.setattr(recursion, "STEPS_PER_PASS", 3)
     history = frame(spark, "daily_sales", one_series(range(1, 16)) + one_series([5, 6, 7], store=2))
     days_by_store = {1: [16, *[17] * 20, 19, 20], 2: [16, 16, 30], 3: [18, 19]}
     places = [(day, store) for store, days in days_by_store.items() for day in days]
@@ -53,6 +53,27 @@ def test_scenarios_see_neither_each_other_nor_actual_sales(spark):
     assert_same_rows(result.select("plan", "forecast_sales"), [(1, 11.0), (1, 12.0), (3, 13.0), (3, 16.0)])
 
 
+def test_neither_more_days_nor_more_requests_per_day_add_shuffles(spark):
+    history = frame(spark, "daily_sales", one_series([1]))
+
+    def jobs_needed(days: int, copies: int) -> int:
+        asked = [(n, august(2 + n % days), 1, "A", 1) for n in range(days * copies)]
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"{days} days")
+        assert len(forecast_recursively(history, frame(spark, "forecast_requests", asked), AddPromotions()).collect())
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{days} days"))
+
+    # Each shuffle is a job. Spark reports jobs with a short delay, so a count can lack the last one.
+    assert jobs_needed(days=10, copies=20) <= jobs_needed(days=2, copies=1) + 2
+
+
+def test_a_null_forecast_keeps_its_place_in_the_series(spark):
+    history = frame(spark, "daily_sales", one_series([5]))
+    requests = frame(spark, "forecast_requests", [(1, august(2), 1, "A", None), (2, august(3), 1, "A", 0)])
+    result = forecast_recursively(history, requests, AddPromotions())
+    assert_same_rows(result.select("id", "sales_lag_1", "forecast_sales"), [(1, 5.0, None), (2, None, None)])
+
+
 def test_no_requests_give_no_forecasts(spark):
     history, requests = frame(spark, "daily_sales", one_series([1])), frame(spark, "forecast_requests", [])
     assert forecast_recursively(history, requests, AddPromotions()).count() == 0
