@@ -64,6 +64,7 @@ class Fallback:
     measure: int | str = 0
 
     def mean(self) -> Column:
+        """The mean itself; null if no level answers."""
         return _first_of(self._per_level("mean"))
 
     def forecast(self) -> Column:

@@ -119,9 +119,11 @@ class UploadStore:
         self.lines.add(without_accepted_text(parse_uploads(files)))
 
     def accepted(self) -> DataFrame:
+        """Every accepted row so far, repeats included."""
         return accepted_rows(self.lines.read())
 
     def quarantine(self) -> DataFrame:
+        """Every rejected line so far, with its file and the reason."""
         return rejected_lines(self.lines.read())
 
 

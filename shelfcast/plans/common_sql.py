@@ -23,18 +23,22 @@ HIERARCHY = (
 
 
 def floored(value: str) -> str:
+    """``value``, or 0 if it is negative. Null stays null."""
     return f"(CASE WHEN {value} < 0 THEN 0 ELSE {value} END)"
 
 
 def logged(value: str) -> str:
+    """``value`` on the log scale of the error measure."""
     return f"ln(1 + {floored(value)})"
 
 
 def rmsle(forecast: str = "forecast", actual: str = "sales") -> str:
+    """Aggregate: root mean squared logarithmic error."""
     return f"sqrt(avg(pow({logged(forecast)} - {logged(actual)}, 2)))"
 
 
 def correlation(x: str, y: str) -> str:
+    """Aggregate: Pearson correlation, null unless both sides vary."""
     pairs = f"FILTER ({x} IS NOT NULL AND {y} IS NOT NULL)"
     return f"CASE WHEN count(DISTINCT {x}) {pairs} > 1 AND count(DISTINCT {y}) {pairs} > 1 THEN corr({x}, {y}) END"
 
@@ -62,6 +66,7 @@ def mean_forecast(history: str, rows: str, levels: tuple[str, ...] = HIERARCHY,
 
 
 def hierarchy_means(history: str) -> str:
+    """The count and mean of every group at every level of the hierarchy."""
     levels = " UNION ALL BY NAME ".join(
         f"SELECT {n} AS level, {keys}, count(*) AS sales_count, avg(sales) AS mean_sales "
         f"FROM {keyed(history)} WHERE sales IS NOT NULL GROUP BY {keys}"
@@ -71,6 +76,7 @@ def hierarchy_means(history: str) -> str:
 
 
 def lagged(history: str) -> str:
+    """``history`` with its four lag features."""
     return f"""(
         SELECT *, lag(sales, 1) OVER series AS sales_lag_1, lag(sales, 7) OVER series AS sales_lag_7,
                lag(sales, 14) OVER series AS sales_lag_14,
@@ -93,16 +99,19 @@ def filled(prices: str) -> str:
 
 
 def oil_by_date(rows: str) -> str:
+    """The twice-filled oil price of each date of ``rows``."""
     quotes = filled("(SELECT * FROM oil_prices)")
     return filled(f"(SELECT * FROM (SELECT DISTINCT date FROM {rows}) LEFT JOIN {quotes} USING (date))")
 
 
 def latest(updates: str = UPDATES) -> str:
+    """The newest message per id, as a history row."""
     newest_first = "PARTITION BY id ORDER BY reported_at DESC, update_id DESC"
     return f"(SELECT * EXCLUDE (update_id, reported_at) FROM {updates} QUALIFY row_number() OVER ({newest_first}) = 1)"
 
 
 def updated_history(updates: str = UPDATES) -> str:
+    """The history with the newest messages merged in."""
     return f"(FROM {latest(updates)} UNION ALL FROM {HISTORY} WHERE id NOT IN (SELECT id FROM {updates}))"
 
 
@@ -117,10 +126,12 @@ def lag_inputs(values: str) -> dict[str, str]:
 
 
 def lag_input_columns(values: str) -> str:
+    """``lag_inputs`` as a select list."""
     return ", ".join(f"{value} AS {name}" for name, value in lag_inputs(values).items())
 
 
 def fixed_score(values: str) -> str:
+    """The fixed lag formula's forecast of the value that follows a list."""
     terms = zip((0.4, 0.3, 0.1, 0.2), lag_inputs(values).values(), strict=True)
     return f"(exp({' + '.join(f'{weight} * ln(1 + {value})' for weight, value in terms)}) - 1)"
 

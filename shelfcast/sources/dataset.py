@@ -22,6 +22,7 @@ class Dataset:
         self.folder = Location(spark, data_dir)
 
     def has(self, name: str) -> bool:
+        """Whether the folder holds the table in any form."""
         return self._find(name) is not None
 
     def raw(self, name: str) -> DataFrame:
@@ -43,26 +44,32 @@ class Dataset:
 
     @cached_property
     def history(self) -> DataFrame:
+        """What each store sold of each family per day."""
         return self.table("daily_sales")
 
     @cached_property
     def requests(self) -> DataFrame:
+        """The rows to forecast."""
         return self.table("forecast_requests")
 
     @cached_property
     def stores(self) -> DataFrame:
+        """One row of attributes per listed store."""
         return self.table("stores")
 
     @cached_property
     def oil(self) -> DataFrame:
+        """The oil quotes, with their gaps."""
         return self.table("oil_prices")
 
     @cached_property
     def events(self) -> DataFrame:
+        """Holidays and other events."""
         return self.table("holiday_events")
 
     @cached_property
     def updates(self) -> DataFrame:
+        """Messages that report or correct history rows."""
         return self.table("sales_updates")
 
     def _find(self, name: str) -> Location | None:

@@ -73,18 +73,26 @@ class StoredTable:
         return self._newest_rows([latest_commit(self.root)])
 
     def _write(self, rows: DataFrame, tag: str | None, snapshot: bool) -> DataFrame:
-        facts = {"tag": tag, "snapshot": snapshot, "key": self.key, "schema": rows.schema.jsonValue()}
-        with new_commit(self.root, **facts) as commit:
+        schema = rows.schema if snapshot or not self.exists() else self._widened_by(rows.schema)
+        with new_commit(self.root, tag=tag, snapshot=snapshot, key=self.key, schema=schema.jsonValue()) as commit:
             rows.write.partitionBy(*self.partition_by).parquet(commit.folder.path)
         return self._newest_rows([commit])
 
+    def _widened_by(self, added: StructType) -> StructType:
+        """The table's schema with any new columns. A changed type would make older files unreadable."""
+        fields = {field.name: field for field in StructType.fromJson(latest_commit(self.root).manifest["schema"])}
+        for field in added:
+            stored, given = fields.setdefault(field.name, field).simpleString(), field.simpleString()
+            if stored != given:
+                raise ValueError(f"{self.root} has the column {stored}, not {given}")
+        return StructType(list(fields.values()))
+
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        schemas = [StructType.fromJson(commit.manifest["schema"]) for commit in commits]
-        fields = {field.name: field for schema in schemas for field in schema}
-        merged = StructType(list(fields.values())).add(COMMIT_COLUMN, "integer")
-        reader = self.root.spark.read.schema(merged).option("basePath", self.root.path)
+        schema = StructType.fromJson(commits[-1].manifest["schema"]).add(COMMIT_COLUMN, "integer")
+        reader = self.root.spark.read.schema(schema).option("basePath", self.root.path)
         rows = reader.parquet(*(commit.folder.path for commit in commits))
-        return rows.select(*merged.names) if self.partition_by else rows
+        # Spark moves partition columns to the end.
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
 
     def _newest_rows(self, commits: Sequence[Commit]) -> DataFrame:
         rows = self._scan(commits)

@@ -7,33 +7,39 @@ import pytest
 
 from shelfcast.cli import batch_jobs
 from shelfcast.operators.ordered import GROUP_LIMIT_SETTING
+from shelfcast.session import run_concurrently
 from tests.comparison import assert_matches_sql
-from tests.tables import settings
 
 
 def statement_of(job) -> str | None:
+    """The constant that is named after ``job`` in the SQL module beside it, if there is one."""
     module = f"{job.__module__}_sql"
     if importlib.util.find_spec(module) is None:
         return None
     return getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
-every_job = pytest.mark.parametrize(
-    "job", [pytest.param(job, id=name) for name, job in batch_jobs().items() if statement_of(job)]
-)
-
-
-@every_job
-def test_on_sample_data(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), statement_of(job), sample_dir)
-
-
-@every_job
-def test_on_awkward_data_with_the_plans_of_a_large_run(spark, awkward_dir, job):
-    with settings(spark, {GROUP_LIMIT_SETTING: "50", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_matches_sql(job(spark, awkward_dir), statement_of(job), awkward_dir)
-
-
-@every_job
-def test_without_history(spark, no_history_dir, job):
-    assert_matches_sql(job(spark, no_history_dir), statement_of(job), no_history_dir)
+@pytest.fixture(scope="module")
+def cases(spark, sample_dir, awkward_dir, no_history_dir):
+    """A session and an input folder by name. On the awkward data no table or group counts as small."""
+    as_if_large = spark.newSession()
+    as_if_large.conf.set(GROUP_LIMIT_SETTING, "50")
+    as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return {
+        "sample data": (spark, sample_dir),
+        "awkward data with the plans of a large run": (as_if_large, awkward_dir),
+        "data without history": (spark, no_history_dir),
+    }
+
+
+@pytest.mark.parametrize("job", [job for job in batch_jobs().values() if statement_of(job)])
+def test_result_matches_its_statement(spark, cases, job):
+    def check(name: str) -> None:
+        session, data_dir = cases[name]
+        try:
+            assert_matches_sql(job(session, data_dir), statement_of(job), data_dir)
+        except Exception as error:
+            error.add_note(f"on {name}")
+            raise
+
+    run_concurrently(spark, check, cases)

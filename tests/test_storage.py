@@ -50,6 +50,14 @@ def test_appending_keeps_repeats_and_matches_columns_by_name(spark, folder, pair
     assert_same_rows(table.read(), [(1, "a", None), (1, "a", None), (2, None, 9)])
 
 
+def test_an_append_that_changes_a_type_is_refused(spark, folder, pairs):
+    table = StoredTable(folder)
+    table.add(pairs((1, "a")))
+    with pytest.raises(ValueError, match="name:string, not name:double"):
+        table.add(frame(spark, "id bigint, name double", [(2, 0.5)]))
+    assert_same_rows(table.read(), [(1, "a")])
+
+
 def test_a_replayed_tag_writes_nothing_and_returns_the_first_rows(folder, pairs):
     table = StoredTable(folder)
     table.add(pairs((1, "first")), tag="batch 0")
