@@ -55,11 +55,15 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """``write_bytes`` in UTF-8."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a new small file, which appears whole or not at all."""
         draft = Location(self.spark, f"{self.path}.draft")
         stream = draft.file_system.create(draft.hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
