@@ -35,6 +35,17 @@ def split_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), unescaped)
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted field. A quote within a plain field is just text."""
+    field = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
+    return line.contains('"') & line.rlike(rf'\A(?:{field},)*+"{_QUOTED_TEXT}\z')
+
+
+def without_carriage_return(line: Column) -> Column:
+    """A line without the CR of its CRLF ending."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def null_if_token(text: Column) -> Column:
     """Null in place of any of ``NULL_TOKENS``."""
     return F.when(~text.isin(*NULL_TOKENS), text)

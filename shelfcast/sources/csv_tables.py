@@ -1,17 +1,26 @@
-"""Typed tables in CSV files with a header. A table is one file or a folder of parts."""
+"""Typed tables in CSV files with a header. A table is one file or a folder of parts.
+
+A record ends at LF or CRLF, which may be mixed in a file. Inside quotes both are data, and a lone CR always is.
+"""
 
 import csv
+import re
+from collections import defaultdict
 from collections.abc import Mapping
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from shelfcast.functions.csv_text import null_if_token, parse_strictly
+from shelfcast.functions.csv_text import ends_in_quotes, null_if_token, parse_strictly, without_carriage_return
+from shelfcast.functions.windows import up_to_this_row
+from shelfcast.session import run_concurrently
 from shelfcast.sources.location import Location
 
-# Above this size a file is worth an extra scan to learn whether several tasks may share it.
-LARGE_FILE_BYTES = 128 * 1024 * 1024
+_HEADERS_AT_ONCE = 32
+_INFINITY = r"(?i)\A[+-]?inf(?:inity)?\z"
 
 # Standard CSV: quotes are escaped by doubling, and backslashes and outer blanks are data.
 _DIALECT = {
@@ -27,39 +36,94 @@ def write_csv(rows: DataFrame, target: Location, rows_per_file: int = 2_000_000)
     rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(target.path)
 
 
+def read_written_csv(sources: list[Location], schema: StructType) -> DataFrame:
+    """Read back exactly what ``write_csv`` wrote, without taking any text for a null. Headers must match."""
+    reader = sources[0].spark.read.schema(schema).options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
+    # Only an unquoted empty field is null; the writer quotes an empty text.
+    return reader.options(multiLine=True, lineSep="\n", nullValue="\0").csv(_literal_paths(sources))
+
+
 def read_csv(source: Location, columns: Mapping[str, str]) -> DataFrame:
-    """Read the named columns with the given types, wherever they stand in the file.
+    """Read the named columns with the given types, wherever they stand in each part.
 
     A missing column raises here. A malformed line or an unreadable value fails the job that reads it,
     with a message that names the file, the column and the text.
     """
-    first_line = "".join(row.value for row in source.spark.read.text(source.path, lineSep="\n").take(1))
-    header = next(csv.reader([first_line]))
-    if missing := [name for name in columns if header.count(name) != 1]:
-        raise ValueError(f"{source} must have exactly one column named {', '.join(missing)}: found {header}")
+    parts = source.data_files()
+    headers = run_concurrently(source.spark, _header, parts, _HEADERS_AT_ONCE)
+    for part, header in zip(parts or [source], headers or [()], strict=True):
+        if missing := [name for name in columns if header.count(name) != 1]:
+            raise ValueError(f"{part} must have exactly one column named {', '.join(missing)}: found {header}")
+
+    irregular, alike = _irregular_parts(source), defaultdict(list)
+    for part, header in zip(parts, headers, strict=True):
+        alike[header, _read_by_record if part.name in irregular else _read_by_line].append(part)
+    scans = (
+        read([source] if len(alike) == 1 else group, StructType([StructField(name, StringType()) for name in header]))
+        for (header, read), group in alike.items()
+    )
+    texts = reduce(DataFrame.union, (scan.select(*columns) for scan in scans))
+    return texts.select(*(_typed(name, kind, source) for name, kind in columns.items()))
+
+
+def _header(part: Location) -> tuple[str, ...]:
+    return tuple(next(csv.reader([part.first_line().removeprefix("﻿")])))
+
+
+def _lines(parts: list[Location]) -> DataFrame:
+    return parts[0].spark.read.text(_literal_paths(parts), lineSep="\n")
+
+
+def _irregular_parts(source: Location) -> set[str]:
+    """The names of the parts that have a line break or a CR inside a value."""
+    line = F.col("value")
+    flawed = _lines([source]).where(ends_in_quotes(line) | without_carriage_return(line).contains("\r"))
+    return {unquote(name) for (name,) in flawed.select("_metadata.file_name").distinct().collect()}
+
+
+def _read_by_line(parts: list[Location], schema: StructType) -> DataFrame:
+    """Each line is a record, so any number of tasks can share a file."""
+    reader = parts[0].spark.read.schema(schema).options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(_literal_paths(parts))
+
+
+def _read_by_record(parts: list[Location], schema: StructType) -> DataFrame:
+    """Join the lines of each record first, in one task per file.
+
+    Spark's own multi-line mode either takes only one kind of ending or rewrites the breaks inside values.
+    """
+    line, place = F.col("value"), F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = _lines(parts).select("value", F.col("_metadata.file_path").alias("file"), place.alias("place"))
+    so_far = up_to_this_row(Window.partitionBy("file").orderBy("place"))
+    # A line either settles by itself whether quotes are open after it, or keeps or flips what it found.
+    opens, stays_open = ends_in_quotes(line), ends_in_quotes(F.concat(F.lit('"'), line))
+    lines = lines.withColumn("flips", F.count_if(opens & ~stays_open).over(so_far))
+    settled = F.last(F.when(opens == stays_open, opens.cast("int") + F.col("flips")), ignorenulls=True).over(so_far)
+    lines = lines.withColumn("is_last", (F.zeroifnull(settled) + F.col("flips") + 1) % 2)
+    lines = lines.withColumn("record", F.sum("is_last").over(so_far) - F.col("is_last"))
 
-    reader = source.spark.read.schema(StructType([StructField(name, StringType()) for name in header]))
-    reader = reader.options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
-    if not _should_split(source):
-        # Left to detect the line ending, the parser would also rewrite the line breaks inside values.
-        reader = reader.options(multiLine=True, lineSep="\r\n" if first_line.endswith("\r") else "\n")
-    return reader.csv(source.path).select(*(_typed(name, kind, source) for name, kind in columns.items()))
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("place", "value")))["value"], "\n")
+    records = lines.where("record > 0").groupBy("file", "record").agg(without_carriage_return(joined).alias("value"))
+    # The fields are numbered, because a header's other names may be anything.
+    numbered = ", ".join(f"field{number} string" for number in range(len(schema)))
+    fields = F.from_csv("value", numbered, _DIALECT | {"mode": "FAILFAST"})
+    return records.where(line.rlike(r"[^\x00- ]")).select(F.inline(F.array(fields))).toDF(*schema.names)
 
 
-def _should_split(source: Location) -> bool:
-    """Whether the table has a large file, and no quoted line break that a split could cut through."""
-    if max(source.file_sizes(), default=0) <= LARGE_FILE_BYTES:
-        return False
-    lines = source.spark.read.text(source.path)
-    return lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+def _literal_paths(parts: list[Location]) -> list[str]:
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", part.path) for part in parts]
 
 
 def _typed(name: str, data_type: str, source: Location) -> Column:
     text = null_if_token(F.col(name))
     if data_type == "string":
         return text.alias(name)
-    value = parse_strictly(text, data_type) if data_type == "date" else text.try_cast(data_type)
-    if data_type == "timestamp":
-        value = F.coalesce(F.try_to_timestamp(text, F.lit("yyyyMMdd'T'HHmmssX")), value)
+    lenient = text.try_cast(data_type)
+    if data_type == "boolean":
+        value = lenient
+    elif data_type == "timestamp":
+        value = F.coalesce(F.try_to_timestamp(text, F.lit("yyyyMMdd'T'HHmmssX")), lenient)
+    else:
+        value = F.coalesce(parse_strictly(F.trim(text), data_type), F.when(text.rlike(_INFINITY), lenient))
     complaint = F.concat(F.lit(f"{source}: column {name} holds a value that is no {data_type}: "), text)
     return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(complaint))).alias(name)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -16,14 +17,24 @@ class Location:
         self.path = os.fspath(path)
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+        child = Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+        # Each look-up in the JVM is a round trip, and a child is on the same file system.
+        child.file_system = self.file_system
+        return child
 
     def __str__(self) -> str:
         return self.path
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     @cached_property
     def hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
 
     @cached_property
     def file_system(self):
@@ -37,9 +48,11 @@ class Location:
         entries = self.file_system.listStatus(self.hadoop_path) if self.exists() else []
         return [entry.getPath().getName() for entry in entries]
 
-    def file_sizes(self) -> list[int]:
-        """The size in bytes of this file, or of each file directly in this folder."""
-        return [status.getLen() for status in self.file_system.listStatus(self.hadoop_path)]
+    def data_files(self) -> list[Location]:
+        """This file, or the files directly in this folder, as far as they are neither empty nor hidden."""
+        entries = (status for status in self.file_system.listStatus(self.hadoop_path) if status.isFile())
+        files = (Location(self.spark, status.getPath().toString()) for status in entries if status.getLen())
+        return [file for file in files if not file.name.startswith(("_", "."))]
 
     def signature(self) -> str:
         """Text that changes when the data here is rewritten or added to. Reads no data."""
@@ -54,13 +67,25 @@ class Location:
         finally:
             stream.close()
 
+    def first_line(self) -> str:
+        """The first line of this UTF-8 file, which may be compressed."""
+        codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self.file_system.getConf()).getCodec(self.hadoop_path)
+        stream = self.file_system.open(self.hadoop_path)
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            characters = self._java("java.io.InputStreamReader")(stream, "UTF-8")
+            return self._java("java.io.BufferedReader")(characters).readLine() or ""
+        finally:
+            stream.close()
+
     def write_text(self, text: str) -> None:
         """``write_bytes`` in UTF-8."""
         self.write_bytes(text.encode())
 
     def write_bytes(self, content: bytes) -> None:
         """Create a new small file, which appears whole or not at all."""
-        draft = Location(self.spark, f"{self.path}.draft")
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex[:8]}.draft")
         stream = draft.file_system.create(draft.hadoop_path, False)
         try:
             stream.write(content)
