@@ -2,6 +2,9 @@
 
 Each refresh records which version of an id it has applied, in the same commit as its result. So it can
 be stopped and repeated, and messages can be fed to it in any order and in any batches.
+
+Each also records the ``source`` that it started from, such as a signature of the export's files. Given another
+source, it starts again from that export, because corrections can't be undone against rows that it never saw.
 """
 
 from datetime import UTC, datetime
@@ -11,8 +14,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.lag_inputs import REACH
 from shelfcast.operators.holdout import split_at
-from shelfcast.operators.joins import lookup
-from shelfcast.operators.lags import with_lag_features
+from shelfcast.operators.joins import lookup, union_all
+from shelfcast.operators.lags import history_for, with_lag_features
 from shelfcast.operators.mean_models import MeanModel
 from shelfcast.operators.ordered import last_rows
 from shelfcast.operators.recursion import LagModel, forecast_demand
@@ -23,33 +26,35 @@ from shelfcast.operators.updates import (
     effective_changes,
     replace_by_id,
 )
+from shelfcast.operators.uploads import LINE_VERSION
 from shelfcast.panel import ROW_ORDER, SALES_COLUMNS, SERIES
-from shelfcast.sources.commits import has_tag, latest_commit, new_commit
+from shelfcast.sources.commits import has_tag, is_built_from, latest_commit, new_commit
+from shelfcast.sources.keyed_table import KeyedTable, KeyRanges
 from shelfcast.sources.location import Location
 from shelfcast.sources.scratch import materialize
-from shelfcast.sources.stored_table import StoredTable
 
 _VALUES = tuple(name for name in SALES_COLUMNS if name != "id")
 _LAG_SOURCE = ("id", "date", *SERIES, "sales", *UPDATE_VERSION)
+_APPLIED_UPDATES = KeyRanges("applied_updates", key=["id"], indexed=["id"])
 
 
 class StoredHistory:
-    """The sales history with updates merged in. A merge writes only the rows that it changes."""
+    """The sales history with updates merged in. A merge reads and writes only the id ranges that it changes."""
 
-    def __init__(self, root: Location, export: DataFrame):
+    def __init__(self, root: Location, export: DataFrame, source: str | None = None):
         """Open the table under ``root``; a new one starts as ``export``."""
-        self.table = StoredTable(root, key=["id"])
-        if not self.table.exists():
+        self.table = KeyedTable(root, key=["id"])
+        if not is_built_from(root, source):
             nothing_replaced = F.when(F.lit(False), F.struct(*_VALUES))
-            self.table.replace(as_unversioned(export).withColumn("exported", nothing_replaced))
+            self.table.replace(as_unversioned(export).withColumn("exported", nothing_replaced), source=source)
 
     def merge(self, updates: DataFrame) -> None:
         """Upsert by id. A replaced row keeps its first values in ``exported``, however often it changes."""
-        changes = effective_changes(self.table.read(), updates, previous=[*_VALUES, "exported"])
+        changes = effective_changes(self.table.near(updates), updates, previous=[*_VALUES, "exported"])
         first_values = F.struct(*(f"previous.{name}" for name in _VALUES))
         never_updated = F.expr("previous IS NOT NULL AND previous.version.update_id IS NULL")
         exported = F.when(never_updated, first_values).otherwise(F.col("previous.exported"))
-        self.table.add(changes.select(*SALES_COLUMNS, *UPDATE_VERSION, exported.alias("exported")))
+        self.table.upsert(changes.select(*SALES_COLUMNS, *UPDATE_VERSION, exported.alias("exported")))
 
     def read(self) -> DataFrame:
         """The current rows, with ``change`` saying how each relates to the export."""
@@ -61,45 +66,75 @@ class StoredHistory:
         return self.table.read().select(*SALES_COLUMNS, change.alias("change"))
 
 
+class ReportedHistory:
+    """The sales history with both messages and upload lines merged in. A line outranks any message about its id."""
+
+    # A null sorts first, so the export is older than any message, and a message older than any line.
+    _VERSION = (*LINE_VERSION, *UPDATE_VERSION)
+
+    def __init__(self, root: Location, export: DataFrame, source: str | None = None):
+        """Open the table under ``root``; a new one starts as ``export``."""
+        self.table = KeyedTable(root, key=["id"])
+        if not is_built_from(root, source):
+            no_line = ("timestamp(NULL) AS arrived_at", "bigint(NULL) AS file_id", "int(NULL) AS line_no")
+            self.table.replace(as_unversioned(export).selectExpr("*", *no_line), source=source)
+
+    def merge(self, updates: DataFrame, accepted_lines: DataFrame) -> None:
+        """Upsert by id whatever is newer than the stored row."""
+        reports = union_all([updates, accepted_lines]).select(*SALES_COLUMNS, *self._VERSION)
+        self.table.upsert(effective_changes(self.table.near(reports), reports, self._VERSION).drop("previous"))
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.table.read().select(*SALES_COLUMNS)
+
+
 class StoredLags:
     """The lag features of a history that keeps being corrected."""
 
-    def __init__(self, root: Location, export: DataFrame):
+    def __init__(self, root: Location, export: DataFrame, source: str | None = None):
         """Open the table under ``root``; a new one starts with the features of ``export``."""
-        self.table = StoredTable(root, key=["id"])
-        if not self.table.exists():
-            self.table.replace(as_unversioned(with_lag_features(export.drop("onpromotion"))))
+        self.table = KeyedTable(root, key=["id"])
+        if not is_built_from(root, source):
+            self.table.replace(as_unversioned(with_lag_features(export.drop("onpromotion"))), source=source)
 
     def refresh(self, updates: DataFrame, tag: str | None = None) -> DataFrame:
         """Rewrite each touched series from its earliest touched date on, and return those rows.
 
-        An update touches the place where its row goes and the place where that row was before.
+        An update touches the place where its row goes and the place where that row was before. Rows from more
+        than a few weeks before any touched date are read only for series that have too few rows since.
         Repeating the ``tag`` of the last refresh returns that refresh's rows again.
         """
         if has_tag(self.table.root, tag):
-            return self.table.last_written()
-        stored = self.table.read().select(*_LAG_SOURCE)
+            return self.table.last_changes()
         place = [*SERIES, "date"]
-        changes = materialize(effective_changes(stored, updates.select(*_LAG_SOURCE), previous=place))
+        changes = materialize(effective_changes(self.table.near(updates), updates.select(*_LAG_SOURCE), previous=place))
         vacated = changes.where("previous IS NOT NULL").select("previous.*").select(*place)
-        touched = changes.select(*place).union(vacated).groupBy(*SERIES).agg(F.min("date").alias("since"))
+        starts = materialize(changes.select(*place).union(vacated).groupBy(*SERIES).agg(F.min("date").alias("date")))
 
-        rows = lookup(replace_by_id(stored, changes.drop("previous")), touched, SERIES, "inner")
-        lead_in = last_rows(rows.where("date < since"), SERIES, ROW_ORDER, REACH)
-        needed = materialize(lead_in.unionByName(rows.where("date >= since")))
-        return self.table.add(with_lag_features(needed).where("date >= since").drop("since"), tag)
+        current = replace_by_id(self.table.read().select(*_LAG_SOURCE), changes.drop("previous"))
+        rows = lookup(current, starts.withColumnRenamed("date", "since"), SERIES, "inner")
+        # Unlike each series' own start, the earliest of all can be pushed down to the files.
+        _, later = split_at(rows.where("date >= since"), starts.agg(F.min("date")).first()[0])
+        lead_in = last_rows(history_for(starts, rows.where("date < since")), SERIES, ROW_ORDER, REACH)
+        needed = materialize(lead_in.unionByName(later))
+        return self.table.upsert(with_lag_features(needed).where("date >= since").drop("since"), tag)
 
 
 class StoredForecast:
-    """A recursive forecast that is revised as actuals come in. ``original_sales`` never changes."""
+    """A recursive forecast that is revised as actuals come in. Revisions never change ``original_sales``."""
 
-    def __init__(self, root: Location, history: DataFrame, requests: DataFrame, model: LagModel):
-        """Open the table under ``root``; a new one starts with the forecast from ``history`` alone."""
-        self.table = StoredTable(root, key=["id"])
+    def __init__(self, root: Location, history: DataFrame, requests: DataFrame, model: LagModel, source: str):
+        """Open the table under ``root``; a new one starts with the forecast from ``history`` alone.
+
+        ``source`` must change with the requests too: a new one feeds the lags of its series' later days.
+        """
+        self.table = KeyedTable(root, key=["id"])
         self.history, self.requests, self.model = history, requests, model
-        if not self.table.exists():
+        if not is_built_from(root, source):
             original = forecast_demand(history, requests, model)
-            self.table.replace(original.selectExpr("id", "date", "forecast_sales AS original_sales", "forecast_sales"))
+            columns = ("id", "date", "forecast_sales AS original_sales", "forecast_sales")
+            self.table.replace(materialize(original.selectExpr(*columns)), source=source)
 
     def revise(self, updates: DataFrame, run_time: datetime) -> None:
         """Forecast again from the UTC day of ``run_time`` on, knowing only what was reported before it."""
@@ -109,25 +144,31 @@ class StoredForecast:
         known, _ = split_at(apply_updates(self.history, updates.where(F.col("reported_at") < run_time)), today)
         _, remaining = split_at(self.requests, today)
         revised = forecast_demand(known, remaining, self.model).select("id", "forecast_sales")
-        self.table.add(self.table.read().drop("forecast_sales").join(revised, "id"))
+        self.table.upsert(self.table.near(remaining).drop("forecast_sales").join(revised, "id"))
 
 
-def refresh_saved_means(root: Location, export: DataFrame, updates: DataFrame) -> MeanModel:
-    """Update the mean model under ``root``, which was first fitted on ``export``, and save it there.
+def refresh_saved_means(root: Location, export: DataFrame, updates: DataFrame, source: str | None = None) -> MeanModel:
+    """Update the mean model under ``root`` and save it there. It is fitted first unless it came from ``source``.
 
     The sums gain the new rows and lose the ones that these replace. ``export`` is only searched for the
-    replaced rows; it is not aggregated again.
+    replaced rows, and only the model's files for their stores and for the whole chain are rewritten.
     """
+    if not is_built_from(root, source):
+        MeanModel.fit(export).save(root, source=source)
     saved = latest_commit(root)
-    model = MeanModel.read(saved)
-    applied = saved.read_table("applied_updates") if saved.has_table("applied_updates") else updates.limit(0)
-    current = replace_by_id(as_unversioned(export), applied)
+    has_applied = saved.has_table(_APPLIED_UPDATES.name)
+    applied = _APPLIED_UPDATES.read(saved, near=updates) if has_applied else updates.limit(0)
+    in_reach = F.col("id").between(*updates.agg(F.min("id"), F.max("id")).first())
+    current = replace_by_id(as_unversioned(export.where(in_reach)), applied)
     changes = materialize(effective_changes(current, updates, previous=_VALUES))
     if changes.isEmpty():
-        return model
+        return MeanModel.read(saved)
 
     added, removed = changes.drop("previous"), changes.where("previous IS NOT NULL").select("previous.*")
-    with new_commit(root) as commit:
-        model.updated(added, removed).write(commit)
-        commit.write_table("applied_updates", replace_by_id(applied, added))
+    with new_commit(root, source=source) as commit:
+        MeanModel.update(saved, commit, added, removed)
+        if has_applied:
+            _APPLIED_UPDATES.upsert(saved, commit, added)
+        else:
+            _APPLIED_UPDATES.write(commit, added)
     return MeanModel.load(root)

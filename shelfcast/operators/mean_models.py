@@ -7,12 +7,14 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.banded_sums import band_of, gather_bands, in_band_units
 from shelfcast.functions.values import floor_at_zero
 from shelfcast.operators.group_totals import Fallback, GroupTotals, Levels, level_keys, level_table, sum_cells
-from shelfcast.operators.joins import lookup, union_all
+from shelfcast.operators.joins import lookup
 from shelfcast.operators.ordered import exact_percentiles
 from shelfcast.panel import SERIES
 from shelfcast.sources.commits import Commit, Storable
+from shelfcast.sources.keyed_table import KeyRanges
 from shelfcast.sources.scratch import materialize
 
 # The levels of the two standard models, finest first.
@@ -67,7 +69,7 @@ def capped_forecast(history: DataFrame, requests: DataFrame, percentile: int = 9
 
 @dataclass(frozen=True)
 class MeanModel(Storable):
-    """A fitted mean model, for scoring and updating later. It keeps sums, so that it can be updated."""
+    """A fitted mean model, for scoring and updating later. It keeps banded sums, so that rows can be taken out."""
 
     levels: Levels
     table: DataFrame
@@ -75,12 +77,12 @@ class MeanModel(Storable):
     @classmethod
     def fit(cls, history: DataFrame, levels: Levels = HIERARCHY) -> Self:
         """The model, not yet computed. ``save`` it before scoring from it."""
-        return cls._from_cells(sum_cells(history, levels), levels)
+        return cls._from_cells(_banded_cells(history, levels), levels)
 
     @classmethod
     def fit_each(cls, history: DataFrame, models: Mapping[str, Levels]) -> dict[str, Self]:
         """Several models from one scan of ``history``."""
-        cells = materialize(sum_cells(history, all_levels(models)))
+        cells = materialize(_banded_cells(history, all_levels(models)))
         return {name: cls._from_cells(cells, levels) for name, levels in models.items()}
 
     def means(self) -> DataFrame:
@@ -94,25 +96,52 @@ class MeanModel(Storable):
         answers = {"level": rule.level(), "support": rule.support(), "sales": rule.forecast()}
         return GroupTotals.from_level_table(self.table, self.levels).apply(requests, answers)
 
-    def updated(self, added: DataFrame, removed: DataFrame) -> Self:
-        """The model as if fitted with the rows ``added`` and without the rows ``removed``."""
+    @classmethod
+    def update(cls, saved: Commit, commit: Commit, added: DataFrame, removed: DataFrame) -> None:
+        """Carry a saved model over as if fitted with the rows ``added`` and without the rows ``removed``.
+
+        Only the groups of these rows are read and summed again.
+        """
+        levels = cls._saved_levels(saved)
+        layout = _layout(levels)
         negated = {name: -F.col(name) for name in ("sales_count", "sales_total")}
-        cells = sum_cells(added, self.levels).unionByName(sum_cells(removed, self.levels).withColumns(negated))
-        merged = (
-            union_all([self.table, level_table(cells, self.levels)])
-            .groupBy("level", *level_keys(self.levels))
-            .agg(*(F.sum(name).alias(name) for name in negated))
-        )
-        return type(self)(self.levels, merged.where("sales_count > 0"))
+        cells = _banded_cells(added, levels).unionByName(_banded_cells(removed, levels).withColumns(negated))
+        differences = materialize(level_table(cells, _by_band(levels)))
+        groups = differences.select(*layout.key).distinct()
+        before = lookup(layout.read(saved, near=differences), groups, layout.key, "left_semi")
+        both = differences.unionByName(before.select(*layout.key, F.inline("bands")))
+        bands = both.groupBy(*layout.key, "band").agg(*(F.sum(name).alias(name) for name in negated))
+        commit.manifest["levels"] = levels
+        layout.upsert(saved, commit, materialize(gather_bands(bands, layout.key)))
 
     def write(self, commit: Commit) -> None:
         commit.manifest["levels"] = self.levels
-        commit.write_table("means", self.table, partition_by=["level"])
+        _layout(self.levels).write(commit, self.table)
 
     @classmethod
     def read(cls, commit: Commit) -> Self:
-        return cls(tuple(map(tuple, commit.manifest["levels"])), commit.read_table("means"))
+        levels = cls._saved_levels(commit)
+        return cls(levels, _layout(levels).read(commit).where("sales_count > 0"))
+
+    @staticmethod
+    def _saved_levels(commit: Commit) -> Levels:
+        return tuple(map(tuple, commit.manifest["levels"]))
 
     @classmethod
     def _from_cells(cls, cells: DataFrame, levels: Levels) -> Self:
-        return cls(levels, level_table(cells, levels).where("sales_count > 0"))
+        return cls(levels, gather_bands(level_table(cells, _by_band(levels)), _layout(levels).key))
+
+
+def _by_band(levels: Levels) -> Levels:
+    return [(*level, "band") for level in levels]
+
+
+def _banded_cells(rows: DataFrame, levels: Levels) -> DataFrame:
+    banded = rows.dropna(subset="sales").withColumn("band", band_of(F.col("sales")))
+    return sum_cells(banded, _by_band(levels), {"sales": in_band_units(F.col("sales"))})
+
+
+def _layout(levels: Levels) -> KeyRanges:
+    """A saved model lies in ranges of stores, the first of which holds the levels that span all stores."""
+    key = ["level", *level_keys(levels)]
+    return KeyRanges("means", key, indexed=["store_nbr" if "store_nbr" in key else "level"])

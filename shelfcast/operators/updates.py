@@ -38,8 +38,8 @@ def effective_changes(
     """The newest ``incoming`` row per id, unless ``stored`` already has that version or a newer one.
 
     The struct ``previous`` holds the version and the named columns of the stored row that gives way, and
-    is null for a new id. ``stored`` is first cut down to the incoming ids, so a small batch costs it a
-    scan but no shuffle.
+    is null for a new id. ``stored`` is first cut down to the incoming ids, so a small batch doesn't
+    shuffle it.
     """
     before = F.struct(F.struct(*version).alias("version"), *previous).alias("previous")
     matches = stored.join(incoming.select("id").distinct(), "id", "left_semi").select("id", before)

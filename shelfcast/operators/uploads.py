@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.csv_text import null_if_token, parse_strictly, split_fields
-from shelfcast.operators.joins import lookup
+from shelfcast.operators.joins import lookup, union_all
 from shelfcast.panel import SALES_COLUMNS, SERIES
 from shelfcast.sources.location import Location
 from shelfcast.sources.schemas import SCHEMAS
@@ -18,6 +18,9 @@ from shelfcast.sources.stored_table import StoredTable
 # Why a line can be rejected, in the order in which the reasons are tried.
 REJECTIONS = ("bad_header", "bad_shape", "missing_key", "bad_value")
 
+# Of two accepted lines with the same id, the greater in these columns is the current one.
+LINE_VERSION = ("arrived_at", "file_id", "line_no")
+
 _REQUIRED = ("id", "date", *SERIES)
 _LINE_END = r"\r?\n"
 _START = r"\A\x{FEFF}?"  # with or without a byte-order mark
@@ -104,9 +107,9 @@ def audit_uploads(files: DataFrame) -> DataFrame:
 
 
 class UploadStore:
-    """Loaded uploads: a typed table of accepted rows and a quarantine of rejected lines.
+    """Loaded uploads: a typed table of accepted rows, a quarantine of rejected lines and a list of the files.
 
-    The two are partitions of the same commits, so a file is in both or in neither.
+    The three are partitions of the same commits, so a file is in all or in none.
     """
 
     def __init__(self, root: Location):
@@ -115,8 +118,15 @@ class UploadStore:
     def load(self, files: DataFrame) -> None:
         """Parse and store those ``files`` whose ``file_id`` has not been loaded before."""
         if self.lines.exists():
-            files = files.join(self.lines.read().select("file_id").distinct(), "file_id", "left_anti")
-        self.lines.add(without_accepted_text(parse_uploads(files)))
+            # Only ids are compared at first, so the texts of files that are already loaded are never shuffled.
+            new_ids = materialize(files.select("file_id").join(self.loaded_files(), "file_id", "left_anti"))
+            files = files.join(new_ids, "file_id", "left_semi")
+        listed = files.drop("content").withColumn("outcome", F.lit("loaded"))
+        self.lines.add(union_all([without_accepted_text(parse_uploads(files)), listed]))
+
+    def loaded_files(self) -> DataFrame:
+        """The id, name and arrival of every file so far, also of those without any line."""
+        return self.lines.read().where("outcome = 'loaded'").select("file_id", "file_name", "arrived_at")
 
     def accepted(self) -> DataFrame:
         """Every accepted row so far, repeats included."""

@@ -37,8 +37,8 @@ def hierarchical_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hierarchy_means_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the hierarchical mean model, save it for later runs, and return its means as read back."""
-    model = MeanModel.fit(Dataset(spark, data_dir).history)
-    return model.save(output_folder(spark, output_dir) / "models/hierarchical_mean").means()
+    data, root = Dataset(spark, data_dir), output_folder(spark, output_dir) / "models/hierarchical_mean"
+    return MeanModel.fit(data.history).save(root, source=data.signature("daily_sales")).means()
 
 
 def forecast_from_saved_means(
@@ -49,7 +49,8 @@ def forecast_from_saved_means(
     fitted = MeanModel.fit_each(data.history, models)
 
     def answers(name: str) -> DataFrame:
-        scored = fitted[name].save(output / f"models/{name}").predict(data.requests)
+        saved = fitted[name].save(output / f"models/{name}", source=data.signature("daily_sales"))
+        scored = saved.predict(data.requests)
         return scored.select(F.lit(name).alias("model"), "id", "level", "support", "sales")
 
     return union_all(run_concurrently(spark, answers, models))

@@ -1,4 +1,7 @@
-"""Jobs that apply ``sales_updates`` to what earlier runs have stored. Each creates its table on first use."""
+"""Jobs that apply ``sales_updates`` to what earlier runs have stored.
+
+Each creates its table on first use, and starts it afresh when the export's files have changed.
+"""
 
 from datetime import UTC, datetime
 
@@ -7,9 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.functions.lag_inputs import LAG_FEATURES
 from shelfcast.operators.incremental import StoredForecast, StoredHistory, StoredLags, refresh_saved_means
 from shelfcast.operators.log_linear import FIXED_SCORER
-from shelfcast.operators.mean_models import MeanModel
 from shelfcast.panel import SERIES
-from shelfcast.sources.commits import has_commits
 from shelfcast.sources.dataset import Dataset
 from shelfcast.sources.scratch import output_folder
 
@@ -20,7 +21,7 @@ REFORECAST_TIME = datetime(2017, 8, 24, 12, tzinfo=UTC)
 def history_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge actuals, late days and corrections into the stored history, and mark how each row changed."""
     data = Dataset(spark, data_dir)
-    history = StoredHistory(output_folder(spark, output_dir) / "history", data.history)
+    history = StoredHistory(output_folder(spark, output_dir) / "history", data.history, data.signature("daily_sales"))
     history.merge(data.updates)
     return history.read()
 
@@ -28,15 +29,13 @@ def history_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
 def incremental_means_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the saved hierarchical mean model from the changed rows alone, and return its means."""
     data, root = Dataset(spark, data_dir), output_folder(spark, output_dir) / "models/hierarchical_mean"
-    if not has_commits(root):
-        MeanModel.fit(data.history).save(root)
-    return refresh_saved_means(root, data.history, data.updates).means()
+    return refresh_saved_means(root, data.history, data.updates, data.signature("daily_sales")).means()
 
 
 def incremental_lag_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recompute the stored lag features that the updates can affect, and return the rewritten rows."""
     data = Dataset(spark, data_dir)
-    lags = StoredLags(output_folder(spark, output_dir) / "lag_features", data.history)
+    lags = StoredLags(output_folder(spark, output_dir) / "lag_features", data.history, data.signature("daily_sales"))
     rewritten = lags.refresh(data.updates, tag=data.signature("sales_updates"))
     return rewritten.select("id", "date", *SERIES, *LAG_FEATURES)
 
@@ -46,6 +45,7 @@ def rolling_reforecast(
 ) -> DataFrame:
     """Revise the rest of the stored forecast from what had been reported by ``run_time``."""
     data, root = Dataset(spark, data_dir), output_folder(spark, output_dir) / "rolling_forecast"
-    forecast = StoredForecast(root, data.history, data.requests, FIXED_SCORER)
+    source = data.signature("daily_sales", "forecast_requests")
+    forecast = StoredForecast(root, data.history, data.requests, FIXED_SCORER, source)
     forecast.revise(data.updates, run_time)
     return forecast.table.read()

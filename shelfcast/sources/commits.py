@@ -1,15 +1,17 @@
 """All-or-nothing writes, without overwriting anything.
 
 Spark's ``overwrite`` mode deletes the old data before it writes the new, so a stopped job loses both.
-Here every write goes to a new numbered folder and counts only once its manifest has been added.
+Here every write goes to a new folder and counts only once its manifest has been added beside it. Manifests are
+numbered without gaps and never removed, so the newest is found by bisection, without listing them.
 """
 
 import json
+import uuid
 from abc import ABC, abstractmethod
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import takewhile
 from typing import Any, Self
 
 from pyspark.sql import DataFrame
@@ -17,35 +19,41 @@ from pyspark.sql.types import StructType
 
 from shelfcast.sources.location import Location
 
-# Folders are named like partitions, so a scan over several of them gets this column for free.
+# Folders are named like partitions, so that one scan can cover several of them.
 COMMIT_COLUMN = "commit"
 _PREFIX = f"{COMMIT_COLUMN}="
-_MANIFEST = "_manifest.json"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """The folder of one write, and the facts that were recorded with it."""
+    """One write under ``root``, and the facts that were recorded with it.
 
-    folder: Location
+    Under ``parts``, the manifest lists for each table the files or folders that make it up now, each with its
+    ``path`` from the root. They may have been written by earlier commits.
+    """
+
+    root: Location
     manifest: dict[str, Any]
 
     @property
-    def is_snapshot(self) -> bool:
-        """Whether this commit stands alone, rather than adding to the ones before it."""
-        return self.manifest.get("snapshot", True)
+    def folder(self) -> Location:
+        """Where this commit's own files are."""
+        return self.root / self.manifest["folder"]
 
     def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write one of several tables that must be published together."""
         rows.write.partitionBy(*partition_by).parquet((self.folder / name).path)
-        self.manifest.setdefault("tables", {})[name] = rows.schema.jsonValue()
+        self.manifest["tables"][name] = rows.schema.jsonValue()
 
     def has_table(self, name: str) -> bool:
-        return name in self.manifest.get("tables", {})
+        return name in self.manifest["tables"]
+
+    def schema(self, name: str) -> StructType:
+        return StructType.fromJson(self.manifest["tables"][name])
 
     def read_table(self, name: str, *others: "Commit") -> DataFrame:
         """Scan a table of this commit, together with the same table of any ``others``."""
-        reader = self.folder.spark.read.schema(StructType.fromJson(self.manifest["tables"][name]))
+        reader = self.root.spark.read.schema(self.schema(name))
         return reader.parquet(*((commit.folder / name).path for commit in (self, *others)))
 
 
@@ -74,65 +82,62 @@ class Storable(ABC):
 
 
 @contextmanager
-def new_commit(root: Location, **manifest: Any) -> Iterator[Commit]:
-    """Give out the next folder under ``root``, and publish it if the block ends without an error.
+def new_commit(root: Location, **facts: Any) -> Iterator[Commit]:
+    """Give out a new folder under ``root``, and publish it if the block ends without an error.
 
-    A root takes one writer at a time.
+    A root takes one writer at a time. If another has published meanwhile, this one fails.
     """
-    commit = Commit(_folder(root, max(_numbers(root), default=0) + 1), manifest)
+    number = _count(root) + 1
+    folder = f"{_PREFIX}{number:06d}-{uuid.uuid4().hex[:8]}"
+    commit = Commit(root, {**facts, "folder": folder, "tables": {}, "parts": {}})
     yield commit
-    (commit.folder / _MANIFEST).write_text(json.dumps(commit.manifest))
+    _manifest(root, number).write_text(json.dumps(commit.manifest))
 
 
-def finished_commits(root: Location) -> Iterator[Commit]:
-    """The published commits under ``root``, newest first."""
-    for number in sorted(_numbers(root), reverse=True):
-        folder = _folder(root, number)
-        manifest = folder / _MANIFEST
-        if manifest.exists():
-            yield Commit(folder, json.loads(manifest.read_text()))
+def find_commit(root: Location) -> Commit | None:
+    """The newest published commit under ``root``, if there is any."""
+    number = _count(root)
+    return Commit(root, json.loads(_manifest(root, number).read_text())) if number else None
 
 
-def has_commits(root: Location) -> bool:
-    """Whether anything has been published under ``root``."""
-    return any(finished_commits(root))
+def latest_commit(root: Location) -> Commit:
+    """The newest published commit under ``root``, which must have one."""
+    if commit := find_commit(root):
+        return commit
+    raise FileNotFoundError(f"nothing has been stored in {root}")
 
 
-def live_commits(root: Location) -> list[Commit]:
-    """The latest snapshot and the commits after it, oldest first."""
-    live = []
-    for commit in finished_commits(root):
-        live.append(commit)
-        if commit.is_snapshot:
-            break
-    return live[::-1]
+def has_commits(root: Location) -> bool:
+    """Whether anything has been published under ``root``."""
+    return _manifest(root, 1).exists()
 
 
-def superseded_folders(root: Location) -> list[Location]:
-    """The folders before the live commits. A retention job may delete them once their readers are done."""
-    live = {commit.folder.path for commit in live_commits(root)}
-    folders = (_folder(root, number) for number in sorted(_numbers(root)))
-    return list(takewhile(lambda folder: folder.path not in live, folders)) if live else []
+def has_tag(root: Location, tag: str | None) -> bool:
+    """Whether the newest commit carries ``tag``: how a restarted job recognises work it has finished."""
+    return tag is not None and (commit := find_commit(root)) is not None and commit.manifest.get("tag") == tag
 
 
-def latest_commit(root: Location) -> Commit:
-    """The newest published commit under ``root``."""
-    for commit in finished_commits(root):
-        return commit
-    raise FileNotFoundError(f"nothing has been stored in {root}")
+def is_built_from(root: Location, source: str | None) -> bool:
+    """Whether ``root`` holds something that was started from the input with this signature."""
+    return (commit := find_commit(root)) is not None and commit.manifest.get("source") == source
 
 
-def has_tag(root: Location, tag: str | None) -> bool:
-    """Whether the newest commit carries ``tag``: how a restarted job recognises work it has finished."""
-    if tag is None:
-        return False
-    newest = next(finished_commits(root), None)
-    return newest is not None and newest.manifest.get("tag") == tag
+def superseded_folders(root: Location) -> list[Location]:
+    """The folders that the newest commit doesn't need. A retention job may delete them between writes."""
+    manifest = latest_commit(root).manifest
+    paths = (part["path"] for parts in manifest["parts"].values() for part in parts)
+    needed = {manifest["folder"], *(path.split("/")[0] for path in paths)}
+    folders = (name for name in sorted(root.child_names()) if name.startswith(_PREFIX) and ".json" not in name)
+    return [root / name for name in folders if name not in needed]
 
 
-def _numbers(root: Location) -> list[int]:
-    return [int(name.removeprefix(_PREFIX)) for name in root.child_names() if name.startswith(_PREFIX)]
+def _count(root: Location) -> int:
+    beyond = 1
+    while _manifest(root, beyond).exists():
+        beyond *= 2
+    first_free = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not _manifest(root, n).exists())
+    return first_free - 1
 
 
-def _folder(root: Location, number: int) -> Location:
-    return root / f"{_PREFIX}{number:06d}"
+def _manifest(root: Location, number: int) -> Location:
+    return root / f"{_PREFIX}{number:06d}.json"

@@ -1,0 +1,146 @@
+"""Tables with one row per key, in which an upsert reads and rewrites only the files that it touches.
+
+Rows are stored in ranges of one column. The manifest notes each file's least and greatest value of that column,
+and of any others that rise with it. Reading the table is a plain scan.
+"""
+
+import math
+from bisect import bisect_left
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfcast.sources.commits import Commit, find_commit, has_commits, has_tag, latest_commit, new_commit
+from shelfcast.sources.location import Location
+from shelfcast.sources.stored_table import ROWS
+
+# Files grow with the table beyond this many, so that the manifest stays within a few megabytes.
+TARGET_FILES = 20_000
+MIN_ROWS_PER_FILE = 250_000
+# New keys outside all ranges make small files, which are merged once there are more than this.
+MAX_SMALL_FILES = 8
+
+_CHANGES = "changes"
+_NULL_POSITION = -1e300
+
+
+@dataclass(frozen=True)
+class KeyRanges:
+    """The layout of the table ``name`` within a line of commits.
+
+    ``indexed`` are numbers, dates or times. The first decides a row's file and must be part of the ``key``.
+    """
+
+    name: str
+    key: Sequence[str]
+    indexed: Sequence[str]
+
+    def write(self, commit: Commit, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self._write(commit, rows.repartitionByRange(self.indexed[0], *self.key), kept=[])
+
+    def read(self, commit: Commit, near: DataFrame | None = None, column: str | None = None) -> DataFrame:
+        """The whole table, or only the files that may share a value of an indexed column with ``near``."""
+        files = commit.manifest["parts"][self.name]
+        return self._scan(commit, files if near is None else _touched(files, near, column or self.indexed[0]))
+
+    def upsert(self, previous: Commit, commit: Commit, changes: DataFrame) -> None:
+        """Carry the table over with ``changes``, a stored table with one row per key, in place of older rows."""
+        files, n_changes = previous.manifest["parts"][self.name], changes.count()
+        if sorted(changes.dtypes) != sorted((f.name, f.dataType.simpleString()) for f in previous.schema(self.name)):
+            raise ValueError(f"{commit.root} has {previous.schema(self.name).simpleString()}, not {changes.dtypes}")
+        rows_per_file = max(MIN_ROWS_PER_FILE, (_rows_in(files) + n_changes) // TARGET_FILES)
+        small = [file for file in files if 4 * file["rows"] < rows_per_file]
+        touched = _touched(files, changes, self.indexed[0]) + (small if len(small) > MAX_SMALL_FILES else [])
+        replaced = {file["path"]: file for file in touched}
+
+        stored = self._scan(previous, list(replaced.values()))
+        same_key = [stored[name].eqNullSafe(changes[name]) for name in self.key]
+        rows = stored.join(changes, same_key, "left_anti").unionByName(changes)
+        n_files = max(1, math.ceil((_rows_in(replaced.values()) + n_changes) / rows_per_file))
+        kept = [file for file in files if file["path"] not in replaced]
+        self._write(commit, rows.repartitionByRange(n_files, self.indexed[0], *self.key), kept)
+
+    def _write(self, commit: Commit, ranges: DataFrame, kept: list[dict]) -> None:
+        commit.write_table(self.name, ranges.sortWithinPartitions(*self.key))
+        written = commit.read_table(self.name)
+        path = F.concat(F.lit(f"{commit.manifest['folder']}/{self.name}/"), "_metadata.file_name").alias("path")
+        positions = {name: _position(written, name) for name in self.indexed}
+        bounds = F.struct(*(F.array(F.min(value), F.max(value)).alias(name) for name, value in positions.items()))
+        files = written.groupBy(path).agg(F.count("*").alias("rows"), bounds.alias("bounds")).collect()
+        commit.manifest["parts"][self.name] = kept + [file.asDict(recursive=True) for file in files]
+
+    def _scan(self, commit: Commit, files: list[dict]) -> DataFrame:
+        reader = commit.root.spark.read.schema(commit.schema(self.name))
+        return reader.parquet(*((commit.root / file["path"]).path for file in files))
+
+
+def _rows_in(files) -> int:
+    return sum(file["rows"] for file in files)
+
+
+def _position(rows: DataFrame, name: str) -> Column:
+    """The column as a double. Rounding keeps the order, so at worst it makes a neighbouring file seem touched."""
+    value = F.unix_date(name) if dict(rows.dtypes)[name] == "date" else F.col(name)
+    return F.coalesce(value.cast("double"), F.lit(_NULL_POSITION))
+
+
+def _touched(files: list[dict], rows: DataFrame, column: str) -> list[dict]:
+    """The files whose range holds a value of ``rows``. Only the least value from each file's start on is fetched."""
+    if len(files) < 2:
+        return list(files)
+    starts = sorted({file["bounds"][column][0] for file in files})
+    by_start = Bucketizer(splits=[-math.inf, *starts, math.inf], inputCol="position", outputCol="start")
+    positions = by_start.transform(rows.select(_position(rows, column).alias("position")))
+    least = [*sorted(value for _, value in positions.groupBy("start").min("position").collect()), math.inf]
+    ranges = (file["bounds"][column] for file in files)
+    return [file for file, (start, end) in zip(files, ranges) if least[bisect_left(least, start)] <= end]
+
+
+class KeyedTable:
+    """One table in ``KeyRanges`` under its own root. By default the first column of the key is indexed."""
+
+    def __init__(self, root: Location, key: Sequence[str], indexed: Sequence[str] = ()):
+        self.root = root
+        self._layout = KeyRanges(ROWS, key, indexed or key[:1])
+
+    def exists(self) -> bool:
+        return has_commits(self.root)
+
+    def replace(self, rows: DataFrame, **facts: Any) -> None:
+        """Make ``rows`` the whole table. A ``source`` among the facts is handed down by later upserts."""
+        with new_commit(self.root, **facts) as commit:
+            self._layout.write(commit, rows)
+
+    def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """Put ``rows``, one per key, in place of those with their keys, and return them as read back.
+
+        Repeating the ``tag`` of the previous upsert writes nothing and returns that one's rows again.
+        """
+        if has_tag(self.root, tag):
+            return self.last_changes()
+        previous = find_commit(self.root)
+        with new_commit(self.root, tag=tag, source=previous and previous.manifest.get("source")) as commit:
+            commit.write_table(_CHANGES, rows)
+            changes = commit.read_table(_CHANGES)
+            if previous:
+                self._layout.upsert(previous, commit, changes)
+            else:
+                self._layout.write(commit, changes)
+        return changes
+
+    def last_changes(self) -> DataFrame:
+        """The rows of the most recent upsert."""
+        return latest_commit(self.root).read_table(_CHANGES)
+
+    def read(self) -> DataFrame:
+        """The table as it is now. Later writes don't change what the result returns."""
+        return self._layout.read(latest_commit(self.root))
+
+    def near(self, rows: DataFrame, column: str | None = None) -> DataFrame:
+        """A part of the table that has every row which shares a value of an indexed column with ``rows``."""
+        return self._layout.read(latest_commit(self.root), rows, column)

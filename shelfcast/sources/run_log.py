@@ -1,6 +1,8 @@
 """The stored log of runs and their scores."""
 
+from collections.abc import Iterable
 from datetime import datetime
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -18,7 +20,6 @@ class RunLog(StoredTable):
 
     def __init__(self, output: Location):
         super().__init__(output / "run_log")
-        self.compacts = True
 
     @classmethod
     def open(cls, output: Location, data: Dataset) -> "RunLog":
@@ -30,9 +31,14 @@ class RunLog(StoredTable):
 
     def record(self, timestamp: datetime, run_name: str, model: str, **details: Any) -> None:
         """Append one run. A detail that the log has no column for adds one, null in earlier records."""
-        self.add(self._one_row({"timestamp": timestamp, "run_name": run_name, "model": model, **details}))
+        self.record_all([{"timestamp": timestamp, "run_name": run_name, "model": model, **details}])
+
+    def record_all(self, runs: Iterable[dict[str, Any]]) -> DataFrame:
+        """Append several runs, all or none, and return their records as read back."""
+        return self.add(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(self._one_row, runs)))
 
     def _one_row(self, values: dict[str, Any]) -> DataFrame:
         known = {name: F.lit(values.get(name)).cast(kind) for name, kind in SCHEMAS["run_log"].items()}
         new = {name: F.lit(value) for name, value in values.items() if name not in known and value is not None}
+        new |= {name: value.cast("bigint") for name, value in new.items() if name.endswith("_rows")}
         return constants(self.root.spark, *(value.alias(name) for name, value in (known | new).items()))

@@ -1,102 +1,84 @@
-"""Parquet tables that jobs replace, append to or upsert into, safely across restarts."""
+"""Parquet tables that jobs replace or append to, safely across restarts."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from shelfcast.sources.commits import (
     COMMIT_COLUMN,
     Commit,
+    find_commit,
     has_commits,
     has_tag,
     latest_commit,
-    live_commits,
     new_commit,
 )
 from shelfcast.sources.location import Location
 
-# After this many commits a table that compacts is rewritten as one snapshot, which keeps reads cheap.
-COMPACT_AFTER = 32
+ROWS = "rows"
+
+# This many appends are merged into one folder, as many of those into one of the next tier, and so on. A table of
+# n appends thus has about log n folders, and each row is rewritten about log n times.
+MERGE_AFTER = 32
 
 
 class StoredTable:
-    """The latest snapshot in a folder, together with the rows added since.
+    """The rows of the latest replacement, together with those appended since.
 
-    If the writer names a ``key``, an added row supersedes the stored row of the same key, so an upsert
-    writes only the rows that change. A write that repeats the ``tag`` of the previous one is skipped,
-    which makes a replayed batch harmless. Both writes return the rows that they stored, as read back.
+    A write that repeats the ``tag`` of the previous one is skipped, which makes a replayed batch harmless.
+    Both writes return the rows that they stored, as read back.
     """
 
-    def __init__(self, root: Location, key: Sequence[str] = (), partition_by: Sequence[str] = ()):
+    def __init__(self, root: Location, partition_by: Sequence[str] = ()):
         self.root = root
-        self.key = list(key)
         self.partition_by = list(partition_by)
-        # Rewriting a table that only ever grows would cost more and more, and remove no rows.
-        self.compacts = bool(key)
 
     def exists(self) -> bool:
         return has_commits(self.root)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table."""
-        if has_tag(self.root, tag):
-            return self.last_written()
-        return self._write(rows, tag, snapshot=True)
+        return self._last_written() if has_tag(self.root, tag) else self._write(rows, rows.schema, [], tag)
 
     def add(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Append ``rows``, or upsert them if the table has a key. Columns are matched by name."""
-        if has_tag(self.root, tag):
-            return self.last_written()
-        if self.compacts and len(live_commits(self.root)) >= COMPACT_AFTER:
-            self.replace(self.read())
-        return self._write(rows, tag, snapshot=False)
+        """Append ``rows``. Columns are matched by name."""
+        if has_tag(self.root, tag) or (latest := find_commit(self.root)) is None:
+            return self.replace(rows, tag)
+        parts = latest.manifest["parts"][ROWS]
+        older, recent, tier = parts[:-MERGE_AFTER], parts[-MERGE_AFTER:], parts[-1]["tier"]
+        if len(recent) == MERGE_AFTER and recent[0]["tier"] == tier:
+            self._write(self._scan(latest, recent), latest.schema(ROWS), older, tag=None, tier=tier + 1)
+            return self.add(rows, tag)
+        return self._write(rows, self._widened(latest.schema(ROWS), rows.schema), parts, tag)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't change what the result returns."""
-        commits = live_commits(self.root)
-        if not commits:
-            raise FileNotFoundError(f"nothing has been stored in {self.root}")
-        key = commits[-1].manifest["key"]
-        if not key or len(commits) == 1:
-            return self._scan(commits).drop(COMMIT_COLUMN)
-        if not commits[0].is_snapshot:
-            return self._newest_rows(commits)
-        # Only the upserts are sorted. The snapshot, which is far larger, is just filtered by their keys.
-        snapshot, *upserts = commits
-        kept = self._newest_rows([snapshot]).join(self._scan(upserts), key, "left_anti")
-        return self._newest_rows(upserts).unionByName(kept, allowMissingColumns=True)
-
-    def last_written(self) -> DataFrame:
-        """The rows of the most recent write."""
-        return self._newest_rows([latest_commit(self.root)])
-
-    def _write(self, rows: DataFrame, tag: str | None, snapshot: bool) -> DataFrame:
-        schema = rows.schema if snapshot or not self.exists() else self._widened_by(rows.schema)
-        with new_commit(self.root, tag=tag, snapshot=snapshot, key=self.key, schema=schema.jsonValue()) as commit:
+        latest = latest_commit(self.root)
+        return self._scan(latest, latest.manifest["parts"][ROWS])
+
+    def _last_written(self) -> DataFrame:
+        latest = latest_commit(self.root)
+        return self._scan(latest, latest.manifest["parts"][ROWS][-1:])
+
+    def _write(self, rows: DataFrame, schema: StructType, kept: list, tag: str | None, tier: int = 0) -> DataFrame:
+        with new_commit(self.root, tag=tag) as commit:
             rows.write.partitionBy(*self.partition_by).parquet(commit.folder.path)
-        return self._newest_rows([commit])
+            added = {"path": commit.manifest["folder"], "tier": tier}
+            commit.manifest.update(tables={ROWS: schema.jsonValue()}, parts={ROWS: [*kept, added]})
+        return self._scan(commit, [added])
 
-    def _widened_by(self, added: StructType) -> StructType:
+    def _widened(self, schema: StructType, added: StructType) -> StructType:
         """The table's schema with any new columns. A changed type would make older files unreadable."""
-        fields = {field.name: field for field in StructType.fromJson(latest_commit(self.root).manifest["schema"])}
+        fields = {field.name: field for field in schema}
         for field in added:
             stored, given = fields.setdefault(field.name, field).simpleString(), field.simpleString()
             if stored != given:
                 raise ValueError(f"{self.root} has the column {stored}, not {given}")
         return StructType(list(fields.values()))
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        schema = StructType.fromJson(commits[-1].manifest["schema"]).add(COMMIT_COLUMN, "integer")
-        reader = self.root.spark.read.schema(schema).option("basePath", self.root.path)
-        rows = reader.parquet(*(commit.folder.path for commit in commits))
+    def _scan(self, commit: Commit, parts: list[dict]) -> DataFrame:
+        reader = self.root.spark.read.schema(commit.schema(ROWS).add(COMMIT_COLUMN, "string"))
+        rows = reader.option("basePath", self.root.path).parquet(*((self.root / part["path"]).path for part in parts))
         # Spark moves partition columns to the end.
-        return rows if rows.columns == schema.names else rows.select(*schema.names)
-
-    def _newest_rows(self, commits: Sequence[Commit]) -> DataFrame:
-        rows = self._scan(commits)
-        if len(commits) > 1:
-            newest_first = Window.partitionBy(*commits[-1].manifest["key"]).orderBy(F.desc(COMMIT_COLUMN))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
-        return rows.drop(COMMIT_COLUMN)
+        return rows.select(*commit.schema(ROWS).names)

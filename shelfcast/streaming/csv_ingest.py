@@ -2,15 +2,19 @@
 
 from pyspark.sql import DataFrame
 
-from shelfcast.operators.uploads import accepted_rows, parse_uploads, rejected_lines, without_accepted_text
+from shelfcast.operators.uploads import (
+    LINE_VERSION,
+    accepted_rows,
+    parse_uploads,
+    rejected_lines,
+    without_accepted_text,
+)
 from shelfcast.panel import SALES_COLUMNS
+from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.location import Location
 from shelfcast.sources.stored_table import StoredTable
 from shelfcast.streaming.job import BatchwiseJob, changes_to
 
-# Of two accepted lines with the same id, the greater in these columns is the current one.
-_LINE_VERSION = ("arrived_at", "file_id", "line_no")
-
 
 class CsvIngest(BatchwiseJob):
     """Reads a stream of ``inbound_files``. Each file is parsed once; rejected lines go to quarantine."""
@@ -18,11 +22,11 @@ class CsvIngest(BatchwiseJob):
     def __init__(self, folder: Location):
         super().__init__(folder)
         self.lines = StoredTable(folder / "lines", partition_by=["outcome"])
-        self.current = StoredTable(folder / "current", key=["id"])
+        self.current = KeyedTable(folder / "current", key=["id"])
 
     def process(self, batch: DataFrame, tag: str) -> None:
         lines = self.lines.add(without_accepted_text(parse_uploads(batch)), tag)
-        self.current.add(changes_to(self.current, accepted_rows(lines), _LINE_VERSION).drop("previous"), tag)
+        self.current.upsert(changes_to(self.current, accepted_rows(lines), LINE_VERSION).drop("previous"), tag)
 
     def result(self) -> DataFrame:
         return self.current.read().select(*SALES_COLUMNS, "file_id", "line_no")

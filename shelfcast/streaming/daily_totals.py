@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import is_promoted
-from shelfcast.operators.joins import lookup
+from shelfcast.operators.joins import lookup, union_all
+from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.location import Location
-from shelfcast.sources.stored_table import StoredTable
 from shelfcast.streaming.job import BatchwiseJob, changes_to
 
 _GROUP = ("date", "family")
@@ -21,24 +21,21 @@ class DailyTotals(BatchwiseJob):
 
     def __init__(self, folder: Location):
         super().__init__(folder)
-        self.latest = StoredTable(folder / "latest_updates", key=["id"])
-        self.totals = StoredTable(folder / "totals")
+        self.latest = KeyedTable(folder / "latest_updates", key=["id"], indexed=["id", "date"])
+        self.totals = KeyedTable(folder / "totals", key=_GROUP)
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        changes = self.latest.add(changes_to(self.latest, batch, previous=_GROUP), tag)
-        touched = changes.select(*_GROUP).union(changes.select("previous.*").select(*_GROUP)).distinct()
-        totals = (
-            lookup(self.latest.read(), touched, _GROUP, "left_semi")
-            .groupBy(*_GROUP)
-            .agg(
-                F.count("*").alias("reported_rows"),
-                F.count_if(is_promoted()).alias("promoted_rows"),
-                F.sum("sales").alias("total_sales"),
-            )
+        changes = self.latest.upsert(changes_to(self.latest, batch, previous=_GROUP), tag)
+        vacated = changes.where("previous IS NOT NULL").select("previous.*")
+        touched = changes.select(*_GROUP).union(vacated.select(*_GROUP)).distinct()
+        rows = lookup(self.latest.near(touched, "date"), touched, _GROUP, "left_semi")
+        # A group that has lost its last row gets a count of 0, which hides it from the result.
+        totals = union_all([rows, touched]).groupBy(*_GROUP).agg(
+            F.count("id").alias("reported_rows"),
+            F.count_if(is_promoted()).alias("promoted_rows"),
+            F.sum("sales").alias("total_sales"),
         )
-        if self.totals.exists():
-            totals = totals.unionByName(lookup(self.totals.read(), touched, _GROUP, "left_anti"))
-        self.totals.replace(totals, tag)
+        self.totals.upsert(totals, tag)
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        return self.totals.read().where("reported_rows > 0")

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from shelfcast.functions.metrics import rmsle
 from shelfcast.operators.joins import lookup
 from shelfcast.operators.updates import UPDATE_VERSION
+from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.location import Location
-from shelfcast.sources.stored_table import StoredTable
 from shelfcast.streaming.job import BatchwiseJob, changes_to
 
 _GROUP = ("date", "family")
@@ -19,23 +19,23 @@ class ForecastError(BatchwiseJob):
     def __init__(self, folder: Location, forecast: DataFrame):
         """``forecast`` holds requests with their ``sales``. It is stored at the first start and then kept."""
         super().__init__(folder)
-        self.published = StoredTable(folder / "published")
-        self.actuals = StoredTable(folder / "actuals", key=["id"])
-        self.errors = StoredTable(folder / "errors", key=_GROUP)
+        self.published = KeyedTable(folder / "published", key=["id"])
+        self.actuals = KeyedTable(folder / "actuals", key=["id"], indexed=["id", "date"])
+        self.errors = KeyedTable(folder / "errors", key=_GROUP)
         if not self.errors.exists():
-            requests = self.published.replace(forecast.selectExpr("id", *_GROUP, "sales AS forecast"))
-            sizes = requests.groupBy(*_GROUP).count()
+            self.published.replace(forecast.selectExpr("id", *_GROUP, "sales AS forecast"))
+            sizes = self.published.read().groupBy(*_GROUP).count()
             self.errors.replace(
                 sizes.selectExpr(*_GROUP, "0L AS scored_rows", "count AS waiting_rows", "double(NULL) AS rmsle")
             )
 
     def process(self, batch: DataFrame, tag: str) -> None:
         reported = changes_to(self.actuals, batch.select("id", *UPDATE_VERSION, "sales")).drop("previous")
-        changes = self.actuals.add(reported.join(self.published.read(), "id"), tag)
-        sizes = self.errors.read().selectExpr(*_GROUP, "scored_rows + waiting_rows AS requests")
+        changes = self.actuals.upsert(reported.join(self.published.near(batch), "id"), tag)
+        sizes = self.errors.near(changes).selectExpr(*_GROUP, "scored_rows + waiting_rows AS requests")
         touched = lookup(sizes, changes.select(*_GROUP).distinct(), _GROUP, "left_semi")
         errors = (
-            lookup(self.actuals.read(), touched, _GROUP, "inner")
+            lookup(self.actuals.near(changes, "date"), touched, _GROUP, "inner")
             .groupBy(*_GROUP)
             .agg(
                 F.count("sales").alias("scored_rows"),
@@ -43,7 +43,7 @@ class ForecastError(BatchwiseJob):
                 rmsle("forecast").alias("rmsle"),
             )
         )
-        self.errors.add(errors, tag)
+        self.errors.upsert(errors, tag)
 
     def result(self) -> DataFrame:
         return self.errors.read()

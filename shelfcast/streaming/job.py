@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfcast.operators.updates import UPDATE_VERSION, effective_changes
+from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.location import Location
-from shelfcast.sources.stored_table import StoredTable
 
 
 class StreamJob(ABC):
@@ -52,7 +52,7 @@ class BatchwiseJob(StreamJob):
 
 
 def changes_to(
-    table: StoredTable, batch: DataFrame, version: Sequence[str] = UPDATE_VERSION, previous: Sequence[str] = ()
+    table: KeyedTable, batch: DataFrame, version: Sequence[str] = UPDATE_VERSION, previous: Sequence[str] = ()
 ) -> DataFrame:
     """The rows of ``batch`` that are newer than those in ``table``, which need not exist yet."""
-    return effective_changes(table.read() if table.exists() else batch.limit(0), batch, version, previous)
+    return effective_changes(table.near(batch) if table.exists() else batch.limit(0), batch, version, previous)

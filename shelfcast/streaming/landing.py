@@ -10,7 +10,7 @@ from shelfcast.sources.schemas import ddl
 DEFAULT_FILES_PER_BATCH = 1000
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_RECEIPT_PREFIX = r"\A(-?[0-9]+)_(-?[0-9]+)_"
+_RECEIPT_PREFIX = r"\Areceipt-at(-?[0-9]+)us-id(-?[0-9]+)-"
 
 
 def table_stream(
@@ -23,8 +23,8 @@ def table_stream(
 def upload_stream(spark: SparkSession, folder: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
     """The CSV files that land in ``folder``, one row each, with the columns of ``inbound_files``.
 
-    A receiving service can name a file ``<arrival in epoch microseconds>_<file id>_<name>``. Any other
-    file gets its modification time as ``arrived_at`` and a hash of its path as ``file_id``.
+    A receiving service can name a file ``receipt-at<arrival in epoch microseconds>us-id<file id>-<name>``.
+    Any other file gets its modification time as ``arrived_at`` and a hash of its path as ``file_id``.
     """
     files = _reader(spark, _BINARY_FILE, files_per_batch).format("binaryFile").load(folder)
     name = F.substring_index("path", "/", -1)

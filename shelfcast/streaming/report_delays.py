@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.functions.dates import utc_date, utc_hour_start
-from shelfcast.sources.commits import has_tag
+from shelfcast.operators.joins import lookup
+from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.location import Location
-from shelfcast.sources.stored_table import StoredTable
 from shelfcast.streaming.job import BatchwiseJob
 
 # A day's sales are due by the end of the next day.
@@ -17,46 +16,30 @@ ALLOWED_DELAY_DAYS = 1
 class ReportDelays(BatchwiseJob):
     """Reads a stream of ``sales_updates``. A message counts once, in the UTC hour in which it was issued.
 
-    Every message makes two sightings in its hour: of itself and of its store. Spark's state store
-    remembers all sightings and lets through only the first of each, which are then added to the table.
+    Messages are stored by their id, so a second delivery only replaces the first. The hours that a batch
+    touches are then counted anew.
     """
 
     def __init__(self, folder: Location):
         super().__init__(folder)
-        self.hours = StoredTable(folder / "hours")
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        timing = {"hour_start": utc_hour_start("reported_at"), "days": F.datediff(utc_date("reported_at"), "date")}
-        sightings = stream.withColumns(timing).selectExpr(
-            "hour_start", "stack(2, true, update_id, days, false, store_nbr, NULL) AS (is_message, seen, delay)"
-        )
-        # Unlike dropDuplicates, an aggregation merges copies before the shuffle. In a stream,
-        # current_timestamp() is the time of the batch, and stays the same when that batch is replayed.
-        first_sightings = (
-            sightings.withColumn("batch_time", F.current_timestamp())
-            .groupBy(*sightings.columns)
-            .agg(F.min("batch_time").alias("first_batch"))
-            .where(F.col("first_batch") == F.current_timestamp())
-        )
-        return super().writer(first_sightings).outputMode("update")
+        self.messages = KeyedTable(folder / "messages", key=["update_id"], indexed=["update_id", "hour_start"])
+        self.hours = KeyedTable(folder / "hours", key=["hour_start"])
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        if has_tag(self.hours.root, tag):
-            # The table has this batch, but the state store only advances if the batch is evaluated.
-            batch.count()
-            return
-        increments = batch.selectExpr(
-            "hour_start",
-            "bigint(is_message) AS messages",
-            "bigint(NOT is_message) AS reporting_stores",
-            f"bigint(is_message AND delay > {ALLOWED_DELAY_DAYS}) AS overdue_messages",
-            "delay AS max_delay_days",
+        timing = {"hour_start": utc_hour_start("reported_at"), "delay": F.datediff(utc_date("reported_at"), "date")}
+        messages = batch.withColumns(timing).select("update_id", "store_nbr", *timing).distinct()
+        touched = self.messages.upsert(messages, tag).select("hour_start").distinct()
+        hours = (
+            lookup(self.messages.near(touched, "hour_start"), touched, ["hour_start"], "left_semi")
+            .groupBy("hour_start")
+            .agg(
+                F.count("*").alias("messages"),
+                F.count_distinct("store_nbr").alias("reporting_stores"),
+                F.count_if(F.col("delay") > ALLOWED_DELAY_DAYS).alias("overdue_messages"),
+                F.max("delay").alias("max_delay_days"),
+            )
         )
-        if self.hours.exists():
-            increments = increments.unionByName(self.hours.read())
-        sums = (F.sum(name).alias(name) for name in ("messages", "reporting_stores", "overdue_messages"))
-        longest = F.max("max_delay_days").alias("max_delay_days")
-        self.hours.replace(increments.groupBy("hour_start").agg(*sums, longest), tag)
+        self.hours.upsert(hours, tag)
 
     def result(self) -> DataFrame:
         return self.hours.read()

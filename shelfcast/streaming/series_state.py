@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from shelfcast.functions.lag_inputs import LAG_FEATURES, lag_inputs
 from shelfcast.operators.lags import recent_rows
 from shelfcast.panel import ROW_ORDER, SERIES
+from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.location import Location
-from shelfcast.sources.stored_table import StoredTable
 from shelfcast.streaming.job import BatchwiseJob
 
 
@@ -21,13 +21,13 @@ class SeriesState(BatchwiseJob):
 
     def __init__(self, folder: Location):
         super().__init__(folder)
-        self.state = StoredTable(folder / "state", key=SERIES)
+        self.state = KeyedTable(folder / "state", key=SERIES)
 
     def process(self, batch: DataFrame, tag: str) -> None:
         rows = batch.select(*SERIES, *ROW_ORDER, "sales")
         counts = batch.groupBy(*SERIES).agg(F.count("*").alias("rows_seen"))
         if self.state.exists():
-            known = self.state.read().join(counts, list(SERIES), "left_semi")
+            known = self.state.near(batch).join(counts, list(SERIES), "left_semi")
             rows = rows.unionByName(known.select(*SERIES, F.inline("recent")))
             both = counts.unionByName(known.select(*counts.columns))
             counts = both.groupBy(*SERIES).agg(F.sum("rows_seen").alias("rows_seen"))
@@ -39,7 +39,7 @@ class SeriesState(BatchwiseJob):
                 F.sort_array(F.collect_list(F.struct(*ROW_ORDER, "sales"))).alias("recent"),
             )
         )
-        self.state.add(counts.join(recent, list(SERIES)).withColumns(lag_inputs(F.col("recent.sales"))), tag)
+        self.state.upsert(counts.join(recent, list(SERIES)).withColumns(lag_inputs(F.col("recent.sales"))), tag)
 
     def recent_history(self) -> DataFrame:
         """The kept rows. A recursive forecast gives the same result from them as from the whole history."""

@@ -1,5 +1,7 @@
 """Updates applied in shuffled batches, with stops and repeats, end where a full rebuild does."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,10 +9,10 @@ from shelfcast.operators.incremental import StoredHistory, StoredLags, refresh_s
 from shelfcast.operators.mean_models import MeanModel
 from shelfcast.operators.updates import UPDATE_VERSION
 from shelfcast.plans import refresh, refresh_sql
-from shelfcast.plans.common_sql import lagged, updated_history
+from shelfcast.plans.common_sql import HISTORY, hierarchy_means, lagged, updated_history
 from shelfcast.sources.dataset import Dataset
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.tables import august, august_at, one_series, stopped_before_publishing, write_tables
+from tests.tables import august, august_at, frame, one_series, stopped_before_publishing, write_tables
 
 
 @pytest.fixture
@@ -66,3 +68,33 @@ def test_a_reforecast_knows_only_what_was_reported_before_its_time(spark, tmp_pa
     for hour, revised in ((6, 3.0), (7, 8.0)):
         result = refresh.rolling_reforecast(spark, data_dir, folder.path, august_at(3, hour))
         assert_same_rows(result, [(2, august(2), 3.0, 3.0), (3, august(3), 3.0, revised)])
+
+
+def test_correcting_huge_and_infinite_typos_leaves_no_trace_in_the_means(spark, tmp_path, folder):
+    typos = [([1.1, 2.2, 4006381333931], 3.3), ([1.25, 2.5, 1e17], 3), ([1, 2, math.inf], 3), ([1e308] * 3, -math.inf)]
+    history = [row for store, (sales, _) in enumerate(typos) for row in one_series(sales, store)]
+    corrections = [(*row[:4], right, 0) for row, (_, right) in zip(history[2::3], typos)]
+    later = [(*row[:4], 0.5, 0) for row in history[-3:]]
+    export = frame(spark, "daily_sales", history)
+    for day, rows in enumerate([corrections, later], 5):
+        updates = frame(spark, "sales_updates", [(100 * day + n, august_at(day), *row) for n, row in enumerate(rows)])
+        refreshed = refresh_saved_means(folder, export, updates).means()
+    right = {row[0]: row for row in history + corrections + later}
+    assert_matches_sql(refreshed, hierarchy_means(HISTORY), write_tables(tmp_path / "in", daily_sales=right.values()))
+
+
+@pytest.mark.parametrize("name", "history_upsert incremental_means_refresh incremental_lag_refresh".split())
+def test_a_newer_export_is_noticed(spark, tmp_path, folder, name):
+    job, updates = getattr(refresh, name), [(1, august_at(3), *one_series([2.0])[0])]
+    job(spark, write_tables(tmp_path / "in", daily_sales=one_series([11.0]), sales_updates=updates), folder.path)
+    data_dir = write_tables(tmp_path / "in", daily_sales=one_series([2.0, 5.0]))
+    assert_matches_sql(job(spark, data_dir, folder.path), getattr(refresh_sql, name.upper()), data_dir)
+
+
+def test_a_reforecast_takes_up_new_requests_and_a_newer_export(spark, tmp_path, folder):
+    requests = [(day, august(day), 1, "A", 0) for day in (25, 20, 26)]
+    first = {"daily_sales": one_series([3.0]), "forecast_requests": requests[:1], "sales_updates": []}
+    for tables in (first, {"forecast_requests": requests}, {"daily_sales": one_series([3.0, 9.0])}):
+        data_dir = write_tables(tmp_path / "in", **tables)
+        result = refresh.rolling_reforecast(spark, data_dir, folder.path)
+        assert_matches_sql(result, refresh_sql.ROLLING_REFORECAST, data_dir)

@@ -2,15 +2,18 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
-from shelfcast.sources import stored_table
-from shelfcast.sources.commits import superseded_folders
+from shelfcast.sources import keyed_table, stored_table
+from shelfcast.sources.commits import new_commit, superseded_folders
+from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.sources.location import Location
 from shelfcast.sources.scratch import materialize, scratch_folder
 from shelfcast.sources.stored_table import StoredTable
 from tests.comparison import assert_same_rows
-from tests.tables import frame, stopped_before_publishing
+from tests.tables import frame, settings, stopped_before_publishing
 
 
 @pytest.fixture
@@ -65,17 +68,67 @@ def test_a_replayed_tag_writes_nothing_and_returns_the_first_rows(folder, pairs)
     assert_same_rows(table.read(), [(1, "first")])
 
 
-def test_upserts_give_the_newest_row_per_key_across_compactions(folder, pairs, monkeypatch):
-    monkeypatch.setattr(stored_table, "COMPACT_AFTER", 3)
-    table, expected = StoredTable(folder, key=["id"]), {}
-    for number in range(6):
-        rows = {number: f"write {number}", number // 2: f"write {number}"}
-        table.add(pairs(*rows.items()))
-        expected |= rows
-        assert_same_rows(StoredTable(folder).read(), expected.items())
+def test_appends_are_merged_into_few_folders(folder, pairs, monkeypatch):
+    monkeypatch.setattr(stored_table, "MERGE_AFTER", 2)
+    table = StoredTable(folder)
+    for number in range(7):
+        assert_same_rows(table.add(pairs((number, "a"))), [(number, "a")])
+    assert_same_rows(table.read(), [(number, "a") for number in range(7)])
     in_use = {Path(file).parent.name for file in table.read().inputFiles()}
-    unused = {Path(old.path).name for old in superseded_folders(folder)}
-    assert len(in_use) <= 3 and sorted([*in_use, *unused]) == sorted(folder.child_names())
+    folders = {name for name in folder.child_names() if not name.endswith(".json")}
+    assert len(in_use) == 3 and {old.name for old in superseded_folders(folder)} == folders - in_use
+
+
+@pytest.fixture
+def ranged(spark, folder, monkeypatch):
+    """The even ids below 1,600 in eight files."""
+    monkeypatch.setattr(keyed_table, "MIN_ROWS_PER_FILE", 200)
+    table = KeyedTable(folder, key=["id"], indexed=["id", "date"])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.replace(dated(spark.range(0, 1600, 2), "old"))
+    return table
+
+
+def dated(ids, name: str):
+    return ids.selectExpr("id", "date_add(DATE '2017-08-01', int(id % 2000 DIV 100)) AS date", f"'{name}' AS name")
+
+
+def test_a_one_id_upsert_reads_and_rewrites_only_its_own_file(spark, ranged):
+    before, change = set(ranged.read().inputFiles()), dated(spark.range(500, 501), "new")
+    (own,) = ranged.near(change).inputFiles()
+    assert len(before) == 8 and len(ranged.near(change, "date").inputFiles()) <= 2
+    ranged.upsert(change)
+    assert before - set(ranged.read().inputFiles()) == {own}
+    assert_same_rows(ranged.read().drop("date"), [(n, "new" if n == 500 else "old") for n in range(0, 1600, 2)])
+    assert ranged.read()._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+
+
+def test_upserts_within_between_and_beyond_the_ranges_give_the_newest_row_per_key(spark, ranged, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_SMALL_FILES", 1)
+    expected = dict.fromkeys(range(0, 1600, 2), "old")
+    for number, ids in enumerate([[], [-5], [2**62], [2**62 + 1, 2**62], [-5, 0, 199, 1598], range(150, 900, 3)]):
+        ranged.upsert(dated(frame(spark, "id bigint", zip(ids)), f"write {number}"))
+        expected |= dict.fromkeys(ids, f"write {number}")
+    assert_same_rows(ranged.read().drop("date"), expected.items())
+    assert len(ranged.read().inputFiles()) <= 9
+
+
+def test_the_newest_of_5000_commits_is_found_without_listing_them(folder, pairs):
+    table = KeyedTable(folder, key=["id"])
+    table.upsert(pairs((1, "old")))
+    manifest = Path(folder.path, "commit=000001.json").read_text()
+    for number in range(2, 5001):
+        Path(folder.path, f"commit={number:06d}.json").write_text(manifest)
+    with mock.patch.object(Location, "exists", autospec=True, side_effect=Location.exists) as exists:
+        with mock.patch.object(Location, "child_names", side_effect=AssertionError):
+            table.upsert(pairs((1, "new")), tag="batch 5000")
+    assert exists.call_count < 100 and Path(folder.path, "commit=005001.json").exists()
+    assert_same_rows(table.read(), [(1, "new")])
+
+
+def test_of_two_writers_at_once_the_second_fails(folder):
+    with pytest.raises(FileExistsError), new_commit(folder), new_commit(folder):
+        pass
 
 
 def test_partitioned_commits_keep_their_column_order_even_when_empty(spark, folder):
