@@ -5,7 +5,7 @@ cells, so each row keeps its weight and no mean is ever taken of means.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,10 @@ from shelfcast.sources.scratch import materialize
 Level = tuple[str, ...]
 Levels = Sequence[Level]
 
+_PARTS = ("total", "count")
+_STATISTICS = {"mean": "{0}_total / {0}_count", "support": "{0}_count"}
+_WEEK = range(7)
+
 
 def level_keys(levels: Iterable[Level]) -> Level:
     """Every column that one of ``levels`` groups by."""
@@ -35,22 +39,22 @@ def sum_cells(rows: DataFrame, levels: Levels, measures: Mapping[str, Column] |
 
 
 def level_table(cells: DataFrame, levels: Levels) -> DataFrame:
-    """All levels as one table, fit for storing: ``level`` from 1, the keys, and the sales count and total.
+    """All levels as one table, fit for storing: ``level`` from 1, the keys, and the counts and totals.
 
     Keys that a level doesn't use are null. A null in a key that it does use forms no group.
     """
     if len({frozenset(level) for level in levels}) < len(levels):
         raise ValueError(f"a level is listed twice in {levels}")
     keys = level_keys(levels)
+    sums = [name for name in cells.columns if name.endswith(tuple(f"_{part}" for part in _PARTS)) and name not in keys]
     # grouping_id() has one bit per key, set where the key is rolled up, with the first key highest.
     ids = [sum(2**bit for bit, key in enumerate(reversed(keys)) if key not in level) for level in levels]
     table = cells.groupingSets([list(level) for level in levels], *keys).agg(
         F.array_position(F.lit(ids), F.grouping_id()).cast("int").alias("level"),
-        F.sum("sales_count").alias("sales_count"),
-        F.sum("sales_total").alias("sales_total"),
+        *(F.sum(name).alias(name) for name in sums),
     )
     cases = " ".join(f"WHEN {number} THEN {_all_known(level)}" for number, level in enumerate(levels, 1))
-    return table.where(f"CASE level {cases} END").select("level", *keys, "sales_count", "sales_total")
+    return table.where(f"CASE level {cases} END").select("level", *keys, *sums)
 
 
 @dataclass(frozen=True)
@@ -85,30 +89,43 @@ class Fallback:
 
 @dataclass(frozen=True)
 class GroupTotals:
-    """One table of sums and counts per level. None of them is collected or assumed to be small."""
+    """One table of sums and counts per level. None of them is collected or assumed to be small.
+
+    ``by_weekday`` names the levels whose table also holds, in columns per weekday, the level that adds the
+    weekday to them. One lookup then serves both.
+    """
 
     tables: Mapping[Level, DataFrame]
     measures: Sequence[str] = ("sales",)
+    by_weekday: Mapping[Level, Level] = field(default_factory=dict)
 
     @classmethod
     def fit(
         cls, rows: DataFrame, levels: Levels, measures: Mapping[str, Column] | None = None, keep: bool = False
     ) -> Self:
-        """Sum each level from the nearest finer one. Within a query, Spark runs every shared shuffle only once.
+        """Sum ``rows`` at every level. Within a query, Spark runs every shared shuffle only once.
 
         ``keep`` writes the cells down, which pays if several queries use them or many levels start from them.
         """
         cells = sum_cells(rows, levels, measures)
-        if keep:
-            cells = materialize(cells)
-        keys = level_keys(levels)
-        sums = [F.sum(column).alias(column) for column in cells.columns if column not in keys]
-        built = {frozenset(keys): cells}
-        for level in sorted(levels, key=len, reverse=True):
-            if frozenset(level) not in built:
-                nearest = min((finer for finer in built if finer.issuperset(level)), key=len)
-                built[frozenset(level)] = built[nearest].groupBy(*level).agg(*sums)
-        return cls({tuple(level): built[frozenset(level)] for level in levels}, tuple(measures or ["sales"]))
+        return cls.from_cells(materialize(cells) if keep else cells, levels, tuple(measures or ["sales"]))
+
+    @classmethod
+    def from_cells(cls, cells: DataFrame, levels: Levels, measures: Sequence[str] = ("sales",)) -> Self:
+        """Sum each level from the nearest finer one."""
+        levels, columns = [tuple(level) for level in levels], [f"{m}_{part}" for m in measures for part in _PARTS]
+        weekly = {tuple(key for key in level if key != "dayofweek"): level for level in levels if "dayofweek" in level}
+        by_weekday = {coarser: level for coarser, level in weekly.items() if coarser and coarser in levels}
+        sums = [F.sum(name).alias(name) for name in columns]
+        daily_sums = [F.expr(f"sum(IF(dayofweek = {d}, {n}, NULL)) AS day{d}_{n}") for d in _WEEK for n in columns]
+
+        built, tables = {frozenset(level_keys(levels)): cells}, {}
+        for level in sorted(set(levels) - set(by_weekday.values()), key=lambda keys: (-len(keys), keys)):
+            if level in by_weekday or frozenset(level) not in built:
+                nearest = min((finer for finer in built if finer.issuperset(by_weekday.get(level, level))), key=len)
+                built[frozenset(level)] = built[nearest].groupBy(*level).agg(*sums, *daily_sums * (level in by_weekday))
+            tables[level] = built[frozenset(level)]
+        return cls(tables, measures, by_weekday)
 
     @classmethod
     def from_level_table(cls, table: DataFrame, levels: Levels) -> Self:
@@ -118,20 +135,28 @@ class GroupTotals:
     def apply(self, rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
         """Look ``rows`` up at every level, and add ``columns`` that were built with ``Fallback``."""
         kept = [name for name in rows.columns if name not in columns]
-        joined = _with_weekday(rows, self.tables)
+        joined = _with_weekday(rows, [*self.tables, *self.by_weekday.values()])
         for level, table in self.tables.items():
-            joined = lookup(joined, table.selectExpr(*level, *self._statistics(level)), level)
+            found = {_joined_name(statistic, level): self._statistic(statistic, level) for statistic in _STATISTICS}
+            weeks = self._weeks(level) if level in self.by_weekday else {}
+            selected = table.selectExpr(*level, *(f"{value} AS {name}" for name, value in (found | weeks).items()))
+            joined = lookup(joined, selected, level).withColumns({name: F.get(name, "dayofweek") for name in weeks})
         return joined.select(*kept, *(column.alias(name) for name, column in columns.items()))
 
-    def _statistics(self, level: Level) -> Iterable[str]:
-        """An array of means and one of counts, with an element per measure.
+    def _statistic(self, statistic: str, level: Level, prefix: str = "") -> str:
+        """An array of means or of counts, with an element per measure.
 
         Unusable groups are blanked rather than filtered out. A filter would be pushed down to the scan,
         and the level would then no longer share that scan with the others.
         """
-        for statistic, value in {"mean": "{0}_total / {0}_count", "support": "{0}_count"}.items():
-            elements = (f"IF({m}_count > 0 AND {_all_known(level)}, {value.format(m)}, NULL)" for m in self.measures)
-            yield f"array({', '.join(elements)}) AS {_joined_name(statistic, level)}"
+        value, names = _STATISTICS[statistic], [prefix + measure for measure in self.measures]
+        elements = (f"IF({name}_count > 0 AND {_all_known(level)}, {value.format(name)}, NULL)" for name in names)
+        return f"array({', '.join(elements)})"
+
+    def _weeks(self, level: Level) -> dict[str, str]:
+        """For each statistic of the level that is folded into this one, its seven arrays."""
+        days = {name: [self._statistic(name, level, f"day{day}_") for day in _WEEK] for name in _STATISTICS}
+        return {_joined_name(name, self.by_weekday[level]): f"array({', '.join(week)})" for name, week in days.items()}
 
 
 def _with_weekday(rows: DataFrame, levels: Iterable[Level]) -> DataFrame:

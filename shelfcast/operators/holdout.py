@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from shelfcast.functions.metrics import rmsle
 from shelfcast.functions.values import from_log_scale, is_promoted, to_log_scale
 from shelfcast.operators.enrich import with_holiday_flag
-from shelfcast.operators.group_totals import Fallback, GroupTotals, Levels
+from shelfcast.operators.group_totals import Fallback, GroupTotals, Levels, sum_cells
 from shelfcast.operators.joins import lookup, union_all
 from shelfcast.operators.mean_models import HIERARCHY, MEAN_MODELS, all_levels, mean_forecasts
 from shelfcast.panel import HOLDOUT_START, SERIES
 from shelfcast.session import constants
+from shelfcast.sources.scratch import materialize
 
 # The positions of the two measures in a ``HoldoutAndRefit``.
 _BEFORE_HOLDOUT, _ALL_ROWS = range(2)
@@ -89,15 +90,18 @@ def compare_models(
     The holdout is also counted apart from the forecasts, and the query fails if the two disagree: a
     row that was lost or doubled in a lookup would distort the score without any other sign.
     """
-    in_holdout = F.col("date") >= start
-    counts = history.agg(
-        F.struct(
-            F.count_if(~in_holdout).alias("history_rows"),
-            F.count_if(in_holdout & F.isnotnull("sales")).alias("holdout_rows"),
-            F.count_if(in_holdout & F.isnull("sales")).alias("skipped_rows"),
-        ).alias("counts")
-    )
-    scores = score_models(holdout_forecasts(history, models, start), list(models))
+    in_holdout, levels = F.col("date") >= start, all_levels(models)
+    kinds = {
+        "history_rows": ~in_holdout,
+        "holdout_rows": in_holdout & F.isnotnull("sales"),
+        "skipped_rows": in_holdout & F.isnull("sales"),
+    }
+    measures = {"sales": F.when(~in_holdout, F.col("sales")), **{name: F.when(kind, 1) for name, kind in kinds.items()}}
+    cells = materialize(sum_cells(history, levels, measures).drop(*(f"{name}_total" for name in kinds)))
+    counts = cells.agg(F.struct(*(F.zeroifnull(F.sum(f"{name}_count")).alias(name) for name in kinds)).alias("counts"))
+    forecasts = {name: Fallback(levels).forecast() for name, levels in models.items()}
+    holdout = split_at(history, start)[1].dropna(subset="sales")
+    scores = score_models(GroupTotals.from_cells(cells, levels).apply(holdout, forecasts), list(models))
     unpaired = "raise_error('holdout rows and forecasts are not paired one to one')"
     return lookup(scores, counts, ()).selectExpr(
         "model",

@@ -15,9 +15,9 @@ from shelfcast.sources.scratch import materialize
 _RECENT_DAYS = 2 * REACH
 
 
-def with_lag_features(history: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
+def with_lag_features(history: DataFrame, series: Sequence[str] = SERIES, sizes: DataFrame | None = None) -> DataFrame:
     """Add each row's earlier sales and their rolling mean, null where the series is too short."""
-    return with_trailing(history, series, ROW_ORDER, REACH, _lag_columns)
+    return with_trailing(history, series, ROW_ORDER, REACH, _lag_columns, sizes)
 
 
 def recent_rows(history: DataFrame) -> DataFrame:

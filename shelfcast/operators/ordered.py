@@ -42,10 +42,14 @@ def with_trailing(
     order: Sequence[str],
     reach: int,
     columns: Callable[[WindowSpec], Mapping[str, Column]],
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``columns(window)``: new window columns that look at most ``reach`` rows back."""
+    """Add ``columns(window)``: new window columns that look at most ``reach`` rows back.
+
+    Passing each group's ``count`` as ``sizes`` saves the scan that estimates them.
+    """
     group = Window.partitionBy(*keys).orderBy(*order)
-    ordinary, sliced = _slice_large_groups(frame, keys, order)
+    ordinary, sliced = _slice_large_groups(frame, keys, order, sizes)
     result = ordinary.withColumns(columns(group))
     if sliced is None:
         return result
@@ -129,7 +133,7 @@ def _accumulate(
 
 
 def _slice_large_groups(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str]
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], sizes: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of large groups, if any, numbered by slice.
 
@@ -137,9 +141,10 @@ def _slice_large_groups(
     """
     spark = frame.sparkSession
     limit = int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-    share = min(1.0, _PROBE_ROWS / limit)
-    sizes = frame.select(*keys).sample(share, seed=0).groupBy(*keys).count()
-    large = sizes.where(F.col("count") > limit * share).select(*keys)
+    if sizes is None:
+        share = min(1.0, _PROBE_ROWS / limit)
+        sizes = frame.select(*keys).sample(share, seed=0).groupBy(*keys).agg((F.count("*") / share).alias("count"))
+    large = sizes.where(F.col("count") > limit).select(*keys)
     if large.isEmpty():
         return frame, None
 

@@ -12,30 +12,33 @@ from shelfcast.operators.demand_patterns import (
 )
 from shelfcast.operators.joins import union_all
 from shelfcast.operators.profiles import (
+    date_span,
     extent,
     monthly_summaries,
     period_estimates,
+    profile_cells,
     promotion_profile,
     sales_quantiles,
     weekday_profile,
 )
 from shelfcast.session import run_concurrently
 from shelfcast.sources.dataset import Dataset
-from shelfcast.sources.scratch import output_folder
+from shelfcast.sources.scratch import materialize, output_folder
 from shelfcast.sources.stored_table import StoredTable
 
 
 def exploration_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the data's size and range and its mean sales by weekday and promotion, and return them as one list."""
     data, output = Dataset(spark, data_dir), output_folder(spark, output_dir)
+    cells = materialize(profile_cells(data.history))
     extents = {
-        "history": extent(data.history, stores="store_nbr", families="family"),
-        "requests": extent(data.requests),
+        "history": extent(cells, len(data.history.columns), stores="store_nbr", families="family"),
+        "requests": extent(data.requests.agg(*date_span()), len(data.requests.columns)),
     }
     reports = {
         "summary": union_all(items.selectExpr(f"'{name}' AS section", "*") for name, items in extents.items()),
-        "weekday_profile": weekday_profile(data.history),
-        "promotion_profile": promotion_profile(data.history),
+        "weekday_profile": weekday_profile(cells),
+        "promotion_profile": promotion_profile(cells),
     }
     summary, weekdays, promotions = run_concurrently(
         spark, lambda name: StoredTable(output / f"reports/{name}").replace(reports[name]), reports

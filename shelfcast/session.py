@@ -19,14 +19,14 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     # Keep one quantile sketch per family in memory, instead of sorting beyond 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    # Stream state grows with the messages seen, so keep it on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # List a batch of small uploads with a few tasks, not with one task per file.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Let Spark remove the checkpoints of a tree fit once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs and streams repeat their plans, so keep more than a hundred of them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session has jars of its own. With isolation, compiling a plan asks the driver for every class it tries.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,10 +1,12 @@
 """Fallback means and target encodings on a history small enough to work out by hand."""
 
 import math
+from unittest import mock
 
 import pytest
 
-from shelfcast.operators.holdout import holdout_forecasts, score_by_id, split_at
+from shelfcast.operators.group_totals import GroupTotals
+from shelfcast.operators.holdout import compare_models, holdout_forecasts, score_by_id, split_at
 from shelfcast.operators.mean_models import (
     BASELINE,
     HIERARCHY,
@@ -14,10 +16,10 @@ from shelfcast.operators.mean_models import (
     mean_forecasts,
     smoothed_forecast,
 )
-from shelfcast.operators.profiles import promotion_profile, weekday_profile
+from shelfcast.operators.profiles import profile_cells, promotion_profile, weekday_profile
 from shelfcast.operators.target_encoding import ENCODINGS, TargetEncodings, target_encode
 from tests.comparison import assert_same_rows
-from tests.tables import august, frame, stopped_before_publishing
+from tests.tables import august, frame, one_series, stopped_before_publishing
 
 HISTORY = [
     (1, august(7), 1, "A", 10.0, 0),
@@ -104,8 +106,9 @@ def test_a_missing_encoding_goes_straight_to_the_overall_mean(history, requests,
 
 
 def test_profiles_list_absent_weekdays_too(history):
-    assert_same_rows(weekday_profile(history), [(0, 5.0), (1, 41.0), *((day, None) for day in range(2, 7))])
-    assert_same_rows(promotion_profile(history), [(0, 16.4), (1, 20.0)])
+    cells = profile_cells(history)
+    assert_same_rows(weekday_profile(cells), [(0, 5.0), (1, 41.0), *((day, None) for day in range(2, 7))])
+    assert_same_rows(promotion_profile(cells), [(0, 16.4), (1, 20.0)])
 
 
 def test_the_first_holdout_day_is_held_out_and_never_informs_its_forecast(history):
@@ -125,3 +128,11 @@ def test_scoring_pairs_rows_by_id_not_by_position(spark):
 def test_scoring_refuses_missing_null_unknown_and_repeated_forecasts(spark, rows):
     with pytest.raises(ValueError, match="exactly one forecast"):
         score_by_id(frame(spark, "submission_template", rows), frame(spark, "submission_template", [(1, 1.0)]))
+
+
+def test_a_comparison_fails_if_a_lookup_doubles_a_holdout_row(spark):
+    history, apply = frame(spark, "daily_sales", one_series([1.0, 2.0], first_day=0)), GroupTotals.apply
+    with mock.patch.object(GroupTotals, "apply", lambda self, rows, columns: apply(self, rows.union(rows), columns)):
+        scores = compare_models(history)
+    with pytest.raises(Exception, match="not paired one to one"):
+        scores.collect()
