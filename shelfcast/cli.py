@@ -22,6 +22,7 @@ from shelfcast.plans import (
     forecasts,
     ingest,
     refresh,
+    selection,
     weights,
 )
 from shelfcast.session import build_session
@@ -46,6 +47,7 @@ _PLAN_MODULES = (
     evaluation,
     weights,
     boosted,
+    selection,
     experiments,
     refresh,
 )
@@ -77,6 +79,9 @@ def instant(text: str) -> datetime:
 _OPTIONS = {
     "holdout_start": (date.fromisoformat, "first date of the holdout"),
     "training_start": (date.fromisoformat, "first date to train on"),
+    "horizon_start": (date.fromisoformat, "first date to forecast"),
+    "horizon_days": (int, "how many days to forecast"),
+    "model_dir": (str, "folder of a saved tree model to use in place of the output folder's"),
     "run_time": (instant, "use only what was reported before this time"),
     "prior_weight": (float, "how many observations the baseline counts as"),
 }
@@ -131,6 +136,8 @@ def _add_batch_options(command: argparse.ArgumentParser, job: Callable[..., Data
         if name in parameters:
             default = parameters[name].default
             command.add_argument(_flag(name), type=read, default=default, help=f"{text} (default: {default})")
+    if "history" in parameters:
+        command.add_argument("--history", metavar="DIR", help="start the forecast from this input folder's history")
     if "settings" in parameters:
         for field in fields(TreeSettings):
             text = f"tree setting (default: {field.default})"
@@ -139,6 +146,8 @@ def _add_batch_options(command: argparse.ArgumentParser, job: Callable[..., Data
     def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         given = vars(arguments)
         options = {name: given[name] for name in parameters if name in given}
+        if options.get("history"):
+            options["history"] = Dataset(spark, options["history"]).history
         if "settings" in parameters:
             options["settings"] = TreeSettings(**{field.name: given[field.name] for field in fields(TreeSettings)})
         return job(spark, **options)

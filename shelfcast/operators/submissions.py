@@ -97,3 +97,19 @@ def score_submissions(submitted: DataFrame, actuals: DataFrame) -> DataFrame:
             root_mean_square("error").alias("rmsle"),
         )
     )
+
+
+def check_and_score(files: DataFrame, submitted: DataFrame, template: DataFrame, actuals: DataFrame) -> DataFrame:
+    """For each of ``files``, empty ones too: ``forecast_rows``, ``accepted``, ``lb_rows`` and ``lb_rmsle``.
+
+    A file that is not accepted gets no score.
+    """
+    verdicts = SubmissionCheck.of(submitted, template).verdicts()
+    judged = files.join(verdicts, FILE, "left").join(score_submissions(submitted, actuals), FILE, "left")
+    return lookup(judged, template.selectExpr("count(*) = 0 AS expects_nothing"), ()).selectExpr(
+        FILE,
+        "zeroifnull(row_count) AS forecast_rows",
+        "coalesce(accepted, expects_nothing) AS accepted",
+        "IF(accepted, scored_rows, 0) AS lb_rows",
+        "IF(accepted, rmsle, NULL) AS lb_rmsle",
+    )

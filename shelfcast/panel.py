@@ -15,3 +15,7 @@ HOLDOUT_START = date(2017, 8, 1)
 
 # Learned models train on rows from this date on. Older rows still feed encodings and lags.
 TRAINING_START = date(2016, 1, 1)
+
+# The recurring run forecasts this many days, from the day after the latest uploads on.
+NEXT_HORIZON_START = date(2017, 9, 29)
+HORIZON_DAYS = 16

@@ -14,7 +14,7 @@ from shelfcast.operators.holdout import (
     score_models,
     split_at,
 )
-from shelfcast.operators.lag_holdout import error_growth, recursive_scores
+from shelfcast.operators.lag_holdout import error_growth, forecast_both_ways, recursive_scores
 from shelfcast.operators.log_linear import FIXED_SCORER, LogLinearScorer
 from shelfcast.operators.mean_models import HIERARCHY, MEAN_MODELS
 from shelfcast.panel import HOLDOUT_START
@@ -62,7 +62,7 @@ def hierarchy_ablation(spark: SparkSession, data_dir: str, holdout_start: date =
 
 def recursive_error_by_day(spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START) -> DataFrame:
     """Show per holdout date how much worse the lag formula gets when it is fed its own forecasts."""
-    return error_growth(Dataset(spark, data_dir).history, FIXED_SCORER, holdout_start)
+    return error_growth(forecast_both_ways(Dataset(spark, data_dir).history, FIXED_SCORER, holdout_start))
 
 
 def lag_versus_mean_by_day(spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START) -> DataFrame:

@@ -1,20 +1,31 @@
 """Submitted forecast files and the log of runs that produced them."""
 
 import logging
+from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.operators.holdout import HoldoutAndRefit, score_models
+from shelfcast.operators.joins import union_all
+from shelfcast.operators.mean_models import MEAN_MODELS
 from shelfcast.operators.runs import merge_scores, score_agreement, with_both_scores, with_run_stamp
-from shelfcast.operators.submissions import FILE, SubmissionCheck, score_submissions
+from shelfcast.operators.submissions import FILE, SubmissionCheck, check_and_score, score_submissions
 from shelfcast.operators.updates import latest_updates
+from shelfcast.panel import HOLDOUT_START
+from shelfcast.plans.forecast_jobs import RUN_NAMES, refresh_comparable_runs
+from shelfcast.session import constants, run_concurrently, run_together
 from shelfcast.sources.dataset import Dataset
+from shelfcast.sources.forecast_files import publish_forecast, read_forecasts
+from shelfcast.sources.location import Location
 from shelfcast.sources.run_log import RunLog
 from shelfcast.sources.scratch import materialize, output_folder
 from shelfcast.sources.stored_table import StoredTable
 
 logger = logging.getLogger(__name__)
 
+_HORIZON_COLUMNS = ("forecast_rows", "accepted", "lb_rows", "lb_rmsle")
+
 
 def submission_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Accept or refuse each submitted file by its ids and values, and store the ids that are at fault."""
@@ -47,6 +58,56 @@ def leaderboard_score_merge(spark: SparkSession, data_dir: str, output_dir: str
     return merged.select("run_stamp", "run_name", "model", "cv_rmsle", "lb_rmsle", FILE, "change")
 
 
+def experiment_results_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, holdout_start: date = HOLDOUT_START
+) -> DataFrame:
+    """Run both mean models, publish their forecasts, and log each with its holdout and its horizon score.
+
+    The files are checked and scored as read back, like any submitted one. Returns the two records.
+    """
+    data, output, started = Dataset(spark, data_dir), output_folder(spark, output_dir), datetime.now(UTC)
+    fits = HoldoutAndRefit.fit(data.history, MEAN_MODELS, holdout_start)
+    scores, forecasts = run_together(
+        spark,
+        score_models(fits.holdout_forecasts(), list(MEAN_MODELS)).collect,
+        lambda: materialize(fits.forecasts(data.requests)),
+    )
+
+    def run(score: Row) -> dict:
+        forecast = forecasts.withColumnRenamed(score.model, "sales")
+        file = publish_forecast(forecast, output / "forecasts", score.model, started)
+        record = {"timestamp": started, "run_name": RUN_NAMES[score.model], "model": score.model}
+        notes = f"holdout from {holdout_start}"
+        return record | {"cv_rows": score.scored_rows, "cv_rmsle": score.rmsle, **file.log_details(notes)}
+
+    runs = {record[FILE]: record for record in run_concurrently(spark, run, scores)}
+    log, judged = RunLog.open(output, data), _horizon_scores(list(runs), data, output).collect()
+    records = log.record_all(runs[file[FILE]] | file.asDict() for file in judged)
+    refresh_comparable_runs(log, output)
+    return records.select("run_name", "model", "cv_rows", "cv_rmsle", *_HORIZON_COLUMNS)
+
+
+def rescore_forecast_files(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Score every logged forecast file of the output folder against the actuals so far, and return its runs.
+
+    Nothing is fitted and no record is added, so this can follow every delivery of actuals.
+    """
+    data, output = Dataset(spark, data_dir), output_folder(spark, output_dir)
+    log, is_own = RunLog(output), F.col(FILE).startswith((output / "forecasts/").path)
+    # One path per logged run is fetched, to name the files to the reader.
+    if paths := [path for (path,) in log.read().where(is_own).select(FILE).distinct().collect()]:
+        scored = log.read().drop(*_HORIZON_COLUMNS).join(_horizon_scores(paths, data, output), FILE)
+        log.replace(union_all([log.read().where(~is_own | F.isnull(FILE)), scored]))
+        refresh_comparable_runs(log, output)
+    return log.read().where(is_own)
+
+
+def _horizon_scores(paths: list[str], data: Dataset, output: Location) -> DataFrame:
+    files = constants(output.spark, F.explode(F.lit(paths)).alias(FILE))
+    submitted = read_forecasts(output / "forecasts", [Location(output.spark, path).name for path in paths])
+    return check_and_score(files, submitted, data.table("submission_template"), latest_updates(data.updates))
+
+
 def comparable_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the runs that have both a holdout and a leaderboard score."""
     return with_both_scores(Dataset(spark, data_dir).table("run_log"))

@@ -1,6 +1,16 @@
 """The results of ``experiments`` in DuckDB SQL."""
 
-from shelfcast.plans.common_sql import RUN_STAMP, correlation, latest, rmsle
+from shelfcast.plans.common_sql import (
+    EARLIER,
+    HISTORY,
+    HOLDOUT,
+    MODELS,
+    RUN_STAMP,
+    correlation,
+    latest,
+    mean_forecast,
+    rmsle,
+)
 
 _RUNS = """(
     SELECT * REPLACE (IF(isnan(cv_rmsle), NULL, cv_rmsle) AS cv_rmsle, IF(isnan(lb_rmsle), NULL, lb_rmsle) AS lb_rmsle)
@@ -48,6 +58,23 @@ SELECT NULL, NULL, NULL, NULL, rmsle, submission_path, 'inserted'
 FROM scores ANTI JOIN run_log USING (submission_path)
 """
 
+
+def _experiment(run_name: str, model: str) -> str:
+    forecast = mean_forecast(HISTORY, "forecast_requests", MODELS[model])
+    return f"""(
+        WITH submitted_forecasts AS (SELECT 'own' AS submission_path, id, forecast AS sales FROM {forecast})
+        SELECT '{run_name}' AS run_name, '{model}' AS model, cv_rows, cv_rmsle, coalesce(row_count, 0) AS forecast_rows,
+               coalesce(accepted, NOT EXISTS (FROM submission_template)) AS accepted,
+               IF(accepted, scored_rows, 0) AS lb_rows, IF(accepted, rmsle, NULL) AS lb_rmsle
+        FROM (SELECT count(*) AS cv_rows, {rmsle()} AS cv_rmsle FROM {mean_forecast(EARLIER, HOLDOUT, MODELS[model])})
+        LEFT JOIN (FROM ({SUBMISSION_CHECK}) JOIN ({SUBMISSION_SCORING}) USING (submission_path)) ON true
+    )"""
+
+
+EXPERIMENT_RESULTS_JOB = " UNION ALL ".join(
+    [_experiment("baseline_mean", "baseline"), _experiment("hier_mean", "hierarchical_mean")]
+)
+
 COMPARABLE_RUNS = f"""
 SELECT run_name, cv_rmsle, lb_rmsle FROM {_RUNS} WHERE cv_rmsle IS NOT NULL AND lb_rmsle IS NOT NULL
 """

@@ -1,6 +1,15 @@
 """The results of ``forecast_jobs`` in DuckDB SQL."""
 
-from shelfcast.plans.common_sql import BASELINE, HISTORY, HOLDOUT_FORECAST, REQUEST_FORECAST, mean_forecast, rmsle
+from shelfcast.plans.common_sql import (
+    BASELINE,
+    HISTORY,
+    HOLDOUT_FORECAST,
+    REQUEST_FORECAST,
+    mean_forecast,
+    rmsle,
+    updated_history,
+)
+from shelfcast.plans.ingest_sql import UPLOAD_LINES
 
 BASELINE_FORECAST_JOB = f"SELECT id, forecast AS sales FROM {mean_forecast(HISTORY, 'forecast_requests', BASELINE)}"
 
@@ -10,3 +19,19 @@ SELECT id, forecast AS sales, (SELECT cv_rmsle FROM score) AS cv_rmsle,
        (SELECT scored_rows FROM score) AS scored_rows
 FROM {REQUEST_FORECAST}
 """
+
+_NEXT_REQUESTS = """(
+    SELECT DATE '2017-09-29' + unnest(range(16))::INT AS date, store_nbr, family, NULL::INT AS onpromotion
+    FROM (SELECT DISTINCT store_nbr, family FROM reported)
+)"""
+
+NEXT_HORIZON_JOB = f"""
+WITH uploaded AS (
+    SELECT id, date, store_nbr, family, sales, onpromotion FROM {UPLOAD_LINES} WHERE fate = 'accepted'
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrived_at DESC, file_id DESC, line_no DESC) = 1
+), reported AS (
+    FROM (FROM uploaded UNION ALL FROM {updated_history()} ANTI JOIN uploaded USING (id))
+    WHERE date < DATE '2017-09-29'
+)
+SELECT date, store_nbr, family, level, support, forecast AS sales FROM {mean_forecast("reported", _NEXT_REQUESTS)}
+"""

@@ -34,12 +34,11 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Spark's reliable checkpoint, in the shared folder. Lighter to scan than a table, but without a size."""
-    context = frame.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(_shared_root(frame.sparkSession))
-    return frame.checkpoint()
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib cut the lineage of a long fit with reliable checkpoints, in the shared folder."""
+    root = _shared_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -26,7 +26,8 @@ def walk_forward(
     for (store, family, _), same_day in groupby(in_order, lambda row: (row.store_nbr, row.family, row.date)):
         past = pasts[store, family]
         reachable = [max(back for back in (0, 1, 7, 14) if back <= min(lag, len(past))) for lag in (1, 7, 14)]
-        inputs = (*(past[-back] if back else 0.0 for back in reachable), fmean(past[-7:] or [0.0]))
+        week = past[-7:] or [0.0]
+        inputs = (*(past[-back] if back else 0.0 for back in reachable), None if None in week else fmean(week))
         for request in same_day:
             past.append(forecast(request, inputs))
             results.append((request.id, *inputs, past[-1]))

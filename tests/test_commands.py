@@ -1,6 +1,7 @@
 """The commands from end to end: files written, runs logged, and nothing left behind by a failure."""
 
 import logging
+import math
 import re
 from datetime import UTC, datetime
 from pathlib import Path
@@ -9,14 +10,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.cli import main, parse_arguments
-from shelfcast.plans.experiments import leaderboard_score_merge, submission_check
-from shelfcast.plans.forecast_jobs import baseline_forecast_job, deliver
+from shelfcast.operators.uploads import UploadStore
+from shelfcast.plans.experiments import (
+    experiment_results_job,
+    leaderboard_score_merge,
+    rescore_forecast_files,
+    submission_check,
+)
+from shelfcast.plans.forecast_jobs import baseline_forecast_job, deliver, evaluate_refit_job, next_horizon_job
 from shelfcast.sources.dataset import Dataset
 from shelfcast.sources.forecast_files import publish_forecast
 from shelfcast.sources.run_log import RunLog
 from shelfcast.sources.stored_table import StoredTable
+from tests.awkward_data import HEADER
 from tests.comparison import assert_same_rows, rows_of, run_sql
-from tests.tables import august, august_at, frame, one_series, write_tables
+from tests.tables import august, august_at, frame, one_series, stopped_before_publishing, write_tables
 
 
 @pytest.fixture
@@ -78,7 +86,7 @@ def test_help_lists_batch_and_stream_commands(capsys):
 def test_a_failed_run_leaves_no_file_and_no_record(spark, raw_dir, folder):
     failing = spark.range(8).withColumn("sales", F.expr("IF(id < 7, 1D, raise_error('stopped on purpose'))"))
     with pytest.raises(Exception, match="stopped on purpose"):
-        deliver(failing, Dataset(spark, raw_dir), folder, run_name="broken", model="baseline", notes="")
+        deliver(failing, Dataset(spark, raw_dir), folder, model="baseline", notes="")
     assert not list(Path(folder.path, "forecasts").glob("[!_]*")) and not RunLog(folder).exists()
     assert_same_rows(baseline_forecast_job(spark, raw_dir, folder.path), [(3, 5.0)])
 
@@ -120,3 +128,54 @@ def test_merging_scores_again_adds_and_changes_nothing(spark, awkward_dir, folde
     assert_same_rows(RunLog(folder).read().select("notes"), [*notes, (None,)])
     unscored = StoredTable(folder / "reports/unscored_files").read().select("submission_path")
     assert_same_rows(unscored, [("short.csv",), ("padded.csv",), ("unusable.csv",), ("foreign.csv",)])
+
+
+def test_an_evaluation_that_stops_at_its_report_leaves_no_file_and_no_record(spark, raw_dir, folder):
+    with stopped_before_publishing("comparable_runs"):
+        evaluate_refit_job(spark, raw_dir, folder.path)
+    assert not (folder / "forecasts").exists()
+    assert_same_rows(RunLog(folder).read().select("run_name"), [("older",)])
+
+
+def test_both_models_are_logged_with_both_scores_and_scored_again_later(spark, tmp_path, folder):
+    requests = [(day, august(day), 1, "A", 0) for day in (14, 15)]
+    data_dir = write_tables(
+        tmp_path / "in",
+        # Mondays sell 1 and Tuesdays 5, so the hierarchy is right and the baseline of 3 is off.
+        daily_sales=[(day + 20, august(day), 1, "A", sales, 0) for day, sales in ((-7, 1), (-6, 5), (7, 1), (8, 5))],
+        forecast_requests=requests,
+        submission_template=[(14, 0), (15, 0)],
+        sales_updates=[],
+        run_log=[(august_at(1), "hier_mean", "older", 0.7, 0.6, None, None)],
+    )
+    off = math.sqrt((math.log(4 / 2) ** 2 + math.log(4 / 6) ** 2) / 2)
+    expected = [("baseline_mean", "baseline", 2, off), ("hier_mean", "hierarchical_mean", 2, 0.0)]
+    results = experiment_results_job(spark, data_dir, folder.path)
+    assert_same_rows(results, [(*run, 2, True, 0, None) for run in expected])
+
+    write_tables(tmp_path / "in", sales_updates=[(1, august_at(15), 14, august(14), 1, "A", 3, 0)])
+    scores = [("baseline_mean", off, 0.0), ("hier_mean", 0.0, math.log(2))]
+    rescored = rescore_forecast_files(spark, data_dir, folder.path)
+    assert_same_rows(rescored.select("run_name", "cv_rmsle", "lb_rmsle"), scores)
+    assert RunLog(folder).read().count() == 3
+    assert_same_rows(StoredTable(folder / "reports/comparable_runs").read(), [*scores, ("hier_mean", 0.7, 0.6)])
+
+
+def test_the_recurring_run_survives_a_stop_and_takes_up_later_messages_and_uploads(spark, tmp_path, folder):
+    def run(**tables):
+        return next_horizon_job(spark, write_tables(tmp_path / "in", **tables), folder.path, august(8), horizon_days=2)
+
+    idle = 'NA, "idle"\n'
+    history = [*one_series([1.0, 3.0]), *one_series([None], store=2, family=idle), (9, august(8), 3, "late", 1.0, 0)]
+    with stopped_before_publishing("models/next_horizon"):
+        run(daily_sales=history, sales_updates=[], inbound_files=[])
+    assert not (folder / "horizons").exists() and not RunLog(folder).exists()
+
+    # A made-up upload. Its good line outranks the message about the same id, though that was issued later.
+    upload = (1, "week.csv", august_at(4), f"{HEADER}\n1001,2017-08-01,1,A,10,0\nbad line")
+    messages = [(n, august_at(5), *row) for n, row in enumerate(one_series([50.0, 4.0]))]
+    series_and_levels = [(1, "A", 2), (2, idle, 5)]
+    expected = [(august(day), *rest, 1, sales) for day, sales in ((8, 10.0), (9, 4.0)) for rest in series_and_levels]
+    assert_same_rows(run(sales_updates=messages, inbound_files=[upload]), expected)
+    assert_same_rows(UploadStore(folder / "uploads").quarantine().select("text", "reason"), [("bad line", "bad_shape")])
+    assert RunLog(folder).read().first().submission_path == str(*Path(folder.path, "horizons").iterdir())
