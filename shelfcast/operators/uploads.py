@@ -118,7 +118,7 @@ class UploadStore:
     def load(self, files: DataFrame) -> None:
         """Parse and store those ``files`` whose ``file_id`` has not been loaded before."""
         if self.lines.exists():
-            # Only ids are compared at first, so the texts of files that are already loaded are never shuffled.
+            # The new ids are usually few enough to broadcast, and then no file's text is shuffled to find them.
             new_ids = materialize(files.select("file_id").join(self.loaded_files(), "file_id", "left_anti"))
             files = files.join(new_ids, "file_id", "left_semi")
         listed = files.drop("content").withColumn("outcome", F.lit("loaded"))

@@ -3,6 +3,7 @@
 import operator
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,7 +26,7 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs and streams repeat their plans, so keep more than a hundred of them compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # No session has jars of its own. With isolation, compiling a plan asks the driver for every class it tries.
+    # No session has jars of its own. With isolation, compiling a plan makes a remote call for each class it tries.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -53,11 +54,11 @@ def run_concurrently(
 ) -> list[Result]:
     """Call ``job`` on each item from a pool of threads, so that independent Spark jobs overlap.
 
-    The threads inherit the caller's job group and tags. The first failure cancels the calls that have
+    The threads inherit the caller's job group, tags and context. The first failure cancels the calls that have
     not started and is raised once the running ones have ended.
     """
     with ThreadPoolExecutor(workers) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         try:
             return [future.result() for future in futures]
         finally:

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,17 @@ from shelfcast.sources.location import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_JOB_FOLDER: ContextVar[Location | None] = ContextVar("job_folder", default=None)
+
+
+def application_folder(spark: SparkSession) -> Location:
+    """This application's own folder in the shared one. It is removed when the application ends."""
+    return _own_folder(spark, _shared_root(spark))
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
-    """A new path that every executor can reach. It is removed when the application ends."""
-    return _own_folder(spark, _shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex[:12]}"
+    """A new path that every executor can reach, and that lasts as long as the application or ``materialize_job``."""
+    return (_JOB_FOLDER.get() or application_folder(spark)) / f"{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
@@ -28,10 +36,23 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     Unlike a cache, the table survives the loss of executors and ends the lineage. It also has a real
     size, which Spark checks before it broadcasts the table in a join.
     """
-    spark = frame.sparkSession
-    path = scratch_folder(spark, "table").path
-    frame.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _write_and_scan(frame, scratch_folder(frame.sparkSession, "table"), partition_by)
+
+
+def materialize_job(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``job`` returns, and then remove the scratch tables that it made on the way."""
+    result, workspace = scratch_folder(spark, "table"), scratch_folder(spark, "job")
+    outer = _JOB_FOLDER.set(workspace)
+    try:
+        return _write_and_scan(job(), result)
+    finally:
+        _JOB_FOLDER.reset(outer)
+        workspace.file_system.delete(workspace.hadoop_path, True)
+
+
+def _write_and_scan(frame: DataFrame, table: Location, partition_by: Sequence[str] = ()) -> DataFrame:
+    frame.write.partitionBy(*partition_by).parquet(table.path)
+    return table.spark.read.schema(frame.schema).parquet(table.path)
 
 
 def enable_checkpoints(spark: SparkSession) -> None:

@@ -21,6 +21,7 @@ def spark():
             "spark.driver.memory": "8g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
             # A zone with daylight saving and a half-hour offset exposes any dependence on local time.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

@@ -6,11 +6,12 @@ from unittest import mock
 
 import pytest
 
+from shelfcast.session import run_together
 from shelfcast.sources import keyed_table, stored_table
 from shelfcast.sources.commits import new_commit, superseded_folders
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.location import Location
-from shelfcast.sources.scratch import materialize, scratch_folder
+from shelfcast.sources.scratch import materialize, materialize_job, scratch_folder
 from shelfcast.sources.stored_table import StoredTable
 from tests.comparison import assert_same_rows
 from tests.tables import frame, settings, stopped_before_publishing
@@ -144,6 +145,17 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_finished_job_frees_its_own_scratch_tables_and_no_others(spark):
+    earlier, made = materialize(spark.range(2)), []
+
+    def job():
+        made.extend(run_together(spark, lambda: materialize(earlier)))
+        return made[0].union(earlier)
+
+    assert_same_rows(materialize_job(spark, job), zip([0, 0, 1, 1]))
+    assert earlier.count() == 2 and not any(Location(spark, file).exists() for file in made[0].inputFiles())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
