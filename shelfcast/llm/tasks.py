@@ -8,13 +8,12 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfcast.llm.arrays import runs_within
-from shelfcast.sources.scratch import scratch_folder
+from shelfcast.sources.scratch import application_folder
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -25,7 +24,7 @@ ROW_OVERHEAD_BYTES = 32
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for a function that needs this package on the executors."""
-    ship_package(rows.sparkSession.sparkContext)
+    ship_package(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
@@ -35,7 +34,7 @@ def map_groups(rows: DataFrame, keys: list[str], work: Callable[[Batches], Batch
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from work(batches)
 
-    ship_package(rows.sparkSession.sparkContext)
+    ship_package(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(apply, schema)
 
 
@@ -64,8 +63,8 @@ def chunks(batches: Batches, column: str = "text") -> Batches:
 
 
 @cache
-def ship_package(context: SparkContext) -> None:
-    """Make the library importable in tasks, once per application. A zipped library came with ``--py-files``."""
+def ship_package(spark: SparkSession) -> None:
+    """Make the library importable in tasks, once per session. A zipped library came with ``--py-files``."""
     root = Path(__file__).parents[1]
     if not root.is_dir():
         return
@@ -73,7 +72,7 @@ def ship_package(context: SparkContext) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in sorted(root.rglob("*.py")):
             archive.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
-    folder = scratch_folder(SparkSession.builder.getOrCreate(), root.name)
-    target = folder / f"{folder.hadoop_path.getName()}.zip"
+    folder = application_folder(spark)
+    target = folder / f"{folder.name}.zip"
     target.write_bytes(content.getvalue())
-    context.addPyFile(target.file_system.makeQualified(target.hadoop_path).toString())
+    spark.sparkContext.addPyFile(target.file_system.makeQualified(target.hadoop_path).toString())
