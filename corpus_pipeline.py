@@ -5,6 +5,8 @@ before it kept. The filters return the rows that stay with all their columns unc
 An empty input gives an empty result at every stage.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.llm.byte_bpe import encode_and_decode
@@ -13,7 +15,7 @@ from shelfcast.llm.documents import without
 from shelfcast.llm.jaccard_join import similarity_classes
 from shelfcast.llm.quality_votes import judge_quality
 from shelfcast.llm.queries import MULTILINGUAL_RANKS, read_table, tokenizer_file, with_digests
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize_job
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,5 +53,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each one's result is written as Parquet and read again for the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_job(spark, partial(stage, spark, docs, sf_dir))
     return docs
