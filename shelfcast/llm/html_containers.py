@@ -1,15 +1,17 @@
 """Which container of one page holds its article, and what text that container has."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import takewhile
 
 from shelfcast.llm.html_blocks import CONTAINERS, HEADINGS, Block, Element, read_html
 
 PATH_SEPARATOR = ">"
 # Text counts less with each container between it and the one being scored, so the tightest one wins.
-NESTING_DECAY = 0.7
-CONTENT_BONUS = 1.5
-TITLE_BONUS = 1.5
+NESTING_DECAY = 0.55
+# A container's own paragraphs count this much more if it is named like an article, and if it holds a title.
+CONTENT_BONUS = 0.5
+TITLE_BONUS = 1.0
 # A list or container with at least this share of its characters in links is a menu.
 MENU_LINK_SHARE = 0.75
 _MENU_TAGS = CONTAINERS - {"td"} | {"ul", "ol", "dl", "table"}
@@ -23,6 +25,12 @@ class ScoredPage:
         self._elements, self._blocks = page.elements, page.blocks
         self._mark_furniture()
         self._blocks = [block for block in self._blocks if not block.element.is_furniture]
+        self._container: dict[Element, Element] = {}
+        for element in self._elements:
+            self._container[element] = element if element.kind.tag in CONTAINERS else self._container[element.enclosing]
+        self._own_prose: Counter[Element] = Counter()
+        for block in self._blocks:
+            self._own_prose[self._container[block.element]] += len(block.text) - 0.9 * block.link_chars
         self._scores = self._score_containers()
 
     def _subtree_sums(self, own: Iterable[tuple[Element, float]], decay: float = 1) -> Counter[Element]:
@@ -54,61 +62,78 @@ class ScoredPage:
             element.is_furniture |= element.enclosing.is_furniture or (is_suspect or is_menu) and not wraps_page
 
     def _score_containers(self) -> dict[Element, float]:
-        prose = ((block.element, len(block.text) - 0.9 * block.link_chars) for block in self._blocks)
-        sums = self._subtree_sums(prose, NESTING_DECAY)
-        titled = {_container_of(block.element) for block in self._blocks if block.element.kind.tag == "h1"}
-        return {
-            element: sums[element]
-            * (CONTENT_BONUS if element.kind.looks_like_content else 1)
-            * (TITLE_BONUS if element.depth and (element in titled or element.kind.tag == "article") else 1)
-            for element in self._elements
-            if element.kind.tag in CONTAINERS and element in sums
-        }
+        sums = self._subtree_sums(self._own_prose.items(), NESTING_DECAY)
+        titled = {self._container[block.element] for block in self._blocks if block.element.kind.tag == "h1"}
+
+        def bonus(element: Element) -> float:
+            return CONTENT_BONUS * element.kind.looks_like_content + TITLE_BONUS * (element in titled)
+
+        with_text = (element for element in self._elements if element.kind.tag in CONTAINERS and element in sums)
+        return {element: sums[element] + bonus(element) * self._own_prose[element] for element in with_text}
 
     def best_container(self) -> Element | None:
-        """The highest scoring container, the first of equals, widened to take in a heading just outside it."""
+        """The highest scoring container, the first of equals, or the ``article`` element that it is part of."""
         best = max(self._scores, key=self._scores.get, default=None)
-        if best is None or best.kind.tag == "article":
-            return best
-        blocks = self._subtree_sums((block.element, 1) for block in self._blocks)
-        prose = self._subtree_sums((block.element, block.element.kind.tag not in HEADINGS) for block in self._blocks)
-        outer = best.enclosing
-        while outer and outer.depth and (prose[outer] == prose[best] or outer.kind.tag == "article"):
-            if blocks[outer] > blocks[best] and outer in self._scores:
-                return outer
-            outer = outer.enclosing
-        return best
-
-    def containers_at(self, path: str) -> list[Element]:
-        """The best container with text on a generalised path, and any others there of exactly the same name."""
+        return next((element for element in _lineage(best) if element.kind.tag == "article"), best)
+
+    def article_at(self, path: str) -> str:
+        """The article on a generalised path, with a line per block; empty if the page has no text there.
+
+        It is the best container on the path, any others there that continue it, and the title above them.
+        """
+        found = self._containers_at(path)
+        if not found:
+            return ""
+        best = max(found, key=self._scores.get)
+        title, holder = self._title_above(best)
+
+        def continues(other: Element) -> bool:
+            if other.kind.names or best.kind.names:
+                return other.kind.names == best.kind.names
+            return other.enclosing is best.enclosing is holder and 2 * self._own_prose[other] > self._scores[other]
+
+        inside = self._within([element for element in found if element is best or continues(element)])
+        inside.update(element for element, container in self._container.items() if container is holder)
+        return "\n".join(block.text for block in self._blocks if block.element in inside or block is title)
+
+    def _containers_at(self, path: str) -> list[Element]:
         steps, on_path = path.split(PATH_SEPARATOR), {None}
         for element in self._elements:
             if element.enclosing in on_path and [element.kind.step] == steps[element.depth : element.depth + 1]:
                 on_path.add(element)
-        found = [element for element in self._scores if element.depth == len(steps) - 1 and element in on_path]
-        best = max(found, key=self._scores.get, default=None)
-        return [element for element in found if element is best or "" != element.kind.names == best.kind.names]
+        return [element for element in self._scores if element.depth == len(steps) - 1 and element in on_path]
 
-    def text_of(self, containers: list[Element]) -> str:
-        """The blocks inside the containers that are no furniture, in page order, one per line."""
+    def _within(self, containers: list[Element]) -> set[Element]:
         inside = set(containers)
-        inside.update(element for element in self._elements if element.enclosing in inside)
-        return "\n".join(block.text for block in self._blocks if block.element in inside)
+        for element in self._elements:
+            if element.enclosing in inside:
+                inside.add(element)
+        return inside
+
+    def _title_above(self, container: Element) -> tuple[Block | None, Element | None]:
+        """The title of a container that has none itself, and the container that holds both, unless that is the body."""
+        inside = self._within([container])
+        own = [block for block in self._blocks if block.element in inside]
+        earlier = takewhile(lambda block: block is not own[0], self._blocks)
+        titles = [block for block in earlier if block.element.kind.tag == "h1"]
+        if not titles or any(block.element.kind.tag == "h1" for block in own):
+            return None, None
+        ancestors, wrapper = set(_lineage(container)), self._container[titles[-1].element]
+        holder = next(element for element in _lineage(wrapper) if element in ancestors)
+        # A title in a box of its own, above a text that starts with a heading, is more likely the site's name.
+        is_site_name = not holder.depth or holder is not wrapper and own[0].element.kind.tag in HEADINGS
+        return (None, None) if is_site_name else (titles[-1], holder)
 
 
 def path_to(element: Element) -> str:
     """The generalised tags and names from the body down, such as ``body>div.page>article.post-#``."""
-    steps = []
-    while element is not None:
-        steps.append(element.kind.step)
-        element = element.enclosing
-    return PATH_SEPARATOR.join(reversed(steps))
+    return PATH_SEPARATOR.join(reversed([each.kind.step for each in _lineage(element)]))
 
 
-def _container_of(element: Element) -> Element:
-    while element.kind.tag not in CONTAINERS:
+def _lineage(element: Element | None) -> Iterator[Element]:
+    while element is not None:
+        yield element
         element = element.enclosing
-    return element
 
 
 def _counts_as_link(block: Block) -> bool:

@@ -72,8 +72,8 @@ def _with_host(pages: DataFrame) -> DataFrame:
 def _article(html: bytes, paths: list[str] | None) -> tuple[str, str | None, bool]:
     page = ScoredPage(html.decode())
     for path in paths or []:
-        if containers := page.containers_at(path):
-            return page.text_of(containers), path, True
+        if text := page.article_at(path):
+            return text, path, True
     if (best := page.best_container()) is None:
         return "", None, False
-    return page.text_of(page.containers_at(path_to(best))), path_to(best), False
+    return page.article_at(path_to(best)), path_to(best), False
