@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from shelfcast.llm.queries import archived_pages
+from shelfcast.llm.__main__ import main
 from shelfcast.llm.warc_archive import export_warc, header_field, page_records, read_archive, write_archive
 from tests.llm.corpus import ODD_TEXTS, in_order, pages
 
@@ -87,5 +87,9 @@ def test_no_pages_make_an_empty_archive(spark, folder):
     assert read_archive(folder).collect() == []
 
 
-def test_the_query_describes_every_page(spark, sample_dir, sample_pages):
-    assert in_order(archived_pages(spark, sample_dir)) == in_order(described(sample_pages))
+def test_the_command_archives_and_describes_every_page(spark, sample_dir, sample_pages, folder):
+    result = (folder / "result").path
+    main(["archived-pages", "--input", sample_dir, "--output", folder.path, "--result", result])
+    assert in_order(spark.read.parquet(result)) == in_order(described(sample_pages))
+    stored = read_archive(folder / "archive").select("payload")
+    assert in_order(stored) == in_order((html.encode(),) for *_, html in sample_pages)
