@@ -221,6 +221,15 @@ def test_cv_lb_agreement(run):
     assert_same_rows(result, [("m", 3, 2, 0.1, -1.0, "c", 0.2), ("M", 1, 0, None, None, None, None)])
 
 
+def test_submission_scoring(run):
+    # The actual of id 1 is 3, its later version. That of id 2 was withdrawn, and id 3 has none.
+    versions = [(1, 2, 1, 3), (2, 1, 1, 99), (3, 1, 2, 5), (4, 1, 2, None)]
+    updates = [(n, august_at(day), row_id, august(1), 1, "A", sales, 0) for n, day, row_id, sales in versions]
+    submitted = [("a", 1, 7), ("a", 1, -5), ("a", 1, math.inf), ("a", 2, 5), ("b", 3, 1)]
+    result = run(experiments.submission_scoring, sales_updates=updates, submitted_forecasts=submitted)
+    assert_same_rows(result, [("a", 2, 2, math.sqrt(2.5) * LN2), ("b", 0, 1, None)])
+
+
 def test_inbound_csv_audit(run):
     # Made-up uploads: one line of each fate, the same file again, a wrong header, and nothing.
     lines = [HEADER, "1,2017-08-01,1,A,2,0", "", "1,2", "NA,2017-08-01,1,A,2,0", "1,2017-02-30,1,A,2,0", HEADER]
