@@ -7,11 +7,13 @@ map then refines the result.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from shelfcast.llm.arrays import bounds_of, ranges, scramble, to_bytes
+from shelfcast.llm.arrays import bounds_of, ranges, runs_within, scramble, to_bytes
 
 ORDER = 5
 # One predictor for each of these numbers of preceding bytes.
@@ -29,6 +31,10 @@ N_KNOTS = 2 * MAX_LOG_ODDS + 2
 GRAMS_PER_STEP = 256
 MIXER_RATE, REFINER_RATE = 0.05, 0.02
 
+# Scoring works on portions that fit the processor's cache.
+BYTES_AT_ONCE, GRAMS_AT_ONCE = 1 << 16, 1024
+CACHE_BITS = 21
+
 
 def text_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The gram of every byte, and each text's bounds. A text is its lower-case words, each with a blank, and an end."""
@@ -130,6 +136,41 @@ class Mixer:
         return np.log1p(np.exp(against)).reshape(-1, 8).sum(axis=1, dtype=np.float64) / np.log(2)
 
 
+class Scorer:
+    """Code lengths under a model that no longer changes. A table of fixed size remembers those of recent grams."""
+
+    def __init__(self, counts: np.ndarray, mixer: Mixer):
+        self._counts, self._mixer = counts, mixer
+
+    @cached_property
+    def _recent(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.full(1 << CACHE_BITS, -1), np.zeros(1 << CACHE_BITS)
+
+    def code_lengths(self, texts: pa.Array) -> list[np.ndarray]:
+        """The bits that it takes to encode each text, and its number of bytes as the model reads it."""
+        bits, sizes = [], []
+        for start, stop in runs_within(pc.binary_length(texts).to_numpy() + 8, BYTES_AT_ONCE):
+            grams, bounds = text_grams(texts[start:stop])
+            bits.append(np.add.reduceat(self._costs_of(grams), bounds[:-1]))
+            sizes.append(np.diff(bounds))
+        return [np.concatenate(bits), np.concatenate(sizes)]
+
+    def _costs_of(self, grams: np.ndarray) -> np.ndarray:
+        (known, known_costs), places = self._recent, _cache_places(grams)
+        costs, missed = known_costs.take(places), np.flatnonzero(known.take(places) != grams)
+        new, position = np.unique(grams[missed], return_inverse=True)
+        portions = np.split(new, range(GRAMS_AT_ONCE, len(new), GRAMS_AT_ONCE))
+        new_costs = np.concatenate([self._mixer.cost_in_bits(Evidence.gather(self._counts, part)) for part in portions])
+        costs[missed] = new_costs[position]
+        places, first = np.unique(_cache_places(new), return_index=True)
+        known[places], known_costs[places] = new[first], new_costs[first]
+        return costs
+
+
+def _cache_places(grams: np.ndarray) -> np.ndarray:
+    return (grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 64 - CACHE_BITS).view(np.int64)
+
+
 class OnlineLearner:
     """Predicts grams and then corrects its mixer by the errors, a few grams at a time (AdaGrad)."""
 

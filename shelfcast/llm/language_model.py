@@ -12,11 +12,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import flatten, split_words
-from shelfcast.llm.context_mixing import Evidence, Mixer, OnlineLearner, count_bits, text_grams
+from shelfcast.llm.context_mixing import Mixer, OnlineLearner, Scorer, count_bits, text_grams
 from shelfcast.llm.documents import utf8
 from shelfcast.llm.tasks import Batches, derive_columns, map_batches, map_groups
 from shelfcast.llm.term_sums import Measure, count_terms, sum_over_terms, tally
@@ -26,14 +26,13 @@ from shelfcast.sources.scratch import materialize
 SLOT_BITS, MAX_SLOT_BITS = 22, 27
 N_PAGES = 256
 GRAMS_PER_SHARD = 100_000
-GRAMS_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
 class MixingModel:
     """The hashed bit counts, whose size is fixed, and the mixer that was trained on them."""
 
-    counts: Broadcast
+    counts: np.ndarray
     mixer: Mixer
 
     @classmethod
@@ -46,45 +45,20 @@ class MixingModel:
             return np.unique(text_grams(chunk)[0], return_counts=True)
 
         grams = materialize(tally(documents.select(utf8()), count_grams, "gram", "long"))
-        model = cls(grams.sparkSession.sparkContext.broadcast(_bit_counts(grams, 1 << slot_bits)), Mixer.untrained())
-        n_shards = math.ceil(grams.count() / GRAMS_PER_SHARD)
+        counts = grams.sparkSession.sparkContext.broadcast(table := _bit_counts(grams, 1 << slot_bits))
+        mixer, n_shards = Mixer.untrained(), math.ceil(grams.count() / GRAMS_PER_SHARD)
         for number in range(passes if n_shards else 0):
-            model = cls(model.counts, model._train(grams, n_shards, seed=number))
-        return model
-
-    def _train(self, grams: DataFrame, n_shards: int, seed: int) -> Mixer:
-        def learn_shard(batches: Batches) -> Batches:
-            shard = pa.concat_batches(list(batches)).sort_by("turn")
-            learner = OnlineLearner(self.counts.value, self.mixer)
-            learner.learn(shard["gram"].to_numpy(), shard["count"].to_numpy())
-            change = learner.mixer.parameters() - self.mixer.parameters()
-            moved = np.flatnonzero(change)
-            yield pa.record_batch([moved, change[moved].astype(np.float64)], ["parameter", "change"])
-
-        shuffled = grams.withColumn("turn", F.xxhash64("gram", F.lit(seed)))
-        shards = shuffled.withColumn("shard", F.pmod("turn", F.lit(n_shards)))
-        changes = map_groups(shards, ["shard"], learn_shard, "parameter long, change double")
-        total = changes.groupBy("parameter").agg(F.sum("change").alias("change")).toArrow()
-        parameters = self.mixer.parameters()
-        parameters[total["parameter"].to_numpy()] += total["change"].to_numpy() / n_shards
-        return Mixer.from_parameters(parameters)
-
-    def measure(self) -> Measure:
-        """What the model adds to a chunk of texts: the ``bits`` to encode each, and its ``coded_bytes``."""
-
-        def code_lengths(chunk: pa.Array) -> list[np.ndarray]:
-            grams, bounds = text_grams(chunk)
-            coded = pa.array(grams).dictionary_encode()
-            distinct = coded.dictionary.to_numpy()
-            portions = np.split(distinct, range(GRAMS_AT_ONCE, len(distinct), GRAMS_AT_ONCE))
-            costs = [self.mixer.cost_in_bits(Evidence.gather(self.counts.value, portion)) for portion in portions]
-            return [np.add.reduceat(pa.array(np.concatenate(costs)).take(coded.indices), bounds[:-1]), np.diff(bounds)]
+            mixer = _train(mixer, counts, grams, n_shards, seed=number)
+        return cls(table, mixer)
 
-        return Measure(code_lengths, "bits double, coded_bytes long")
+    def measure(self, spark: SparkSession) -> Measure:
+        """What the model adds to a chunk of texts: the ``bits`` to encode each, and its ``coded_bytes``."""
+        scorer = spark.sparkContext.broadcast(Scorer(self.counts, self.mixer))
+        return Measure(lambda chunk: scorer.value.code_lengths(chunk), "bits double, coded_bytes long")
 
     def score(self, documents: DataFrame) -> DataFrame:
         """``doc_id``, ``score`` (the log10 probability of the text) and ``bits_per_byte``, without a shuffle."""
-        measured = derive_columns(documents.select("doc_id", utf8()), "text", *self.measure())
+        measured = derive_columns(documents.select("doc_id", utf8()), "text", *self.measure(documents.sparkSession))
         return measured.select("doc_id", *_scores())
 
 
@@ -93,6 +67,26 @@ def _scores() -> list[Column]:
     return [(bits * -math.log10(2)).alias("score"), (bits / F.col("coded_bytes")).alias("bits_per_byte")]
 
 
+def _train(start: Mixer, counts: Broadcast, grams: DataFrame, n_shards: int, seed: int) -> Mixer:
+    """One pass over all grams, in an order that only the seed decides."""
+
+    def learn_shard(batches: Batches) -> Batches:
+        shard = pa.concat_batches(list(batches)).sort_by("turn")
+        learner = OnlineLearner(counts.value, start)
+        learner.learn(shard["gram"].to_numpy(), shard["count"].to_numpy())
+        change = learner.mixer.parameters() - start.parameters()
+        moved = np.flatnonzero(change)
+        yield pa.record_batch([moved, change[moved].astype(np.float64)], ["parameter", "change"])
+
+    shuffled = grams.withColumn("turn", F.xxhash64("gram", F.lit(seed)))
+    shards = shuffled.withColumn("shard", F.pmod("turn", F.lit(n_shards)))
+    changes = map_groups(shards, ["shard"], learn_shard, "parameter long, change double")
+    total = changes.groupBy("parameter").agg(F.sum("change").alias("change")).toArrow()
+    parameters = start.parameters()
+    parameters[total["parameter"].to_numpy()] += total["change"].to_numpy() / n_shards
+    return Mixer.from_parameters(parameters)
+
+
 def _bit_counts(grams: DataFrame, n_slots: int) -> np.ndarray:
     """Each task fills a table of its own, and the tables are summed page by page across the cluster."""
     page_cells = 2 * n_slots // N_PAGES
@@ -138,7 +132,8 @@ def score_documents(documents: DataFrame, held_out: Column, slot_bits: int = SLO
     n_trained, vocabulary = n_words + n_ends, n_distinct + bool(n_ends)
 
     known = words.withColumns({"known_words": F.lit(1), "log_counts": F.log10(F.col("count") + 1)})
-    sums = sum_over_terms(texts, split_words, known, ["known_words", "log_counts"], also=model.measure())
+    code_lengths = model.measure(documents.sparkSession)
+    sums = sum_over_terms(texts, split_words, known, ["known_words", "log_counts"], also=code_lengths)
     n_tokens = F.col("n_terms") + 1
     base_score = F.col("log_counts") + math.log10(n_ends + 1) - n_tokens * math.log10(n_trained + vocabulary + 1)
     return sums.select(

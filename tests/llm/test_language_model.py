@@ -45,7 +45,7 @@ def model(spark) -> MixingModel:
 
 
 def bits_per_byte(model: MixingModel, text: str, mixer: Mixer | None = None) -> float:
-    return (mixer or model.mixer).cost_in_bits(Evidence.gather(model.counts.value, grams_of(text))).mean()
+    return (mixer or model.mixer).cost_in_bits(Evidence.gather(model.counts, grams_of(text))).mean()
 
 
 def test_grams_start_afresh_in_each_text():
@@ -56,13 +56,13 @@ def test_grams_start_afresh_in_each_text():
 def test_the_distributed_counts_equal_those_of_one_pass(model):
     counts, grams = np.zeros((1 << 20, 2), np.int64), grams_of(*TRAINING)
     count_bits(counts, grams, np.ones_like(grams))
-    assert np.array_equal(model.counts.value, counts)
+    assert np.array_equal(model.counts, counts)
 
 
 @pytest.mark.parametrize("context", [b" the ", b"\n\n\n\n\n", b"zq#\xc3x"])
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, context):
     grams = (int.from_bytes(context) << 8) + np.arange(256)
-    costs = model.mixer.cost_in_bits(Evidence.gather(model.counts.value, grams))
+    costs = model.mixer.cost_in_bits(Evidence.gather(model.counts, grams))
     assert (2**-costs).sum() == pytest.approx(1, abs=1e-4)
 
 
