@@ -96,8 +96,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     fitting = candidates.where(F.regexp_instr("target", F.col("expression")) > 0)
     winners = materialize(fitting.groupBy("target").agg(F.max(precedence).alias("winner")))
 
+    # The winners grow with the pages, and compress so well that their size on disk would mislead a broadcast.
     winner = F.col("winner")
-    return urls.join(winners, "target", "left").select(
+    return urls.join(winners.hint("merge"), "target", "left").select(
         "page_id",
         "host",
         "path",
