@@ -38,27 +38,29 @@ def map_groups(rows: DataFrame, keys: list[str], work: Callable[[Batches], Batch
     return rows.groupBy(*keys).applyInArrow(apply, schema)
 
 
-def derive_columns(rows: DataFrame, source: str, derive: Callable[[pa.Array], Iterable], added: str) -> DataFrame:
+def derive_columns(
+    rows: DataFrame, source: str, derive: Callable[[pa.Array], Iterable], added: str, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """Replace the column ``source`` by those of the schema ``added``, which ``derive`` makes chunk by chunk."""
     schema = StructType([*rows.drop(source).schema, *StructType.fromDDL(added)])
     arrow_schema = to_arrow_schema(schema)
 
     def work(batches: Batches) -> Batches:
-        for chunk in chunks(batches, source):
+        for chunk in chunks(batches, source, chunk_bytes):
             yield pa.record_batch([*chunk.drop_columns(source).columns, *derive(chunk[source])], schema=arrow_schema)
 
     return map_batches(rows, work, schema)
 
 
-def chunks(batches: Batches, column: str = "text") -> Batches:
-    """Slice batches so that ``column``, of bytes or ids, holds about ``CHUNK_BYTES``. No value is cut."""
+def chunks(batches: Batches, column: str = "text", chunk_bytes: int = CHUNK_BYTES) -> Batches:
+    """Slice batches so that ``column``, of bytes or ids, holds about ``chunk_bytes``. No value is cut."""
     for batch in batches:
         values = batch[column]
         if pa.types.is_list(values.type):
             sizes = pc.list_value_length(values).to_numpy() * values.type.value_type.byte_width
         else:
             sizes = pc.binary_length(values).to_numpy()
-        for start, stop in runs_within(sizes + ROW_OVERHEAD_BYTES, CHUNK_BYTES):
+        for start, stop in runs_within(sizes + ROW_OVERHEAD_BYTES, chunk_bytes):
             yield batch.slice(start, stop - start)
 
 

@@ -25,6 +25,8 @@ BROADCAST_BYTES = 16 << 20
 ENTRY_BYTES = 20
 # A task adds up its own counts until they take this much memory, then hands them to Spark.
 TALLY_BYTES = 16 << 20
+# These tasks hold tables beside their texts, so they take less text at a time, and have Arrow return freed memory.
+CHUNK_BYTES = 2 << 20
 
 
 class Measure(NamedTuple):
@@ -39,11 +41,12 @@ def tally(texts: DataFrame, count: Callable[[pa.Array], tuple], key: str, key_ty
 
     def merged(parts: list[pa.Table]) -> list[pa.RecordBatch]:
         totals = pa.concat_tables(parts).group_by(key, use_threads=False).aggregate([("count", "sum")])
+        pa.default_memory_pool().release_unused()
         return totals.select([key, "count_sum"]).rename_columns([key, "count"]).to_batches(1 << 16)
 
     def count_partition(batches: Batches) -> Batches:
         parts = []
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, chunk_bytes=CHUNK_BYTES):
             parts.append(pa.table(list(count(chunk["text"])), [key, "count"]))
             if sum(part.nbytes for part in parts) > TALLY_BYTES:
                 yield from merged(parts)
@@ -91,12 +94,13 @@ def sum_over_terms(
         is_rare = entry.is_null().to_numpy(zero_copy_only=False)[code]
         rare = pc.make_struct(found.distinct.take(code[is_rare]), frequency[is_rare], field_names=["term", "frequency"])
         rare_bounds = pa.array(bounds_of(np.bincount(text[is_rare], minlength=len(chunk))), pa.int32())
+        pa.default_memory_pool().release_unused()
         further = also.derive(chunk) if also else []
         return [found.lengths, *sums, pa.ListArray.from_arrays(rare_bounds, rare), *further]
 
     sum_columns = ", ".join(f"{name} double" for name in values)
     added = f"n_terms long, {sum_columns}, rare array<struct<term: binary, frequency: long>>"
-    partial = derive_columns(texts, "text", join_frequent, f"{added}, {also.schema}" if also else added)
+    partial = derive_columns(texts, "text", join_frequent, f"{added}, {also.schema}" if also else added, CHUNK_BYTES)
     # Row numbers are stable only once they are written.
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
 
