@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.sources.commits import Commit, find_commit, has_commits, has_tag, latest_commit, new_commit
@@ -25,6 +25,7 @@ MIN_ROWS_PER_FILE = 250_000
 MAX_SMALL_FILES = 8
 
 _CHANGES = "changes"
+_AGE = "_age"
 _NULL_POSITION = -1e300
 
 
@@ -59,11 +60,16 @@ class KeyRanges:
         replaced = {file["path"]: file for file in touched}
 
         stored = self._scan(previous, list(replaced.values()))
-        same_key = [stored[name].eqNullSafe(changes[name]) for name in self.key]
-        rows = stored.join(changes, same_key, "left_anti").unionByName(changes)
         n_files = max(1, math.ceil((_rows_in(replaced.values()) + n_changes) / rows_per_file))
         kept = [file for file in files if file["path"] not in replaced]
-        self._write(commit, rows.repartitionByRange(n_files, self.indexed[0], *self.key), kept)
+        self._write(commit, self._merged(stored, changes, n_files), kept)
+
+    def _merged(self, stored: DataFrame, changes: DataFrame, n_files: int) -> DataFrame:
+        """The new files' rows. Their ranges bring a key's rows together, so one shuffle and sort do without a join."""
+        both = stored.withColumn(_AGE, F.lit(1)).unionByName(changes.withColumn(_AGE, F.lit(0)))
+        ranges = both.repartitionByRange(n_files, self.indexed[0], *self.key)
+        ranked = ranges.withColumn(_AGE, F.rank().over(Window.partitionBy(*self.key).orderBy(_AGE)))
+        return ranked.where(F.col(_AGE) == 1).drop(_AGE)
 
     def _write(self, commit: Commit, ranges: DataFrame, kept: list[dict]) -> None:
         commit.write_table(self.name, ranges.sortWithinPartitions(*self.key))

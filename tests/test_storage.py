@@ -8,7 +8,7 @@ import pytest
 
 from shelfcast.session import run_together
 from shelfcast.sources import keyed_table, stored_table
-from shelfcast.sources.commits import new_commit, superseded_folders
+from shelfcast.sources.commits import Commit, new_commit, superseded_folders
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.location import Location
 from shelfcast.sources.scratch import materialize, materialize_job, scratch_folder
@@ -114,6 +114,20 @@ def test_upserts_within_between_and_beyond_the_ranges_give_the_newest_row_per_ke
     assert len(ranged.read().inputFiles()) <= 9
 
 
+def test_an_upsert_rewrites_its_files_with_one_shuffle_and_no_join(spark, ranged):
+    with mock.patch.object(Commit, "write_table", autospec=True, side_effect=Commit.write_table) as write_table:
+        ranged.upsert(dated(spark.range(500, 900), "new"))
+    plan = write_table.call_args.args[2]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_null_is_a_key_like_any_other(spark, folder):
+    table, schema = KeyedTable(folder, key=["id", "name"]), "id bigint, name string, version int"
+    table.upsert(frame(spark, schema, [(None, None, 1), (1, None, 1), (None, "a", 1)]))
+    table.upsert(frame(spark, schema, [(None, None, 2), (1, "a", 2)]))
+    assert_same_rows(table.read(), [(None, None, 2), (1, None, 1), (None, "a", 1), (1, "a", 2)])
+
+
 def test_the_newest_of_5000_commits_is_found_without_listing_them(folder, pairs):
     table = KeyedTable(folder, key=["id"])
     table.upsert(pairs((1, "old")))
