@@ -38,23 +38,43 @@ _LAG_SOURCE = ("id", "date", *SERIES, "sales", *UPDATE_VERSION)
 _APPLIED_UPDATES = KeyRanges("applied_updates", key=["id"], indexed=["id"])
 
 
-class StoredHistory:
+class _MergedExport:
+    """A table by id that starts as an export. The first merge stores the export, so it is written only once."""
+
+    def __init__(self, root: Location, export: DataFrame, source: str | None):
+        self.table, self._export, self._source = KeyedTable(root, key=["id"]), export, source
+
+    def _is_stored(self) -> bool:
+        return is_built_from(self.table.root, self._source)
+
+    def _rows(self) -> DataFrame:
+        return self.table.read() if self._is_stored() else self._export
+
+    def _near(self, reports: DataFrame) -> DataFrame:
+        return self.table.near(reports) if self._is_stored() else self._export
+
+    def _upsert(self, changes: DataFrame) -> None:
+        if self._is_stored():
+            self.table.upsert(changes)
+        else:
+            self.table.replace(replace_by_id(self._export, materialize(changes)), source=self._source)
+
+
+class StoredHistory(_MergedExport):
     """The sales history with updates merged in. A merge reads and writes only the id ranges that it changes."""
 
     def __init__(self, root: Location, export: DataFrame, source: str | None = None):
         """Open the table under ``root``; a new one starts as ``export``."""
-        self.table = KeyedTable(root, key=["id"])
-        if not is_built_from(root, source):
-            nothing_replaced = F.when(F.lit(False), F.struct(*_VALUES))
-            self.table.replace(as_unversioned(export).withColumn("exported", nothing_replaced), source=source)
+        nothing_replaced = F.when(F.lit(False), F.struct(*_VALUES))
+        super().__init__(root, as_unversioned(export).withColumn("exported", nothing_replaced), source)
 
     def merge(self, updates: DataFrame) -> None:
         """Upsert by id. A replaced row keeps its first values in ``exported``, however often it changes."""
-        changes = effective_changes(self.table.near(updates), updates, previous=[*_VALUES, "exported"])
+        changes = effective_changes(self._near(updates), updates, previous=[*_VALUES, "exported"])
         first_values = F.struct(*(f"previous.{name}" for name in _VALUES))
         never_updated = F.expr("previous IS NOT NULL AND previous.version.update_id IS NULL")
         exported = F.when(never_updated, first_values).otherwise(F.col("previous.exported"))
-        self.table.upsert(changes.select(*SALES_COLUMNS, *UPDATE_VERSION, exported.alias("exported")))
+        self._upsert(changes.select(*SALES_COLUMNS, *UPDATE_VERSION, exported.alias("exported")))
 
     def read(self) -> DataFrame:
         """The current rows, with ``change`` saying how each relates to the export."""
@@ -63,10 +83,10 @@ class StoredHistory:
             .when(F.isnull("exported"), "inserted")
             .otherwise("updated")
         )
-        return self.table.read().select(*SALES_COLUMNS, change.alias("change"))
+        return self._rows().select(*SALES_COLUMNS, change.alias("change"))
 
 
-class ReportedHistory:
+class ReportedHistory(_MergedExport):
     """The sales history with both messages and upload lines merged in. A line outranks any message about its id."""
 
     # A null sorts first, so the export is older than any message, and a message older than any line.
@@ -74,19 +94,17 @@ class ReportedHistory:
 
     def __init__(self, root: Location, export: DataFrame, source: str | None = None):
         """Open the table under ``root``; a new one starts as ``export``."""
-        self.table = KeyedTable(root, key=["id"])
-        if not is_built_from(root, source):
-            no_line = ("timestamp(NULL) AS arrived_at", "bigint(NULL) AS file_id", "int(NULL) AS line_no")
-            self.table.replace(as_unversioned(export).selectExpr("*", *no_line), source=source)
+        no_line = ("timestamp(NULL) AS arrived_at", "bigint(NULL) AS file_id", "int(NULL) AS line_no")
+        super().__init__(root, as_unversioned(export).selectExpr("*", *no_line), source)
 
     def merge(self, updates: DataFrame, accepted_lines: DataFrame) -> None:
         """Upsert by id whatever is newer than the stored row."""
         reports = union_all([updates, accepted_lines]).select(*SALES_COLUMNS, *self._VERSION)
-        self.table.upsert(effective_changes(self.table.near(reports), reports, self._VERSION).drop("previous"))
+        self._upsert(effective_changes(self._near(reports), reports, self._VERSION).drop("previous"))
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.table.read().select(*SALES_COLUMNS)
+        return self._rows().select(*SALES_COLUMNS)
 
 
 class StoredLags:

@@ -40,6 +40,16 @@ def test_history(data, awkward_dir, folder, feed):
     assert_matches_sql(StoredHistory(folder, data.history).read(), refresh_sql.HISTORY_UPSERT, awkward_dir)
 
 
+def test_the_first_merge_writes_the_history_once_even_after_a_stop(data, awkward_dir, folder):
+    history = StoredHistory(folder, data.history)
+    with stopped_before_publishing(folder.path):
+        history.merge(data.updates)
+    assert_same_rows(history.read().where("change = 'unchanged'").drop("change"), data.history)
+    history.merge(data.updates)
+    assert [name for name in folder.child_names() if name.endswith(".json")] == ["commit=000001.json"]
+    assert_matches_sql(history.read(), refresh_sql.HISTORY_UPSERT, awkward_dir)
+
+
 def test_means(data, awkward_dir, folder, feed):
     MeanModel.fit(data.history).save(folder)
     feed(lambda updates: refresh_saved_means(folder, data.history, updates))
