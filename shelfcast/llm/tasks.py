@@ -20,11 +20,12 @@ Batches = Iterator[pa.RecordBatch]
 # Array code needs some twenty times its input in memory, so a task works on this much text at a time.
 CHUNK_BYTES = 4 << 20
 ROW_OVERHEAD_BYTES = 32
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for a function that needs this package on the executors."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
@@ -34,7 +35,7 @@ def map_groups(rows: DataFrame, keys: list[str], work: Callable[[Batches], Batch
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from work(batches)
 
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(apply, schema)
 
 
@@ -53,17 +54,29 @@ def derive_columns(
 
 
 def chunks(batches: Batches, column: str = "text", chunk_bytes: int = CHUNK_BYTES) -> Batches:
-    """Slice batches so that ``column``, of bytes or ids, holds about ``chunk_bytes``. No value is cut."""
+    """Slice batches evenly, so that ``column``, of bytes or ids, holds about ``chunk_bytes``. No value is cut."""
     for batch in batches:
         values = batch[column]
         if pa.types.is_list(values.type):
             sizes = pc.list_value_length(values).to_numpy() * values.type.value_type.byte_width
         else:
             sizes = pc.binary_length(values).to_numpy()
-        for start, stop in runs_within(sizes + ROW_OVERHEAD_BYTES, chunk_bytes):
+        sizes = sizes.astype("int64") + ROW_OVERHEAD_BYTES
+        n_chunks = max(1, round(sizes.sum() / chunk_bytes))
+        for start, stop in runs_within(sizes, sizes.sum() // n_chunks + 1):
             yield batch.slice(start, stop - start)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and have Spark send tasks one chunk at a time unless the session names a batch size.
+
+    A batch is held several times outside the heap on its way to Python, which adds up at Spark's default of 64 MB.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES)
+
+
 @cache
 def ship_package(spark: SparkSession) -> None:
     """Make the library importable in tasks, once per session. A zipped library came with ``--py-files``."""
