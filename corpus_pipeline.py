@@ -28,7 +28,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A null id ranks last. Null and wordless texts resemble nothing, so they stay.
     """
-    return without(docs, similarity_classes(docs).where("NOT is_representative"), drop_repeats=True)
+    classes = similarity_classes(docs, count_links=False)
+    return without(docs, classes.where("NOT is_representative"), drop_repeats=True)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

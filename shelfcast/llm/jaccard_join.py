@@ -6,9 +6,11 @@ Satuluri and Parthasarathy, 2012). The pairs that remain are verified exactly, o
 
 Pairs never leave a task. Equal texts become one *node*. Nodes that share buckets are gathered in *blocks* of
 bounded size, so a huge group of near copies is many blocks. Each two blocks that meet in a bucket form a *tile*,
-which one task compares, returning only link counts and a spanning forest. A pair lies in exactly one tile.
+which one task compares, returning only link counts and a spanning forest. A pair lies in exactly one tile, unless
+both are in the same *core* (see ``blocks``), whose links follow from one comparison per text.
 """
 
+from dataclasses import replace
 from functools import cache
 
 import numpy as np
@@ -17,19 +19,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import flatten, split_words, to_binary
+from shelfcast.llm.blocks import BLOCK_WORDS, blocks_to_meet, deal_blocks, find_cores
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.documents import text_digest, utf8
 from shelfcast.llm.minhash import ShingleSets, SignatureTable, Similarity, signatures
 from shelfcast.llm.tasks import Batches, derive_columns, map_groups
 from shelfcast.sources.scratch import materialize
 
-# A block holds about this many words. Each text counts as some more, which bounds the number of texts too.
-BLOCK_WORDS = 400_000
-WORDS_PER_TEXT = 250
-
 
 def similarity_classes(
-    documents: DataFrame, similarity: Similarity = Similarity(), block_words: int = BLOCK_WORDS
+    documents: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_words: int = BLOCK_WORDS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``text_digest``, ``class_id``, ``n_links`` and ``is_representative``.
 
@@ -37,12 +39,21 @@ def similarity_classes(
     the threshold; ``n_links`` counts all such others, equal texts included. A class is what links connect. It
     is named after its least ``doc_id``, whose row represents it; among equal ids, that with the least digest.
 
+    Without ``count_links`` there is no ``n_links``. The classes are the same, but large groups of near copies
+    cost less: all that is linked to their pivot is in its class, and needs no comparing among itself.
+
     Every row gets its own result. Repeated rows are copies of each other, and a null id ranks last. A null or
     wordless text has no shingles, so it has no links and represents a class of its own.
     """
     sketches = materialize(_sketch(documents, similarity))
     nodes = materialize(_distinct_texts(sketches))
-    links = materialize(_compare(_tiles(documents, nodes, _visits(nodes, similarity, block_words)), similarity))
+    members = materialize(_bucket_members(nodes, similarity))
+    texts = materialize(_candidate_texts(documents, nodes, members))
+
+    closeness = replace(similarity, threshold=(1 + similarity.threshold) / 2) if count_links else similarity
+    blocks = deal_blocks(texts, materialize(find_cores(texts, closeness, block_words)), block_words)
+    in_cores = blocks.where("core IS NOT NULL").select("node", F.col("least").alias("other"), "n_links")
+    links = materialize(_compare(_tiles(texts, blocks_to_meet(members, blocks)), similarity).unionByName(in_cores))
 
     roots = connected_components(links.select("node", "other"))
     counts = links.groupBy("node").agg(F.sum("n_links").alias("to_other_texts"))
@@ -61,7 +72,7 @@ def similarity_classes(
         "doc_id",
         "text_digest",
         F.coalesce(leader.doc_id, "doc_id").alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []),
         (leader.isNull() | is_leader).alias("is_representative"),
     )
 
@@ -83,36 +94,32 @@ def _distinct_texts(sketches: DataFrame) -> DataFrame:
     return counted.withColumn("node", F.monotonically_increasing_id())
 
 
-def _visits(nodes: DataFrame, similarity: Similarity, block_words: int) -> DataFrame:
-    """Each ``node`` that shares a bucket, its ``block``, and the blocks that it ``meets`` in its buckets."""
+def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` of each ``bucket`` that has several, with the bucket's ``least`` node and its ``size``."""
     size = similarity.band_size
     bands = (F.substring("signature", start + 1, size) for start in range(0, similarity.n_hashes, size))
     buckets = [F.xxhash64(F.lit(number), band) for number, band in enumerate(bands)]
     entries = nodes.select("node", F.explode(F.array(*buckets)).alias("bucket"))
     spans = entries.groupBy("bucket").agg(F.min("node").alias("least"), F.count("*").alias("size"))
-    members = materialize(entries.join(materialize(spans.where("size > 1").drop("size")), "bucket"))
+    return entries.join(materialize(spans.where("size > 1")), "bucket")
 
+
+def _candidate_texts(documents: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
+    """The nodes that share a bucket, with their ``text``, their ``home`` and their number of ``shared_bands``."""
     # Near copies share most buckets, so they agree on their least neighbour and end up in the same blocks.
-    homes = members.groupBy("node").agg(F.min("least").alias("home")).join(nodes.select("node", "n_words"), "node")
-    homes = materialize(homes)
-    n_blocks = F.ceil(F.sum(F.col("n_words") + WORDS_PER_TEXT) / block_words).alias("n_blocks")
-    crowded = materialize(homes.groupBy("home").agg(n_blocks).where("n_blocks > 1"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.coalesce("n_blocks", F.lit(1))))
-    blocks = homes.join(crowded, "home", "left").select("node", block.alias("block"))
-    placed = materialize(members.drop("least").join(blocks, "node"))
-
-    present = materialize(placed.groupBy("bucket").agg(F.collect_set("block").alias("blocks")))
-    meets = F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("meets")
-    return placed.join(present, "bucket").groupBy("node", "block").agg(meets)
-
-
-def _tiles(documents: DataFrame, nodes: DataFrame, visits: DataFrame) -> DataFrame:
-    """The text of each visiting node, once for each tile (``low``, ``high``) in which it has a candidate."""
-    wanted = materialize(visits.join(nodes, "node").withColumnsRenamed({"doc_id": "first_id", "text_digest": "digest"}))
+    homes = members.groupBy("node").agg(F.min("least").alias("home"), F.sum(F.col("size") - 1).alias("shared_bands"))
+    wanted = materialize(homes.join(nodes, "node").withColumnsRenamed({"doc_id": "first_id", "text_digest": "digest"}))
     texts = documents.select("doc_id", text_digest(), utf8())
     # Joining on the id as well spreads a group of equal texts over the partitions.
     is_first_copy = texts.doc_id.eqNullSafe(wanted.first_id) & (texts.text_digest == wanted.digest)
-    visitors = texts.join(wanted, is_first_copy).dropDuplicates(["node"]).withColumn("met", F.explode("meets"))
+    found = texts.join(wanted, is_first_copy)
+    return found.select("node", "home", "shared_bands", "n_words", "copies", "signature", "text").distinct()
+
+
+def _tiles(texts: DataFrame, visits: DataFrame) -> DataFrame:
+    """The text of each node, once for each tile (``low``, ``high``) in which it may have a candidate."""
+    # Near copies compress so well that their size on disk would mislead a broadcast.
+    visitors = texts.hint("merge").join(visits, "node").withColumn("met", F.explode("meets"))
     sides = [F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high")]
     return visitors.select(*sides, "block", "node", "copies", "signature", "text")
 
