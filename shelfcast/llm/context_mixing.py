@@ -1,9 +1,9 @@
 """The arithmetic of a context-mixing model, on arrays of grams (Mahoney, 2005; Veness et al., 2017).
 
 A *gram* is a byte with the ``ORDER`` bytes before it, packed into an integer. The byte is predicted bit by bit.
-Each predictor hashes some of the preceding bytes, and the bits of this one so far, to a *slot* that counts the
-zeros and ones seen there. A gate picks the set of weights that mixes the predictors' log odds, and an adaptive
-map then refines the result.
+Each predictor takes some of the preceding bytes, and the bits of this one so far, as its context, and counts
+exactly the zeros and ones seen there. A gate picks the set of weights that mixes the predictors' log odds, and an
+adaptive map then refines the result.
 """
 
 from dataclasses import dataclass
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfcast.llm.arrays import bounds_of, ranges, runs_within, scramble, to_bytes
+from shelfcast.llm.arrays import bounds_of, ranges, runs_within, to_bytes
 
 ORDER = 5
 # One predictor for each of these numbers of preceding bytes.
@@ -22,6 +22,8 @@ CONTEXT_LENGTHS = range(ORDER + 1)
 BOUNDARY = b"\n"
 
 N_PREDICTORS = len(CONTEXT_LENGTHS)
+# Another byte parts from a gram's own at one of eight bits, or not at all.
+N_BRANCHES = 9
 # The gate tells apart how many predictors have seen their context at all, and how many this often.
 CONFIDENT_COUNT = 12
 N_GATES = 8 * (N_PREDICTORS + 1) ** 2
@@ -56,18 +58,36 @@ def _bits(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return marked & 1, marked >> 1
 
 
-def _slots(grams: np.ndarray, earlier_bits: np.ndarray, n_slots: int) -> np.ndarray:
-    """The slot per gram, bit and predictor. Those of one context lie together, which spares cache misses."""
-    markers = 1 << 8 * np.array(CONTEXT_LENGTHS)
-    contexts = (grams[:, None] >> 8 & markers - 1 | markers).astype(np.uint64)
-    return (scramble(contexts) % (n_slots - 256)).astype(np.int64)[:, None, :] + earlier_bits[:, :, None]
+def sum_by_key(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the total amount of each."""
+    distinct, position = np.unique(keys, return_inverse=True)
+    totals = np.zeros(len(distinct), np.int64)
+    np.add.at(totals, position, amounts)
+    return distinct, totals
 
 
-def count_bits(counts: np.ndarray, grams: np.ndarray, occurrences: np.ndarray) -> None:
-    """Add the grams' bits to ``counts``, which has a row of zeros and ones for each slot."""
-    bits, earlier_bits = _bits(grams)
-    cells = 2 * _slots(grams, earlier_bits, len(counts)) + bits[:, :, None]
-    np.add.at(counts.reshape(-1), cells.ravel(), np.repeat(occurrences, 8 * N_PREDICTORS).astype(counts.dtype))
+class ContextCounts:
+    """How often each byte followed each context of the given ``lengths``, among some counted grams.
+
+    The entries are sorted, so the bytes that start with the same bits are a range, and their count a difference.
+    """
+
+    def __init__(self, grams: np.ndarray, occurrences: np.ndarray, lengths: range = CONTEXT_LENGTHS):
+        self._markers = 0x100 << 8 * np.array(lengths)
+        self._keys, totals = sum_by_key(self._keys_of(grams), np.repeat(occurrences, len(lengths)))
+        self._running = bounds_of(totals)
+
+    def _keys_of(self, grams: np.ndarray) -> np.ndarray:
+        return (grams[:, None] & self._markers - 1 | self._markers).ravel()
+
+    def branches(self, grams: np.ndarray) -> np.ndarray:
+        """Per gram and context: how many bytes seen there first differ from its own at each bit, and how many don't."""
+        keys, position = np.unique(self._keys_of(grams), return_inverse=True)
+        widths = np.array([128, 64, 32, 16, 8, 4, 2, 1, 1])[:, None]
+        starts = (keys ^ widths) & -widths
+        starts[-1] = keys
+        before, after = (self._running[np.searchsorted(self._keys, edge)] for edge in (starts, starts + widths))
+        return (after - before).T[position].reshape(len(grams), len(self._markers), N_BRANCHES)
 
 
 @dataclass(frozen=True)
@@ -80,14 +100,13 @@ class Evidence:
     gates: np.ndarray
 
     @classmethod
-    def gather(cls, counts: np.ndarray, grams: np.ndarray, leave_out: bool = False) -> "Evidence":
-        """Look the grams up. With ``leave_out``, as if one occurrence of each had not been counted."""
+    def gather(cls, branches: np.ndarray, grams: np.ndarray, leave_out: bool = False) -> "Evidence":
+        """Read the grams' ``branches``. With ``leave_out``, as if one occurrence of each had not been counted."""
         bits, earlier_bits = _bits(grams)
-        seen = counts.take(_slots(grams, earlier_bits, len(counts)), axis=0)
-        zeros, ones = seen[..., 0], seen[..., 1]
-        if leave_out:
-            own = bits[:, :, None].astype(np.float32)
-            zeros, ones = zeros - (1 - own), ones - own
+        by_bit, is_one = branches.transpose(0, 2, 1), bits[:, :, None] == 1
+        same = (by_bit[:, :0:-1].cumsum(axis=1)[:, ::-1] - int(leave_out)).astype(np.float32)
+        other = by_bit[:, :-1].astype(np.float32)
+        zeros, ones = np.where(is_one, other, same), np.where(is_one, same, other)
         total = zeros + ones
         standing = (total > 0) * np.uint8(N_PREDICTORS + 1) + (total >= CONFIDENT_COUNT)
         gates = np.einsum("gbp->gb", standing).astype(np.int64) * 8 + np.arange(8)
@@ -137,36 +156,51 @@ class Mixer:
 
 
 class Scorer:
-    """Code lengths under a model that no longer changes. A table of fixed size remembers those of recent grams."""
+    """Code lengths as far as the given grams' ``costs`` go. A table of fixed size remembers those of recent grams."""
 
-    def __init__(self, counts: np.ndarray, mixer: Mixer):
-        self._counts, self._mixer = counts, mixer
+    def __init__(self, grams: np.ndarray, costs: np.ndarray):
+        order = np.argsort(grams)
+        # A last entry above all grams gives every search a place to end.
+        self._grams, self._costs = np.append(grams[order], np.iinfo(np.int64).max), np.append(costs[order], np.nan)
 
     @cached_property
     def _recent(self) -> tuple[np.ndarray, np.ndarray]:
         return np.full(1 << CACHE_BITS, -1), np.zeros(1 << CACHE_BITS)
 
-    def code_lengths(self, texts: pa.Array) -> list[np.ndarray]:
-        """The bits that it takes to encode each text, and its number of bytes as the model reads it."""
-        bits, sizes = [], []
+    def code_lengths(self, texts: pa.Array) -> list:
+        """Per text: the bits of the grams with a cost, its size as the model reads it, and the other grams."""
+        bits, sizes, others = [], [], []
         for start, stop in runs_within(pc.binary_length(texts).to_numpy() + 8, BYTES_AT_ONCE):
             grams, bounds = text_grams(texts[start:stop])
-            bits.append(np.add.reduceat(self._costs_of(grams), bounds[:-1]))
+            costs = self._costs_of(grams)
+            lacking = np.flatnonzero(np.isnan(costs))
+            costs[lacking] = 0
+            bits.append(np.add.reduceat(costs, bounds[:-1]))
             sizes.append(np.diff(bounds))
-        return [np.concatenate(bits), np.concatenate(sizes)]
+            others.append(_counted(grams[lacking], np.searchsorted(bounds, lacking, "right") - 1, stop - start))
+        return [np.concatenate(bits), np.concatenate(sizes), pa.concat_arrays(others)]
 
     def _costs_of(self, grams: np.ndarray) -> np.ndarray:
         (known, known_costs), places = self._recent, _cache_places(grams)
         costs, missed = known_costs.take(places), np.flatnonzero(known.take(places) != grams)
         new, position = np.unique(grams[missed], return_inverse=True)
-        portions = np.split(new, range(GRAMS_AT_ONCE, len(new), GRAMS_AT_ONCE))
-        new_costs = np.concatenate([self._mixer.cost_in_bits(Evidence.gather(self._counts, part)) for part in portions])
+        entry = np.searchsorted(self._grams, new)
+        new_costs = np.where(self._grams[entry] == new, self._costs[entry], np.nan)
         costs[missed] = new_costs[position]
         places, first = np.unique(_cache_places(new), return_index=True)
         known[places], known_costs[places] = new[first], new_costs[first]
         return costs
 
 
+def _counted(grams: np.ndarray, texts: np.ndarray, n_texts: int) -> pa.Array:
+    """For each text, a list of each distinct ``gram`` that it owns, with its ``frequency``."""
+    distinct, codes = np.unique(grams, return_inverse=True)
+    pairs, frequency = np.unique(texts << 32 | codes, return_counts=True)
+    entries = pc.make_struct(distinct[pairs & 0xFFFFFFFF], frequency, field_names=["gram", "frequency"])
+    bounds = bounds_of(np.bincount(pairs >> 32, minlength=n_texts))
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), entries)
+
+
 def _cache_places(grams: np.ndarray) -> np.ndarray:
     return (grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 64 - CACHE_BITS).view(np.int64)
 
@@ -174,16 +208,15 @@ def _cache_places(grams: np.ndarray) -> np.ndarray:
 class OnlineLearner:
     """Predicts grams and then corrects its mixer by the errors, a few grams at a time (AdaGrad)."""
 
-    def __init__(self, counts: np.ndarray, start: Mixer):
-        self._counts = counts
+    def __init__(self, start: Mixer):
         self.mixer = Mixer.from_parameters(start.parameters())
         self._squared_gradients = Mixer.from_parameters(np.ones_like(start.parameters()))
 
-    def learn(self, grams: np.ndarray, occurrences: np.ndarray) -> None:
+    def learn(self, grams: np.ndarray, occurrences: np.ndarray, branches: np.ndarray) -> None:
         """Learn from counted grams. Each is left out of its own prediction, or long contexts would look infallible."""
         for start in range(0, len(grams), GRAMS_PER_STEP):
             step = slice(start, start + GRAMS_PER_STEP)
-            self._step(Evidence.gather(self._counts, grams[step], leave_out=True), np.repeat(occurrences[step], 8))
+            self._step(Evidence.gather(branches[step], grams[step], leave_out=True), np.repeat(occurrences[step], 8))
 
     def _step(self, evidence: Evidence, occurrences: np.ndarray) -> None:
         mixed, refined, knot, above = self.mixer._predict(evidence)

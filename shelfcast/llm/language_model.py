@@ -4,6 +4,11 @@ Fitting reads the training texts once, into an exact table of gram counts. The p
 that table. The mixer learns online within each shard of it, and the shards' weights are averaged after each
 pass (McDonald, Hall and Mann, 2010). While texts are scored the model stands still, so a score depends neither
 on held-out texts nor on the order or partitioning of rows.
+
+No two contexts share a count. Grams that have a long context in common also have its last three bytes in common,
+so the table is split by those, into more buckets the larger it is. Only the counts of the shorter contexts, whose
+number the alphabet limits, are broadcast. Each distinct gram is priced once, in its bucket; the costs of the most
+frequent are broadcast, and the others are joined to the texts.
 """
 
 import math
@@ -12,54 +17,122 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import flatten, split_words
-from shelfcast.llm.context_mixing import Mixer, OnlineLearner, Scorer, count_bits, text_grams
+from shelfcast.llm.arrays import flatten, split_words, to_binary
+from shelfcast.llm.context_mixing import (
+    CONTEXT_LENGTHS,
+    GRAMS_AT_ONCE,
+    N_BRANCHES,
+    ContextCounts,
+    Evidence,
+    Mixer,
+    OnlineLearner,
+    Scorer,
+    sum_by_key,
+    text_grams,
+)
 from shelfcast.llm.documents import utf8
-from shelfcast.llm.tasks import Batches, derive_columns, map_batches, map_groups
-from shelfcast.llm.term_sums import Measure, count_terms, sum_over_terms, tally
+from shelfcast.llm.tasks import Batches, derive_columns, map_groups
+from shelfcast.llm.term_sums import Measure, Rest, complete_sums, count_terms, most_frequent, sum_over_terms, tally
 from shelfcast.sources.scratch import materialize
 
-# The hashed counts are broadcast at eight bytes a slot: 32 MB by default, and 1 GB at most.
-SLOT_BITS, MAX_SLOT_BITS = 22, 27
-N_PAGES = 256
+# This many bytes before the predicted one decide a gram's bucket.
+BUCKET_BYTES = 3
+BUCKET_MASK = (1 << 8 * BUCKET_BYTES) - 1
+SHORT_CONTEXTS, LONG_CONTEXTS = CONTEXT_LENGTHS[:BUCKET_BYTES], CONTEXT_LENGTHS[BUCKET_BYTES:]
+GRAMS_PER_BUCKET = 100_000
 GRAMS_PER_SHARD = 100_000
+# How much of the table of costs is broadcast. It decides how much is shuffled, and has no bearing on the scores.
+BROADCAST_BYTES, COST_BYTES = 32 << 20, 16
 
 
 @dataclass(frozen=True)
 class MixingModel:
-    """The hashed bit counts, whose size is fixed, and the mixer that was trained on them."""
+    """The stored table of each ``gram`` and its ``count``, its sums for the short contexts, and the trained mixer."""
 
-    counts: np.ndarray
+    grams: DataFrame
+    short_counts: Broadcast
     mixer: Mixer
 
     @classmethod
-    def fit(cls, documents: DataFrame, slot_bits: int = SLOT_BITS, passes: int = 2) -> "MixingModel":
+    def fit(cls, documents: DataFrame, passes: int = 2) -> "MixingModel":
         """Learn from every byte of the column ``text``. Without any rows, every byte costs eight bits."""
-        if not 10 <= slot_bits <= MAX_SLOT_BITS:
-            raise ValueError(f"slot_bits must lie between 10 and {MAX_SLOT_BITS}")
-
-        def count_grams(chunk: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            return np.unique(text_grams(chunk)[0], return_counts=True)
-
-        grams = materialize(tally(documents.select(utf8()), count_grams, "gram", "long"))
-        counts = grams.sparkSession.sparkContext.broadcast(table := _bit_counts(grams, 1 << slot_bits))
-        mixer, n_shards = Mixer.untrained(), math.ceil(grams.count() / GRAMS_PER_SHARD)
-        for number in range(passes if n_shards else 0):
-            mixer = _train(mixer, counts, grams, n_shards, seed=number)
-        return cls(table, mixer)
-
-    def measure(self, spark: SparkSession) -> Measure:
-        """What the model adds to a chunk of texts: the ``bits`` to encode each, and its ``coded_bytes``."""
-        scorer = spark.sparkContext.broadcast(Scorer(self.counts, self.mixer))
-        return Measure(lambda chunk: scorer.value.code_lengths(chunk), "bits double, coded_bytes long")
-
-    def score(self, documents: DataFrame) -> DataFrame:
-        """``doc_id``, ``score`` (the log10 probability of the text) and ``bits_per_byte``, without a shuffle."""
-        measured = derive_columns(documents.select("doc_id", utf8()), "text", *self.measure(documents.sparkSession))
-        return measured.select("doc_id", *_scores())
+        grams = _count_grams(documents)
+        endings = grams.groupBy(F.col("gram").bitwiseAND(BUCKET_MASK)).agg(F.sum("count")).toArrow()
+        short = ContextCounts(*(column.to_numpy() for column in endings.columns), SHORT_CONTEXTS)
+        short_counts, mixer = grams.sparkSession.sparkContext.broadcast(short), Mixer.untrained()
+        if n_grams := grams.count():
+            examples = materialize(_with_long_branches(grams))
+            for number in range(passes):
+                mixer = _train(mixer, short_counts, examples, math.ceil(n_grams / GRAMS_PER_SHARD), seed=number)
+        return cls(grams, short_counts, mixer)
+
+    def measure(self, documents: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> Measure:
+        """What the model adds to training texts and to those of ``documents``: their ``bits`` and ``coded_bytes``."""
+        costs = materialize(self._costs(_count_grams(documents)))
+        is_frequent = most_frequent(costs, F.lit(COST_BYTES), broadcast_bytes)
+        frequent = costs.where(is_frequent).select("gram", "bits").toArrow()
+        scorer = costs.sparkSession.sparkContext.broadcast(Scorer(*(column.to_numpy() for column in frequent.columns)))
+        schema = "bits double, coded_bytes long, rare_grams array<struct<gram: long, frequency: long>>"
+        rest = Rest("rare_grams", costs.where(~is_frequent), "gram", ["bits"])
+        return Measure(lambda chunk: scorer.value.code_lengths(chunk), schema, rest)
+
+    def score(self, documents: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+        """``doc_id``, ``score`` (the log10 probability of the text) and ``bits_per_byte``."""
+        derive, schema, rest = self.measure(documents, broadcast_bytes)
+        partial = derive_columns(documents.select("doc_id", utf8()), "text", derive, schema)
+        return complete_sums(partial, [rest]).select("doc_id", *_scores())
+
+    def _costs(self, further: DataFrame) -> DataFrame:
+        """Each ``gram`` of the model or of ``further``, with its ``count`` in both and its cost in ``bits``."""
+        short_counts, mixer = self.short_counts, self.mixer
+
+        def price(batches: Batches) -> Batches:
+            bucket = pa.concat_batches(list(batches))
+            counts = ContextCounts(bucket["gram"].to_numpy(), bucket["learned"].to_numpy(), LONG_CONTEXTS)
+            grams, occurrences = sum_by_key(bucket["gram"].to_numpy(), bucket["count"].to_numpy())
+            costs = []
+            for part in np.split(grams, range(GRAMS_AT_ONCE, len(grams), GRAMS_AT_ONCE)):
+                branches = np.hstack([short_counts.value.branches(part), counts.branches(part)])
+                costs.append(mixer.cost_in_bits(Evidence.gather(branches, part)))
+            yield pa.record_batch([grams, occurrences, np.concatenate(costs)], ["gram", "count", "bits"])
+
+        both = self.grams.withColumn("learned", F.col("count")).unionByName(further.withColumn("learned", F.lit(0)))
+        return map_groups(_in_buckets(both), ["bucket"], price, "gram long, count long, bits double")
+
+
+def _count_grams(documents: DataFrame) -> DataFrame:
+    def count(chunk: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(text_grams(chunk)[0], return_counts=True)
+
+    return materialize(tally(documents.select(utf8()), count, "gram", "long"))
+
+
+def _in_buckets(grams: DataFrame) -> DataFrame:
+    """Add a ``bucket`` that holds all grams with which a gram shares a long context."""
+    n_buckets = max(1, math.ceil(grams.count() / GRAMS_PER_BUCKET))
+    last_bytes = F.shiftright("gram", 8).bitwiseAND(BUCKET_MASK)
+    return grams.withColumn("bucket", F.pmod(F.xxhash64(last_bytes), F.lit(n_buckets)))
+
+
+def _with_long_branches(grams: DataFrame) -> DataFrame:
+    """Add each gram's packed ``branches`` in the long contexts, so that it can be learned from in any shard."""
+
+    def look_up(batches: Batches) -> Batches:
+        bucket = pa.concat_batches(list(batches)).select(["gram", "count"])
+        counts = ContextCounts(bucket["gram"].to_numpy(), bucket["count"].to_numpy(), LONG_CONTEXTS)
+        for part in _portions(bucket):
+            branches = counts.branches(part["gram"].to_numpy())
+            packed = to_binary(branches.ravel(), np.arange(len(part) + 1) * branches[0].size)
+            yield part.append_column("branches", packed)
+
+    return map_groups(_in_buckets(grams), ["bucket"], look_up, "gram long, count long, branches binary")
+
+
+def _portions(grams: pa.RecordBatch) -> Batches:
+    return (grams.slice(start, GRAMS_AT_ONCE) for start in range(0, len(grams), GRAMS_AT_ONCE))
 
 
 def _scores() -> list[Column]:
@@ -67,13 +140,16 @@ def _scores() -> list[Column]:
     return [(bits * -math.log10(2)).alias("score"), (bits / F.col("coded_bytes")).alias("bits_per_byte")]
 
 
-def _train(start: Mixer, counts: Broadcast, grams: DataFrame, n_shards: int, seed: int) -> Mixer:
+def _train(start: Mixer, short_counts: Broadcast, grams: DataFrame, n_shards: int, seed: int) -> Mixer:
     """One pass over all grams, in an order that only the seed decides."""
 
     def learn_shard(batches: Batches) -> Batches:
         shard = pa.concat_batches(list(batches)).sort_by("turn")
-        learner = OnlineLearner(counts.value, start)
-        learner.learn(shard["gram"].to_numpy(), shard["count"].to_numpy())
+        learner = OnlineLearner(start)
+        for part in _portions(shard):
+            some = part["gram"].to_numpy()
+            long = flatten(part["branches"], np.int64)[0].reshape(len(part), -1, N_BRANCHES)
+            learner.learn(some, part["count"].to_numpy(), np.hstack([short_counts.value.branches(some), long]))
         change = learner.mixer.parameters() - start.parameters()
         moved = np.flatnonzero(change)
         yield pa.record_batch([moved, change[moved].astype(np.float64)], ["parameter", "change"])
@@ -87,33 +163,7 @@ def _train(start: Mixer, counts: Broadcast, grams: DataFrame, n_shards: int, see
     return Mixer.from_parameters(parameters)
 
 
-def _bit_counts(grams: DataFrame, n_slots: int) -> np.ndarray:
-    """Each task fills a table of its own, and the tables are summed page by page across the cluster."""
-    page_cells = 2 * n_slots // N_PAGES
-
-    def count_partition(batches: Batches) -> Batches:
-        counts = np.zeros((n_slots, 2), np.int64)
-        for batch in batches:
-            count_bits(counts, batch["gram"].to_numpy(), batch["count"].to_numpy())
-        for page, cells in enumerate(counts.reshape(N_PAGES, page_cells)):
-            if len(used := np.flatnonzero(cells)):
-                packed = [pa.array([numbers.tobytes()]) for numbers in (used.astype(np.int32), cells[used])]
-                yield pa.record_batch([pa.array([page]), *packed], ["page", "cells", "counts"])
-
-    def sum_page(batches: Batches) -> Batches:
-        total = np.zeros(page_cells, np.int64)
-        for batch in batches:
-            np.add.at(total, flatten(batch["cells"], np.int32)[0], flatten(batch["counts"], np.int64)[0])
-        yield pa.record_batch([batch["page"][:1], pa.array([total.astype(np.float32).tobytes()])], ["page", "counts"])
-
-    parts = map_batches(grams, count_partition, "page long, cells binary, counts binary")
-    table = np.zeros((N_PAGES, page_cells), np.float32)
-    for page, counts in map_groups(parts, ["page"], sum_page, "page long, counts binary").collect():
-        table[page] = np.frombuffer(counts, np.float32)
-    return table.reshape(n_slots, 2)
-
-
-def score_documents(documents: DataFrame, held_out: Column, slot_bits: int = SLOT_BITS) -> DataFrame:
+def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     """Fit both models on the documents for which ``held_out`` is not true, and score every whole text.
 
     A text's tokens are its words, split at white space and with A-Z in lower case, and then one end. Returns
@@ -125,14 +175,14 @@ def score_documents(documents: DataFrame, held_out: Column, slot_bits: int = SLO
     """
     texts = documents.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), utf8())
     training = texts.where(~F.col("held_out"))
-    model = MixingModel.fit(training, slot_bits)
+    model = MixingModel.fit(training)
     words = materialize(count_terms(training, split_words))
     n_ends = training.count()
     n_words, n_distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     n_trained, vocabulary = n_words + n_ends, n_distinct + bool(n_ends)
 
     known = words.withColumns({"known_words": F.lit(1), "log_counts": F.log10(F.col("count") + 1)})
-    code_lengths = model.measure(documents.sparkSession)
+    code_lengths = model.measure(texts.where("held_out"))
     sums = sum_over_terms(texts, split_words, known, ["known_words", "log_counts"], also=code_lengths)
     n_tokens = F.col("n_terms") + 1
     base_score = F.col("log_counts") + math.log10(n_ends + 1) - n_tokens * math.log10(n_trained + vocabulary + 1)

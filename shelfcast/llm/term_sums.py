@@ -6,6 +6,7 @@ others, none of which is hot, are shuffled.
 """
 
 from collections.abc import Callable
+from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -29,11 +30,21 @@ TALLY_BYTES = 16 << 20
 CHUNK_BYTES = 2 << 20
 
 
+class Rest(NamedTuple):
+    """What the sums ``values`` still lack: ``column`` lists each ``key`` to find in ``table``, and its frequency."""
+
+    column: str
+    table: DataFrame
+    key: str
+    values: list[str]
+
+
 class Measure(NamedTuple):
-    """A function from a chunk of texts to further columns, and their schema."""
+    """A function from a chunk of texts to further columns, their schema, and the join that completes them."""
 
     derive: Callable[[pa.Array], list]
     schema: str
+    rest: Rest
 
 
 def tally(texts: DataFrame, count: Callable[[pa.Array], tuple], key: str, key_type: str) -> DataFrame:
@@ -81,8 +92,10 @@ def sum_over_terms(
     ``terms`` is a stored table with ``term``, ``count`` and the values. Terms that it lacks add nothing.
     There is one result per input row. ``also`` is computed in the same pass over the texts.
     """
-    is_frequent = _most_frequent(terms, broadcast_bytes)
+    is_frequent = most_frequent(terms, F.length("term") + ENTRY_BYTES, broadcast_bytes)
     frequent = texts.sparkSession.sparkContext.broadcast(terms.where(is_frequent).select("term", *values).toArrow())
+    # Tasks get the function alone, because the measure's table can't be sent to them.
+    derive_further = also and also.derive
 
     def join_frequent(chunk: pa.Array) -> list:
         found, table = split(chunk), frequent.value
@@ -95,27 +108,37 @@ def sum_over_terms(
         rare = pc.make_struct(found.distinct.take(code[is_rare]), frequency[is_rare], field_names=["term", "frequency"])
         rare_bounds = pa.array(bounds_of(np.bincount(text[is_rare], minlength=len(chunk))), pa.int32())
         pa.default_memory_pool().release_unused()
-        further = also.derive(chunk) if also else []
+        further = derive_further(chunk) if derive_further else []
         return [found.lengths, *sums, pa.ListArray.from_arrays(rare_bounds, rare), *further]
 
     sum_columns = ", ".join(f"{name} double" for name in values)
     added = f"n_terms long, {sum_columns}, rare array<struct<term: binary, frequency: long>>"
     partial = derive_columns(texts, "text", join_frequent, f"{added}, {also.schema}" if also else added, CHUNK_BYTES)
+    rare_terms = Rest("rare", terms.where(~is_frequent), "term", values)
+    return complete_sums(partial, [rare_terms, also.rest] if also else [rare_terms])
+
+
+def complete_sums(partial: DataFrame, rests: list[Rest]) -> DataFrame:
+    """Add to each row's sums what its lists of rare keys contribute, and drop those lists."""
     # Row numbers are stable only once they are written.
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
 
-    rest = partial.select("row", F.inline("rare")).join(terms.where(~is_frequent), "term")
-    rest = rest.groupBy("row").agg(*(F.sum(F.col("frequency") * F.col(name)).alias(f"rare_{name}") for name in values))
+    def joined(rest: Rest) -> DataFrame:
+        found = partial.select("row", F.inline(rest.column)).join(rest.table, rest.key)
+        return found.select("row", *((F.col("frequency") * F.col(name)).alias(name) for name in rest.values))
+
+    values, sums = [name for rest in rests for name in rest.values], partial.drop(*(rest.column for rest in rests))
+    amounts = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), map(joined, rests))
+    added = amounts.groupBy("row").agg(*(F.sum(name).alias(f"rare_{name}") for name in values))
     totals = {name: F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) for name in values}
-    whole = partial.drop("rare").join(rest, "row", "left").withColumns(totals)
-    return whole.select(*partial.drop("row", "rare").columns)
+    return sums.join(added, "row", "left").withColumns(totals).select(*sums.drop("row").columns)
 
 
-def _most_frequent(terms: DataFrame, max_bytes: int) -> Column:
+def most_frequent(terms: DataFrame, entry_bytes: Column, max_bytes: int) -> Column:
     """A condition that selects the terms above the lowest count at which they fit into ``max_bytes``."""
     level = F.floor(4 * F.log2("count"))
     # Counts are 64-bit integers, so there are at most 256 levels.
-    sizes = sorted(terms.groupBy(level).agg(F.sum(F.length("term") + ENTRY_BYTES)).collect(), reverse=True)
+    sizes = sorted(terms.groupBy(level).agg(F.sum(entry_bytes)).collect(), reverse=True)
     running = accumulate(size for _, size in sizes)
     fitting = [number for (number, _), total in zip(sizes, running) if total <= max_bytes]
     return level >= fitting[-1] if fitting else F.lit(False)

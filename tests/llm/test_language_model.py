@@ -4,14 +4,17 @@ import math
 import random
 import zlib
 from collections import Counter
+from functools import cache
 from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.context_mixing import Evidence, Mixer, count_bits, text_grams
+from shelfcast.llm import language_model
+from shelfcast.llm.context_mixing import CONFIDENT_COUNT, PSEUDO_COUNT, ContextCounts, Evidence, Mixer, text_grams
 from shelfcast.llm.language_model import MixingModel, score_documents
 from shelfcast.llm.queries import language_model_scores
 from tests.comparison import assert_same_rows
@@ -41,11 +44,37 @@ def grams_of(*texts: str) -> np.ndarray:
 
 @pytest.fixture(scope="module")
 def model(spark) -> MixingModel:
-    return MixingModel.fit(documents(spark, list(enumerate(TRAINING))), slot_bits=20)
+    return MixingModel.fit(documents(spark, list(enumerate(TRAINING))))
+
+
+@cache
+def counts_of(model_grams: DataFrame) -> ContextCounts:
+    return ContextCounts(*np.array(model_grams.collect()).T)
+
+
+def evidence(model: MixingModel, grams: np.ndarray) -> Evidence:
+    return Evidence.gather(counts_of(model.grams).branches(grams), grams)
+
+
+def plain_evidence(training: list[str], grams: np.ndarray, leave_out: bool = False) -> Evidence:
+    def steps(some: np.ndarray):
+        for gram in some.tolist():
+            digits = f"{gram:048b}"
+            for end in range(40, 48):
+                yield [digits[40 - 8 * length : end] for length in range(6)], int(digits[end])
+
+    seen = Counter((context, bit) for contexts, bit in steps(grams_of(*training)) for context in contexts)
+    rows = []
+    for contexts, bit in steps(grams):
+        pairs = [[seen[context, value] - (leave_out and value == bit) for value in (0, 1)] for context in contexts]
+        standing = sum(7 * (sum(pair) > 0) + (sum(pair) >= CONFIDENT_COUNT) for pair in pairs)
+        log_odds = [math.log((ones + PSEUDO_COUNT) / (zeros + PSEUDO_COUNT)) for zeros, ones in pairs]
+        rows.append((bit, int("1" + contexts[0], 2), log_odds, 8 * standing + len(contexts[0])))
+    return Evidence(*map(np.array, zip(*rows)))
 
 
 def bits_per_byte(model: MixingModel, text: str, mixer: Mixer | None = None) -> float:
-    return (mixer or model.mixer).cost_in_bits(Evidence.gather(model.counts, grams_of(text))).mean()
+    return (mixer or model.mixer).cost_in_bits(evidence(model, grams_of(text))).mean()
 
 
 def test_grams_start_afresh_in_each_text():
@@ -54,15 +83,42 @@ def test_grams_start_afresh_in_each_text():
 
 
 def test_the_distributed_counts_equal_those_of_one_pass(model):
-    counts, grams = np.zeros((1 << 20, 2), np.int64), grams_of(*TRAINING)
-    count_bits(counts, grams, np.ones_like(grams))
-    assert np.array_equal(model.counts, counts)
+    grams = grams_of(*TRAINING)
+    assert sorted(model.grams.collect()) == sorted(Counter(grams.tolist()).items())
+    expected = ContextCounts(grams, np.ones_like(grams)).branches(grams)
+    assert np.array_equal(model.short_counts.value.branches(grams), expected[:, :3])
+
+
+def test_a_gram_is_left_out_of_its_own_evidence():
+    grams = grams_of(TRAINING[0])
+    found = Evidence.gather(ContextCounts(grams, np.ones_like(grams)).branches(grams), grams, leave_out=True)
+    expected = plain_evidence(TRAINING[:1], grams, leave_out=True)
+    assert np.array_equal(found.gates, expected.gates)
+    assert np.allclose(found.log_odds, expected.log_odds, atol=1e-5)
+
+
+def test_no_two_contexts_share_a_count_however_the_tables_are_split(spark, monkeypatch):
+    # The noise is made up for the test: nearly all of its long contexts are distinct.
+    noise = "".join(random.Random(3).choices("abcdefghijklmnopqrstuvwxyz0123456789é ", k=12_000))
+    training, texts = [noise[:10_000], TRAINING[0]], [noise[10_000:], noise[:500] * 2, TRAINING[1], ""]
+    learned, scored = (documents(spark, list(enumerate(some))) for some in (training, texts))
+    fitted = MixingModel.fit(learned)
+    costs = fitted.mixer.cost_in_bits(plain_evidence(training, grams_of(*texts)))
+    per_text = np.split(costs, np.cumsum([len(grams_of(text)) for text in texts])[:-1])
+    expected = np.array([(n, -bits.sum() * math.log10(2), bits.mean()) for n, bits in enumerate(per_text)])
+    assert np.array(sorted(fitted.score(scored).collect())) == pytest.approx(expected, rel=1e-5)
+
+    monkeypatch.setattr(language_model, "GRAMS_PER_BUCKET", 1_000)
+    split = MixingModel.fit(learned)
+    assert np.array_equal(split.mixer.parameters(), fitted.mixer.parameters())
+    for broadcast_bytes in (0, 20_000):
+        assert np.array(sorted(split.score(scored, broadcast_bytes).collect())) == pytest.approx(expected, rel=1e-5)
 
 
 @pytest.mark.parametrize("context", [b" the ", b"\n\n\n\n\n", b"zq#\xc3x"])
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, context):
     grams = (int.from_bytes(context) << 8) + np.arange(256)
-    costs = model.mixer.cost_in_bits(Evidence.gather(model.counts, grams))
+    costs = model.mixer.cost_in_bits(evidence(model, grams))
     assert (2**-costs).sum() == pytest.approx(1, abs=1e-4)
 
 
@@ -85,15 +141,15 @@ def test_a_score_is_the_sum_over_the_whole_text(spark, model):
 def test_the_baseline_on_odd_documents_and_nothing_learned_from_held_out_ones(spark, model):
     rows = [*enumerate(TRAINING, 1000), *odd_documents()]
     held_out = F.col("doc_id").isNull() | ~F.col("doc_id").between(1000, 1999)
-    scores = score_documents(documents(spark, rows), held_out, slot_bits=20).collect()
+    scores = score_documents(documents(spark, rows), held_out).collect()
     assert_same_rows([row[:6] for row in scores], baseline(rows, lambda n: n not in range(1000, 2000)))
     assert_same_rows([(row.doc_id, *row[6:]) for row in scores], model.score(documents(spark, rows)).collect())
 
 
 def test_without_training_text_every_byte_costs_eight_bits(spark):
-    (row,) = score_documents(documents(spark, [(1, "two words")]), F.lit(True), slot_bits=10).collect()
+    (row,) = score_documents(documents(spark, [(1, "two words")]), F.lit(True)).collect()
     assert row == (1, True, 3, 0, 0, 0.0, pytest.approx(-88 * math.log10(2)), pytest.approx(8))
-    assert score_documents(documents(spark, []), F.lit(False), slot_bits=10).collect() == []
+    assert score_documents(documents(spark, []), F.lit(False)).collect() == []
 
 
 def test_the_query_matches_the_baseline_and_finds_junk_unlikely(spark, sample_dir, sample_documents, quality_labels):
