@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -18,6 +18,7 @@ from shelfcast.functions.csv_text import ends_in_quotes, null_if_token, parse_st
 from shelfcast.functions.windows import up_to_this_row
 from shelfcast.session import run_concurrently
 from shelfcast.sources.location import Location
+from shelfcast.sources.scratch import materialize
 
 _HEADERS_AT_ONCE = 32
 _INFINITY = r"(?i)\A[+-]?inf(?:inity)?\z"
@@ -88,21 +89,12 @@ def _read_by_line(parts: list[Location], schema: StructType) -> DataFrame:
 
 
 def _read_by_record(parts: list[Location], schema: StructType) -> DataFrame:
-    """Join the lines of each record first, in one task per file.
+    """Join the lines of each record first. Any number of tasks can share a file here too.
 
     Spark's own multi-line mode either takes only one kind of ending or rewrites the breaks inside values.
     """
-    line, place = F.col("value"), F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = _lines(parts).select("value", F.col("_metadata.file_path").alias("file"), place.alias("place"))
-    so_far = up_to_this_row(Window.partitionBy("file").orderBy("place"))
-    # A line either settles by itself whether quotes are open after it, or keeps or flips what it found.
-    opens, stays_open = ends_in_quotes(line), ends_in_quotes(F.concat(F.lit('"'), line))
-    lines = lines.withColumn("flips", F.count_if(opens & ~stays_open).over(so_far))
-    settled = F.last(F.when(opens == stays_open, opens.cast("int") + F.col("flips")), ignorenulls=True).over(so_far)
-    lines = lines.withColumn("is_last", (F.zeroifnull(settled) + F.col("flips") + 1) % 2)
-    lines = lines.withColumn("record", F.sum("is_last").over(so_far) - F.col("is_last"))
-
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("place", "value")))["value"], "\n")
+    line, lines = F.col("value"), _numbered_lines(parts)
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("block", "place", "value")))["value"], "\n")
     records = lines.where("record > 0").groupBy("file", "record").agg(without_carriage_return(joined).alias("value"))
     # The fields are numbered, because a header's other names may be anything.
     numbered = ", ".join(f"field{number} string" for number in range(len(schema)))
@@ -110,6 +102,44 @@ def _read_by_record(parts: list[Location], schema: StructType) -> DataFrame:
     return records.where(line.rlike(r"[^\x00- ]")).select(F.inline(F.array(fields))).toDF(*schema.names)
 
 
+def _numbered_lines(parts: list[Location]) -> DataFrame:
+    """Each line's ``value``, ``file``, ``block`` and ``place``, and the number of its ``record``; the header's is 0.
+
+    A block is worked out twice, as if it started outside and inside quotes. One row per block then settles which.
+    """
+    line, block = F.col("value"), ["file", "block"]
+    lines = _lines(parts).select("value", "_metadata.file_path", "_metadata.file_block_start").toDF("value", *block)
+    lines = lines.withColumn("place", F.monotonically_increasing_id())
+    lines = lines.withColumns({"opens": ends_in_quotes(line), "stays_open": ends_in_quotes(F.concat(F.lit('"'), line))})
+    in_block = up_to_this_row(Window.partitionBy(*block).orderBy("place"))
+    ends = {"from_outside": ~F.col("opens"), "from_inside": ~F.col("stays_open")}
+    earlier_ends = {name: F.count_if(end).over(in_block) - end.cast("int") for name, end in ends.items()}
+    # A second scan might split the files elsewhere.
+    lines = materialize(_chain_quotes(lines, in_block).withColumns(earlier_ends))
+
+    last_state = (F.max_by(name, "place").alias(name) for name in ("opens", "stays_open"))
+    blocks = lines.groupBy(*block).agg(*last_state, *(F.count_if(end).alias(name) for name, end in ends.items()))
+    in_file = Window.partitionBy("file").orderBy("block")
+    blocks = _chain_quotes(blocks, up_to_this_row(in_file)).withColumn("inside", F.lag("opens", 1, False).over(in_file))
+    n_ends = F.when(F.col("inside"), F.col("from_inside")).otherwise(F.col("from_outside"))
+    starts = blocks.select(*block, "inside", (F.sum(n_ends).over(up_to_this_row(in_file)) - n_ends).alias("first"))
+    return lines.join(materialize(starts), block).withColumn("record", F.col("first") + n_ends)
+
+
+def _chain_quotes(pieces: DataFrame, so_far: WindowSpec) -> DataFrame:
+    """Extend ``opens`` and ``stays_open`` from each piece of text alone to all the pieces up to it.
+
+    They tell whether a text ends in quotes if it starts outside them, and if it starts inside.
+    """
+    # A piece either settles by itself whether quotes are open after it, or keeps or flips what it found.
+    opens, stays_open, flips = F.col("opens"), F.col("stays_open"), F.col("flips")
+    pieces = pieces.withColumn("flips", F.count_if(opens & ~stays_open).over(so_far))
+    settled = F.last(F.when(opens == stays_open, opens.cast("int") + flips), ignorenulls=True).over(so_far)
+    after = ((F.coalesce("settled", F.lit(start)) + flips) % 2 == 1 for start in (0, 1))
+    chained = pieces.withColumn("settled", settled).withColumns(dict(zip(("opens", "stays_open"), after)))
+    return chained.drop("flips", "settled")
+
+
 def _literal_paths(parts: list[Location]) -> list[str]:
     return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", part.path) for part in parts]
 
