@@ -1,5 +1,6 @@
 """Which container of one page holds its article, and what text that container has."""
 
+import hashlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import takewhile
@@ -76,6 +77,15 @@ class ScoredPage:
         best = max(self._scores, key=self._scores.get, default=None)
         return next((element for element in _lineage(best) if element.kind.tag == "article"), best)
 
+    def path_digests(self) -> list[bytes]:
+        """The MD5 of each path on which the page has text. Spelled out, the paths of a deep page would be quadratic."""
+        body, *inner = self._elements
+        hashes = {body: hashlib.md5(body.kind.step.encode(), usedforsecurity=False)}
+        for element in inner:
+            hashes[element] = hashes[element.enclosing].copy()
+            hashes[element].update((PATH_SEPARATOR + element.kind.step).encode())
+        return sorted({hashes[container].digest() for container in self._scores})
+
     def article_at(self, path: str) -> str:
         """The article on a generalised path, with a line per block; empty if the page has no text there.
 

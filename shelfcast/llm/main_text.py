@@ -1,11 +1,12 @@
 """Extracting the article of each page, guided by the other pages of its host.
 
 On its own, a page can mistake a long comment for its article. Pages of one host share a template, though, so
-each votes for the generalised path of its best container, and all are then read again along the winning paths.
+each votes for the generalised path of its best container, and is then read again along that of its own paths
+which has the most votes. A host may have any number of templates.
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,35 +17,20 @@ from shelfcast.llm.url_rules import url_parts
 from shelfcast.sources.scratch import materialize
 
 MIN_VOTES = 2
-# A host may have several templates. Those with at least this share of the leading path's votes count too.
-MIN_SHARE_OF_LEADER = 0.25
-PATHS_PER_HOST = 3
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
-    """Each ``host`` whose pages agree, with its winning ``paths``: most votes first, and equals in text order."""
-
-    def vote(chunk: pa.Array) -> list:
-        best = (ScoredPage(html.as_py().decode()).best_container() for html in chunk)
-        return [[container and path_to(container) for container in best]]
-
-    ballots = derive_columns(_with_host(pages).select("host", "html").where("host != ''"), "html", vote, "path string")
-    tallies = ballots.dropna().groupBy("host", "path").agg(F.count("*").alias("votes"))
-    ranking = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
-    leading = tallies.where(F.col("votes") >= MIN_VOTES).withColumn("rank", F.row_number().over(ranking))
-    ranked = F.sort_array(F.collect_list(F.struct("rank", "votes", "path"))).alias("ranked")
-    hosts = leading.where(F.col("rank") <= PATHS_PER_HOST).groupBy("host").agg(ranked)
-    winners = F.filter("ranked", lambda path: path.votes >= MIN_SHARE_OF_LEADER * F.col("ranked")[0].votes)
-    return hosts.select("host", winners["path"].alias("paths"))
+    """Each ``host`` and ``path`` on which at least ``MIN_VOTES`` pages agree, with its ``votes``."""
+    return _tallies(_ballots(pages))
 
 
 def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """``page_id``, ``url``, the article's ``text``, the ``content_path`` that it lay on, and ``by_consensus``.
 
     The text leaves out menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
-    comments. It has one line per block; ``<br>`` ends a block. A page takes the first of its host's paths on
-    which it has text, and failing that its own best container. ``paths`` may be the ``host_paths`` of an
-    earlier crawl; by default they are voted on now.
+    comments. It has one line per block; ``<br>`` ends a block. Of its host's paths on which it has text, a page
+    takes that with the most votes, the first of equals in text order, and failing that its own best container.
+    ``paths`` may be the ``host_paths`` of an earlier crawl; by default they are voted on now.
 
     Every row gets its own result and its own vote, whether its id is null or repeated. Null or empty HTML has
     an empty text, and a page without a host decides alone.
@@ -52,16 +38,19 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
 
     def extract(batches: Batches) -> Batches:
         for chunk in chunks(batches, "html"):
-            found = map(_article, chunk["html"].to_pylist(), chunk["paths"].to_pylist())
+            found = map(_article, *(chunk[name].to_pylist() for name in ("html", "chosen", "agrees")))
             text, path, by_consensus = zip(*found)
             added = [pa.array(text), pa.array(path, pa.string()), pa.array(by_consensus)]
             yield pa.record_batch([chunk["page_id"], chunk["url"], *added], schema.names)
 
-    # Once stored, the paths have a real size. Spark broadcasts them if they are few, and else splits hot hosts.
-    guided = _with_host(pages).join(materialize(host_paths(pages)) if paths is None else paths, "host", "left")
+    ballots = materialize(_ballots(pages))
+    # Once stored, tables have a real size. Spark broadcasts them if they are small, and then no HTML is shuffled.
+    dissent = materialize(_dissent(ballots, materialize(_tallies(ballots)) if paths is None else paths))
+    guided = _with_host(pages).withColumn("page", _page_digest()).join(dissent, ["host", "page"], "left")
+    guided = guided.withColumn("agrees", F.coalesce("agrees", F.col("host") != "", F.lit(False)))
     article = StructType.fromDDL("text string, content_path string, by_consensus boolean")
     schema = StructType([*guided.select("page_id", "url").schema, *article])
-    return map_batches(guided.drop("host"), extract, schema)
+    return map_batches(guided.drop("host", "page"), extract, schema)
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
@@ -69,11 +58,43 @@ def _with_host(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", F.col("url").cast("string"), host, utf8("html"))
 
 
-def _article(html: bytes, paths: list[str] | None) -> tuple[str, str | None, bool]:
+def _page_digest() -> Column:
+    """Ids may be null or repeated, so a page is known by its bytes."""
+    return F.unhex(F.sha2("html", 256))
+
+
+def _ballots(pages: DataFrame) -> DataFrame:
+    """Each ``page`` with a ``host``: the ``path`` that it votes for, and the digests of all its ``candidates``."""
+
+    def ballot(html: pa.Scalar) -> tuple[str | None, list[bytes]]:
+        page = ScoredPage(html.as_py().decode())
+        best = page.best_container()
+        return best and path_to(best), page.path_digests()
+
+    voters = _with_host(pages).where("host != ''").select("host", _page_digest().alias("page"), "html")
+    added = "path string, candidates array<binary>"
+    return derive_columns(voters, "html", lambda chunk: map(list, zip(*map(ballot, chunk))), added)
+
+
+def _tallies(ballots: DataFrame) -> DataFrame:
+    tallies = ballots.dropna(subset="path").groupBy("host", "path").agg(F.count("*").alias("votes"))
+    return tallies.where(F.col("votes") >= MIN_VOTES)
+
+
+def _dissent(ballots: DataFrame, paths: DataFrame) -> DataFrame:
+    """The pages whose vote their host doesn't confirm, with the path ``chosen`` for them instead, if there is one."""
+    rank = F.struct((-F.col("votes")).alias("behind"), "path").alias("rank")
+    agreed = paths.select("host", F.unhex(F.md5("path")).alias("candidate"), rank)
+    options = ballots.select("host", "page", "path", F.explode("candidates").alias("candidate"))
+    ranked = options.join(agreed, ["host", "candidate"], "left")
+    choices = ranked.groupBy("host", "page", "path").agg(F.min("rank")["path"].alias("chosen"))
+    return choices.withColumn("agrees", F.col("chosen").eqNullSafe(F.col("path"))).where("NOT agrees").drop("path")
+
+
+def _article(html: bytes, chosen: str | None, agrees: bool) -> tuple[str, str | None, bool]:
     page = ScoredPage(html.decode())
-    for path in paths or []:
-        if text := page.article_at(path):
-            return text, path, True
+    if chosen and (text := page.article_at(chosen)):
+        return text, chosen, True
     if (best := page.best_container()) is None:
         return "", None, False
-    return page.article_at(path_to(best)), path_to(best), False
+    return page.article_at(path_to(best)), path_to(best), agrees
