@@ -86,15 +86,15 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Archive every page as a WARC record, and describe each record as it is read back."""
+    """Archive every page as a WARC record, and describe each record as it is rebuilt from the archive."""
     archive = output_folder(spark, output_dir) / "archive"
     write_archive(page_records(read_table(spark, data_dir, "pages")), archive)
     return read_archive(archive).select(
-        header_field("Page-ID").cast("long").alias("page_id"),
+        header_field("Page-ID", "record").cast("long").alias("page_id"),
         "payload_bytes",
         "payload_digest",
-        header_field("WARC-Type").alias("record_type"),
-        header_field("Refers-To-Page-ID").cast("long").alias("refers_to"),
+        header_field("WARC-Type", "record").alias("record_type"),
+        header_field("Refers-To-Page-ID", "record").cast("long").alias("refers_to"),
     )
 
 

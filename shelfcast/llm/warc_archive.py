@@ -83,23 +83,21 @@ def read_archive(folder: Location) -> DataFrame:
     """Every original ``record``, with its ``header``, full ``payload``, ``payload_bytes`` and ``payload_digest``.
 
     A revisit gets the payload that it refers to. Stored bytes are hashed again, once per payload, and a payload
-    that is missing or doesn't match its address is an error. Payload bytes are shuffled only if they are selected.
+    that is missing or doesn't match its address is an error. Size and digest are those of each row's own bytes.
     """
-    stored = _table(folder, "payloads", PAYLOADS_SCHEMA).withColumns(
-        {"is_intact": _address() == F.col("address"), "size": F.length("payload"), "sha1": F.sha1("payload")}
-    )
+    stored = _table(folder, "payloads", PAYLOADS_SCHEMA).withColumn("is_intact", _address() == F.col("address"))
     damaged = F.raise_error(F.concat(F.lit("missing or damaged payload "), F.hex("address")))
     body = F.when(F.col("has_payload"), F.col("payload")).otherwise(F.lit(b""))
     columns = {
         "record": F.concat("header", body, F.lit(RECORD_END.encode())),
         "header": F.col("header"),
         "payload": F.col("payload"),
-        "payload_bytes": F.col("size").cast("long"),
-        "payload_digest": _base32(F.col("sha1")),
     }
     records = _table(folder, "headers", HEADERS_SCHEMA).join(stored, "address", "left")
     checked = (F.when(F.col("is_intact"), value).otherwise(damaged).alias(name) for name, value in columns.items())
-    return records.select(*checked)
+    rebuilt = records.select(*checked).withColumn("sha1", F.sha1("payload"))
+    described = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": _base32(F.col("sha1"))}
+    return rebuilt.withColumns(described).drop("sha1")
 
 
 def export_warc(folder: Location, target: Location, compression: str = "gzip") -> None:
@@ -110,9 +108,9 @@ def export_warc(folder: Location, target: Location, compression: str = "gzip") -
     read_archive(folder).select(unended).write.text(target.path, compression=compression, lineSep=RECORD_END)
 
 
-def header_field(name: str) -> Column:
-    """The value of a WARC field in the column ``header``, or null."""
-    warc_header = F.substring_index(F.col("header").cast("string"), RECORD_END, 1)
+def header_field(name: str, source: str = "header") -> Column:
+    """The value of a WARC field in the column ``source``, which holds headers or whole records, or null."""
+    warc_header = F.substring_index(F.col(source).cast("string"), RECORD_END, 1)
     return F.nullif(F.regexp_extract(warc_header, rf"(?i)\r\n\Q{name}\E: *([^\r]*)", 1), F.lit(""))
 
 

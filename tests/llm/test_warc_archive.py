@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import re
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from shelfcast.llm.__main__ import main
+from shelfcast.llm.queries import archived_pages
 from shelfcast.llm.warc_archive import export_warc, header_field, page_records, read_archive, write_archive
 from tests.llm.corpus import ODD_TEXTS, in_order, pages
 
@@ -87,6 +89,21 @@ def test_no_pages_make_an_empty_archive(spark, folder):
     assert read_archive(folder).collect() == []
 
 
+def test_fields_of_a_whole_record_come_from_its_header_alone(spark, folder):
+    write_archive(page_records(pages(spark, ROWS)), folder)
+    names, archive = ("Page-ID", "WARC-Type", "Refers-To-Page-ID"), read_archive(folder)
+    from_records = archive.select(*(header_field(name, "record") for name in names))
+    assert in_order(from_records) == in_order(archive.select(*map(header_field, names)))
+
+
+def test_the_query_describes_records_that_are_rebuilt_after_the_join(spark, sample_dir):
+    plan = archived_pages(spark, sample_dir)._jdf.queryExecution().optimizedPlan().toString()
+    after_join, before_join = plan.split("Join LeftOuter")
+    assert re.search(r"concat\(header#\d+, CASE WHEN has_payload#\d+ THEN payload#", after_join)
+    assert "sha1(" in after_join and "length(" in after_join
+    assert "sha1(" not in before_join
+
+
 def test_the_command_archives_and_describes_every_page(spark, sample_dir, sample_pages, folder):
     result = (folder / "result").path
     main(["archived-pages", "--input", sample_dir, "--output", folder.path, "--result", result])
