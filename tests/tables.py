@@ -59,20 +59,23 @@ def one_series(sales: Iterable[float | None], store: int = 1, family: str = "A",
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Set session options for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
+def settings(spark: SparkSession, values: Mapping[str, str | None]) -> Iterator[None]:
+    """Set session options, or unset those given as None, for the length of a block."""
+
+    def apply(options: Mapping[str, str | None]) -> None:
+        for name, value in options.items():
             if value is None:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
 
+    before = {name: spark.conf.get(name, None) for name in values}
+    apply(values)
+    try:
+        yield
+    finally:
+        apply(before)
+
 
 @contextmanager
 def stopped_before_publishing(path_part: str) -> Iterator[None]:
