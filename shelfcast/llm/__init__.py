@@ -1,6 +1,6 @@
 """Preparing web pages and documents as training data for language models.
 
-Operators take DataFrames with ``doc_id`` and ``text``, or with ``page_id``, ``url`` and ``html``. They read
-only those columns, so other columns may have any name. ``queries`` applies each operator to the tables of
-an input folder. Nothing else in the library depends on this package.
+Operators take DataFrames with ``doc_id`` and ``text``, with ``page_id``, ``url`` and ``html``, or with ``vec_id``
+and ``embedding``. They read only the columns that they name, so others may have any name. ``queries`` applies each
+operator to the tables of an input folder. Nothing else in the library depends on this package.
 """

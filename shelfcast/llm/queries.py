@@ -4,12 +4,13 @@ Tokenizer files are taken from ``tokenizer_dir``, or else from the folder that `
 archives go to ``output_dir``, or else to scratch space.
 """
 
+import hashlib
 import os
 import zlib
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import to_bytes
@@ -18,13 +19,18 @@ from shelfcast.llm.decontamination import find_contamination
 from shelfcast.llm.jaccard_join import similarity_classes
 from shelfcast.llm.language_model import score_documents
 from shelfcast.llm.main_text import extract_main_text
+from shelfcast.llm.merkle_manifest import MerkleManifest
+from shelfcast.llm.pii_labelers import BASE_KINDS
+from shelfcast.llm.pii_spans import find_personal_data
 from shelfcast.llm.quality_votes import judge_quality
-from shelfcast.llm.tasks import derive_columns
+from shelfcast.llm.tasks import derive_columns, with_small_batches
 from shelfcast.llm.token_counts import count_tokens
 from shelfcast.llm.token_store import read_token_store, write_token_store
 from shelfcast.llm.url_rules import compile_patterns, compile_site_rules, judge_urls
+from shelfcast.llm.vector_codes import compress_vectors
 from shelfcast.llm.vocabularies import ID, pack_ids
 from shelfcast.llm.warc_archive import header_field, page_records, read_archive, write_archive
+from shelfcast.operators.joins import lookup
 from shelfcast.session import constants
 from shelfcast.sources.location import Location
 from shelfcast.sources.scratch import output_folder
@@ -58,6 +64,7 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
     return Path(folder, name)
 
 
+@with_small_batches
 def stored_token_ids(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -98,23 +105,27 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+@with_small_batches
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count every document's tokens, and flag those that don't fit the context."""
     counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_LIMIT)
 
 
+@with_small_batches
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with models that have seen six sevenths of them."""
     fold = F.crc32(F.col("doc_id").cast("string")) % N_FOLDS
     return score_documents(read_table(spark, data_dir, "documents"), fold == HELD_OUT_FOLD)
 
 
+@with_small_batches
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its class of copies and near copies, and its number of links."""
     return similarity_classes(read_table(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links")
 
 
+@with_small_batches
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of every page."""
     articles = extract_main_text(read_table(spark, data_dir, "pages"))
@@ -128,6 +139,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "quality_probability")
 
 
+@with_small_batches
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for every document the words and items that it shares with the benchmark in ten-word passages."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -137,6 +149,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", n_items, items_sha256, "contaminated")
 
 
+@with_small_batches
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the bytes that came back."""
     documents = read_table(spark, data_dir, "documents")
@@ -153,3 +166,43 @@ def with_digests(round_trip: DataFrame) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "packed_ids",
     )
+
+
+@with_small_batches
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to eight bytes, and give the error of each and of all that share its label."""
+    compressed = compress_vectors(read_table(spark, data_dir, "embeddings"), keep=["label"])
+    by_label = compressed.codes.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    listed = ",".join(map(str, compressed.codebooks.ravel().tolist()))
+    return lookup(compressed.codes, by_label, ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(listed.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the spans of personal data in every document, and count its e-mail and IP addresses, cards and phones."""
+
+    def listed(spans: str) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    return found.withColumn("base", F.filter("spans", lambda span: span["is_base"])).select(
+        "doc_id",
+        *(count(kind.name) for kind in BASE_KINDS),
+        F.sha2(listed("base"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store a Merkle tree of all documents, and give each one the proof that it belongs to the root."""
+    folder = output_folder(spark, output_dir) / "manifest"
+    return MerkleManifest.build(read_table(spark, data_dir, "documents"), folder).proofs()

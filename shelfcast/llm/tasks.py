@@ -3,7 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
+from functools import cache, wraps
 from pathlib import Path
 
 import pyarrow as pa
@@ -25,7 +25,7 @@ BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for a function that needs this package on the executors."""
-    _prepare(rows.sparkSession)
+    ship_package(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
@@ -35,7 +35,7 @@ def map_groups(rows: DataFrame, keys: list[str], work: Callable[[Batches], Batch
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from work(batches)
 
-    _prepare(rows.sparkSession)
+    ship_package(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(apply, schema)
 
 
@@ -67,14 +67,20 @@ def chunks(batches: Batches, column: str = "text", chunk_bytes: int = CHUNK_BYTE
             yield batch.slice(start, stop - start)
 
 
-def _prepare(spark: SparkSession) -> None:
-    """Ship the library, and have Spark send tasks one chunk at a time unless the session names a batch size.
+def with_small_batches(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have a whole job set its session to send tasks one chunk at a time, unless the session names a batch size.
 
     A batch is held several times outside the heap on its way to Python, which adds up at Spark's default of 64 MB.
+    The setting has to outlast the call, because the job's result is lazy. Operators never change a session.
     """
-    ship_package(spark)
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES)
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+            spark.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES)
+        return job(spark, *arguments, **options)
+
+    return run
 
 
 @cache

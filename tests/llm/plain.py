@@ -1,6 +1,7 @@
 """Slow and obvious versions of what the operators compute."""
 
 import base64
+import hashlib
 import re
 import struct
 from collections import Counter
@@ -78,3 +79,36 @@ def contamination(rows: list[tuple], items: list[tuple], size: int = 10) -> list
                     found |= ids
         result.append((doc_id, len(words), len(hit), sorted(found - {None})))
     return result
+
+
+def sha256_of(*texts: str) -> str:
+    return hashlib.sha256("".join(texts).encode()).hexdigest()
+
+
+def merkle_leaf(row: tuple) -> str:
+    return sha256_of(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in row))
+
+
+def merkle_tree(leaves: list[str], fan_out: int) -> tuple[str, list[list[tuple]]]:
+    """The root, and for each leaf its siblings to the left and right on every level."""
+    nodes, places, proofs = leaves, range(len(leaves)), [[] for _ in leaves]
+    while len(nodes) > 1:
+        runs = [nodes[start : start + fan_out] for start in range(0, len(nodes), fan_out)]
+        for proof, (run, own) in zip(proofs, (divmod(place, fan_out) for place in places)):
+            proof.append((runs[run][:own], runs[run][own + 1 :]))
+        nodes, places = [sha256_of(*run) for run in runs], [place // fan_out for place in places]
+    return nodes[0], proofs
+
+
+def merkle_proofs(rows: list[tuple], fan_out: int = 8) -> list[tuple]:
+    """For rows of id, source, language, length and text, in rank order: the row, its leaf, subroot, root and proof."""
+    languages = sorted({row[2] for row in rows}, key=lambda name: (name is not None, (name or "").encode()))
+    by_id = sorted(rows, key=lambda row: (row[0] is None, row[0], merkle_leaf(row)))
+    groups = [[row for row in by_id if row[2] == language] for language in languages]
+    trees = [merkle_tree(list(map(merkle_leaf, group)), fan_out) for group in groups]
+    root, upper_proofs = merkle_tree([subroot for subroot, _ in trees], fan_out)
+    return [
+        (row, merkle_leaf(row), subroot, root, proof + upper)
+        for group, (subroot, proofs), upper in zip(groups, trees, upper_proofs)
+        for row, proof in zip(group, proofs)
+    ]

@@ -4,7 +4,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.llm.tasks import BATCH_BYTES_SETTING, CHUNK_BYTES, ROW_OVERHEAD_BYTES, chunks, map_batches
+from shelfcast.llm.tasks import (
+    BATCH_BYTES_SETTING,
+    CHUNK_BYTES,
+    ROW_OVERHEAD_BYTES,
+    chunks,
+    map_batches,
+    with_small_batches,
+)
 from tests.tables import settings
 
 
@@ -19,13 +26,23 @@ def test_chunks_are_even_and_hold_every_value_whole(sizes, rows_per_chunk):
     assert [text for chunk in found for text in chunk["text"].to_pylist()] == texts
 
 
-@pytest.mark.parametrize(("chosen", "limit"), [({}, CHUNK_BYTES), ({BATCH_BYTES_SETTING: "1m"}, 1 << 20)])
-def test_a_batch_is_one_chunk_unless_the_session_names_a_size(spark, chosen, limit):
+def batch_sizes(spark):
     def weigh(batches):
         for batch in batches:
             yield pa.record_batch([[batch.nbytes]], ["size"])
 
     texts = spark.range(10_000, 12_000, numPartitions=1).select(F.repeat(F.col("id").cast("string"), 2_000))
-    with settings(spark, chosen):
-        largest = max(row.size for row in map_batches(texts, weigh, "size long").collect())
+    return map_batches(texts, weigh, "size long")
+
+
+@pytest.mark.parametrize(("chosen", "limit"), [(None, CHUNK_BYTES), ("1m", 1 << 20)])
+def test_a_jobs_batch_is_one_chunk_unless_the_session_names_a_size(spark, chosen, limit):
+    with settings(spark, {BATCH_BYTES_SETTING: chosen}):
+        largest = max(row.size for row in with_small_batches(batch_sizes)(spark).collect())
     assert largest == pytest.approx(limit, rel=0.05)
+
+
+def test_an_operator_leaves_the_session_as_it_is(spark):
+    with settings(spark, {BATCH_BYTES_SETTING: None}):
+        batch_sizes(spark).collect()
+        assert spark.conf.get(BATCH_BYTES_SETTING, None) is None
