@@ -1,7 +1,8 @@
 """Bringing stored tables and models up to date from update messages.
 
 Each refresh records which version of an id it has applied, in the same commit as its result. So it can
-be stopped and repeated, and messages can be fed to it in any order and in any batches.
+be stopped and repeated, and messages can be fed to it in any order and in any batches. None of them ever rewrites or
+shuffles the rows that it started from; see ``CorrectedTable``.
 
 Each also records the ``source`` that it started from, such as a signature of the export's files. Given another
 source, it starts again from that export, because corrections can't be undone against rows that it never saw.
@@ -26,67 +27,47 @@ from shelfcast.operators.updates import (
     effective_changes,
     replace_by_id,
 )
-from shelfcast.operators.uploads import LINE_VERSION
+from shelfcast.operators.uploads import LINE_VERSION, UploadStore
 from shelfcast.panel import ROW_ORDER, SALES_COLUMNS, SERIES
-from shelfcast.sources.commits import has_tag, is_built_from, latest_commit, new_commit
-from shelfcast.sources.keyed_table import KeyedTable, KeyRanges
+from shelfcast.sources.commits import has_tag, is_built_from, latest_commit
+from shelfcast.sources.corrected_table import CorrectedTable
 from shelfcast.sources.location import Location
 from shelfcast.sources.scratch import materialize
 
 _VALUES = tuple(name for name in SALES_COLUMNS if name != "id")
 _LAG_SOURCE = ("id", "date", *SERIES, "sales", *UPDATE_VERSION)
-_APPLIED_UPDATES = KeyRanges("applied_updates", key=["id"], indexed=["id"])
 
 
-class _MergedExport:
-    """A table by id that starts as an export. The first merge stores the export, so it is written only once."""
-
-    def __init__(self, root: Location, export: DataFrame, source: str | None):
-        self.table, self._export, self._source = KeyedTable(root, key=["id"]), export, source
-
-    def _is_stored(self) -> bool:
-        return is_built_from(self.table.root, self._source)
-
-    def _rows(self) -> DataFrame:
-        return self.table.read() if self._is_stored() else self._export
-
-    def _near(self, reports: DataFrame) -> DataFrame:
-        return self.table.near(reports) if self._is_stored() else self._export
-
-    def _upsert(self, changes: DataFrame) -> None:
-        if self._is_stored():
-            self.table.upsert(changes)
-        else:
-            self.table.replace(replace_by_id(self._export, materialize(changes)), source=self._source)
-
-
-class StoredHistory(_MergedExport):
-    """The sales history with updates merged in. A merge reads and writes only the id ranges that it changes."""
+class StoredHistory:
+    """The sales history with updates merged in."""
 
     def __init__(self, root: Location, export: DataFrame, source: str | None = None):
         """Open the table under ``root``; a new one starts as ``export``."""
-        nothing_replaced = F.when(F.lit(False), F.struct(*_VALUES))
-        super().__init__(root, as_unversioned(export).withColumn("exported", nothing_replaced), source)
+        self.table = CorrectedTable(root, source)
+        if not self.table.is_started():
+            self.table.start(as_unversioned(export))
 
     def merge(self, updates: DataFrame) -> None:
-        """Upsert by id. A replaced row keeps its first values in ``exported``, however often it changes."""
-        changes = effective_changes(self._near(updates), updates, previous=[*_VALUES, "exported"])
-        first_values = F.struct(*(f"previous.{name}" for name in _VALUES))
-        never_updated = F.expr("previous IS NOT NULL AND previous.version.update_id IS NULL")
-        exported = F.when(never_updated, first_values).otherwise(F.col("previous.exported"))
-        self._upsert(changes.select(*SALES_COLUMNS, *UPDATE_VERSION, exported.alias("exported")))
+        """Upsert by id. Any message outranks the export, so a merge reads only earlier messages."""
+        _, applied = self.table.both(near=updates)
+        self.table.correct(effective_changes(applied, updates).select(*applied.columns))
 
     def read(self) -> DataFrame:
         """The current rows, with ``change`` saying how each relates to the export."""
+        exported, corrected = (
+            rows.select("id", F.struct(*_VALUES).alias(name))
+            for name, rows in zip(("exported", "corrected"), self.table.both(), strict=True)
+        )
         change = (
-            F.when(F.isnull("update_id") | (F.struct(*_VALUES) == F.col("exported")), "unchanged")
-            .when(F.isnull("exported"), "inserted")
-            .otherwise("updated")
+            F.when(F.isnull("exported"), "inserted")
+            .when(F.col("corrected") != F.col("exported"), "updated")
+            .otherwise("unchanged")
         )
-        return self._rows().select(*SALES_COLUMNS, change.alias("change"))
+        rows = exported.join(corrected, "id", "full").withColumn("row", F.coalesce("corrected", "exported"))
+        return rows.select("id", "row.*", change.alias("change"))
 
 
-class ReportedHistory(_MergedExport):
+class ReportedHistory:
     """The sales history with both messages and upload lines merged in. A line outranks any message about its id."""
 
     # A null sorts first, so the export is older than any message, and a message older than any line.
@@ -94,17 +75,21 @@ class ReportedHistory(_MergedExport):
 
     def __init__(self, root: Location, export: DataFrame, source: str | None = None):
         """Open the table under ``root``; a new one starts as ``export``."""
-        no_line = ("timestamp(NULL) AS arrived_at", "bigint(NULL) AS file_id", "int(NULL) AS line_no")
-        super().__init__(root, as_unversioned(export).selectExpr("*", *no_line), source)
-
-    def merge(self, updates: DataFrame, accepted_lines: DataFrame) -> None:
-        """Upsert by id whatever is newer than the stored row."""
-        reports = union_all([updates, accepted_lines]).select(*SALES_COLUMNS, *self._VERSION)
-        self._upsert(effective_changes(self._near(reports), reports, self._VERSION).drop("previous"))
+        self.table = CorrectedTable(root, source)
+        if not self.table.is_started():
+            no_line = ("timestamp(NULL) AS arrived_at", "bigint(NULL) AS file_id", "int(NULL) AS line_no")
+            self.table.start(as_unversioned(export).selectExpr("*", *no_line))
+
+    def merge(self, updates: DataFrame, uploads: UploadStore) -> None:
+        """Upsert by id whatever is newer than the stored row. Lines that an earlier merge has seen are not read."""
+        merged_up_to, version = latest_commit(self.table.root).manifest.get("uploads_version", 0), uploads.version()
+        reports = union_all([updates, uploads.accepted(after=merged_up_to)]).select(*SALES_COLUMNS, *self._VERSION)
+        _, applied = self.table.both(near=reports)
+        self.table.correct(effective_changes(applied, reports, self._VERSION).drop("previous"), uploads_version=version)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._rows().select(*SALES_COLUMNS)
+        return self.table.read().select(*SALES_COLUMNS)
 
 
 class StoredLags:
@@ -112,31 +97,31 @@ class StoredLags:
 
     def __init__(self, root: Location, export: DataFrame, source: str | None = None):
         """Open the table under ``root``; a new one starts with the features of ``export``."""
-        self.table = KeyedTable(root, key=["id"])
-        if not is_built_from(root, source):
-            self.table.replace(as_unversioned(with_lag_features(export.drop("onpromotion"))), source=source)
+        self.table = CorrectedTable(root, source)
+        if not self.table.is_started():
+            self.table.start(as_unversioned(with_lag_features(export.drop("onpromotion"))))
 
     def refresh(self, updates: DataFrame, tag: str | None = None) -> DataFrame:
-        """Rewrite each touched series from its earliest touched date on, and return those rows.
+        """Correct each touched series from its earliest touched date on, and return those rows.
 
         An update touches the place where its row goes and the place where that row was before. Rows from more
-        than a few weeks before any touched date are read only for series that have too few rows since.
+        than a few weeks before any touched date are sorted only for series that have too few rows since.
         Repeating the ``tag`` of the last refresh returns that refresh's rows again.
         """
         if has_tag(self.table.root, tag):
-            return self.table.last_changes()
+            return self.table.last_batch()
         place = [*SERIES, "date"]
-        changes = materialize(effective_changes(self.table.near(updates), updates.select(*_LAG_SOURCE), previous=place))
+        changes = materialize(effective_changes(self.table.find(updates), updates.select(*_LAG_SOURCE), previous=place))
         vacated = changes.where("previous IS NOT NULL").select("previous.*").select(*place)
         starts = materialize(changes.select(*place).union(vacated).groupBy(*SERIES).agg(F.min("date").alias("date")))
 
         current = replace_by_id(self.table.read().select(*_LAG_SOURCE), changes.drop("previous"))
         rows = lookup(current, starts.withColumnRenamed("date", "since"), SERIES, "inner")
-        # Unlike each series' own start, the earliest of all can be pushed down to the files.
+        # Unlike each series' own start, the earliest of all can be pushed down to the scan.
         _, later = split_at(rows.where("date >= since"), starts.agg(F.min("date")).first()[0])
         lead_in = last_rows(history_for(starts, rows.where("date < since")), SERIES, ROW_ORDER, REACH)
         needed = materialize(lead_in.unionByName(later))
-        return self.table.upsert(with_lag_features(needed).where("date >= since").drop("since"), tag)
+        return self.table.correct(with_lag_features(needed).where("date >= since").drop("since"), tag=tag)
 
 
 class StoredForecast:
@@ -147,12 +132,12 @@ class StoredForecast:
 
         ``source`` must change with the requests too: a new one feeds the lags of its series' later days.
         """
-        self.table = KeyedTable(root, key=["id"])
+        self.table = CorrectedTable(root, source)
         self.history, self.requests, self.model = history, requests, model
-        if not is_built_from(root, source):
+        if not self.table.is_started():
             original = forecast_demand(history, requests, model)
             columns = ("id", "date", "forecast_sales AS original_sales", "forecast_sales")
-            self.table.replace(materialize(original.selectExpr(*columns)), source=source)
+            self.table.start(materialize(original.selectExpr(*columns)))
 
     def revise(self, updates: DataFrame, run_time: datetime) -> None:
         """Forecast again from the UTC day of ``run_time`` on, knowing only what was reported before it."""
@@ -162,31 +147,23 @@ class StoredForecast:
         known, _ = split_at(apply_updates(self.history, updates.where(F.col("reported_at") < run_time)), today)
         _, remaining = split_at(self.requests, today)
         revised = forecast_demand(known, remaining, self.model).select("id", "forecast_sales")
-        self.table.upsert(self.table.near(remaining).drop("forecast_sales").join(revised, "id"))
+        originals, _ = self.table.both()
+        self.table.correct(originals.drop("forecast_sales").join(revised, "id"))
 
 
 def refresh_saved_means(root: Location, export: DataFrame, updates: DataFrame, source: str | None = None) -> MeanModel:
     """Update the mean model under ``root`` and save it there. It is fitted first unless it came from ``source``.
 
-    The sums gain the new rows and lose the ones that these replace. ``export`` is only searched for the
-    replaced rows, and only the model's files for their stores and for the whole chain are rewritten.
+    The sums gain the new rows and lose the ones that these replace, which are found in a copy of the rows that is
+    kept beside the model. Only the model's ranges for their stores and for the whole chain are rewritten.
     """
-    if not is_built_from(root, source):
-        MeanModel.fit(export).save(root, source=source)
-    saved = latest_commit(root)
-    has_applied = saved.has_table(_APPLIED_UPDATES.name)
-    applied = _APPLIED_UPDATES.read(saved, near=updates) if has_applied else updates.limit(0)
-    in_reach = F.col("id").between(*updates.agg(F.min("id"), F.max("id")).first())
-    current = replace_by_id(as_unversioned(export.where(in_reach)), applied)
-    changes = materialize(effective_changes(current, updates, previous=_VALUES))
-    if changes.isEmpty():
-        return MeanModel.read(saved)
-
-    added, removed = changes.drop("previous"), changes.where("previous IS NOT NULL").select("previous.*")
-    with new_commit(root, source=source) as commit:
-        MeanModel.update(saved, commit, added, removed)
-        if has_applied:
-            _APPLIED_UPDATES.upsert(saved, commit, added)
-        else:
-            _APPLIED_UPDATES.write(commit, added)
+    rows = CorrectedTable(root, source)
+    if not rows.is_started():
+        model = MeanModel.load(root) if is_built_from(root, source) else MeanModel.fit(export)
+        rows.start(as_unversioned(export), beside=model)
+    saved, changes = latest_commit(root), materialize(effective_changes(rows.find(updates), updates, previous=_VALUES))
+    if not changes.isEmpty():
+        added, removed = changes.drop("previous"), changes.where("previous IS NOT NULL").select("previous.*")
+        with rows.correcting(added) as commit:
+            MeanModel.update(saved, commit, added, removed)
     return MeanModel.load(root)

@@ -13,8 +13,9 @@ from shelfcast.operators.group_totals import Fallback, GroupTotals, Levels, leve
 from shelfcast.operators.joins import lookup
 from shelfcast.operators.ordered import exact_percentiles
 from shelfcast.panel import SERIES
+from shelfcast.session import shuffle_partitions
 from shelfcast.sources.commits import Commit, Storable
-from shelfcast.sources.keyed_table import KeyRanges
+from shelfcast.sources.ranged_table import RangedTable, ranges_of
 from shelfcast.sources.scratch import materialize
 
 # The levels of the two standard models, finest first.
@@ -29,6 +30,9 @@ HIERARCHY: Levels = (
 )
 MEAN_MODELS: Mapping[str, Levels] = {"hierarchical_mean": HIERARCHY, "baseline": BASELINE}
 
+# A saved model lies in ranges of this many store numbers. The levels that span all stores have a range of their own.
+STORES_PER_RANGE = 64
+
 
 def all_levels(models: Mapping[str, Levels]) -> Levels:
     """The levels of all ``models``, each once."""
@@ -116,7 +120,9 @@ class MeanModel(Storable):
 
     def write(self, commit: Commit) -> None:
         commit.manifest["levels"] = self.levels
-        _layout(self.levels).write(commit, self.table)
+        store = "store_nbr" if "store_nbr" in level_keys(self.levels) else "bigint(NULL)"
+        ranges = ranges_of(store, STORES_PER_RANGE, shuffle_partitions(commit.root.spark))
+        _layout(self.levels).write(commit, self.table, ranges)
 
     @classmethod
     def read(cls, commit: Commit) -> Self:
@@ -141,7 +147,5 @@ def _banded_cells(rows: DataFrame, levels: Levels) -> DataFrame:
     return sum_cells(banded, _by_band(levels), {"sales": in_band_units(F.col("sales"))})
 
 
-def _layout(levels: Levels) -> KeyRanges:
-    """A saved model lies in ranges of stores, the first of which holds the levels that span all stores."""
-    key = ["level", *level_keys(levels)]
-    return KeyRanges("means", key, indexed=["store_nbr" if "store_nbr" in key else "level"])
+def _layout(levels: Levels) -> RangedTable:
+    return RangedTable("means", key=["level", *level_keys(levels)])

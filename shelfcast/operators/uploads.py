@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.csv_text import null_if_token, parse_strictly, split_fields
 from shelfcast.operators.joins import lookup, union_all
 from shelfcast.panel import SALES_COLUMNS, SERIES
+from shelfcast.sources.commits import count_commits
 from shelfcast.sources.location import Location
 from shelfcast.sources.schemas import SCHEMAS
 from shelfcast.sources.scratch import materialize
@@ -122,19 +123,24 @@ class UploadStore:
             new_ids = materialize(files.select("file_id").join(self.loaded_files(), "file_id", "left_anti"))
             files = files.join(new_ids, "file_id", "left_semi")
         listed = files.drop("content").withColumn("outcome", F.lit("loaded"))
-        self.lines.add(union_all([without_accepted_text(parse_uploads(files)), listed]))
+        loaded = union_all([without_accepted_text(parse_uploads(files)), listed])
+        self.lines.add(loaded.withColumn("version", F.lit(self.version() + 1)))
+
+    def version(self) -> int:
+        """A number that rises with every load."""
+        return count_commits(self.lines.root)
 
     def loaded_files(self) -> DataFrame:
         """The id, name and arrival of every file so far, also of those without any line."""
         return self.lines.read().where("outcome = 'loaded'").select("file_id", "file_name", "arrived_at")
 
-    def accepted(self) -> DataFrame:
-        """Every accepted row so far, repeats included."""
-        return accepted_rows(self.lines.read())
+    def accepted(self, after: int = 0) -> DataFrame:
+        """Every accepted row so far, repeats included, or those that were loaded ``after`` some ``version``."""
+        return accepted_rows(self.lines.read()).where(F.col("version") > after).drop("version")
 
     def quarantine(self) -> DataFrame:
         """Every rejected line so far, with its file and the reason."""
-        return rejected_lines(self.lines.read())
+        return rejected_lines(self.lines.read()).drop("version")
 
 
 def _with_layout(files: DataFrame) -> DataFrame:

@@ -1,13 +1,16 @@
 """Session settings, and small helpers around a session."""
 
+import json
 import operator
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -22,6 +25,13 @@ SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # List a batch of small uploads with a few tasks, not with one task per file.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # The streams keep state per id. Hold it on disk instead of the heap, and checkpoint only what a batch changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A batch is held several times outside the heap on its way to Python, which adds up at the default of 64 MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Let Spark remove the checkpoints of a tree fit once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs and streams repeat their plans, so keep more than a hundred of them compiled.
@@ -49,6 +59,13 @@ def constants(spark: SparkSession, *columns: Column) -> DataFrame:
     return spark.range(1, numPartitions=1).select(*columns)
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """``constants`` for a list of rows of texts and numbers."""
+    fields = StructType.fromDDL(schema)
+    listed = json.dumps([dict(zip(fields.names, row, strict=True)) for row in rows])
+    return constants(spark, F.inline(F.from_json(F.lit(listed), ArrayType(fields))))
+
+
 def run_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], workers: int = 8
 ) -> list[Result]:

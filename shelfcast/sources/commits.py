@@ -17,6 +17,7 @@ from typing import Any, Self
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from shelfcast.sources.counted_writes import Counts
 from shelfcast.sources.location import Location
 
 # Folders are named like partitions, so that one scan can cover several of them.
@@ -28,7 +29,7 @@ _PREFIX = f"{COMMIT_COLUMN}="
 class Commit:
     """One write under ``root``, and the facts that were recorded with it.
 
-    Under ``parts``, the manifest lists for each table the files or folders that make it up now, each with its
+    Under ``parts``, the manifest lists for each table the folders that make it up now, each with its
     ``path`` from the root. They may have been written by earlier commits.
     """
 
@@ -45,6 +46,22 @@ class Commit:
         rows.write.partitionBy(*partition_by).parquet((self.folder / name).path)
         self.manifest["tables"][name] = rows.schema.jsonValue()
 
+    def describe(self, name: str, schema: StructType, parts: list[dict], **layout: Any) -> None:
+        """Record a table that later commits can carry over: its columns, its folders and how its rows are laid out."""
+        self.manifest["tables"][name], self.manifest["parts"][name] = schema.jsonValue(), parts
+        self.manifest["layouts"][name] = layout
+
+    def carry_over(self, previous: "Commit", name: str) -> None:
+        """Make an earlier commit's table part of this one, without copying it."""
+        self.describe(name, previous.schema(name), previous.manifest["parts"][name], **previous.layout(name))
+
+    def layout(self, name: str) -> dict[str, Any]:
+        return self.manifest["layouts"][name]
+
+    def counts(self) -> Counts:
+        """The rows and nulls that a load recorded while it wrote this commit."""
+        return Counts(**self.manifest["counts"])
+
     def has_table(self, name: str) -> bool:
         return name in self.manifest["tables"]
 
@@ -87,16 +104,16 @@ def new_commit(root: Location, **facts: Any) -> Iterator[Commit]:
 
     A root takes one writer at a time. If another has published meanwhile, this one fails.
     """
-    number = _count(root) + 1
+    number = count_commits(root) + 1
     folder = f"{_PREFIX}{number:06d}-{uuid.uuid4().hex[:8]}"
-    commit = Commit(root, {**facts, "folder": folder, "tables": {}, "parts": {}})
+    commit = Commit(root, {**facts, "folder": folder, "tables": {}, "parts": {}, "layouts": {}})
     yield commit
     _manifest(root, number).write_text(json.dumps(commit.manifest))
 
 
 def find_commit(root: Location) -> Commit | None:
     """The newest published commit under ``root``, if there is any."""
-    number = _count(root)
+    number = count_commits(root)
     return Commit(root, json.loads(_manifest(root, number).read_text())) if number else None
 
 
@@ -131,7 +148,8 @@ def superseded_folders(root: Location) -> list[Location]:
     return [root / name for name in folders if name not in needed]
 
 
-def _count(root: Location) -> int:
+def count_commits(root: Location) -> int:
+    """How many commits have been published under ``root``."""
     beyond = 1
     while _manifest(root, beyond).exists():
         beyond *= 2

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 
 class Location:
-    """A file or folder, reached through Hadoop's file system API. For metadata only, never for data."""
+    """A file or folder, reached through Hadoop's file system API. Rows are read and written by Spark alone."""
 
     def __init__(self, spark: SparkSession, path: str | os.PathLike):
         self.spark = spark
@@ -40,6 +42,16 @@ class Location:
     def file_system(self):
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def qualified_path(self) -> str:
+        """The absolute path, with its scheme and host."""
+        return self.file_system.makeQualified(self.hadoop_path).toString()
+
+    @property
+    def path_in_file_system(self) -> str:
+        """The absolute path, without them."""
+        return self.file_system.makeQualified(self.hadoop_path).toUri().getPath()
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
@@ -85,17 +97,32 @@ class Location:
 
     def write_bytes(self, content: bytes) -> None:
         """Create a new small file, which appears whole or not at all."""
+        with self._creating() as stream:
+            stream.write(content)
+
+    def write_joined(self, parts: Iterable[Location]) -> None:
+        """Likewise create a file of any size from the bytes of others, which pass through one small buffer."""
+        with self._creating() as stream:
+            for part in parts:
+                source = part.file_system.open(part.hadoop_path)
+                try:
+                    source.transferTo(stream)
+                finally:
+                    source.close()
+
+    @contextmanager
+    def _creating(self) -> Iterator:
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex[:8]}.draft")
         stream = draft.file_system.create(draft.hadoop_path, False)
         try:
-            stream.write(content)
+            yield stream
         finally:
             stream.close()
         draft.move_to(self)
 
     def move_to(self, target: Location) -> None:
         """Rename to a path that is still free."""
-        if target.exists():
-            raise FileExistsError(f"{target} already exists")
-        if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
+        if target.exists() or not self.file_system.rename(self.hadoop_path, target.hadoop_path):
+            if target.exists():
+                raise FileExistsError(f"{target} already exists")
             raise OSError(f"could not rename {self} to {target}")

@@ -25,6 +25,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     return (_JOB_FOLDER.get() or application_folder(spark)) / f"{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_folder(spark: SparkSession, purpose: str) -> Location:
+    """A place in the shared folder for small notes that later applications can use, but can also do without."""
+    return Location(spark, _shared_root(spark)) / f"shelfcast-{purpose}"
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
     """The folder that a job was given, or a scratch folder if it was given none."""
     return scratch_folder(spark, "output") if output_dir is None else Location(spark, output_dir)

@@ -1,6 +1,7 @@
 """Parquet tables that jobs replace or append to, safely across restarts."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -14,6 +15,7 @@ from shelfcast.sources.commits import (
     latest_commit,
     new_commit,
 )
+from shelfcast.sources.counted_writes import write_counted
 from shelfcast.sources.location import Location
 
 ROWS = "rows"
@@ -27,11 +29,12 @@ class StoredTable:
     """The rows of the latest replacement, together with those appended since.
 
     A write that repeats the ``tag`` of the previous one is skipped, which makes a replayed batch harmless.
-    Both writes return the rows that they stored, as read back.
+    Both writes return the rows that they stored, as read back. If ``counted``, they record their rows and nulls.
     """
 
-    def __init__(self, root: Location, partition_by: Sequence[str] = ()):
+    def __init__(self, root: Location, partition_by: Sequence[str] = (), counted: bool = False):
         self.root = root
+        self.counted = counted
         self.partition_by = list(partition_by)
 
     def exists(self) -> bool:
@@ -62,8 +65,14 @@ class StoredTable:
         return self._scan(latest, latest.manifest["parts"][ROWS][-1:])
 
     def _write(self, rows: DataFrame, schema: StructType, kept: list, tag: str | None, tier: int = 0) -> DataFrame:
+        def save(frame: DataFrame) -> None:
+            frame.write.partitionBy(*self.partition_by).parquet(commit.folder.path)
+
         with new_commit(self.root, tag=tag) as commit:
-            rows.write.partitionBy(*self.partition_by).parquet(commit.folder.path)
+            if self.counted:
+                commit.manifest["counts"] = asdict(write_counted(rows, save))
+            else:
+                save(rows)
             added = {"path": commit.manifest["folder"], "tier": tier}
             commit.manifest.update(tables={ROWS: schema.jsonValue()}, parts={ROWS: [*kept, added]})
         return self._scan(commit, [added])

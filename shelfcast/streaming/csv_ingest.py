@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from shelfcast.operators.updates import effective_changes
 from shelfcast.operators.uploads import (
     LINE_VERSION,
     accepted_rows,
@@ -10,23 +11,31 @@ from shelfcast.operators.uploads import (
     without_accepted_text,
 )
 from shelfcast.panel import SALES_COLUMNS
-from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.session import shuffle_partitions
 from shelfcast.sources.location import Location
+from shelfcast.sources.ranged_table import UpsertTable, ranges_of
 from shelfcast.sources.stored_table import StoredTable
-from shelfcast.streaming.job import BatchwiseJob, changes_to
+from shelfcast.streaming.job import BatchwiseJob
+
+IDS_PER_RANGE = 1 << 22
 
 
 class CsvIngest(BatchwiseJob):
-    """Reads a stream of ``inbound_files``. Each file is parsed once; rejected lines go to quarantine."""
+    """Reads a stream of ``inbound_files``. Each file is parsed once; rejected lines go to quarantine.
+
+    The published table has each id's version, so it is all the state that the job needs.
+    """
 
     def __init__(self, folder: Location):
         super().__init__(folder)
         self.lines = StoredTable(folder / "lines", partition_by=["outcome"])
-        self.current = KeyedTable(folder / "current", key=["id"])
+        ranges = ranges_of("id", IDS_PER_RANGE, shuffle_partitions(folder.spark))
+        self.current = UpsertTable(folder / "current", ["id"], ranges)
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        lines = self.lines.add(without_accepted_text(parse_uploads(batch)), tag)
-        self.current.upsert(changes_to(self.current, accepted_rows(lines), LINE_VERSION).drop("previous"), tag)
+        accepted = accepted_rows(self.lines.add(without_accepted_text(parse_uploads(batch)), tag))
+        stored = self.current.read(near=accepted) if self.current.exists() else accepted.limit(0)
+        self.current.upsert(effective_changes(stored, accepted, LINE_VERSION).drop("previous"), tag)
 
     def result(self) -> DataFrame:
         return self.current.read().select(*SALES_COLUMNS, "file_id", "line_no")

@@ -4,38 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import is_promoted
-from shelfcast.operators.joins import lookup, union_all
-from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.location import Location
-from shelfcast.streaming.job import BatchwiseJob, changes_to
+from shelfcast.streaming.latest_reports import GROUP, LatestReportsJob
 
-_GROUP = ("date", "family")
 
+class DailyTotals(LatestReportsJob):
+    """A message counts under its own date and family, so a correction can move its id to another group."""
 
-class DailyTotals(BatchwiseJob):
-    """Reads a stream of ``sales_updates``.
+    def __init__(self, folder: Location):
+        super().__init__(folder, "totals")
 
-    A batch touches the groups that its rows enter and those that they leave. These are summed anew from
-    the latest rows, because subtracting a huge mistyped amount would leave its rounding error behind.
-    """
+    def reports(self, stream: DataFrame) -> DataFrame:
+        return stream.withColumn("values", F.struct("sales", is_promoted().alias("is_promoted")))
 
-    def __init__(self, folder: Location):
-        super().__init__(folder)
-        self.latest = KeyedTable(folder / "latest_updates", key=["id"], indexed=["id", "date"])
-        self.totals = KeyedTable(folder / "totals", key=_GROUP)
-
-    def process(self, batch: DataFrame, tag: str) -> None:
-        changes = self.latest.upsert(changes_to(self.latest, batch, previous=_GROUP), tag)
-        vacated = changes.where("previous IS NOT NULL").select("previous.*")
-        touched = changes.select(*_GROUP).union(vacated.select(*_GROUP)).distinct()
-        rows = lookup(self.latest.near(touched, "date"), touched, _GROUP, "left_semi")
-        # A group that has lost its last row gets a count of 0, which hides it from the result.
-        totals = union_all([rows, touched]).groupBy(*_GROUP).agg(
-            F.count("id").alias("reported_rows"),
-            F.count_if(is_promoted()).alias("promoted_rows"),
-            F.sum("sales").alias("total_sales"),
+    def summarise(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*GROUP).agg(
+            F.count("values").alias("reported_rows"),
+            F.count_if("values.is_promoted").alias("promoted_rows"),
+            F.sum("values.sales").alias("total_sales"),
         )
-        self.totals.upsert(totals, tag)
 
     def result(self) -> DataFrame:
-        return self.totals.read().where("reported_rows > 0")
+        # A group that has lost its last row stays in the table, with a count of 0.
+        return self.summary.read().where("reported_rows > 0")

@@ -4,46 +4,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.metrics import rmsle
-from shelfcast.operators.joins import lookup
 from shelfcast.operators.updates import UPDATE_VERSION
-from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.sources.bucketed_table import BucketedTable, bucket_count
+from shelfcast.sources.commits import latest_commit, new_commit
 from shelfcast.sources.location import Location
-from shelfcast.streaming.job import BatchwiseJob, changes_to
+from shelfcast.sources.scratch import materialize
+from shelfcast.streaming.latest_reports import GROUP, LatestReportsJob
 
-_GROUP = ("date", "family")
+_FORECAST = BucketedTable("forecast", ["id"])
+_SIZES = "sizes"
 
 
-class ForecastError(BatchwiseJob):
-    """Reads a stream of ``sales_updates``. Requests without a known actual are counted as waiting."""
+class ForecastError(LatestReportsJob):
+    """An actual counts under the date and family of its request. Requests without a known one are waiting."""
 
     def __init__(self, folder: Location, forecast: DataFrame):
         """``forecast`` holds requests with their ``sales``. It is stored at the first start and then kept."""
-        super().__init__(folder)
-        self.published = KeyedTable(folder / "published", key=["id"])
-        self.actuals = KeyedTable(folder / "actuals", key=["id"], indexed=["id", "date"])
-        self.errors = KeyedTable(folder / "errors", key=_GROUP)
-        if not self.errors.exists():
-            self.published.replace(forecast.selectExpr("id", *_GROUP, "sales AS forecast"))
-            sizes = self.published.read().groupBy(*_GROUP).count()
-            self.errors.replace(
-                sizes.selectExpr(*_GROUP, "0L AS scored_rows", "count AS waiting_rows", "double(NULL) AS rmsle")
-            )
-
-    def process(self, batch: DataFrame, tag: str) -> None:
-        reported = changes_to(self.actuals, batch.select("id", *UPDATE_VERSION, "sales")).drop("previous")
-        changes = self.actuals.upsert(reported.join(self.published.near(batch), "id"), tag)
-        sizes = self.errors.near(changes).selectExpr(*_GROUP, "scored_rows + waiting_rows AS requests")
-        touched = lookup(sizes, changes.select(*_GROUP).distinct(), _GROUP, "left_semi")
-        errors = (
-            lookup(self.actuals.near(changes, "date"), touched, _GROUP, "inner")
-            .groupBy(*_GROUP)
-            .agg(
-                F.count("sales").alias("scored_rows"),
-                F.expr("max(requests) - count(sales) AS waiting_rows"),
-                rmsle("forecast").alias("rmsle"),
-            )
-        )
-        self.errors.upsert(errors, tag)
+        super().__init__(folder, "errors")
+        if not self.summary.exists():
+            rows = materialize(forecast.selectExpr("id", *GROUP, "sales AS forecast"))
+            with new_commit(folder / "published") as commit:
+                _FORECAST.write(commit, rows, bucket_count(folder.spark, rows.count()))
+                commit.write_table(_SIZES, rows.groupBy(*GROUP).count())
+            nothing_yet = ("0L AS scored_rows", "count AS waiting_rows", "double(NULL) AS rmsle")
+            self.summary.upsert(commit.read_table(_SIZES).selectExpr(*GROUP, *nothing_yet))
+        self.published = latest_commit(folder / "published")
+
+    def reports(self, stream: DataFrame) -> DataFrame:
+        paired = stream.select("id", *UPDATE_VERSION, "sales").join(_FORECAST.read(self.published), "id")
+        return paired.withColumn("values", F.struct("forecast", "sales"))
+
+    def summarise(self, rows: DataFrame) -> DataFrame:
+        scores = F.count("sales").alias("scored_rows"), rmsle("forecast").alias("rmsle")
+        scored = rows.select(*GROUP, "values.*").groupBy(*GROUP).agg(*scores)
+        sized = scored.join(self.published.read_table(_SIZES), list(GROUP))
+        return sized.selectExpr(*GROUP, "scored_rows", "count - scored_rows AS waiting_rows", "rmsle")
 
     def result(self) -> DataFrame:
-        return self.errors.read()
+        return self.summary.read()

@@ -1,13 +1,10 @@
 """What the streaming jobs share: their checkpoint, how they start, and batches that are safe to replay."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shelfcast.operators.updates import UPDATE_VERSION, effective_changes
-from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.location import Location
 
 
@@ -43,16 +40,18 @@ class BatchwiseJob(StreamJob):
     finished, so the batch counts exactly once even if it was stopped between two tables.
     """
 
+    def changes(self, stream: DataFrame) -> DataFrame:
+        """What ``process`` gets of the stream: all its rows, or those that a stateful step of the job has updated.
+
+        Spark's state advances only as a batch is read. So ``process`` must read such a batch whole and once, even
+        when it is replayed, by a write without a tag that does no harm if repeated.
+        """
+        return stream
+
     @abstractmethod
     def process(self, batch: DataFrame, tag: str) -> None:
         """Bring the tables up to date with one batch."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(lambda batch, number: self.process(batch, f"batch {number}"))
-
-
-def changes_to(
-    table: KeyedTable, batch: DataFrame, version: Sequence[str] = UPDATE_VERSION, previous: Sequence[str] = ()
-) -> DataFrame:
-    """The rows of ``batch`` that are newer than those in ``table``, which need not exist yet."""
-    return effective_changes(table.near(batch) if table.exists() else batch.limit(0), batch, version, previous)
+        updated = self.changes(stream).writeStream.outputMode("update")
+        return updated.foreachBatch(lambda batch, number: self.process(batch, f"batch {number}"))

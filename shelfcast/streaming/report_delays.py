@@ -4,42 +4,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import utc_date, utc_hour_start
-from shelfcast.operators.joins import lookup
-from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.operators.joins import union_all
 from shelfcast.sources.location import Location
+from shelfcast.sources.ranged_table import UpsertTable, ranges_of
 from shelfcast.streaming.job import BatchwiseJob
 
 # A day's sales are due by the end of the next day.
 ALLOWED_DELAY_DAYS = 1
 
+_PERIODS = ranges_of("unix_seconds(hour_start) DIV 86400", width=64, count=1024)
+
 
 class ReportDelays(BatchwiseJob):
     """Reads a stream of ``sales_updates``. A message counts once, in the UTC hour in which it was issued.
 
-    Messages are stored by their id, so a second delivery only replaces the first. The hours that a batch
-    touches are then counted anew.
+    Spark's state store holds the messages and the stores seen so far, and each hour's running figures. A batch
+    publishes the hours that it changes, and reads no earlier message.
     """
 
     def __init__(self, folder: Location):
         super().__init__(folder)
-        self.messages = KeyedTable(folder / "messages", key=["update_id"], indexed=["update_id", "hour_start"])
-        self.hours = KeyedTable(folder / "hours", key=["hour_start"])
+        self.hours = UpsertTable(folder / "hours", ["hour_start"], _PERIODS)
 
-    def process(self, batch: DataFrame, tag: str) -> None:
+    def changes(self, stream: DataFrame) -> DataFrame:
         timing = {"hour_start": utc_hour_start("reported_at"), "delay": F.datediff(utc_date("reported_at"), "date")}
-        messages = batch.withColumns(timing).select("update_id", "store_nbr", *timing).distinct()
-        touched = self.messages.upsert(messages, tag).select("hour_start").distinct()
-        hours = (
-            lookup(self.messages.near(touched, "hour_start"), touched, ["hour_start"], "left_semi")
+        timed = stream.withColumns(timing)
+        new_messages = timed.select("update_id", *timing).dropDuplicates(["update_id"])
+        new_stores = timed.select("hour_start", "store_nbr").dropDuplicates()
+        return (
+            union_all([new_messages, new_stores])
             .groupBy("hour_start")
             .agg(
-                F.count("*").alias("messages"),
-                F.count_distinct("store_nbr").alias("reporting_stores"),
+                F.count("update_id").alias("messages"),
+                F.count("store_nbr").alias("reporting_stores"),
                 F.count_if(F.col("delay") > ALLOWED_DELAY_DAYS).alias("overdue_messages"),
                 F.max("delay").alias("max_delay_days"),
             )
         )
-        self.hours.upsert(hours, tag)
+
+    def process(self, batch: DataFrame, tag: str) -> None:
+        self.hours.upsert(batch)
 
     def result(self) -> DataFrame:
         return self.hours.read()

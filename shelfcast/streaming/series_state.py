@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from shelfcast.functions.lag_inputs import LAG_FEATURES, lag_inputs
 from shelfcast.operators.lags import recent_rows
 from shelfcast.panel import ROW_ORDER, SERIES
-from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.session import shuffle_partitions
 from shelfcast.sources.location import Location
+from shelfcast.sources.ranged_table import UpsertTable, ranges_of
 from shelfcast.streaming.job import BatchwiseJob
 
+STORES_PER_RANGE = 64
+
 
 class SeriesState(BatchwiseJob):
     """Reads a stream of ``daily_sales`` and publishes the series that each batch changes.
@@ -21,13 +24,14 @@ class SeriesState(BatchwiseJob):
 
     def __init__(self, folder: Location):
         super().__init__(folder)
-        self.state = KeyedTable(folder / "state", key=SERIES)
+        ranges = ranges_of("store_nbr", STORES_PER_RANGE, shuffle_partitions(folder.spark))
+        self.state = UpsertTable(folder / "state", SERIES, ranges)
 
     def process(self, batch: DataFrame, tag: str) -> None:
         rows = batch.select(*SERIES, *ROW_ORDER, "sales")
         counts = batch.groupBy(*SERIES).agg(F.count("*").alias("rows_seen"))
         if self.state.exists():
-            known = self.state.near(batch).join(counts, list(SERIES), "left_semi")
+            known = self.state.read(near=batch).join(counts, list(SERIES), "left_semi")
             rows = rows.unionByName(known.select(*SERIES, F.inline("recent")))
             both = counts.unionByName(known.select(*counts.columns))
             counts = both.groupBy(*SERIES).agg(F.sum("rows_seen").alias("rows_seen"))

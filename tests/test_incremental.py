@@ -1,18 +1,25 @@
 """Updates applied in shuffled batches, with stops and repeats, end where a full rebuild does."""
 
 import math
+from pathlib import Path
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators.incremental import StoredHistory, StoredLags, refresh_saved_means
+from shelfcast.operators import incremental
+from shelfcast.operators.incremental import ReportedHistory, StoredHistory, StoredLags, refresh_saved_means
 from shelfcast.operators.mean_models import MeanModel
 from shelfcast.operators.updates import UPDATE_VERSION
+from shelfcast.operators.uploads import UploadStore
 from shelfcast.plans import refresh, refresh_sql
 from shelfcast.plans.common_sql import HISTORY, hierarchy_means, lagged, updated_history
 from shelfcast.sources.dataset import Dataset
+from tests.awkward_data import HEADER
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.tables import august, august_at, frame, one_series, stopped_before_publishing, write_tables
+from tests.plans import NO_BROADCAST, WHOLE_PATHS, executed_plan, steps_after_scans
+from tests.tables import august, august_at, frame, one_series, settings, stopped_before_publishing, write_tables
 
 
 @pytest.fixture
@@ -40,16 +47,44 @@ def test_history(data, awkward_dir, folder, feed):
     assert_matches_sql(StoredHistory(folder, data.history).read(), refresh_sql.HISTORY_UPSERT, awkward_dir)
 
 
-def test_the_first_merge_writes_the_history_once_even_after_a_stop(data, awkward_dir, folder):
+def test_the_export_is_written_once_even_if_the_first_merge_is_stopped(data, awkward_dir, folder):
+    with stopped_before_publishing("commit=000002"):
+        StoredHistory(folder, data.history).merge(data.updates)
     history = StoredHistory(folder, data.history)
-    with stopped_before_publishing(folder.path):
-        history.merge(data.updates)
     assert_same_rows(history.read().where("change = 'unchanged'").drop("change"), data.history)
     history.merge(data.updates)
-    assert [name for name in folder.child_names() if name.endswith(".json")] == ["commit=000001.json"]
+    assert len(list(Path(folder.path).glob("*/originals"))) == 1
     assert_matches_sql(history.read(), refresh_sql.HISTORY_UPSERT, awkward_dir)
 
 
+def test_a_real_day_of_messages_writes_only_corrections_and_a_read_shuffles_only_those(spark, sample_dir, folder):
+    data, reported_at = Dataset(spark, sample_dir), F.col("reported_at")
+    history, so_far = StoredHistory(folder, data.history), data.updates.where(reported_at < august_at(25))
+    history.merge(so_far.where(reported_at < august_at(24)))
+    before = set(Path(folder.path).rglob("*.parquet"))
+    history.merge(day := so_far.where(reported_at >= august_at(24)))
+
+    written = sum(pq.read_metadata(file).num_rows for file in set(Path(folder.path).rglob("*.parquet")) - before)
+    assert 0 < written <= day.count() + so_far.count() < data.history.count() / 10
+    with settings(spark, NO_BROADCAST | WHOLE_PATHS):
+        (route,) = steps_after_scans(executed_plan(history.read()), "/originals")
+    assert "Exchange" not in route
+
+
+def test_a_merge_reads_only_the_upload_lines_that_no_earlier_one_has_seen(spark, data, folder):
+    history, uploads = ReportedHistory(folder / "history", data.history.limit(0)), UploadStore(folder / "uploads")
+    # Made-up uploads of one line each.
+    files = [(n, "week.csv", august_at(n), f"{HEADER}\n{n},2017-08-01,1,A,{n},0") for n in range(3)]
+    uploads.load(frame(spark, "inbound_files", files[:1]))
+    history.merge(data.updates.limit(0), uploads)
+    for end in (2, 3):
+        uploads.load(frame(spark, "inbound_files", files[:end]))
+    with mock.patch.object(incremental, "effective_changes", wraps=incremental.effective_changes) as compare:
+        history.merge(data.updates.limit(0), uploads)
+    assert_same_rows(compare.call_args.args[1].select("id"), zip([1, 2]))
+    assert_same_rows(history.read().select("id"), zip(range(3)))
+
+
 def test_means(data, awkward_dir, folder, feed):
     MeanModel.fit(data.history).save(folder)
     feed(lambda updates: refresh_saved_means(folder, data.history, updates))

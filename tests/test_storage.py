@@ -7,15 +7,20 @@ from unittest import mock
 import pytest
 
 from shelfcast.session import run_together
-from shelfcast.sources import keyed_table, stored_table
-from shelfcast.sources.commits import Commit, new_commit, superseded_folders
-from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.sources import bucketed_table, stored_table
+from shelfcast.sources.commits import latest_commit, new_commit, superseded_folders
+from shelfcast.sources.corrected_table import CorrectedTable
+from shelfcast.sources.counted_writes import Counts
 from shelfcast.sources.location import Location
+from shelfcast.sources.ranged_table import UpsertTable, ranges_of
 from shelfcast.sources.scratch import materialize, materialize_job, scratch_folder
 from shelfcast.sources.stored_table import StoredTable
 from tests.comparison import assert_same_rows
+from tests.plans import NO_BROADCAST, WHOLE_PATHS, executed_plan, files_opened, steps_after_scans
 from tests.tables import frame, settings, stopped_before_publishing
 
+BY_ID = ranges_of("id", width=200, count=10)
+
 
 @pytest.fixture
 def pairs(spark):
@@ -80,63 +85,84 @@ def test_appends_are_merged_into_few_folders(folder, pairs, monkeypatch):
     assert len(in_use) == 3 and {old.name for old in superseded_folders(folder)} == folders - in_use
 
 
-@pytest.fixture
-def ranged(spark, folder, monkeypatch):
-    """The even ids below 1,600 in eight files."""
-    monkeypatch.setattr(keyed_table, "MIN_ROWS_PER_FILE", 200)
-    table = KeyedTable(folder, key=["id"], indexed=["id", "date"])
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        table.replace(dated(spark.range(0, 1600, 2), "old"))
-    return table
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, None), (None, "a")]])
+def test_a_counted_write_records_its_rows_and_nulls(folder, pairs, rows):
+    StoredTable(folder, counted=True).replace(pairs(*rows).repartition(2))
+    assert latest_commit(folder).counts() == Counts(len(rows), {"id": len(rows) // 3, "name": 2 * len(rows) // 3})
+
+
+def named(ids, name: str):
+    return ids.selectExpr("id", f"'{name}' AS name")
 
 
-def dated(ids, name: str):
-    return ids.selectExpr("id", "date_add(DATE '2017-08-01', int(id % 2000 DIV 100)) AS date", f"'{name}' AS name")
+@pytest.fixture
+def ranged(spark, folder):
+    """The even ids below 1,600 in eight ranges."""
+    table = UpsertTable(folder, ["id"], BY_ID)
+    table.upsert(named(spark.range(0, 1600, 2), "old"))
+    return table
 
 
-def test_a_one_id_upsert_reads_and_rewrites_only_its_own_file(spark, ranged):
-    before, change = set(ranged.read().inputFiles()), dated(spark.range(500, 501), "new")
-    (own,) = ranged.near(change).inputFiles()
-    assert len(before) == 8 and len(ranged.near(change, "date").inputFiles()) <= 2
+def test_a_one_id_upsert_reads_and_rewrites_only_its_own_range(spark, ranged):
+    before, change = set(ranged.read().inputFiles()), named(spark.range(500, 501), "new")
+    assert len(before) == 8 and files_opened(ranged.read(near=change)) == 1
     ranged.upsert(change)
-    assert before - set(ranged.read().inputFiles()) == {own}
-    assert_same_rows(ranged.read().drop("date"), [(n, "new" if n == 500 else "old") for n in range(0, 1600, 2)])
-    assert ranged.read()._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+    assert [Path(file).parent.name for file in before - set(ranged.read().inputFiles())] == ["key_range=2"]
+    assert_same_rows(ranged.read(), [(n, "new" if n == 500 else "old") for n in range(0, 1600, 2)])
+    assert "Exchange" not in executed_plan(ranged.read()) and superseded_folders(ranged.root) == []
 
 
-def test_upserts_within_between_and_beyond_the_ranges_give_the_newest_row_per_key(spark, ranged, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_SMALL_FILES", 1)
+def test_upserts_within_between_and_beyond_the_ranges_give_the_newest_row_per_key(spark, ranged):
     expected = dict.fromkeys(range(0, 1600, 2), "old")
-    for number, ids in enumerate([[], [-5], [2**62], [2**62 + 1, 2**62], [-5, 0, 199, 1598], range(150, 900, 3)]):
-        ranged.upsert(dated(frame(spark, "id bigint", zip(ids)), f"write {number}"))
+    for number, ids in enumerate([[], [-5], [2**62], [2**62 + 1, 2**62], [-(2**63), 0, 199, 1598], range(150, 900, 3)]):
+        ranged.upsert(named(frame(spark, "id bigint", zip(ids)), f"write {number}"))
         expected |= dict.fromkeys(ids, f"write {number}")
-    assert_same_rows(ranged.read().drop("date"), expected.items())
-    assert len(ranged.read().inputFiles()) <= 9
+    assert_same_rows(ranged.read(), expected.items())
+    assert len(ranged.read().inputFiles()) <= 10
+
+
+def test_an_upsert_with_other_columns_is_refused(spark, ranged):
+    with pytest.raises(ValueError, match="has the columns"):
+        ranged.upsert(spark.range(1).selectExpr("id", "1 AS name"))
+
 
+def test_corrections_all_over_a_table_neither_rewrite_nor_shuffle_its_originals(spark, folder, monkeypatch):
+    monkeypatch.setattr(bucketed_table, "MIN_BUCKET_ROWS", 400)
+    table = CorrectedTable(folder)
+    table.start(named(spark.range(1600), "old"))
+    originals = set(table.both()[0].inputFiles())
+    table.correct(named(spark.range(0, 1700, 50), "scattered"))
+    scattered = set(table.both()[1].inputFiles())
+    one = table.correct(named(spark.range(500, 501), "one"))
 
-def test_an_upsert_rewrites_its_files_with_one_shuffle_and_no_join(spark, ranged):
-    with mock.patch.object(Commit, "write_table", autospec=True, side_effect=Commit.write_table) as write_table:
-        ranged.upsert(dated(spark.range(500, 900), "new"))
-    plan = write_table.call_args.args[2]._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert len(originals) == 4 and set(table.both()[0].inputFiles()) == originals
+    assert len(scattered) == 5 and len(scattered - set(table.both()[1].inputFiles())) == 1
+    with settings(spark, NO_BROADCAST | WHOLE_PATHS):
+        for rows in (table.read(), table.find(one)):
+            (route,) = steps_after_scans(executed_plan(rows), "/originals")
+            assert "SortMergeJoin" in route and "Exchange" not in route
+    expected = dict.fromkeys(range(1600), "old") | dict.fromkeys(range(0, 1700, 50), "scattered") | {500: "one"}
+    assert_same_rows(table.read(), expected.items())
+    assert_same_rows(table.find(spark.range(499, 501)), [(499, "old"), (500, "one")])
 
 
 def test_null_is_a_key_like_any_other(spark, folder):
-    table, schema = KeyedTable(folder, key=["id", "name"]), "id bigint, name string, version int"
+    table, schema = UpsertTable(folder, ["id", "name"], BY_ID), "id bigint, name string, version int"
     table.upsert(frame(spark, schema, [(None, None, 1), (1, None, 1), (None, "a", 1)]))
     table.upsert(frame(spark, schema, [(None, None, 2), (1, "a", 2)]))
     assert_same_rows(table.read(), [(None, None, 2), (1, None, 1), (None, "a", 1), (1, "a", 2)])
 
 
 def test_the_newest_of_5000_commits_is_found_without_listing_them(folder, pairs):
-    table = KeyedTable(folder, key=["id"])
+    table = UpsertTable(folder, ["id"], BY_ID)
     table.upsert(pairs((1, "old")))
     manifest = Path(folder.path, "commit=000001.json").read_text()
     for number in range(2, 5001):
         Path(folder.path, f"commit={number:06d}.json").write_text(manifest)
     with mock.patch.object(Location, "exists", autospec=True, side_effect=Location.exists) as exists:
-        with mock.patch.object(Location, "child_names", side_effect=AssertionError):
+        with mock.patch.object(Location, "child_names", autospec=True, side_effect=Location.child_names) as listing:
             table.upsert(pairs((1, "new")), tag="batch 5000")
+    assert all("commit=005001" in call.args[0].path for call in listing.call_args_list)
     assert exists.call_count < 100 and Path(folder.path, "commit=005001.json").exists()
     assert_same_rows(table.read(), [(1, "new")])
 
