@@ -3,12 +3,8 @@
 A record ends at LF or CRLF, which may be mixed in a file. Inside quotes both are data, and a lone CR always is.
 """
 
-import csv
-import re
-from collections import defaultdict
 from collections.abc import Mapping
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,11 +12,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfcast.functions.csv_text import ends_in_quotes, null_if_token, parse_strictly, without_carriage_return
 from shelfcast.functions.windows import up_to_this_row
-from shelfcast.session import run_concurrently
+from shelfcast.sources.csv_layouts import PartLayout, literal_paths, part_layouts, text_lines
 from shelfcast.sources.location import Location
 from shelfcast.sources.scratch import materialize
 
-_HEADERS_AT_ONCE = 32
 _INFINITY = r"(?i)\A[+-]?inf(?:inity)?\z"
 
 # Standard CSV: quotes are escaped by doubling, and backslashes and outer blanks are data.
@@ -41,7 +36,7 @@ def read_written_csv(sources: list[Location], schema: StructType) -> DataFrame:
     """Read back exactly what ``write_csv`` wrote, without taking any text for a null. Headers must match."""
     reader = sources[0].spark.read.schema(schema).options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
     # Only an unquoted empty field is null; the writer quotes an empty text.
-    return reader.options(multiLine=True, lineSep="\n", nullValue="\0").csv(_literal_paths(sources))
+    return reader.options(multiLine=True, lineSep="\n", nullValue="\0").csv(literal_paths(sources))
 
 
 def read_csv(source: Location, columns: Mapping[str, str]) -> DataFrame:
@@ -50,42 +45,20 @@ def read_csv(source: Location, columns: Mapping[str, str]) -> DataFrame:
     A missing column raises here. A malformed line or an unreadable value fails the job that reads it,
     with a message that names the file, the column and the text.
     """
-    parts = source.data_files()
-    headers = run_concurrently(source.spark, _header, parts, _HEADERS_AT_ONCE)
-    for part, header in zip(parts or [source], headers or [()], strict=True):
-        if missing := [name for name in columns if header.count(name) != 1]:
-            raise ValueError(f"{part} must have exactly one column named {', '.join(missing)}: found {header}")
-
-    irregular, alike = _irregular_parts(source), defaultdict(list)
-    for part, header in zip(parts, headers, strict=True):
-        alike[header, _read_by_record if part.name in irregular else _read_by_line].append(part)
-    scans = (
-        read([source] if len(alike) == 1 else group, StructType([StructField(name, StringType()) for name in header]))
-        for (header, read), group in alike.items()
-    )
-    texts = reduce(DataFrame.union, (scan.select(*columns) for scan in scans))
-    return texts.select(*(_typed(name, kind, source) for name, kind in columns.items()))
-
-
-def _header(part: Location) -> tuple[str, ...]:
-    return tuple(next(csv.reader([part.first_line().removeprefix("﻿")])))
-
 
-def _lines(parts: list[Location]) -> DataFrame:
-    return parts[0].spark.read.text(_literal_paths(parts), lineSep="\n")
+    def scan(layout: PartLayout) -> DataFrame:
+        read = _read_by_record if layout.spans_lines else _read_by_line
+        schema = StructType([StructField(name, StringType()) for name in layout.header])
+        return read(layout.parts_of(source), schema).select(*columns)
 
-
-def _irregular_parts(source: Location) -> set[str]:
-    """The names of the parts that have a line break or a CR inside a value."""
-    line = F.col("value")
-    flawed = _lines([source]).where(ends_in_quotes(line) | without_carriage_return(line).contains("\r"))
-    return {unquote(name) for (name,) in flawed.select("_metadata.file_name").distinct().collect()}
+    texts = reduce(DataFrame.union, map(scan, part_layouts(source, list(columns))))
+    return texts.select(*(_typed(name, kind, source) for name, kind in columns.items()))
 
 
 def _read_by_line(parts: list[Location], schema: StructType) -> DataFrame:
     """Each line is a record, so any number of tasks can share a file."""
     reader = parts[0].spark.read.schema(schema).options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(_literal_paths(parts))
+    return reader.csv(literal_paths(parts))
 
 
 def _read_by_record(parts: list[Location], schema: StructType) -> DataFrame:
@@ -108,8 +81,8 @@ def _numbered_lines(parts: list[Location]) -> DataFrame:
     A block is worked out twice, as if it started outside and inside quotes. One row per block then settles which.
     """
     line, block = F.col("value"), ["file", "block"]
-    lines = _lines(parts).select("value", "_metadata.file_path", "_metadata.file_block_start").toDF("value", *block)
-    lines = lines.withColumn("place", F.monotonically_increasing_id())
+    lines = text_lines(parts).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    lines = lines.toDF("value", *block).withColumn("place", F.monotonically_increasing_id())
     lines = lines.withColumns({"opens": ends_in_quotes(line), "stays_open": ends_in_quotes(F.concat(F.lit('"'), line))})
     in_block = up_to_this_row(Window.partitionBy(*block).orderBy("place"))
     ends = {"from_outside": ~F.col("opens"), "from_inside": ~F.col("stays_open")}
@@ -140,10 +113,6 @@ def _chain_quotes(pieces: DataFrame, so_far: WindowSpec) -> DataFrame:
     return chained.drop("flips", "settled")
 
 
-def _literal_paths(parts: list[Location]) -> list[str]:
-    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", part.path) for part in parts]
-
-
 def _typed(name: str, data_type: str, source: Location) -> Column:
     text = null_if_token(F.col(name))
     if data_type == "string":
