@@ -21,6 +21,7 @@ from shelfcast.plans import (
     forecast_jobs,
     forecasts,
     ingest,
+    prepared,
     refresh,
     selection,
     weights,
@@ -40,6 +41,7 @@ from shelfcast.streaming.serving import ForecastServing
 _PLAN_MODULES = (
     forecast_jobs,
     ingest,
+    prepared,
     exploration,
     audits,
     features,
@@ -84,6 +86,11 @@ _OPTIONS = {
     "model_dir": (str, "folder of a saved tree model to use in place of the output folder's"),
     "run_time": (instant, "use only what was reported before this time"),
     "prior_weight": (float, "how many observations the baseline counts as"),
+    "l1_penalty": (float, "what is taken off the summed residuals of a leaf"),
+    "l2_penalty": (float, "how many rows without residual each leaf is taken to have besides its own"),
+    "trees_per_stage": (int, "save after this many trees"),
+    "max_stages": (int, "stop after adding this many stages; a later run continues"),
+    "forecast_file": (str, "a published forecast to export in place of the submitted ones"),
 }
 
 
@@ -136,6 +143,8 @@ def _add_batch_options(command: argparse.ArgumentParser, job: Callable[..., Data
         if name in parameters:
             default = parameters[name].default
             command.add_argument(_flag(name), type=read, default=default, help=f"{text} (default: {default})")
+    if "single_files" in parameters:
+        command.add_argument("--single-files", action="store_true", help="also join each file's parts into one")
     if "history" in parameters:
         command.add_argument("--history", metavar="DIR", help="start the forecast from this input folder's history")
     if "settings" in parameters:

@@ -1,14 +1,16 @@
 """Lag features. They count rows, not days: a missing day is not filled in and a repeated one counts."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.lag_inputs import LAGS, REACH, ROLLING_MEAN, ROLLING_ROWS, lag_inputs
-from shelfcast.operators.joins import lookup
+from shelfcast.operators.joins import lookup, union_all
 from shelfcast.operators.ordered import last_rows, with_trailing
 from shelfcast.panel import ROW_ORDER, SERIES
+from shelfcast.sources.prepared_history import PreparedHistory
 from shelfcast.sources.scratch import materialize
 
 # Long enough for a series with closed days and outages to still have all the rows that a lag can reach.
@@ -20,6 +22,17 @@ def with_lag_features(history: DataFrame, series: Sequence[str] = SERIES, sizes:
     return with_trailing(history, series, ROW_ORDER, REACH, _lag_columns, sizes)
 
 
+def prepared_lags(history: PreparedHistory, before: date | None = None) -> DataFrame:
+    """``with_lag_features`` of a prepared history. Only oversized series are shuffled, into slices.
+
+    Lags only look back, so those of the rows dated ``before`` some day need no later month.
+    """
+    return union_all(
+        with_lag_features(part.split(before)[0] if before else part.read(), sizes=part.sizes)
+        for part in history.parts()
+    )
+
+
 def recent_rows(history: DataFrame) -> DataFrame:
     """The last rows of each series, as many as a lag can reach."""
     return last_rows(history.select(*SERIES, *ROW_ORDER, "sales"), SERIES, ROW_ORDER, REACH)

@@ -10,7 +10,7 @@ Both ways give exactly the same rows; the limit only decides which one a group t
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.windows import all_rows, up_to_this_row
@@ -26,6 +26,11 @@ _PROBE_ROWS = 50
 _SLICE = "_slice"
 
 
+def group_limit(spark: SparkSession) -> int:
+    """How many rows of one group the session leaves to a single task."""
+    return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+
+
 def last_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str], count: int = 1) -> DataFrame:
     """The last ``count`` rows of each group.
 
@@ -140,7 +145,7 @@ def _slice_large_groups(
     Spark chooses range bounds anew in every job, so the sliced rows must be consumed by a single one.
     """
     spark = frame.sparkSession
-    limit = int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+    limit = group_limit(spark)
     if sizes is None:
         share = min(1.0, _PROBE_ROWS / limit)
         sizes = frame.select(*keys).sample(share, seed=0).groupBy(*keys).agg((F.count("*") / share).alias("count"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import utc_stamp
 from shelfcast.functions.metrics import correlation
+from shelfcast.operators.joins import lookup
 
 
 def with_both_scores(runs: DataFrame) -> DataFrame:
@@ -38,6 +39,16 @@ def merge_scores(runs: DataFrame, scores: DataFrame) -> DataFrame:
     return updated.select(*dict.fromkeys([*runs.columns, "change"]))
 
 
+def with_new_scores(runs: DataFrame, files: DataFrame) -> DataFrame:
+    """The runs whose ``submission_path`` has a row in ``files``, with its ``accepted``, ``lb_rows`` and ``lb_rmsle``.
+
+    A run keeps its earlier ``lb_rmsle`` unless some row of its file has been scored.
+    """
+    verdicts = files.selectExpr("submission_path", "accepted", "zeroifnull(lb_rows) AS lb_rows", "lb_rmsle AS _score")
+    scored = lookup(runs.drop("accepted", "lb_rows"), verdicts, ["submission_path"], "inner")
+    return scored.withColumn("lb_rmsle", F.expr("IF(lb_rows > 0, _score, lb_rmsle)")).drop("_score")
+
+
 def with_run_stamp(runs: DataFrame) -> DataFrame:
     """Put ``run_stamp``, as it appears in the names of forecast files, in place of ``timestamp``."""
     return runs.select(utc_stamp("timestamp").alias("run_stamp"), "*").drop("timestamp")

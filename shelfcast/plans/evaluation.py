@@ -16,7 +16,7 @@ from shelfcast.operators.holdout import (
 )
 from shelfcast.operators.lag_holdout import error_growth, forecast_both_ways, recursive_scores
 from shelfcast.operators.log_linear import FIXED_SCORER, LogLinearScorer
-from shelfcast.operators.mean_models import HIERARCHY, MEAN_MODELS
+from shelfcast.operators.mean_models import HIERARCHY, MEAN_MODELS, mean_forecasts
 from shelfcast.panel import HOLDOUT_START
 from shelfcast.sources.dataset import Dataset
 from shelfcast.sources.scratch import output_folder
@@ -39,14 +39,12 @@ def holdout_comparison_job(spark: SparkSession, data_dir: str, holdout_start: da
 
 def holdout_error_breakdown(spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START) -> DataFrame:
     """Show the hierarchical mean's holdout error and bias by family, store, date and promotion."""
-    scored = holdout_forecasts(Dataset(spark, data_dir).history, {"forecast": HIERARCHY}, holdout_start)
-    return error_breakdown(scored, "forecast")
+    return error_breakdown(_scored_holdout(Dataset(spark, data_dir), holdout_start), "forecast")
 
 
 def worst_series_by_family(spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START) -> DataFrame:
     """List per family the five stores that add most to the hierarchical mean's holdout error."""
-    scored = holdout_forecasts(Dataset(spark, data_dir).history, {"forecast": HIERARCHY}, holdout_start)
-    return worst_series(scored, "forecast")
+    return worst_series(_scored_holdout(Dataset(spark, data_dir), holdout_start), "forecast")
 
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START) -> DataFrame:
@@ -76,3 +74,8 @@ def lag_versus_mean_by_day(spark: SparkSession, data_dir: str, holdout_start: da
     scorers = {"fixed_lags": FIXED_SCORER, "learned_lags": LogLinearScorer.fit(earlier).stored()}
     means = score_models(holdout_forecasts(history, MEAN_MODELS, holdout_start), list(MEAN_MODELS), by=["date"])
     return means.unionByName(recursive_scores(history, scorers, holdout_start))
+
+
+def _scored_holdout(data: Dataset, holdout_start: date) -> DataFrame:
+    earlier, later = data.split_history(holdout_start)
+    return mean_forecasts(earlier, later.dropna(subset="sales"), {"forecast": HIERARCHY})

@@ -7,18 +7,21 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.holdout import HoldoutAndRefit, score_models
-from shelfcast.operators.joins import union_all
 from shelfcast.operators.mean_models import MEAN_MODELS
-from shelfcast.operators.runs import merge_scores, score_agreement, with_both_scores, with_run_stamp
+from shelfcast.operators.runs import merge_scores, score_agreement, with_both_scores, with_new_scores, with_run_stamp
 from shelfcast.operators.submissions import FILE, SubmissionCheck, check_and_score, score_submissions
 from shelfcast.operators.updates import latest_updates
 from shelfcast.panel import HOLDOUT_START
 from shelfcast.plans.forecast_jobs import RUN_NAMES, refresh_comparable_runs
-from shelfcast.session import constants, run_concurrently, run_together
-from shelfcast.sources.dataset import Dataset
-from shelfcast.sources.forecast_files import publish_forecast, read_forecasts
+from shelfcast.session import literal_rows, run_concurrently, run_together
+from shelfcast.sources.csv_tables import read_csv
+from shelfcast.sources.dataset import Dataset, with_nulls_for_nan
+from shelfcast.sources.forecast_export import HEADER, ForecastExport
+from shelfcast.sources.forecast_files import publish_forecast
 from shelfcast.sources.location import Location
+from shelfcast.sources.logged_files import EXPORTS, find_logged_files, read_logged_files
 from shelfcast.sources.run_log import RunLog
+from shelfcast.sources.schemas import SCHEMAS
 from shelfcast.sources.scratch import materialize, output_folder
 from shelfcast.sources.stored_table import StoredTable
 
@@ -54,8 +57,8 @@ def leaderboard_score_merge(spark: SparkSession, data_dir: str, output_dir: str
     logger.info("files without a score are listed in %s", unscored.root)
 
     log = RunLog.open(output, data)
-    merged = with_run_stamp(log.replace(merge_scores(log.read(), files.where("obstacle IS NULL"))))
-    return merged.select("run_stamp", "run_name", "model", "cv_rmsle", "lb_rmsle", FILE, "change")
+    log.revise(lambda runs: merge_scores(runs, files.where("obstacle IS NULL")))
+    return with_run_stamp(log.read()).select("run_stamp", "run_name", "model", "cv_rmsle", "lb_rmsle", FILE, "change")
 
 
 def experiment_results_job(
@@ -65,7 +68,15 @@ def experiment_results_job(
 
     The files are checked and scored as read back, like any submitted one. Returns the two records.
     """
-    data, output, started = Dataset(spark, data_dir), output_folder(spark, output_dir), datetime.now(UTC)
+    data = Dataset(spark, data_dir)
+    return run_mean_models(data, data.updates, output_folder(spark, output_dir), holdout_start)
+
+
+def run_mean_models(
+    data: Dataset, updates: DataFrame, output: Location, holdout_start: date = HOLDOUT_START
+) -> DataFrame:
+    """``experiment_results_job`` with the actuals in ``updates``."""
+    spark, started = output.spark, datetime.now(UTC)
     fits = HoldoutAndRefit.fit(data.history, MEAN_MODELS, holdout_start)
     scores, forecasts = run_together(
         spark,
@@ -81,31 +92,77 @@ def experiment_results_job(
         return record | {"cv_rows": score.scored_rows, "cv_rmsle": score.rmsle, **file.log_details(notes)}
 
     runs = {record[FILE]: record for record in run_concurrently(spark, run, scores)}
-    log, judged = RunLog.open(output, data), _horizon_scores(list(runs), data, output).collect()
+    files = {path: Location(spark, path) for path in runs}
+    log, judged = RunLog.open(output, data), _horizon_scores(files, data, updates).collect()
     records = log.record_all(runs[file[FILE]] | file.asDict() for file in judged)
     refresh_comparable_runs(log, output)
     return records.select("run_name", "model", "cv_rows", "cv_rmsle", *_HORIZON_COLUMNS)
 
 
-def rescore_forecast_files(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Score every logged forecast file of the output folder against the actuals so far, and return its runs.
+def rescore_forecast_files(
+    spark: SparkSession, data_dir: str, output_dir: str, run_time: datetime | None = None
+) -> DataFrame:
+    """Score the output folder's logged forecast files against the actuals so far, and return the updated log.
+
+    Only actuals reported before ``run_time`` count, if one is given. Nothing is fitted, no record is added and no
+    file changed, so this can follow every delivery of actuals, also while other jobs log their runs. Missing and
+    rejected files are listed in ``reports/unscored_logged_files``, and their records keep the scores that they have.
+    """
+    if run_time and run_time.tzinfo is None:
+        raise ValueError("run_time needs a time zone")
+    data, output = Dataset(spark, data_dir), Location(spark, output_dir)
+    log, updates = RunLog(output), data.updates.where(F.col("reported_at") < run_time) if run_time else data.updates
+    logged = materialize(log.read().select(FILE).distinct())
+    files = materialize(logged.join(_horizon_scores(find_logged_files(logged, output), data, updates), FILE, "left"))
+
+    problems = files.dropna(subset=FILE).where("accepted IS NOT true")
+    unscored = problems.selectExpr(FILE, "IF(accepted IS NULL, 'missing', 'rejected') AS problem", "forecast_rows")
+    report = StoredTable(output / "reports/unscored_logged_files")
+    if n_unscored := report.replace(unscored).count():
+        logger.warning("%d logged files are missing or rejected; see %s", n_unscored, report.root)
+
+    log.revise(lambda runs: with_new_scores(runs, files))
+    refresh_comparable_runs(log, output)
+    records = log.read().select("run_name", "model", "cv_rmsle", FILE, "accepted", "lb_rows", "lb_rmsle")
+    return with_nulls_for_nan(records)
+
+
+def forecast_file_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    forecast_file: str | None = None,
+    single_files: bool = False,
+) -> DataFrame:
+    """Export each submitted forecast as CSV in id order, and return its lines as read back.
 
-    Nothing is fitted and no record is added, so this can follow every delivery of actuals.
+    Given the ``forecast_file`` that a forecast job has published, that is exported in their place. The export replaces
+    an earlier one. ``reports/exported_files`` says where each file is and how it compares with the template.
     """
     data, output = Dataset(spark, data_dir), output_folder(spark, output_dir)
-    log, is_own = RunLog(output), F.col(FILE).startswith((output / "forecasts/").path)
-    # One path per logged run is fetched, to name the files to the reader.
-    if paths := [path for (path,) in log.read().where(is_own).select(FILE).distinct().collect()]:
-        scored = log.read().drop(*_HORIZON_COLUMNS).join(_horizon_scores(paths, data, output), FILE)
-        log.replace(union_all([log.read().where(~is_own | F.isnull(FILE)), scored]))
-        refresh_comparable_runs(log, output)
-    return log.read().where(is_own)
-
-
-def _horizon_scores(paths: list[str], data: Dataset, output: Location) -> DataFrame:
-    files = constants(output.spark, F.explode(F.lit(paths)).alias(FILE))
-    submitted = read_forecasts(output / "forecasts", [Location(output.spark, path).name for path in paths])
-    return check_and_score(files, submitted, data.table("submission_template"), latest_updates(data.updates))
+    if forecast_file:
+        published = read_csv(Location(spark, forecast_file), SCHEMAS["submission_template"])
+        forecasts = published.withColumn(FILE, F.lit(forecast_file))
+    else:
+        forecasts = data.table("submitted_forecasts")
+    export = ForecastExport.write(forecasts, output / EXPORTS, single_files)
+
+    lines = export.lines()
+    rows = lines.where("line_no > 1").select(FILE, "line_no", "id", "sales")
+    headers = lines.where("line_no = 1").select(FILE, (F.col("value") == HEADER).alias("has_header"))
+    verdicts = SubmissionCheck.of(rows, data.table("submission_template")).verdicts().join(headers, FILE)
+    located = export.files().select(FILE, F.concat(F.lit(export.parts_folder("").path), "file").alias("parts_folder"))
+    report = StoredTable(output / "reports/exported_files")
+    if n_flawed := report.replace(verdicts.join(located, FILE)).where("NOT (accepted AND has_header)").count():
+        logger.warning("%d exported files do not match the template; see %s", n_flawed, report.root)
+    logger.info("exported to %s", export.commit.folder)
+    return rows
+
+
+def _horizon_scores(files: dict[str, Location], data: Dataset, updates: DataFrame) -> DataFrame:
+    spark = data.folder.spark
+    paths, submitted = literal_rows(spark, zip(files), f"{FILE} string"), materialize(read_logged_files(spark, files))
+    return check_and_score(paths, submitted, data.table("submission_template"), latest_updates(updates))
 
 
 def comparable_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,6 +75,12 @@ EXPERIMENT_RESULTS_JOB = " UNION ALL ".join(
     [_experiment("baseline_mean", "baseline"), _experiment("hier_mean", "hierarchical_mean")]
 )
 
+FORECAST_FILE_EXPORT = """
+SELECT submission_path, 1 + row_number() OVER (PARTITION BY submission_path ORDER BY id, sales NULLS LAST) AS line_no,
+       id, sales
+FROM (SELECT * REPLACE (IF(isnan(sales), NULL, sales) AS sales) FROM submitted_forecasts)
+"""
+
 COMPARABLE_RUNS = f"""
 SELECT run_name, cv_rmsle, lb_rmsle FROM {_RUNS} WHERE cv_rmsle IS NOT NULL AND lb_rmsle IS NOT NULL
 """

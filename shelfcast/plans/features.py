@@ -9,7 +9,7 @@ from shelfcast.functions.dates import calendar_parts
 from shelfcast.operators.categories import CATEGORIES, CODE_COLUMNS, CategoryDictionary, encode_categories
 from shelfcast.operators.enrich import OIL_PRICE, fill_gaps, holidays, with_store_attributes
 from shelfcast.operators.features import FEATURES
-from shelfcast.operators.lags import with_lag_features
+from shelfcast.operators.lags import prepared_lags, with_lag_features
 from shelfcast.operators.target_encoding import ENCODINGS, TargetEncodings, target_encode
 from shelfcast.panel import SERIES, TRAINING_START
 from shelfcast.plans.training_data import TrainingData, context_of
@@ -77,7 +77,9 @@ def target_encoding_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every history row its series' sales 1, 7 and 14 rows earlier and the mean of the last seven."""
-    return with_lag_features(Dataset(spark, data_dir).history.drop("onpromotion"))
+    data = Dataset(spark, data_dir)
+    lagged = prepared_lags(data.prepared_history) if data.prepared_history else with_lag_features(data.history)
+    return lagged.drop("onpromotion")
 
 
 def training_set(

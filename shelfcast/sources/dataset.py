@@ -1,12 +1,18 @@
 """The input folder of a job."""
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.functions.values import nan_to_null
+from shelfcast.sources.commits import latest_commit
+from shelfcast.sources.counted_writes import Counts
 from shelfcast.sources.csv_tables import read_csv
 from shelfcast.sources.location import Location
+from shelfcast.sources.prepared_history import PreparedHistory
+from shelfcast.sources.run_log import RunLog
 from shelfcast.sources.schemas import EXPORT_FILES, SCHEMAS, ddl
 from shelfcast.sources.stored_table import StoredTable
 
@@ -15,7 +21,7 @@ class Dataset:
     """Lazy, typed scans of the tables in one folder. A job needs only the tables that it uses.
 
     A table is looked for as ``<name>.parquet``, as ``<name>.csv``, under its file name in a raw export,
-    and last as the stored table ``<name>`` that the load job writes.
+    and last as the stored table ``<name>`` that a job has written.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -32,7 +38,14 @@ class Dataset:
             return source.spark.read.schema(ddl(name)).parquet(source.path)
         if source.path.endswith(".csv"):
             return read_csv(source, SCHEMAS[name])
-        return StoredTable(source).read().select(*SCHEMAS[name])
+        return self.stored(name)
+
+    def stored(self, name: str) -> DataFrame:
+        """The table as a job has written it into the folder, whatever files lie beside it."""
+        if name == "daily_sales":
+            return PreparedHistory.load(self.folder / name).read()
+        table = RunLog(self.folder) if name == "run_log" else StoredTable(self.folder / name)
+        return table.read().select(*SCHEMAS[name])
 
     def table(self, name: str) -> DataFrame:
         """The table with null for every missing number, as the operators expect it."""
@@ -42,6 +55,22 @@ class Dataset:
         """Text that changes with the files of these tables, to tell a restart from a run on new data."""
         return "; ".join(self._require(name).signature() for name in names)
 
+    def recorded_counts(self, name: str) -> Counts:
+        """The rows and nulls of a loaded table, as its load counted them. Reads no data."""
+        return latest_commit(self.folder / name).counts()
+
+    def split_history(self, start: date) -> tuple[DataFrame, DataFrame]:
+        """The history before ``start`` and from that day on. Of a prepared one, each side opens only its months."""
+        if self.prepared_history:
+            return tuple(map(with_nulls_for_nan, self.prepared_history.split(start)))
+        return self.history.where(F.col("date") < start), self.history.where(F.col("date") >= start)
+
+    @cached_property
+    def prepared_history(self) -> PreparedHistory | None:
+        """The history with its layout, if the folder holds it as a load has stored it."""
+        source = self._require("daily_sales")
+        return PreparedHistory.load(source) if source.name == "daily_sales" else None
+
     @cached_property
     def history(self) -> DataFrame:
         """What each store sold of each family per day."""

@@ -1,44 +1,121 @@
-"""The stored log of runs and their scores."""
+"""The stored log of runs and their scores, to which any number of jobs can write at once.
 
-from collections.abc import Iterable
+Every write is an *entry*: a folder with a name of its own, which appears whole by one rename. No entry is ever
+changed, and no writer waits for another. Changing a record means writing its next revision, so it can't lose
+records that others add meanwhile. Reading takes each record's last revision.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Iterable
 from datetime import datetime
 from functools import partial, reduce
-from typing import Any
+from typing import TYPE_CHECKING, Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.session import constants
-from shelfcast.sources.dataset import Dataset
+from shelfcast.sources.counted_writes import write_counted
 from shelfcast.sources.location import Location
 from shelfcast.sources.schemas import SCHEMAS
-from shelfcast.sources.stored_table import StoredTable
+
+if TYPE_CHECKING:
+    from shelfcast.sources.dataset import Dataset
+
+_ENTRY, _RECORD, _REVISION = "entry", "_record", "_revision"
+_STANDARD = SCHEMAS["run_log"]
+_stacked = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
 
 
-class RunLog(StoredTable):
+class RunLog:
     """The table ``run_log`` in an output folder, which jobs that read the log accept as their input."""
 
     def __init__(self, output: Location):
-        super().__init__(output / "run_log")
+        self.root = output / "run_log"
 
     @classmethod
-    def open(cls, output: Location, data: Dataset) -> "RunLog":
-        """The log in ``output``. A new one starts with the records in the input folder, if it has any."""
+    def open(cls, output: Location, data: Dataset) -> RunLog:
+        """The log in ``output``. A new one starts with the records in the input folder, if it has any.
+
+        Those are known by their content, so they count once even if two jobs start the log together.
+        """
         log = cls(output)
         if not log.exists():
-            log.replace(data.raw("run_log") if data.has("run_log") else log._one_row({}).limit(0))
+            earlier = data.raw("run_log") if data.has("run_log") else log._one_row({}).limit(0)
+            log._add_entry(_known_by_content(earlier))
         return log
 
+    def exists(self) -> bool:
+        return bool(self._entry_paths())
+
+    def read(self) -> DataFrame:
+        """The records as they are now. Later writes don't change what the result returns."""
+        return self._records().drop(_RECORD, _REVISION)
+
     def record(self, timestamp: datetime, run_name: str, model: str, **details: Any) -> None:
         """Append one run. A detail that the log has no column for adds one, null in earlier records."""
         self.record_all([{"timestamp": timestamp, "run_name": run_name, "model": model, **details}])
 
     def record_all(self, runs: Iterable[dict[str, Any]]) -> DataFrame:
         """Append several runs, all or none, and return their records as read back."""
-        return self.add(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(self._one_row, runs)))
+        records = _stacked(self._one_row(run | {_RECORD: uuid.uuid4().hex, _REVISION: 0}) for run in runs)
+        entry = self._add_entry(records)
+        return self.root.spark.read.schema(records.schema).parquet(entry.path).drop(_RECORD, _REVISION)
+
+    def revise(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Store the records that ``change`` alters or adds, all or none. It must pass on the columns that it gets."""
+        current = self._records()
+        revised = change(current)
+        altered = revised.exceptAll(_stacked([revised.limit(0), current]))
+        added = _known_by_content(altered.where(F.isnull(_RECORD)).drop(_RECORD, _REVISION))
+        replaced = altered.where(F.isnotnull(_RECORD)).withColumn(_REVISION, F.col(_REVISION) + 1)
+        self._add_entry(replaced.unionByName(added), if_empty=set(revised.columns) != set(current.columns))
+
+    def _entry_paths(self) -> list[str]:
+        return [(self.root / name).path for name in self.root.child_names() if name.startswith(_ENTRY)]
+
+    def _entries(self) -> DataFrame:
+        """Entries are named one by one. Spark would take two scans of their folder for equal, however it has grown."""
+        if not (paths := self._entry_paths()):
+            raise FileNotFoundError(f"nothing has been stored in {self.root}")
+        return self.root.spark.read.options(mergeSchema=True, basePath=self.root.path).parquet(*paths)
+
+    def _records(self) -> DataFrame:
+        entries, last_first = self._entries(), Window.partitionBy(_RECORD).orderBy(F.desc(_REVISION), _ENTRY)
+        latest = entries.withColumn(_ENTRY, F.row_number().over(last_first)).where(F.col(_ENTRY) == 1)
+        return latest.select(*_STANDARD, *sorted(set(entries.columns) - {*_STANDARD, _ENTRY}))
+
+    def _add_entry(self, records: DataFrame, if_empty: bool = True) -> Location:
+        """Publish ``records``. An entry without any is of use only to start the log or to give it new columns."""
+        self._require_same_types(records)
+        name = f"e{uuid.uuid4().hex}"
+        draft, entry = self.root / f"_draft-{name}", self.root / f"{_ENTRY}={name}"
+        try:
+            counts = write_counted(records.hint("rebalance"), lambda rows: rows.write.parquet(draft.path))
+            if counts.rows or if_empty:
+                draft.move_to(entry)
+        finally:
+            draft.file_system.delete(draft.hadoop_path, True)
+        return entry
+
+    def _require_same_types(self, records: DataFrame) -> None:
+        """A detail with another type than before would make the whole log unreadable."""
+        details = {name: kind for name, kind in records.dtypes if name not in (*_STANDARD, _RECORD, _REVISION)}
+        for name, kind in self._entries().dtypes if details and self.exists() else []:
+            if details.get(name, kind) != kind:
+                raise ValueError(f"{self.root} has the column {name}:{kind}, not {name}:{details[name]}")
 
     def _one_row(self, values: dict[str, Any]) -> DataFrame:
-        known = {name: F.lit(values.get(name)).cast(kind) for name, kind in SCHEMAS["run_log"].items()}
+        known = {name: F.lit(values.get(name)).cast(kind) for name, kind in _STANDARD.items()}
         new = {name: F.lit(value) for name, value in values.items() if name not in known and value is not None}
         new |= {name: value.cast("bigint") for name, value in new.items() if name.endswith("_rows")}
         return constants(self.root.spark, *(value.alias(name) for name, value in (known | new).items()))
+
+
+def _known_by_content(records: DataFrame) -> DataFrame:
+    """Make rows new records, with ids that any writer would give them. Repeated rows stay apart."""
+    digest = F.xxhash64(*records.columns)
+    copy = F.row_number().over(Window.partitionBy(digest).orderBy(*records.columns))
+    return records.withColumns({_RECORD: F.concat_ws("/", digest, copy), _REVISION: F.lit(0)})

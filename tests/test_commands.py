@@ -156,7 +156,7 @@ def test_both_models_are_logged_with_both_scores_and_scored_again_later(spark, t
     write_tables(tmp_path / "in", sales_updates=[(1, august_at(15), 14, august(14), 1, "A", 3, 0)])
     scores = [("baseline_mean", off, 0.0), ("hier_mean", 0.0, math.log(2))]
     rescored = rescore_forecast_files(spark, data_dir, folder.path)
-    assert_same_rows(rescored.select("run_name", "cv_rmsle", "lb_rmsle"), scores)
+    assert_same_rows(rescored.select("run_name", "cv_rmsle", "lb_rmsle"), [*scores, ("hier_mean", 0.7, 0.6)])
     assert RunLog(folder).read().count() == 3
     assert_same_rows(StoredTable(folder / "reports/comparable_runs").read(), [*scores, ("hier_mean", 0.7, 0.6)])
 
