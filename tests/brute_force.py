@@ -32,3 +32,19 @@ def walk_forward(
             past.append(forecast(request, inputs))
             results.append((request.id, *inputs, past[-1]))
     return results
+
+
+def boosted_outputs(rows, settings, l1: float = 0.1, l2: float = 1.0) -> list[float]:
+    """Each row's final output, from the ``label``, ``leaves`` and ``sampled`` of all. Checks the trees' sizes too."""
+    outputs = [math.fsum(row.label for row in rows) / len(rows)] * len(rows)
+    for tree in range(settings.trees):
+        residuals = {row.leaves[tree]: [] for row in rows}
+        for row, output in zip(rows, outputs):
+            if row.sampled[tree]:
+                residuals[row.leaves[tree]].append(row.label - output)
+        assert len(residuals) <= 2**settings.max_depth and min(map(len, residuals.values())) >= settings.min_leaf_rows
+        sums = {leaf: math.fsum(own) for leaf, own in residuals.items()}
+        shrunk = {leaf: total - min(max(total, -l1), l1) for leaf, total in sums.items()}
+        values = {leaf: total / (len(residuals[leaf]) + l2) for leaf, total in shrunk.items()}
+        outputs = [output + settings.learning_rate * values[row.leaves[tree]] for row, output in zip(rows, outputs)]
+    return outputs
