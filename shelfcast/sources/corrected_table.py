@@ -76,7 +76,7 @@ class CorrectedTable:
         """The current rows of the ids in ``wanted``."""
         # With more partitions than there are buckets, it would be the originals that Spark shuffles.
         ids = wanted.select("id").distinct().repartition(_ORIGINALS.n_buckets(latest_commit(self.root)), "id")
-        return _overlaid(*(rows.join(ids, "id", "left_semi") for rows in self.both(near=wanted)))
+        return _overlaid(*self.both(near=wanted)).join(ids, "id", "left_semi")
 
 
 def _overlaid(originals: DataFrame, corrections: DataFrame) -> DataFrame:
