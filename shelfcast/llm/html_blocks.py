@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from enum import Enum
 from functools import lru_cache
 from html import unescape
 
@@ -35,11 +36,21 @@ FURNITURE_WORDS = frozenset(
     "widget".split()
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
+COMMENT_WORDS = frozenset("comment commentlist comments disqus replies".split())
+# Furniture words that name a topic or any box just as often, and words that say only where or how a thing is laid out.
+AMBIGUOUS_WORDS = frozenset("search social widget".split())
+LAYOUT_WORDS = frozenset(
+    "area articles bar block body bottom box button buttons container form global icons inline inner item items left "
+    "link links list outer page panel posts primary reader right secondary section side site slot text thread top "
+    "unit user wrap wrapper".split()
+)
 
 _ATTRIBUTES = r"""((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)(?:>|\Z)"""
 _MARKUP = re.compile(
     r"<(?:!--(?:-?>|.*?(?:-->|\Z))"
-    r"|(script|style|title|textarea|noscript|iframe)(?![^\s/>]).*?(?:</\1(?![^\s/>])[^>]*>?|\Z)"
+    r"|(script|style|title|textarea|noscript|iframe)(?![^\s/>])"
+    # XHTML closes these in their start tag, which holds unless their end tag comes next.
+    r"(?:[^<>]*+(?<=/)>(?![^<]*+</\1)|.*?(?:</\1(?![^\s/>])[^>]*>?|\Z))"
     rf"|(/?)([a-z][^\s/>]*+){_ATTRIBUTES}"
     r"|[!?/][^>]*>?)",
     re.ASCII | re.DOTALL | re.IGNORECASE,
@@ -52,6 +63,12 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
+class Naming(Enum):
+    """Whether names suggest furniture: not at all, perhaps (``binary-search``), or beyond doubt (``ad-slot``)."""
+
+    NEUTRAL, DOUBTFUL, FURNITURE = range(3)
+
+
 @dataclass(frozen=True)
 class Kind:
     """What a start tag says about its element. ``step`` is the tag and its names, with numbers generalised."""
@@ -60,9 +77,11 @@ class Kind:
     names: str
     step: str
     is_never_content: bool
-    looks_like_furniture: bool
+    naming: Naming
+    looks_like_comments: bool
     looks_like_header: bool
     looks_like_content: bool
+    links_away: bool
 
 
 @dataclass(slots=True, eq=False)
@@ -73,7 +92,6 @@ class Element:
     parent: "Element | None"
     enclosing: "Element | None"
     depth: int
-    is_furniture: bool = False
 
     @property
     def block(self) -> "Element":
@@ -83,11 +101,12 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
-    """A stretch of text between block boundaries, and how many of its characters are in links."""
+    """A stretch of text between block boundaries, how much of it is in links, and if any of those names a host."""
 
     element: Element
     text: str
     link_chars: int
+    links_away: bool
 
 
 @dataclass
@@ -99,7 +118,7 @@ class Page:
 
 
 def read_html(html: str) -> Page:
-    """Decode references, drop scripts, styles and comments, and make each block's white space single blanks."""
+    """Decode references, drop what is hidden or never content, and make each block's white space single blanks."""
     reader, position = _Reader(), 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > position:
@@ -120,19 +139,46 @@ def _kind(tag: str, attributes: str) -> Kind:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(sorted(values.get("class", "").split())) or values.get("id", "").strip()
     described = _QUALIFIER.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")))
-    words = {word.lower() for word in _NAME_WORD.findall(described)}
+    each_name = [] if tag in HEADINGS else [_words_of(name) for name in described.split()]
+    words = set().union(*each_name)
+
+    def means_only(meaning: frozenset[str] | set[str], besides: frozenset[str]) -> bool:
+        """Whether a name has such a word, and otherwise only those ``besides`` and short prefixes."""
+        return any(name & meaning and all(len(word) < 3 for word in name - meaning - besides) for name in each_name)
+
+    known = FURNITURE_WORDS | CONTENT_WORDS | LAYOUT_WORDS
+    is_comments = means_only(COMMENT_WORDS, known)
+    # A section's id is mostly made from its heading, whatever that is about.
+    is_anchor = tag == "section" and not values.keys() & {"class", "role"}
+    if tag == "form" or is_comments or means_only(FURNITURE_WORDS - AMBIGUOUS_WORDS, known) and not is_anchor:
+        naming = Naming.FURNITURE
+    elif words & FURNITURE_WORDS and tag not in ("article", "main") and not means_only(CONTENT_WORDS, LAYOUT_WORDS):
+        naming = Naming.DOUBTFUL
+    else:
+        naming = Naming.NEUTRAL
     is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     return Kind(
         tag,
         names,
         step=".".join([tag, *re.sub(r"\d+", "#", names.replace(">", "")).split()]),
         is_never_content=tag in NEVER_CONTENT or is_hidden,
-        looks_like_furniture=tag == "form" or (tag not in HEADINGS and not words.isdisjoint(FURNITURE_WORDS)),
-        looks_like_header=tag == "header" or (tag not in HEADINGS and "header" in words),
-        looks_like_content=tag in ("article", "main") or not words.isdisjoint(CONTENT_WORDS),
+        naming=naming,
+        looks_like_comments=is_comments,
+        looks_like_header=tag == "header" or means_only({"header"}, known),
+        looks_like_content=tag in ("article", "main") or bool(words & CONTENT_WORDS) and naming is not Naming.FURNITURE,
+        links_away=tag == "a" and "//" in values.get("href", ""),
     )
 
 
+def has_furniture_word(text: str) -> bool:
+    """Whether a heading such as "Related posts" announces furniture."""
+    return not _words_of(text).isdisjoint(FURNITURE_WORDS - AMBIGUOUS_WORDS)
+
+
+def _words_of(name: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(name)}
+
+
 _cached_kind = lru_cache(1 << 14)(_kind)
 
 
@@ -143,10 +189,10 @@ class _Reader:
         self._current = Element(_cached_kind("body", ""), None, None, 0)
         self.page = Page([self._current])
         self._open_tags: Counter[str] = Counter()
-        # The outermost open inline element whose text is no content, such as a button.
+        # The outermost open element whose text is never content, such as a button or a hidden box.
         self._muted: Element | None = None
         self._pieces: list[str] = []
-        self._link_chars = 0
+        self._link_chars, self._links_away = 0, False
 
     def add_text(self, text: str) -> None:
         if self._muted is None:
@@ -157,8 +203,9 @@ class _Reader:
     def end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).lstrip("﻿").split()):
-                self.page.blocks.append(Block(self._current.block, text, min(self._link_chars, len(text))))
-            self._pieces, self._link_chars = [], 0
+                link_chars = min(self._link_chars, len(text))
+                self.page.blocks.append(Block(self._current.block, text, link_chars, self._links_away))
+            self._pieces, self._link_chars, self._links_away = [], 0, False
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS:
@@ -176,8 +223,9 @@ class _Reader:
         self._open_tags[tag] += 1
         if tag in BLOCKS:
             self.page.elements.append(self._current)
-        elif self._muted is None and (kind.is_never_content or kind.looks_like_furniture):
-            self._muted = self._current
+        if self._muted is None:
+            self._links_away |= kind.links_away
+            self._muted = self._current if kind.is_never_content else None
 
     def close(self, tag: str) -> None:
         if tag in BLOCKS or tag == "br":

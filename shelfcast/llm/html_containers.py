@@ -1,11 +1,17 @@
-"""Which container of one page holds its article, and what text that container has."""
+"""Which container of one page holds its article, and what text that container has.
+
+A class or id never takes a container out of the vote; a suspicious one lowers its score. Inside the chosen
+container, an element is left out if its name can mean nothing but furniture, or if it is a menu. One that is merely
+doubtful stays, unless it is full of links too, or the host shows the same text beside other articles.
+"""
 
 import hashlib
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Container, Iterable, Iterator
 from itertools import takewhile
+from typing import NamedTuple
 
-from shelfcast.llm.html_blocks import CONTAINERS, HEADINGS, Block, Element, read_html
+from shelfcast.llm.html_blocks import CONTAINERS, HEADINGS, Block, Element, Naming, has_furniture_word, read_html
 
 PATH_SEPARATOR = ">"
 # Text counts less with each container between it and the one being scored, so the tightest one wins.
@@ -13,25 +19,42 @@ NESTING_DECAY = 0.55
 # A container's own paragraphs count this much more if it is named like an article, and if it holds a title.
 CONTENT_BONUS = 0.5
 TITLE_BONUS = 1.0
-# A list or container with at least this share of its characters in links is a menu.
+# What is left of the weight of text inside an element with such a name.
+NAME_PENALTIES = {Naming.NEUTRAL: 1.0, Naming.DOUBTFUL: 0.4, Naming.FURNITURE: 0.05}
+# A list or container with at least this share of its characters in links is a list of links.
 MENU_LINK_SHARE = 0.75
+# With a doubtful name, this share is enough to give an element away.
+DOUBTFUL_LINK_SHARE = 0.4
+# Entries of at least this many characters on average are titles or citations, not the labels of a menu.
+CITATION_CHARS = 25
 _MENU_TAGS = CONTAINERS - {"td"} | {"ul", "ol", "dl", "table"}
 
 
+class Line(NamedTuple):
+    """A block of an article. If it lies in a doubtful element, ``doubt`` is the digest of all text in that."""
+
+    text: str
+    doubt: bytes | None
+
+
 class ScoredPage:
-    """A page whose furniture (menus, adverts, comments and the like) is marked and whose containers are scored."""
+    """A page whose containers are scored, and whose furniture (menus, adverts, comments and the like) is known."""
 
     def __init__(self, html: str):
         page = read_html(html)
         self._elements, self._blocks = page.elements, page.blocks
-        self._mark_furniture()
-        self._blocks = [block for block in self._blocks if not block.element.is_furniture]
         self._container: dict[Element, Element] = {}
         for element in self._elements:
             self._container[element] = element if element.kind.tag in CONTAINERS else self._container[element.enclosing]
+        self._titled = {self._container[block.element] for block in self._blocks if block.element.kind.tag == "h1"}
+        self._headings = self._subtree_sums((at.element, len(at.text)) for at in self._blocks if _is_heading(at))
+        self._standing: dict[Element, Naming] = {}
+        self._weights: dict[Element, float] = {}
+        self._judge_elements()
         self._own_prose: Counter[Element] = Counter()
         for block in self._blocks:
-            self._own_prose[self._container[block.element]] += len(block.text) - 0.9 * block.link_chars
+            if weight := self._weights[block.element]:
+                self._own_prose[self._container[block.element]] += weight * (len(block.text) - 0.9 * block.link_chars)
         self._scores = self._score_containers()
 
     def _subtree_sums(self, own: Iterable[tuple[Element, float]], decay: float = 1) -> Counter[Element]:
@@ -43,39 +66,89 @@ class ScoredPage:
                 sums[element.enclosing] += sums[element] * (decay if element.kind.tag in CONTAINERS else 1)
         return sums
 
-    def _mark_furniture(self) -> None:
-        body, *inner = self._elements
-        for element in inner:
-            element.is_furniture = element.kind.is_never_content or element.enclosing.is_furniture
-        blocks = [block for block in self._blocks if not block.element.is_furniture]
+    def _judge_elements(self) -> None:
+        """Settle each element's standing as part of an article, and the weight of its text in the scores."""
+        (body, *inner), blocks = self._elements, self._blocks
         chars = self._subtree_sums((block.element, len(block.text)) for block in blocks)
         links = self._subtree_sums((block.element, block.link_chars) for block in blocks if _counts_as_link(block))
         landmarks = self._subtree_sums((element, 1) for element in inner if element.kind.tag in ("h1", "main"))
-        in_content = set()
+        headings, spans = self._headings, self._block_spans()
+        self._standing[body], self._weights[body] = Naming.NEUTRAL, 1.0
+        content: dict[Element, Element | None] = {body: None}
         for element in inner:
-            kind, size = element.kind, chars.get(element, 0)
-            if element.enclosing.kind.looks_like_content or element.enclosing in in_content:
-                in_content.add(element)
-            # A header inside an article holds its title, and a wrapper around the whole page may have any name.
-            is_suspect = kind.looks_like_furniture or kind.looks_like_header and element not in in_content
-            wraps_page = element in landmarks and 2 * size > chars[body] and not kind.looks_like_header
-            is_menu = kind.tag in _MENU_TAGS and links.get(element, 0) >= MENU_LINK_SHARE * size > 0
-            element.is_furniture |= element.enclosing.is_furniture or (is_suspect or is_menu) and not wraps_page
+            kind, size, above = element.kind, chars[element], element.enclosing
+            around = content[element] = above if above.kind.looks_like_content else content[above]
+            # A header inside an article holds its title.
+            naming = Naming.FURNITURE if kind.looks_like_header and not around else kind.naming
+            is_link_list = kind.tag in _MENU_TAGS and links[element] >= MENU_LINK_SHARE * size > 0
+            # A wrapper around the whole page, or around all the prose of an article, may have any name.
+            if element in landmarks and 2 * size > chars[body] and not kind.looks_like_header:
+                naming, is_link_list = Naming.NEUTRAL, False
+            elif around and not kind.looks_like_comments and not is_link_list:
+                if 0 < size - headings[element] == chars[around] - headings[around]:
+                    naming = Naming.NEUTRAL
+            self._weights[element] = 0.0 if is_link_list else self._weights[above] * NAME_PENALTIES[naming]
+            if naming is Naming.DOUBTFUL and links[element] >= DOUBTFUL_LINK_SHARE * size:
+                naming = Naming.FURNITURE
+            elif naming is Naming.NEUTRAL and is_link_list and self._weights[above]:
+                is_cited = self._lists_sources(element, spans[element], size, around)
+                naming = Naming.DOUBTFUL if is_cited else Naming.FURNITURE
+            self._standing[element] = naming
+
+    def _block_spans(self) -> dict[Element, range]:
+        """The numbers of the blocks inside each element that has any."""
+        spans: dict[Element, range] = {}
+
+        def widen(element: Element, span: range) -> None:
+            known = spans.get(element, span)
+            spans[element] = range(min(known.start, span.start), max(known.stop, span.stop))
+
+        for number, block in enumerate(self._blocks):
+            widen(block.element, range(number, number + 1))
+        for element in self._elements[:0:-1]:
+            if element in spans:
+                widen(element.enclosing, spans[element])
+        return spans
+
+    def _lists_sources(self, element: Element, span: range, size: int, around: Element | None) -> bool:
+        """Whether a list of links reads like part of a text: it is introduced, or an article cites or leaves by it."""
+        nearby = self._blocks[max(span.start - 1, 0) : span.start + 1]
+        if introductions := [block for block in nearby if _introduces(block)]:
+            is_in_text = around or element.enclosing.depth and self._container[element.enclosing] in self._titled
+            return bool(is_in_text) and not has_furniture_word(introductions[-1].text[-CITATION_CHARS:])
+        return bool(around) and (size >= CITATION_CHARS * len(span) or self._blocks[span[-1]].links_away)
 
     def _score_containers(self) -> dict[Element, float]:
         sums = self._subtree_sums(self._own_prose.items(), NESTING_DECAY)
-        titled = {self._container[block.element] for block in self._blocks if block.element.kind.tag == "h1"}
 
         def bonus(element: Element) -> float:
-            return CONTENT_BONUS * element.kind.looks_like_content + TITLE_BONUS * (element in titled)
+            return CONTENT_BONUS * element.kind.looks_like_content + TITLE_BONUS * (element in self._titled)
 
         with_text = (element for element in self._elements if element.kind.tag in CONTAINERS and element in sums)
         return {element: sums[element] + bonus(element) * self._own_prose[element] for element in with_text}
 
     def best_container(self) -> Element | None:
-        """The highest scoring container, the first of equals, or the ``article`` element that it is part of."""
-        best = max(self._scores, key=self._scores.get, default=None)
-        return next((element for element in _lineage(best) if element.kind.tag == "article"), best)
+        """The highest scoring container, the first of equals, or the article or run of sections that it is part of.
+
+        By itself a page never takes reader comments for its article, nor other furniture that has no heading.
+        """
+        unfit = set()
+        for element, standing in self._standing.items():
+            kind = element.kind
+            could_be_article = element in self._headings and not (kind.looks_like_comments or kind.looks_like_header)
+            if element.enclosing in unfit or standing is Naming.FURNITURE and not could_be_article:
+                unfit.add(element)
+        best = max((element for element in self._scores if element not in unfit), key=self._scores.get, default=None)
+        if article := next((element for element in _lineage(best) if element.kind.tag == "article"), None):
+            return article
+        sections = Counter(element.enclosing for element in self._scores if element.kind.tag == "section")
+        while best and best.kind.tag == "section" and sections[best.enclosing] > 1 and best.enclosing.depth:
+            best = self._container[best.enclosing]
+        return best
+
+    def declares_itself(self, container: Element) -> bool:
+        """Whether the markup says that this container is the article, by its name or by a title."""
+        return container.kind.looks_like_content or container in self._titled
 
     def path_digests(self) -> list[bytes]:
         """The MD5 of each path on which the page has text. Spelled out, the paths of a deep page would be quadratic."""
@@ -86,14 +159,18 @@ class ScoredPage:
             hashes[element].update((PATH_SEPARATOR + element.kind.step).encode())
         return sorted({hashes[container].digest() for container in self._scores})
 
-    def article_at(self, path: str) -> str:
+    def article_at(self, path: str, boilerplate: Container[bytes] = ()) -> str:
+        """The text of ``lines_at``, without the doubtful elements whose digests are known as ``boilerplate``."""
+        return "\n".join(line.text for line in self.lines_at(path) if line.doubt not in boilerplate)
+
+    def lines_at(self, path: str) -> list[Line]:
         """The article on a generalised path, with a line per block; empty if the page has no text there.
 
         It is the best container on the path, any others there that continue it, and the title above them.
         """
         found = self._containers_at(path)
         if not found:
-            return ""
+            return []
         best = max(found, key=self._scores.get)
         title, holder = self._title_above(best)
 
@@ -103,8 +180,15 @@ class ScoredPage:
             return other.enclosing is best.enclosing is holder and 2 * self._own_prose[other] > self._scores[other]
 
         inside = self._within([element for element in found if element is best or continues(element)])
-        inside.update(element for element, container in self._container.items() if container is holder)
-        return "\n".join(block.text for block in self._blocks if block.element in inside or block is title)
+        if holder:
+            inside |= {at: doubt for at, doubt in self._within([holder]).items() if self._container[at] is holder}
+        blocks = [block for block in self._blocks if block.element in inside or block is title]
+        doubted = defaultdict(list)
+        for block in blocks:
+            if doubt := inside.get(block.element):
+                doubted[doubt].append(block.text)
+        digests = {doubt: text_key("\n".join(texts)) for doubt, texts in doubted.items()}
+        return [Line(block.text, digests.get(inside.get(block.element))) for block in blocks]
 
     def _containers_at(self, path: str) -> list[Element]:
         steps, on_path = path.split(PATH_SEPARATOR), {None}
@@ -113,25 +197,28 @@ class ScoredPage:
                 on_path.add(element)
         return [element for element in self._scores if element.depth == len(steps) - 1 and element in on_path]
 
-    def _within(self, containers: list[Element]) -> set[Element]:
-        inside = set(containers)
-        for element in self._elements:
-            if element.enclosing in inside:
-                inside.add(element)
+    def _within(self, containers: list[Element]) -> dict[Element, Element | None]:
+        """The containers and what they hold besides furniture, each with the outermost doubtful element around it."""
+        inside: dict[Element, Element | None] = dict.fromkeys(containers)
+        for element, standing in self._standing.items():
+            if element.enclosing in inside and standing is not Naming.FURNITURE:
+                inside[element] = inside[element.enclosing] or (element if standing is Naming.DOUBTFUL else None)
         return inside
 
     def _title_above(self, container: Element) -> tuple[Block | None, Element | None]:
         """The title of a container that has none itself, and the container that holds both, unless that is the body."""
-        inside = self._within([container])
+        inside, ancestors = self._within([container]), set(_lineage(container))
         own = [block for block in self._blocks if block.element in inside]
-        earlier = takewhile(lambda block: block is not own[0], self._blocks)
-        titles = [block for block in earlier if block.element.kind.tag == "h1"]
-        if not titles or any(block.element.kind.tag == "h1" for block in own):
+        if not own or any(block.element.kind.tag == "h1" for block in own):
+            return None, None
+        earlier, reachable = takewhile(lambda block: block is not own[0], self._blocks), self._within(list(ancestors))
+        titles = [block for block in earlier if block.element.kind.tag == "h1" and block.element in reachable]
+        if not titles:
             return None, None
-        ancestors, wrapper = set(_lineage(container)), self._container[titles[-1].element]
+        wrapper = self._container[titles[-1].element]
         holder = next(element for element in _lineage(wrapper) if element in ancestors)
         # A title in a box of its own, above a text that starts with a heading, is more likely the site's name.
-        is_site_name = not holder.depth or holder is not wrapper and own[0].element.kind.tag in HEADINGS
+        is_site_name = not holder.depth or holder is not wrapper and _is_heading(own[0])
         return (None, None) if is_site_name else (titles[-1], holder)
 
 
@@ -140,12 +227,25 @@ def path_to(element: Element) -> str:
     return PATH_SEPARATOR.join(reversed([each.kind.step for each in _lineage(element)]))
 
 
+def text_key(text: str) -> bytes:
+    """A digest by which pages recognise the same text."""
+    return hashlib.md5(text.encode(), usedforsecurity=False).digest()
+
+
 def _lineage(element: Element | None) -> Iterator[Element]:
     while element is not None:
         yield element
         element = element.enclosing
 
 
+def _is_heading(block: Block) -> bool:
+    return block.element.kind.tag in HEADINGS
+
+
+def _introduces(block: Block) -> bool:
+    return not block.link_chars and block.element.kind.tag != "h1" and (_is_heading(block) or block.text.endswith(":"))
+
+
 def _counts_as_link(block: Block) -> bool:
     """A title often links to its own page, which makes it no menu."""
     return block.link_chars > 0 and block.element.kind.tag != "h1"

@@ -1,8 +1,8 @@
 """Extracting the article of each page, guided by the other pages of its host.
 
-On its own, a page can mistake a long comment for its article. Pages of one host share a template, though, so
-each votes for the generalised path of its best container, and is then read again along that of its own paths
-which has the most votes. A host may have any number of templates.
+On its own, a page can mistake a long comment for its article. Pages of one host share a template, though, so each
+votes for the generalised path of its best container, and is then read again along the path that wins. Two paths are
+compared only on the pages that have both, so a host may have any number of templates, and they may overlap.
 """
 
 import pyarrow as pa
@@ -11,16 +11,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.llm.documents import utf8
-from shelfcast.llm.html_containers import ScoredPage, path_to
+from shelfcast.llm.html_containers import ScoredPage, path_to, text_key
 from shelfcast.llm.tasks import Batches, chunks, derive_columns, map_batches
 from shelfcast.llm.url_rules import url_parts
 from shelfcast.sources.scratch import materialize
 
 MIN_VOTES = 2
+# Among the pages that have both, a path needs this many times the votes of a page's own to overrule it.
+OVERRULING_RATIO = 2
+# A doubtful element is boilerplate once its host shows the same text under this many different first lines.
+MIN_STORIES = 3
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
-    """Each ``host`` and ``path`` on which at least ``MIN_VOTES`` pages agree, with its ``votes``."""
+    """How many ``votes`` each ``host`` and ``path`` got among the pages that also have text on a ``rival`` path.
+
+    The rival is given by its MD5, and is the path itself for the total. Counts below ``MIN_VOTES`` are left out.
+    """
     return _tallies(_ballots(pages))
 
 
@@ -28,25 +35,27 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     """``page_id``, ``url``, the article's ``text``, the ``content_path`` that it lay on, and ``by_consensus``.
 
     The text leaves out menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
-    comments. It has one line per block; ``<br>`` ends a block. Of its host's paths on which it has text, a page
-    takes that with the most votes, the first of equals in text order, and failing that its own best container.
+    comments. It has one line per block; ``<br>`` ends a block. A page takes the path that overrules its own by the
+    most votes, and failing that its own. If no other page shares that, and nothing in the markup declares it the
+    article, it takes the one of its paths with the most votes. Of equals it takes the first in text order.
     ``paths`` may be the ``host_paths`` of an earlier crawl; by default they are voted on now.
 
     Every row gets its own result and its own vote, whether its id is null or repeated. Null or empty HTML has
-    an empty text, and a page without a host decides alone.
+    an empty text, very long HTML is read whole, and a page without a host decides alone. No pages give no rows.
     """
 
     def extract(batches: Batches) -> Batches:
         for chunk in chunks(batches, "html"):
-            found = map(_article, *(chunk[name].to_pylist() for name in ("html", "chosen", "agrees")))
+            found = map(_article, *(chunk[name].to_pylist() for name in ("html", "chosen", "agrees", "boilerplate")))
             text, path, by_consensus = zip(*found)
             added = [pa.array(text), pa.array(path, pa.string()), pa.array(by_consensus)]
             yield pa.record_batch([chunk["page_id"], chunk["url"], *added], schema.names)
 
     ballots = materialize(_ballots(pages))
     # Once stored, tables have a real size. Spark broadcasts them if they are small, and then no HTML is shuffled.
-    dissent = materialize(_dissent(ballots, materialize(_tallies(ballots)) if paths is None else paths))
-    guided = _with_host(pages).withColumn("page", _page_digest()).join(dissent, ["host", "page"], "left")
+    dissent = _dissent(ballots, materialize(_tallies(ballots)) if paths is None else paths)
+    guidance = materialize(dissent.join(_boilerplate(ballots), ["host", "page"], "full"))
+    guided = _with_host(pages).withColumn("page", _page_digest()).join(guidance, ["host", "page"], "left")
     guided = guided.withColumn("agrees", F.coalesce("agrees", F.col("host") != "", F.lit(False)))
     article = StructType.fromDDL("text string, content_path string, by_consensus boolean")
     schema = StructType([*guided.select("page_id", "url").schema, *article])
@@ -64,37 +73,68 @@ def _page_digest() -> Column:
 
 
 def _ballots(pages: DataFrame) -> DataFrame:
-    """Each ``page`` with a ``host``: the ``path`` that it votes for, and the digests of all its ``candidates``."""
+    """Each ``page`` with a ``host``: the ``path`` that it votes for, and the digests of all its ``candidates``.
+
+    ``story`` stands for the first line of the article there, and ``doubts`` for the doubtful elements in it.
+    """
 
-    def ballot(html: pa.Scalar) -> tuple[str | None, list[bytes]]:
+    def ballot(html: pa.Scalar) -> tuple:
         page = ScoredPage(html.as_py().decode())
-        best = page.best_container()
-        return best and path_to(best), page.path_digests()
+        if (best := page.best_container()) is None:
+            return None, page.path_digests(), False, None, []
+        lines = page.lines_at(path := path_to(best))
+        story, doubts = text_key(lines[0].text if lines else ""), sorted({line.doubt for line in lines} - {None})
+        return path, page.path_digests(), page.declares_itself(best), story, doubts
 
     voters = _with_host(pages).where("host != ''").select("host", _page_digest().alias("page"), "html")
-    added = "path string, candidates array<binary>"
+    added = "path string, candidates array<binary>, is_declared boolean, story binary, doubts array<binary>"
     return derive_columns(voters, "html", lambda chunk: map(list, zip(*map(ballot, chunk))), added)
 
 
 def _tallies(ballots: DataFrame) -> DataFrame:
-    tallies = ballots.dropna(subset="path").groupBy("host", "path").agg(F.count("*").alias("votes"))
+    contests = ballots.dropna(subset="path").select("host", "path", F.explode("candidates").alias("rival"))
+    tallies = contests.groupBy("host", "path", "rival").agg(F.count("*").alias("votes"))
     return tallies.where(F.col("votes") >= MIN_VOTES)
 
 
 def _dissent(ballots: DataFrame, paths: DataFrame) -> DataFrame:
     """The pages whose vote their host doesn't confirm, with the path ``chosen`` for them instead, if there is one."""
-    rank = F.struct((-F.col("votes")).alias("behind"), "path").alias("rank")
-    agreed = paths.select("host", F.unhex(F.md5("path")).alias("candidate"), rank)
-    options = ballots.select("host", "page", "path", F.explode("candidates").alias("candidate"))
-    ranked = options.join(agreed, ["host", "candidate"], "left")
-    choices = ranked.groupBy("host", "page", "path").agg(F.min("rank")["path"].alias("chosen"))
+    digest = F.unhex(F.md5("path"))
+    duels = paths.select("host", digest, "rival", "votes")
+    totals = paths.where(digest == F.col("rival")).selectExpr("host", "rival AS candidate", "path AS offer", "votes")
+    options = ballots.withColumns({"own": digest, "candidate": F.explode("candidates")})
+    is_own, is_agreed = F.col("candidate") == F.col("own"), F.isnotnull("votes")
+    compared = (
+        options.join(totals, ["host", "candidate"], "left")
+        .where(is_own | is_agreed)
+        .join(duels.toDF("host", "candidate", "own", "wins"), ["host", "candidate", "own"], "left")
+        .join(duels.toDF("host", "own", "candidate", "losses"), ["host", "candidate", "own"], "left")
+    )
+
+    def rank(tier: int, votes: str) -> Column:
+        return F.struct(F.lit(tier).alias("tier"), (-F.col(votes)).alias("behind"), "offer")
+
+    ranks = (
+        F.when(F.col("wins") >= OVERRULING_RATIO * F.coalesce("losses", F.lit(1)), rank(0, "wins"))
+        .when(is_agreed & is_own, rank(1, "votes"))
+        .when(is_agreed & ~F.col("is_declared"), rank(2, "votes"))
+    )
+    choices = compared.groupBy("host", "page", "path").agg(F.min(ranks)["offer"].alias("chosen"))
     return choices.withColumn("agrees", F.col("chosen").eqNullSafe(F.col("path"))).where("NOT agrees").drop("path")
 
 
-def _article(html: bytes, chosen: str | None, agrees: bool) -> tuple[str, str | None, bool]:
-    page = ScoredPage(html.decode())
-    if chosen and (text := page.article_at(chosen)):
+def _boilerplate(ballots: DataFrame) -> DataFrame:
+    """The pages that have doubtful elements which their host repeats, with the digests of those."""
+    doubts = ballots.select("host", "page", "story", F.explode("doubts").alias("doubt"))
+    repeated = doubts.groupBy("host", "doubt").agg(F.count_distinct("story").alias("stories"))
+    found = doubts.join(repeated.where(F.col("stories") >= MIN_STORIES), ["host", "doubt"], "left_semi")
+    return found.groupBy("host", "page").agg(F.collect_set("doubt").alias("boilerplate"))
+
+
+def _article(html: bytes, chosen: str | None, agrees: bool, boilerplate: list | None) -> tuple[str, str | None, bool]:
+    page, repeated = ScoredPage(html.decode()), set(boilerplate or ())
+    if chosen and (text := page.article_at(chosen, repeated)):
         return text, chosen, True
     if (best := page.best_container()) is None:
         return "", None, False
-    return page.article_at(path_to(best)), path_to(best), agrees
+    return page.article_at(path_to(best), repeated), path_to(best), agrees
