@@ -27,15 +27,16 @@ def contamination_in(index: PhraseIndex, benchmark: DataFrame, window: int = WIN
 
     Every document row gets its own result, whether its id is null or repeated. Null and empty texts have no
     words on either side. Repeated items count once, and an item with a null id hits words without being named.
+    Very long texts are searched whole. No documents give no rows, and without items nothing is hit.
     """
     items = PhraseIndex.build(benchmark.select("item_id", "text"), scratch_folder(benchmark.sparkSession, "index"))
-    names = items.texts().withColumnsRenamed({"segment": "query_segment", "number": "query_number"})
+    names = items.texts().selectExpr("segment AS query_segment", "number AS query_number", "entry.item_id")
     matches = index.search(items, window, slop).join(names, ["query_segment", "query_number"])
     found = matches.groupBy("segment", "number").agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"),
     )
-    judged = index.texts().join(found, ["segment", "number"], "left").drop("segment", "number")
+    judged = index.texts().join(found, ["segment", "number"], "left").select("entry.*", "item_ids", "spans")
     judged = judged.withColumns({name: F.coalesce(name, F.array()) for name in ("item_ids", "spans")})
     return judged.withColumns({"n_hit": _words_covered(F.col("spans")), "contaminated": F.size("spans") > 0})
 

@@ -4,11 +4,11 @@ The index is a table with a row per *segment* and term. A segment is a few megab
 are numbered one after the other; the row lists the term's positions among them. No list grows with the corpus,
 however frequent its term. Each text is followed by the term ``END``, whose row also says which texts these are.
 
-The texts to search for are indexed in the same way. Joining both indexes on the term brings each corpus segment
-the lists that it needs, so neither side is collected or has to be small.
+The texts to search for are cut into windows, whose terms are ranked by how many segments have them. Joins on the
+rarest terms, which read no positions, find the segments where a window may occur. Only those get the window, and
+only their lists of its terms are fetched. So neither side is collected or has to be small.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,11 +32,14 @@ from shelfcast.llm.arrays import (
 from shelfcast.llm.documents import utf8
 from shelfcast.llm.tasks import Batches, chunks, map_batches, map_groups
 from shelfcast.sources.location import Location
+from shelfcast.sources.scratch import materialize
 
 END = b""
 GAP = np.dtype("<u4")
 # A task follows up about this many possible matches at a time.
 CANDIDATES_AT_ONCE = 1 << 20
+# A window goes to the segments that have this many of its rarest terms.
+PROBING_TERMS = 3
 MATCH_COLUMNS = ["segment", "number", "query_segment", "query_number", "start", "end"]
 
 
@@ -50,9 +53,10 @@ class PhraseIndex:
     def build(cls, texts: DataFrame, folder: Location) -> "PhraseIndex":
         """Index every word of the column ``text`` in a new folder, without a shuffle. Null has no words.
 
-        The other columns, which should be narrow, are kept with each text. Every row is a text of its own.
+        The other columns, which should be narrow, are kept with each text; one named ``n_words`` gets the number
+        of its words. Every row is a text of its own.
         """
-        rows = texts.withColumn("text", utf8())
+        rows = texts.withColumn("text", utf8()).drop("n_words")
         entry = StructType([*rows.drop("text").schema]).add("n_words", "long")
         schema = StructType.fromDDL("segment long, term binary, gaps binary")
         schema.add("texts", ArrayType(entry.toNullable()))
@@ -63,10 +67,10 @@ class PhraseIndex:
         return self.folder.spark.read.parquet(self.folder.path)
 
     def texts(self) -> DataFrame:
-        """Each text's ``segment``, its ``number`` there, the columns that it came with and ``n_words``."""
+        """Each text's ``segment``, its ``number`` there, and as ``entry`` its other columns and ``n_words``."""
         ends = self._rows().where(F.col("term") == END)
-        entries = ends.select("segment", F.posexplode("texts").alias("number", "text"))
-        return entries.select("segment", F.col("number").cast("long"), "text.*")
+        entries = ends.select("segment", F.posexplode("texts").alias("number", "entry"))
+        return entries.withColumn("number", F.col("number").cast("long"))
 
     def search(self, queries: "PhraseIndex", window: int, slop: int = 0) -> DataFrame:
         """Where any ``window`` consecutive words of a query text occur; a shorter one must occur whole.
@@ -79,12 +83,43 @@ class PhraseIndex:
             raise ValueError("the window must be at least 1, and the slop at least 0")
 
         def search_segment(batches: Batches) -> Batches:
-            yield from _search_segment(pa.concat_batches(list(batches)), window, slop)
-
-        wanted = queries._rows().drop("texts").withColumnsRenamed({"segment": "query_segment", "gaps": "query_gaps"})
-        lists = self._rows().drop("texts").join(wanted, "term")
+            yield from _search_segment(pa.concat_batches(list(batches)), slop)
+
+        visits = materialize(self.visits(queries, window))
+        terms = F.explode(F.array_append("terms", F.lit(END))).alias("term")
+        needed = materialize(visits.select("segment", terms).distinct())
+        # The terms alone may be few enough to broadcast when their segments are not, and then thin out that shuffle.
+        lists = self._rows().join(materialize(needed.select("term").distinct()), "term", "left_semi")
+        lists = lists.join(needed, ["segment", "term"], "left_semi").drop("texts")
         schema = ", ".join(f"{name} long" for name in MATCH_COLUMNS)
-        return map_groups(lists, ["segment", "query_segment"], search_segment, schema)
+        return map_groups(lists.unionByName(visits, allowMissingColumns=True), ["segment"], search_segment, schema)
+
+    def visits(self, queries: "PhraseIndex", window: int) -> DataFrame:
+        """The ``terms`` of each query text's windows, once for each ``segment`` that has their rarest terms."""
+        windows = materialize(queries._windows(window).withColumn("window", F.monotonically_increasing_id()))
+        wanted = queries._rows().select("term")
+        present = materialize(self._rows().select("segment", "term").join(wanted, "term", "left_semi"))
+        ranked = (
+            windows.select("window", F.explode(F.array_distinct("terms")).alias("term"))
+            .join(present.groupBy("term").count(), "term", "left")
+            .groupBy("window")
+            .agg(F.sort_array(F.collect_list(F.struct("count", "term")))["term"].alias("by_rarity"))
+        )
+
+        def with_term(rows: DataFrame, rank: int) -> DataFrame:
+            return rows.withColumn("term", F.coalesce(F.get("by_rarity", rank), F.get("by_rarity", 0)))
+
+        found = with_term(ranked, 0).join(present, "term")
+        for rank in range(1, PROBING_TERMS):
+            found = with_term(found, rank).join(present, ["segment", "term"], "left_semi")
+        return found.join(windows, "window").select("segment", "query_segment", "query_number", "terms")
+
+    def _windows(self, window: int) -> DataFrame:
+        def cut_segment(batches: Batches) -> Batches:
+            yield from _cut_windows(pa.concat_batches(list(batches)), window)
+
+        schema = "query_segment long, query_number long, terms array<binary>"
+        return map_groups(self._rows().drop("texts"), ["segment"], cut_segment, schema)
 
 
 def _index_partition(batches: Batches) -> Batches:
@@ -131,32 +166,43 @@ class Postings:
         return np.searchsorted(self.text_ends, positions)
 
 
-def _search_segment(lists: pa.RecordBatch, window: int, slop: int) -> Batches:
-    end_term = pc.index(lists["term"], END).as_py()
-    corpus, queries = Postings(lists["gaps"], end_term), Postings(lists["query_gaps"], end_term)
-    for query_numbers, phrases in _windows(queries, window):
-        for start, stop in runs_within(corpus.counts[phrases].min(axis=1), CANDIDATES_AT_ONCE):
-            phrase, first, last = find_phrases(corpus, phrases[start:stop], slop)
-            if len(phrase):
-                query, first, last = _join_neighbours(query_numbers[start:stop][phrase], first, last)
-                text = corpus.text_at(first)
-                segment, query_segment = (pa.repeat(lists[name][0], len(text)) for name in ("segment", "query_segment"))
-                span = [first - corpus.text_starts[text], last + 1 - corpus.text_starts[text]]
-                yield pa.record_batch([segment, text, query_segment, query, *span], MATCH_COLUMNS)
-
-
-def _windows(queries: Postings, window: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the distinct windows whose terms the corpus segment all has: their text and their terms."""
-    stream = np.full(queries.text_ends[-1] + 1, -1)
+def _cut_windows(lists: pa.RecordBatch, window: int) -> Batches:
+    """The distinct windows of each text in one segment of query texts."""
+    queries = Postings(lists["gaps"], pc.index(lists["term"], END).as_py())
+    stream = np.empty(len(queries.positions), np.int32)
     stream[queries.positions] = queries.terms
-    absent_before = bounds_of(stream < 0)
     lengths = queries.text_ends - queries.text_starts
     sizes = np.minimum(lengths, window)
-    for size in np.unique(sizes[sizes > 0]):
+    for size in np.unique(sizes[sizes > 0]).tolist():
         starts = ranges(queries.text_starts[sizes == size], lengths[sizes == size] - size + 1)
-        starts = starts[absent_before[starts + size] == absent_before[starts]]
         rows = np.unique(np.column_stack([queries.text_at(starts), stream[starts[:, None] + np.arange(size)]]), axis=0)
-        yield rows[:, 0], rows[:, 1:]
+        for part in np.array_split(rows, rows.size // CANDIDATES_AT_ONCE + 1):
+            bounds = np.arange(len(part) + 1, dtype=np.int32) * size
+            terms = pa.ListArray.from_arrays(bounds, lists["term"].take(part[:, 1:].ravel()))
+            columns = [pa.repeat(lists["segment"][0], len(part)), part[:, 0], terms]
+            yield pa.record_batch(columns, ["query_segment", "query_number", "terms"])
+
+
+def _search_segment(rows: pa.RecordBatch, slop: int) -> Batches:
+    """From one segment's position lists and the windows that visit it: their matches."""
+    lists, windows = rows.filter(rows["term"].is_valid()), rows.filter(rows["term"].is_null())
+    corpus = Postings(lists["gaps"], pc.index(lists["term"], END).as_py())
+    codes = pc.index_in(windows["terms"].flatten(), value_set=lists["term"]).fill_null(-1).to_numpy().astype(np.int64)
+    sizes = windows["terms"].value_lengths().to_numpy()
+    named_by = np.column_stack([windows["query_segment"], windows["query_number"]])
+    query_texts, owner = np.unique(named_by, axis=0, return_inverse=True)
+    for size in np.unique(sizes):
+        phrases = codes[bounds_of(sizes)[:-1][sizes == size, None] + np.arange(size)]
+        is_complete = (phrases >= 0).all(axis=1)
+        phrases, owned_by = phrases[is_complete], owner[sizes == size][is_complete]
+        for start, stop in runs_within(corpus.counts[phrases].min(axis=1), CANDIDATES_AT_ONCE):
+            phrase, first, last = find_phrases(corpus, phrases[start:stop], slop)
+            if len(phrase):
+                query, first, last = _join_neighbours(owned_by[start:stop][phrase], first, last)
+                text = corpus.text_at(first)
+                span = [first - corpus.text_starts[text], last + 1 - corpus.text_starts[text]]
+                segment = pa.repeat(rows["segment"][0], len(text))
+                yield pa.record_batch([segment, text, *query_texts[query].T, *span], MATCH_COLUMNS)
 
 
 def find_phrases(corpus: Postings, phrases: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -65,6 +65,22 @@ def test_every_span_is_a_match_and_every_match_holds_a_span(words, phrase, slop)
     assert all(any(start <= one and other <= end for one, other in found) for start, end in matches)
 
 
+def test_a_segment_gets_only_the_windows_whose_rare_terms_it_has(spark, folder):
+    def passage(topic: int) -> str:
+        return f"the a{topic} of the b{topic} and the c{topic} in the end"
+
+    # Four segments, of which the last has the words of passage 0 but for one.
+    texts = [passage(0), passage(1), passage(2), passage(0).replace("b0", "other")]
+    rows = spark.sparkContext.parallelize([(n, "kept", f"{prose(n, 50)} {text}") for n, text in enumerate(texts)], 4)
+    index = PhraseIndex.build(rows.toDF("doc_id long, segment string, text string"), folder / "corpus")
+    for n_items in (2, 100):
+        items = benchmark(spark, [(n, passage(n if n < 2 else 100 + n)) for n in range(n_items)])
+        visits = index.visits(PhraseIndex.build(items.select("text"), folder / f"{n_items} items"), window=10)
+        assert in_order(visits.groupBy("segment").count().select("count")) == [(2,), (2,)]
+    found = contamination_in(index, items).select("doc_id", "segment", "n_hit", "item_ids")
+    assert in_order(found) == [(0, "kept", 11, [0]), (1, "kept", 11, [1]), (2, "kept", 0, []), (3, "kept", 0, [])]
+
+
 def test_no_documents_or_no_items(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
     found = find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))
