@@ -218,6 +218,10 @@ class OnlineLearner:
             step = slice(start, start + GRAMS_PER_STEP)
             self._step(Evidence.gather(branches[step], grams[step], leave_out=True), np.repeat(occurrences[step], 8))
 
+    def evidence(self) -> np.ndarray:
+        """For each parameter, the size of all gradients that it has had; 0 if no gram has touched it."""
+        return np.sqrt(self._squared_gradients.parameters().astype(np.float64) - 1)
+
     def _step(self, evidence: Evidence, occurrences: np.ndarray) -> None:
         mixed, refined, knot, above = self.mixer._predict(evidence)
         mixer_error, refiner_error = occurrences * (evidence.bits - 1 / (1 + np.exp([-mixed, -refined])))

@@ -2,8 +2,11 @@
 
 Fitting reads the training texts once, into an exact table of gram counts. The predictors' counts are sums over
 that table. The mixer learns online within each shard of it, and the shards' weights are averaged after each
-pass (McDonald, Hall and Mann, 2010). While texts are scored the model stands still, so a score depends neither
-on held-out texts nor on the order or partitioning of rows.
+pass (McDonald, Hall and Mann, 2010), each by the evidence that its shard had for it. So shards that never meet a
+rare gate don't dilute what the others learn about it.
+
+While texts are scored the model stands still, so a score depends neither on held-out texts nor on the order or
+partitioning of rows.
 
 No two contexts share a count. Grams that have a long context in common also have its last three bytes in common,
 so the table is split by those, into more buckets the larger it is. Only the counts of the shorter contexts, whose
@@ -151,15 +154,15 @@ def _train(start: Mixer, short_counts: Broadcast, grams: DataFrame, n_shards: in
             long = flatten(part["branches"], np.int64)[0].reshape(len(part), -1, N_BRANCHES)
             learner.learn(some, part["count"].to_numpy(), np.hstack([short_counts.value.branches(some), long]))
         change = learner.mixer.parameters() - start.parameters()
-        moved = np.flatnonzero(change)
-        yield pa.record_batch([moved, change[moved].astype(np.float64)], ["parameter", "change"])
+        met = np.flatnonzero(evidence := learner.evidence())
+        yield pa.record_batch([met, change[met].astype(np.float64), evidence[met]], ["parameter", "change", "evidence"])
 
     shuffled = grams.withColumn("turn", F.xxhash64("gram", F.lit(seed)))
     shards = shuffled.withColumn("shard", F.pmod("turn", F.lit(n_shards)))
-    changes = map_groups(shards, ["shard"], learn_shard, "parameter long, change double")
-    total = changes.groupBy("parameter").agg(F.sum("change").alias("change")).toArrow()
+    changes = map_groups(shards, ["shard"], learn_shard, "parameter long, change double, evidence double")
+    total = changes.groupBy("parameter").agg(F.expr("sum(change * evidence) / sum(evidence) AS change")).toArrow()
     parameters = start.parameters()
-    parameters[total["parameter"].to_numpy()] += total["change"].to_numpy() / n_shards
+    parameters[total["parameter"].to_numpy()] += total["change"].to_numpy()
     return Mixer.from_parameters(parameters)
 
 

@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import language_model
-from shelfcast.llm.context_mixing import CONFIDENT_COUNT, PSEUDO_COUNT, ContextCounts, Evidence, Mixer, text_grams
+from shelfcast.llm.context_mixing import (
+    CONFIDENT_COUNT,
+    PSEUDO_COUNT,
+    REFINER_RATE,
+    ContextCounts,
+    Evidence,
+    Mixer,
+    text_grams,
+)
 from shelfcast.llm.language_model import MixingModel, score_documents
 from shelfcast.llm.queries import language_model_scores
 from tests.comparison import assert_same_rows
@@ -73,6 +81,18 @@ def plain_evidence(training: list[str], grams: np.ndarray, leave_out: bool = Fal
     return Evidence(*map(np.array, zip(*rows)))
 
 
+def plain_costs(mixer: Mixer, seen: Evidence) -> np.ndarray:
+    """Each byte's cost, mixed and refined one bit at a time."""
+    weights, corrections, costs = mixer.weights.tolist(), mixer.corrections.reshape(256, -1).tolist(), []
+    for bit, earlier_bits, log_odds, gate in zip(seen.bits, seen.earlier_bits, seen.log_odds.tolist(), seen.gates):
+        mixed = min(max(sum(weight * odds for weight, odds in zip(weights[gate], log_odds)), -12), 12)
+        knot, share = divmod(mixed + 12, 1)
+        low, high = corrections[earlier_bits][int(knot) : int(knot) + 2]
+        one = 1 / (1 + math.exp(-(mixed + low + share * (high - low))))
+        costs.append(-math.log2(one if bit else 1 - one))
+    return np.reshape(costs, (-1, 8)).sum(axis=1)
+
+
 def bits_per_byte(model: MixingModel, text: str, mixer: Mixer | None = None) -> float:
     return (mixer or model.mixer).cost_in_bits(evidence(model, grams_of(text))).mean()
 
@@ -103,7 +123,7 @@ def test_no_two_contexts_share_a_count_however_the_tables_are_split(spark, monke
     training, texts = [noise[:10_000], TRAINING[0]], [noise[10_000:], noise[:500] * 2, TRAINING[1], ""]
     learned, scored = (documents(spark, list(enumerate(some))) for some in (training, texts))
     fitted = MixingModel.fit(learned)
-    costs = fitted.mixer.cost_in_bits(plain_evidence(training, grams_of(*texts)))
+    costs = plain_costs(fitted.mixer, plain_evidence(training, grams_of(*texts)))
     per_text = np.split(costs, np.cumsum([len(grams_of(text)) for text in texts])[:-1])
     expected = np.array([(n, -bits.sum() * math.log10(2), bits.mean()) for n, bits in enumerate(per_text)])
     assert np.array(sorted(fitted.score(scored).collect())) == pytest.approx(expected, rel=1e-5)
@@ -131,6 +151,15 @@ def test_mixing_and_refining_each_help_on_held_out_text(model):
     assert bits_per_byte(model, "".join(random.Random(1).sample(text, len(text)))) > 5
 
 
+@pytest.mark.parametrize("n_shards", [3, 40])
+def test_shards_that_never_meet_a_parameter_do_not_dilute_it(spark, monkeypatch, n_shards):
+    # One gram alone has a byte that starts with four ones, so one shard alone meets the corrections for that start.
+    learned = documents(spark, [(1, TRAINING[0]), (2, "😀")])
+    monkeypatch.setattr(language_model, "GRAMS_PER_SHARD", len(set(grams_of(TRAINING[0]))) / n_shards)
+    corrections = MixingModel.fit(learned, passes=1).mixer.corrections.reshape(256, -1)
+    assert corrections[0b11111].sum() == pytest.approx(-REFINER_RATE * 0.5 / math.sqrt(1.25), rel=1e-4)
+
+
 def test_a_score_is_the_sum_over_the_whole_text(spark, model):
     rows = odd_documents()
     expected = [(n, bits_per_byte(model, text or ""), len(grams_of(text or ""))) for n, text in rows]
