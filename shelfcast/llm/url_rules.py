@@ -83,6 +83,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     wins, then one that blocks, then the last in text order. Where none fits, the verdict is ``default``.
 
     Every row gets its own result, whether its id is null or repeated. A null or empty URL has no host or path.
+    A very long one is matched whole, and no pages give no rows.
     """
     urls = pages.select("page_id", "url").withColumns(url_parts(F.col("url")))
     urls = urls.select("page_id", "host", "path", F.concat("host", "path", "query").alias("target"))
@@ -93,8 +94,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     index = materialize(index_rules(rules, urls.select(token)))
     candidates = urls.select("target").distinct().select("target", token).join(index, "token")
     precedence = F.struct("is_site_rule", F.length("rule"), "verdict", "rule")
-    fitting = candidates.where(F.regexp_instr("target", F.col("expression")) > 0)
-    winners = materialize(fitting.groupBy("target").agg(F.max(precedence).alias("winner")))
+    # Spark compiles an expression anew whenever it differs from the last row's. A filter would slip below the sort.
+    if_fitting = F.when(F.regexp_instr("target", F.col("expression")) > 0, F.array(precedence))
+    fitting = candidates.sortWithinPartitions("expression").select("target", F.explode(if_fitting).alias("fit"))
+    winners = materialize(fitting.groupBy("target").agg(F.max("fit").alias("winner")))
 
     # The winners grow with the pages, and compress so well that their size on disk would mislead a broadcast.
     winner = F.col("winner")

@@ -2,10 +2,12 @@
 
 import re
 from itertools import product
+from unittest import mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from shelfcast.llm import url_rules
 from shelfcast.llm.queries import SITE_RULES, url_verdicts
 from shelfcast.llm.url_rules import compile_patterns, compile_site_rules, index_rules, judge_urls
 from tests.llm.corpus import frame, in_order, pages
@@ -72,6 +74,14 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     assert in_order(index.select("rule", "token")) == [("com/en/unseen", "en"), ("shop.com/en/", "shop")]
 
 
+def test_candidates_are_sorted_by_their_expression_before_it_runs(spark):
+    with mock.patch.object(url_rules, "materialize", wraps=url_rules.materialize) as store:
+        judge_urls(pages(spark, [(1, "http://a.com/", "")]), site_rules(spark, list(SITE_RULES)))
+    plan = store.call_args.args[0]._jdf.queryExecution().optimizedPlan().toString()
+    after_the_sort, before_it = plan.split("Sort [expression")
+    assert "regexp_instr" in after_the_sort and "regexp_instr" not in before_it
+
+
 def test_no_pages_no_rules_and_unknown_verdicts(spark):
     one = pages(spark, [(1, "http://a.com/", "")])
     assert judge_urls(pages(spark, []), site_rules(spark, list(SITE_RULES))).collect() == []
