@@ -8,6 +8,8 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.sources.scratch import materialize
+
 
 def utf8(column: str = "text") -> Column:
     """The column's UTF-8 bytes, under its own name. Null is empty, and malformed bytes become U+FFFD."""
@@ -24,21 +26,23 @@ def text_digest() -> Column:
     return F.unhex(F.substring(F.sha2(utf8(), 256), 1, 32)).alias("text_digest")
 
 
-def without(documents: DataFrame, rejected: DataFrame, *, drop_repeats: bool = False) -> DataFrame:
-    """All columns of the documents whose ``doc_id`` and ``text_digest`` are not in ``rejected``.
+def without(documents: DataFrame, verdicts: DataFrame, is_rejected: Column, *, drop_repeats: bool = False) -> DataFrame:
+    """All columns of the documents that are not rejected. ``verdicts`` has each row's ``doc_id`` and ``text_digest``.
 
-    With ``drop_repeats``, only one of the rows that share both id and text stays.
+    With ``drop_repeats``, only one of the rows that share both id and text stays. The keys of what goes are stored
+    first, so Spark knows their size. While it can broadcast them, no text is shuffled but that of repeated rows.
     """
-    rows = documents.select("doc_id", text_digest(), F.struct("*").alias("row"))
-    gone = rejected.select(F.col("doc_id").alias("gone_id"), F.col("text_digest").alias("gone_digest"))
-    # Plain keys instead of a null-safe comparison let the window reuse the join's partitioning.
-    rows = rows.withColumn("key", _row_key("doc_id", "text_digest"))
-    kept = rows.join(gone.select(_row_key("gone_id", "gone_digest").alias("key")), "key", "left_anti")
-    if drop_repeats:
+    rows = documents.select(_row_key(text_digest()), F.struct("*").alias("row"))
+    judged = verdicts.select(_row_key(F.col("text_digest")), is_rejected.alias("is_rejected"))
+    counted = (judged if drop_repeats else judged.where("is_rejected")).groupBy("key", "is_rejected").count()
+    singled_out = materialize(counted.where("is_rejected OR count > 1"))
+    kept, repeated = rows.join(singled_out, "key", "left_anti"), singled_out.where("NOT is_rejected")
+    if drop_repeats and not repeated.isEmpty():
         same_row = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").dropFields("text").cast("string")))
-        kept = kept.withColumn("repeat", F.row_number().over(same_row)).where("repeat = 1")
+        copies = rows.join(repeated, "key", "left_semi").withColumn("copy", F.row_number().over(same_row))
+        kept = kept.unionByName(copies.where("copy = 1").drop("copy"))
     return kept.select("row.*")
 
 
-def _row_key(doc_id: str, digest: str) -> Column:
-    return F.concat(digest, utf8(doc_id))
+def _row_key(digest: Column) -> Column:
+    return F.concat(digest, utf8("doc_id")).alias("key")

@@ -43,7 +43,8 @@ def similarity_classes(
     cost less: all that is linked to their pivot is in its class, and needs no comparing among itself.
 
     Every row gets its own result. Repeated rows are copies of each other, and a null id ranks last. A null or
-    wordless text has no shingles, so it has no links and represents a class of its own.
+    wordless text has no shingles, so it has no links and represents a class of its own. A very long text is
+    sketched and compared whole, and no documents give no rows.
     """
     sketches = materialize(_sketch(documents, similarity))
     nodes = materialize(_distinct_texts(sketches))

@@ -1,5 +1,7 @@
 """Counts that describe how much a text looks like prose, with DataFrame functions only."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,15 +23,16 @@ LETTER = r"\p{L}"
 SENTENCE_END = r"""[.!?…。！？]["'”’»)]?\s*\z"""
 
 
-def measure_texts(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_digest`` and the counts of every whole text. Null is empty, and all its counts are 0.
+def measure_texts(documents: DataFrame, keep: Sequence[Column] = ()) -> DataFrame:
+    """``doc_id``, ``text_digest``, the columns to ``keep`` and the counts of every whole text. Null is empty.
 
     Besides ``OCCURRENCES`` these are ``n_words``, ``word_chars`` (code points in words), ``n_short_words``,
     ``n_letter_words``, ``n_lines`` (lines with a word), ``n_dup_lines`` (those equal to an earlier one),
     ``n_sentence_lines`` and ``n_repeat_words`` (words in a three-word window that the text has more than once).
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = documents.select("doc_id", text_digest(), text.alias("text")).withColumns(
+    texts = documents.select("doc_id", text_digest(), *keep, text.alias("text"))
+    rows = texts.withColumns(
         {
             "words": F.regexp_extract_all("text", F.lit(WORD), 0),
             "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S")),
@@ -49,7 +52,7 @@ def measure_texts(documents: DataFrame) -> DataFrame:
         "n_sentence_lines": F.size(F.filter("lines", lambda line: line.endswith(".") | line.rlike(SENTENCE_END))),
         "n_repeat_words": _words_in_repeats(F.col("windows")),
     }
-    return rows.select("doc_id", "text_digest", *(count.cast("long").alias(name) for name, count in counts.items()))
+    return rows.select(*texts.columns[:-1], *(count.cast("long").alias(name) for name, count in counts.items()))
 
 
 def _sorted_windows(words: Column) -> Column:

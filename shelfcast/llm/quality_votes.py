@@ -113,18 +113,21 @@ def _smoothed(hits: float, misses: float) -> float:
     return (hits + PRIOR_ACCURACY * PRIOR_DOCUMENTS) / (hits + misses + PRIOR_DOCUMENTS)
 
 
-def judge_quality(documents: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5) -> DataFrame:
+def judge_quality(
+    documents: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5, keep: Sequence[Column] = ()
+) -> DataFrame:
     """The columns of ``measure_texts`` with ``votes``, ``quality_probability``, ``base_failed`` and ``kept``.
 
     A text fails outright with under ``MIN_WORDS`` words, or over ``MAX_REPEAT_PERCENT`` of them in repeats. Any
     other is kept from ``min_probability`` on. Accuracies are estimated from all documents.
 
     Every row gets its own result and counts in the fit, whether its id is null or repeated. On a null or empty
-    text all rules abstain, and it fails outright.
+    text all rules abstain, and it fails outright. A very long one is measured whole, and no documents give no rows.
     """
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"between 1 and {MAX_RULES} rules can vote, not {len(rules)}")
-    measured = materialize(measure_texts(documents)).withColumn("votes", F.array(*(rule.vote() for rule in rules)))
+    measured = materialize(measure_texts(documents, keep))
+    measured = measured.withColumn("votes", F.array(*(rule.vote() for rule in rules)))
     patterns = {tuple(votes): count for votes, count in sorted(measured.groupBy("votes").count().collect())}
     probability = fit_label_model(patterns, len(rules)).posterior(F.col("votes"))
 

@@ -24,6 +24,7 @@ def count_tokens(
     ``broadcast_bytes`` only moves work between the two halves of that join.
 
     Every row gets its own result, whether its id is null or repeated. A null or empty text has no tokens.
+    A very long one is counted whole, and no documents give no rows.
     """
     tokenizer = documents.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_path))
 

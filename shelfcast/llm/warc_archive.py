@@ -31,7 +31,8 @@ def page_records(pages: DataFrame, fetched_at: datetime = UNKNOWN_DATE, min_revi
 
     Among equal payloads of at least ``min_revisit_bytes``, the largest ``page_id`` is the response and the
     others revisit it. Rows that share that id are all responses; a null id is the smallest. Null HTML is an
-    empty payload, and a null URL is ``about:blank``. Line breaks in a URL are percent-encoded.
+    empty payload, and a null URL is ``about:blank``. Line breaks in a URL are percent-encoded. A very long
+    page is one record like any other.
     """
     uri = F.coalesce(F.col("url").cast("string"), F.lit("about:blank"))
     uri = F.replace(F.replace(uri, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))

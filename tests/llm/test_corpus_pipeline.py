@@ -3,9 +3,11 @@
 import pytest
 
 import corpus_pipeline
-from shelfcast.llm.queries import quality_verdicts
-from tests.llm.corpus import documents, in_order, prose
+from shelfcast.llm.queries import quality_verdicts, read_table
+from tests.llm.corpus import documents, in_order, odd_documents, prose
 from tests.llm.plain import classes_and_links, contamination, packed, tiktoken_encoding
+from tests.plans import NO_BROADCAST, executed_plan
+from tests.tables import settings
 
 
 def test_a_run_keeps_what_plain_versions_of_the_stages_keep(spark, sample_dir, sample_documents, sample_benchmark):
@@ -35,6 +37,21 @@ def test_a_filter_tells_odd_rows_apart_and_keeps_all_columns(spark, sample_dir,
     assert in_order(kept) == in_order((*rows[at], *table.first()[2:]) for at in staying)
 
 
+def test_the_last_stage_encodes_every_odd_row(spark, sample_dir):
+    rows = odd_documents()
+    encoded = corpus_pipeline.encode_documents(spark, documents(spark, rows), sample_dir)
+    expected = [(doc_id, packed(tiktoken_encoding().encode_ordinary(text or ""))) for doc_id, text in rows]
+    assert in_order(encoded.select("doc_id", "packed_ids")) == in_order(expected)
+
+
+@pytest.mark.parametrize(("stage", "options"), [(0, NO_BROADCAST), (1, {}), (2, {})])
+def test_a_filter_hands_its_rows_on_without_shuffling_them(spark, sample_dir, stage, options):
+    _, drop = corpus_pipeline.STAGES[stage]
+    with settings(spark, options):
+        plan = executed_plan(drop(spark, read_table(spark, sample_dir, "documents"), sample_dir))
+    assert "ShuffleQueryStage" not in plan
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_an_empty_input_gives_an_empty_result(spark, sample_dir, name):
     assert dict(corpus_pipeline.STAGES)[name](spark, documents(spark, []), sample_dir).collect() == []

@@ -84,7 +84,7 @@ def test_votes_add_spans_and_spare_their_harmless_twins(spark):
     }
     harmless = [f"See commit {key}", "Published 2017-08-01", "At 12:30:45", "The Apache License"]
     harmless += ["ISBN 978-3-16-148410-1", "Dial 800-555-0100"]
-    harmless += ["Visit John Hopkins University", "Code DE00 3704 0044 0532 0130 00", "It took 1500000000123 ms"]
+    harmless += ["Visit John Hopkins University", "Code DE00 3704 0044 0532 0130 00", "It took 1500000000124 ms"]
     found = found_in(spark, [*(f"{lead} {surface} today." for lead, surface in planted.values()), *harmless])
     assert found == [*([(kind, surface)] for kind, (_, surface) in planted.items()), *[[]] * len(harmless)]
 

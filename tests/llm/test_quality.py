@@ -1,12 +1,15 @@
 """The counts against plain Python, and the verdicts against labels that the fit never sees."""
 
 import math
+import random
 from itertools import product
 
+import numpy as np
 import pytest
+import regex
 
 from shelfcast.llm.quality_signals import measure_texts
-from shelfcast.llm.quality_votes import BAD, GOOD, fit_label_model, judge_quality
+from shelfcast.llm.quality_votes import BAD, GOOD, RULES, fit_label_model, judge_quality
 from shelfcast.llm.queries import quality_verdicts, read_table
 from tests.llm.corpus import documents, in_order, odd_documents, prose
 from tests.llm.plain import base_counts
@@ -55,6 +58,55 @@ def test_prose_stays_even_if_one_rule_objects_and_junk_goes(spark, n_junk):
     assert all(BAD in row.votes for row in judged[200:205])
 
 
+def plain_votes(text: str) -> list[int]:
+    words, lines = text.split(), [line for line in text.split("\n") if line.strip()]
+    counts = dict(zip(BASE, base_counts(text))) | {
+        "n_letter_words": sum(any(map(str.isalpha, word)) for word in words),
+        "n_short_words": sum(word.isalpha() and len(word) <= 3 for word in words),
+        "n_non_letters": len(regex.findall(r"[^\p{L}\s]", text)),
+        "n_capitals": sum(map(str.isupper, text)),
+        "n_digits": sum(map(str.isdigit, text)),
+        "n_lines": len(lines),
+        "n_sentence_lines": sum(line.rstrip()[-1] in ".!?" for line in lines),
+    }
+    ratios = [counts[rule.count] / counts[rule.per] for rule in RULES]
+    return [
+        (rule.typical[0] <= ratio <= rule.typical[1]) - (not rule.tolerable[0] <= ratio <= rule.tolerable[1])
+        for rule, ratio in zip(RULES, ratios)
+    ]
+
+
+def plain_posteriors(votes: np.ndarray) -> np.ndarray:
+    """Expectation-maximisation with a row per document."""
+    says_good, says_bad, good = votes == GOOD, votes == BAD, (votes != BAD).all(axis=1).astype(float)
+    for _ in range(200):
+        share = (good.sum() + 8) / (len(good) + 10)
+        on_good = (good @ says_good + 8) / (good @ (votes != 0) + 10)
+        on_bad = ((1 - good) @ says_bad + 8) / ((1 - good) @ (votes != 0) + 10)
+        ratios = np.maximum(on_good / (1 - on_bad), 1) ** says_good * np.minimum((1 - on_good) / on_bad, 1) ** says_bad
+        odds = share / (1 - share) * ratios.prod(axis=1)
+        good = odds / (1 + odds)
+    return good
+
+
+def test_votes_fit_and_verdicts_equal_a_plain_version_on_partly_spoiled_texts(spark):
+    # Made-up junk of every degree, so that many rules abstain or disagree.
+    rng, spoilers = random.Random(6), [str.upper, "{}###".format, "{} | 42".format, lambda word: word.rstrip(".") * 3]
+
+    def spoiled(seed: int) -> str:
+        share, chosen = rng.random() ** 3, rng.sample(spoilers, 2)
+        text = prose(seed, rng.randrange(40, 200))
+        return regex.sub(r"\S+", lambda word: rng.choice(chosen)(word[0]) if rng.random() < share else word[0], text)
+
+    texts = [spoiled(seed) for seed in range(300)]
+    judged = judge_quality(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    posteriors = plain_posteriors(np.array(votes := [plain_votes(text) for text in texts]))
+    assert [row.votes for row in judged] == votes
+    assert [row.quality_probability for row in judged] == pytest.approx(posteriors, abs=1e-6)
+    kept = [posterior >= 0.5 and not base_counts(text)[-1] for text, posterior in zip(texts, posteriors)]
+    assert [row.kept for row in judged] == kept and 50 < sum(kept) < 280
+
+
 def test_no_documents_give_no_rows(spark):
     assert judge_quality(documents(spark, [])).collect() == []
 
