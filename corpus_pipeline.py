@@ -2,12 +2,13 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the input folder, and works on all that the stage
 before it kept. The filters return the rows that stay with all their columns unchanged, whatever those are named.
-An empty input gives an empty result at every stage.
+Very long texts are taken whole, and an empty input gives an empty result, at every stage.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.llm.byte_bpe import encode_and_decode
 from shelfcast.llm.decontamination import find_contamination
@@ -15,30 +16,37 @@ from shelfcast.llm.documents import without
 from shelfcast.llm.jaccard_join import similarity_classes
 from shelfcast.llm.quality_votes import judge_quality
 from shelfcast.llm.queries import MULTILINGUAL_RANKS, read_table, tokenizer_file, with_digests
+from shelfcast.llm.tasks import with_small_batches
 from shelfcast.sources.scratch import materialize_job
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what the quality rules' votes accept. Null and empty texts go; repeated rows share one fate."""
-    return without(docs, judge_quality(docs).where("NOT kept"))
+    return judge_quality(docs, keep=[F.struct("*").alias("row")]).where("kept").select("row.*")
 
 
+@with_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each class of similar texts: that with the least id, and one of its repeats.
 
     A null id ranks last. Null and wordless texts resemble nothing, so they stay.
     """
     classes = similarity_classes(docs, count_links=False)
-    return without(docs, classes.where("NOT is_representative"), drop_repeats=True)
+    return without(docs, classes, ~F.col("is_representative"), drop_repeats=True)
 
 
+@with_small_batches
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that share no passage with the benchmark, null and empty texts and repeats included."""
-    return without(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated"))
+    return without(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")), F.col("contaminated"))
 
 
+@with_small_batches
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's packed token ids, with digests of them and of their decoding. A null or empty text has none."""
+    """Each row's packed token ids, with digests of them and of their decoding. A null or empty text has none.
+
+    Repeated rows are each encoded, and other columns are left behind.
+    """
     return with_digests(encode_and_decode(docs, tokenizer_file(MULTILINGUAL_RANKS)))
 
 
