@@ -34,6 +34,7 @@ def encode_texts(documents: DataFrame, ranks_path: str | os.PathLike) -> DataFra
     """``doc_id`` and the ``ids`` of every whole text. There are no special tokens, and nothing is shuffled.
 
     Every row gets its own result, whether its id is null or repeated. A null or empty text has no ids.
+    A very long one is encoded whole, and no documents give no rows.
     """
     codec = documents.sparkSession.sparkContext.broadcast(ByteBpe(ranks_path))
     texts = documents.select("doc_id", utf8())
