@@ -6,7 +6,7 @@ however frequent its term. Each text is followed by the term ``END``, whose row
 
 The texts to search for are cut into windows, whose terms are ranked by how many segments have them. Joins on the
 rarest terms, which read no positions, find the segments where a window may occur. Only those get the window, and
-only their lists of its terms are fetched. So neither side is collected or has to be small.
+lists are fetched only for the segments and terms of such windows. So neither side is collected or has to be small.
 """
 
 from dataclasses import dataclass
@@ -30,7 +30,7 @@ from shelfcast.llm.arrays import (
     to_binary,
 )
 from shelfcast.llm.documents import utf8
-from shelfcast.llm.tasks import Batches, chunks, map_batches, map_groups
+from shelfcast.llm.tasks import Batches, chunks, map_batches, map_groups, map_paired_groups
 from shelfcast.sources.location import Location
 from shelfcast.sources.scratch import materialize
 
@@ -82,17 +82,16 @@ class PhraseIndex:
         if window < 1 or slop < 0:
             raise ValueError("the window must be at least 1, and the slop at least 0")
 
-        def search_segment(batches: Batches) -> Batches:
-            yield from _search_segment(pa.concat_batches(list(batches)), slop)
+        def search_segment(lists: pa.RecordBatch, windows: pa.RecordBatch) -> Batches:
+            yield from _search_segment(lists, windows, slop)
 
         visits = materialize(self.visits(queries, window))
-        terms = F.explode(F.array_append("terms", F.lit(END))).alias("term")
-        needed = materialize(visits.select("segment", terms).distinct())
-        # The terms alone may be few enough to broadcast when their segments are not, and then thin out that shuffle.
-        lists = self._rows().join(materialize(needed.select("term").distinct()), "term", "left_semi")
-        lists = lists.join(needed, ["segment", "term"], "left_semi").drop("texts")
+        # Terms and segments each stay few for far longer than their pairs would, so the lists are shuffled only once.
+        terms = materialize(visits.select(F.explode(F.array_append("terms", F.lit(END))).alias("term")).distinct())
+        segments = materialize(visits.select("segment").distinct())
+        lists = self._rows().drop("texts").join(terms, "term", "left_semi").join(segments, "segment", "left_semi")
         schema = ", ".join(f"{name} long" for name in MATCH_COLUMNS)
-        return map_groups(lists.unionByName(visits, allowMissingColumns=True), ["segment"], search_segment, schema)
+        return map_paired_groups(lists, visits, ["segment"], search_segment, schema)
 
     def visits(self, queries: "PhraseIndex", window: int) -> DataFrame:
         """The ``terms`` of each query text's windows, once for each ``segment`` that has their rarest terms."""
@@ -101,7 +100,7 @@ class PhraseIndex:
         present = materialize(self._rows().select("segment", "term").join(wanted, "term", "left_semi"))
         ranked = (
             windows.select("window", F.explode(F.array_distinct("terms")).alias("term"))
-            .join(present.groupBy("term").count(), "term", "left")
+            .join(materialize(present.groupBy("term").count()), "term", "left")
             .groupBy("window")
             .agg(F.sort_array(F.collect_list(F.struct("count", "term")))["term"].alias("by_rarity"))
         )
@@ -183,9 +182,8 @@ def _cut_windows(lists: pa.RecordBatch, window: int) -> Batches:
             yield pa.record_batch(columns, ["query_segment", "query_number", "terms"])
 
 
-def _search_segment(rows: pa.RecordBatch, slop: int) -> Batches:
+def _search_segment(lists: pa.RecordBatch, windows: pa.RecordBatch, slop: int) -> Batches:
     """From one segment's position lists and the windows that visit it: their matches."""
-    lists, windows = rows.filter(rows["term"].is_valid()), rows.filter(rows["term"].is_null())
     corpus = Postings(lists["gaps"], pc.index(lists["term"], END).as_py())
     codes = pc.index_in(windows["terms"].flatten(), value_set=lists["term"]).fill_null(-1).to_numpy().astype(np.int64)
     sizes = windows["terms"].value_lengths().to_numpy()
@@ -201,7 +199,7 @@ def _search_segment(rows: pa.RecordBatch, slop: int) -> Batches:
                 query, first, last = _join_neighbours(owned_by[start:stop][phrase], first, last)
                 text = corpus.text_at(first)
                 span = [first - corpus.text_starts[text], last + 1 - corpus.text_starts[text]]
-                segment = pa.repeat(rows["segment"][0], len(text))
+                segment = pa.repeat(lists["segment"][0], len(text))
                 yield pa.record_batch([segment, text, *query_texts[query].T, *span], MATCH_COLUMNS)
 
 

@@ -39,6 +39,20 @@ def map_groups(rows: DataFrame, keys: list[str], work: Callable[[Batches], Batch
     return rows.groupBy(*keys).applyInArrow(apply, schema)
 
 
+def map_paired_groups(
+    rows: DataFrame, others: DataFrame, keys: list[str], work: Callable[..., Batches], schema: str
+) -> DataFrame:
+    """Call ``work`` with one batch from each table, for every key that both have. Groups must be of bounded size."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(group: pa.Table, other_group: pa.Table) -> pa.Table:
+        sides = [pa.concat_batches(side.to_batches()) for side in (group, other_group) if len(side)]
+        return pa.Table.from_batches(list(work(*sides)) if len(sides) == 2 else [], arrow_schema)
+
+    ship_package(rows.sparkSession)
+    return rows.groupBy(*keys).cogroup(others.groupBy(*keys)).applyInArrow(apply, schema)
+
+
 def derive_columns(
     rows: DataFrame, source: str, derive: Callable[[pa.Array], Iterable], added: str, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
