@@ -85,33 +85,33 @@ class PhraseIndex:
         def search_segment(lists: pa.RecordBatch, windows: pa.RecordBatch) -> Batches:
             yield from _search_segment(lists, windows, slop)
 
-        visits = materialize(self.visits(queries, window))
+        windows, visits = self.route(queries, window)
+        windows = materialize(windows.join(visits.select("window").distinct(), "window", "left_semi"))
         # Terms and segments each stay few for far longer than their pairs would, so the lists are shuffled only once.
-        terms = materialize(visits.select(F.explode(F.array_append("terms", F.lit(END))).alias("term")).distinct())
+        terms = materialize(windows.select(F.explode(F.array_append("terms", F.lit(END))).alias("term")).distinct())
         segments = materialize(visits.select("segment").distinct())
         lists = self._rows().drop("texts").join(terms, "term", "left_semi").join(segments, "segment", "left_semi")
         schema = ", ".join(f"{name} long" for name in MATCH_COLUMNS)
-        return map_paired_groups(lists, visits, ["segment"], search_segment, schema)
+        return map_paired_groups(lists, visits.join(windows, "window"), ["segment"], search_segment, schema)
 
-    def visits(self, queries: "PhraseIndex", window: int) -> DataFrame:
-        """The ``terms`` of each query text's windows, once for each ``segment`` that has their rarest terms."""
+    def route(self, queries: "PhraseIndex", window: int) -> tuple[DataFrame, DataFrame]:
+        """Each numbered ``window`` of a query text with its ``terms``, and each ``segment`` with its rarest terms."""
         windows = materialize(queries._windows(window).withColumn("window", F.monotonically_increasing_id()))
         wanted = queries._rows().select("term")
         present = materialize(self._rows().select("segment", "term").join(wanted, "term", "left_semi"))
-        ranked = (
+        probes = [f"probe_{rank}" for rank in range(PROBING_TERMS)]
+        rarest = (F.coalesce(F.get("ranked", rank), F.get("ranked", 0)).alias(name) for rank, name in enumerate(probes))
+        probing = (
             windows.select("window", F.explode(F.array_distinct("terms")).alias("term"))
             .join(materialize(present.groupBy("term").count()), "term", "left")
             .groupBy("window")
-            .agg(F.sort_array(F.collect_list(F.struct("count", "term")))["term"].alias("by_rarity"))
+            .agg(F.sort_array(F.collect_list(F.struct("count", "term")))["term"].alias("ranked"))
+            .select("window", *rarest)
         )
-
-        def with_term(rows: DataFrame, rank: int) -> DataFrame:
-            return rows.withColumn("term", F.coalesce(F.get("by_rarity", rank), F.get("by_rarity", 0)))
-
-        found = with_term(ranked, 0).join(present, "term")
-        for rank in range(1, PROBING_TERMS):
-            found = with_term(found, rank).join(present, ["segment", "term"], "left_semi")
-        return found.join(windows, "window").select("segment", "query_segment", "query_number", "terms")
+        found = probing.join(present.withColumnRenamed("term", probes[0]), probes[0])
+        for name in probes[1:]:
+            found = found.join(present.withColumnRenamed("term", name), ["segment", name], "left_semi")
+        return windows, materialize(found.select("segment", "window"))
 
     def _windows(self, window: int) -> DataFrame:
         def cut_segment(batches: Batches) -> Batches:

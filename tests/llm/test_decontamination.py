@@ -75,7 +75,7 @@ def test_a_segment_gets_only_the_windows_whose_rare_terms_it_has(spark, folder):
     index = PhraseIndex.build(rows.toDF("doc_id long, segment string, text string"), folder / "corpus")
     for n_items in (2, 100):
         items = benchmark(spark, [(n, passage(n if n < 2 else 100 + n)) for n in range(n_items)])
-        visits = index.visits(PhraseIndex.build(items.select("text"), folder / f"{n_items} items"), window=10)
+        _, visits = index.route(PhraseIndex.build(items.select("text"), folder / f"{n_items} items"), window=10)
         assert in_order(visits.groupBy("segment").count().select("count")) == [(2,), (2,)]
     found = contamination_in(index, items).select("doc_id", "segment", "n_hit", "item_ids")
     assert in_order(found) == [(0, "kept", 11, [0]), (1, "kept", 11, [1]), (2, "kept", 0, []), (3, "kept", 0, [])]
