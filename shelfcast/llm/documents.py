@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.sources.scratch import materialize
 
+# The sieve of rejected rows has at most this many 64-bit words. With 7 million keys, a tenth of its bits are set.
+SIEVE_WORDS = 1 << 20
+
 
 def utf8(column: str = "text") -> Column:
     """The column's UTF-8 bytes, under its own name. Null is empty, and malformed bytes become U+FFFD."""
@@ -29,20 +32,32 @@ def text_digest() -> Column:
 def without(documents: DataFrame, verdicts: DataFrame, is_rejected: Column, *, drop_repeats: bool = False) -> DataFrame:
     """All columns of the documents that are not rejected. ``verdicts`` has each row's ``doc_id`` and ``text_digest``.
 
-    With ``drop_repeats``, only one of the rows that share both id and text stays. The keys of what goes are stored
-    first, so Spark knows their size. While it can broadcast them, no text is shuffled but that of repeated rows.
+    With ``drop_repeats``, only one of the rows that share both id and text stays. The keys of what may go are hashed
+    into a sieve of bounded size, which is broadcast. Only the rows that it catches are shuffled to an exact join.
     """
     rows = documents.select(_row_key(text_digest()), F.struct("*").alias("row"))
     judged = verdicts.select(_row_key(F.col("text_digest")), is_rejected.alias("is_rejected"))
     counted = (judged if drop_repeats else judged.where("is_rejected")).groupBy("key", "is_rejected").count()
     singled_out = materialize(counted.where("is_rejected OR count > 1"))
-    kept, repeated = rows.join(singled_out, "key", "left_anti"), singled_out.where("NOT is_rejected")
+    passed, caught = _sieved(rows, singled_out)
+    kept = passed.unionByName(caught.join(singled_out.hint("merge"), "key", "left_anti"))
+    repeated = singled_out.where("NOT is_rejected")
     if drop_repeats and not repeated.isEmpty():
         same_row = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").dropFields("text").cast("string")))
-        copies = rows.join(repeated, "key", "left_semi").withColumn("copy", F.row_number().over(same_row))
+        copies = caught.join(repeated, "key", "left_semi").withColumn("copy", F.row_number().over(same_row))
         kept = kept.unionByName(copies.where("copy = 1").drop("copy"))
     return kept.select("row.*")
 
 
+def _sieved(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` is certainly not among those ``listed``, and the others."""
+    word = F.pmod(F.shiftright(F.xxhash64("key"), 6), F.lit(SIEVE_WORDS)).alias("word")
+    bit = F.expr("shiftleft(1L, int(xxhash64(key) & 63))")
+    sieve = listed.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    marked = rows.select("*", word).join(F.broadcast(sieve), "word", "left")
+    is_caught = F.zeroifnull("bits").bitwiseAND(bit) != 0
+    return tuple(marked.where(side).select(*rows.columns) for side in (~is_caught, is_caught))
+
+
 def _row_key(digest: Column) -> Column:
     return F.concat(digest, utf8("doc_id")).alias("key")

@@ -3,10 +3,11 @@
 import pytest
 
 import corpus_pipeline
+from shelfcast.llm.documents import text_digest, without
 from shelfcast.llm.queries import quality_verdicts, read_table
 from tests.llm.corpus import documents, in_order, odd_documents, prose
 from tests.llm.plain import classes_and_links, contamination, packed, tiktoken_encoding
-from tests.plans import NO_BROADCAST, executed_plan
+from tests.plans import NO_BROADCAST, WHOLE_PATHS, executed_plan, steps_after_scans
 from tests.tables import settings
 
 
@@ -44,12 +45,26 @@ def test_the_last_stage_encodes_every_odd_row(spark, sample_dir):
     assert in_order(encoded.select("doc_id", "packed_ids")) == in_order(expected)
 
 
-@pytest.mark.parametrize(("stage", "options"), [(0, NO_BROADCAST), (1, {}), (2, {})])
-def test_a_filter_hands_its_rows_on_without_shuffling_them(spark, sample_dir, stage, options):
-    _, drop = corpus_pipeline.STAGES[stage]
-    with settings(spark, options):
-        plan = executed_plan(drop(spark, read_table(spark, sample_dir, "documents"), sample_dir))
-    assert "ShuffleQueryStage" not in plan
+def plan_of(spark, stage, data_dir: str) -> str:
+    with settings(spark, NO_BROADCAST | WHOLE_PATHS):
+        return executed_plan(stage(spark, read_table(spark, data_dir, "documents"), data_dir))
+
+
+def test_the_quality_filter_shuffles_no_text(spark, sample_dir):
+    assert "Exchange" not in plan_of(spark, corpus_pipeline.drop_low_quality, sample_dir)
+
+
+def test_another_filter_shuffles_only_the_texts_that_its_sieve_catches(spark, sample_dir):
+    passed, caught = steps_after_scans(plan_of(spark, corpus_pipeline.drop_contaminated, sample_dir), "documents")
+    assert "Exchange" not in passed
+    assert "Filter" in caught[caught.index("BroadcastHashJoin") : caught.index("Exchange")]
+
+
+def test_a_full_sieve_loses_no_row(spark, monkeypatch):
+    monkeypatch.setattr("shelfcast.llm.documents.SIEVE_WORDS", 1)
+    table = spark.range(900).selectExpr("id AS doc_id", "'some text' AS text")
+    kept = without(table, table.select("doc_id", text_digest()), table.doc_id % 3 > 0)
+    assert in_order(kept.select("doc_id")) == in_order(zip(range(0, 900, 3)))
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
