@@ -1,9 +1,9 @@
 """The arithmetic of a context-mixing model, on arrays of grams (Mahoney, 2005; Veness et al., 2017).
 
-A *gram* is a byte with the ``ORDER`` bytes before it, packed into an integer. The byte is predicted bit by bit.
-Each predictor takes some of the preceding bytes, and the bits of this one so far, as its context, and counts
-exactly the zeros and ones seen there. A gate picks the set of weights that mixes the predictors' log odds, and an
-adaptive map then refines the result.
+A *gram* is a byte with the ``ORDER`` bytes before it and a hash of its word so far, packed into an integer. The byte
+is predicted bit by bit. Each predictor takes some of the preceding bytes or the hashed word, and the bits of this
+byte so far, as its context, and counts the zeros and ones seen there. A gate picks the set of weights that mixes the
+predictors' log odds, and an adaptive map then refines the result.
 """
 
 from dataclasses import dataclass
@@ -13,13 +13,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfcast.llm.arrays import bounds_of, ranges, runs_within, to_bytes
+from shelfcast.llm.arrays import bounds_of, owners, ranges, runs_within, scramble, to_bytes
 
 ORDER = 5
-# One predictor for each of these numbers of preceding bytes.
-CONTEXT_LENGTHS = range(ORDER + 1)
+# One predictor for each number of preceding bytes up to ORDER. The last takes the whole word, however long.
+CONTEXT_LENGTHS = range(ORDER + 2)
+# A word's hash stands above the gram's bytes, so it only has to tell apart words whose last five bytes agree.
+BYTE_BITS, WORD_HASH_BITS = 8 * (ORDER + 1), 14
+BYTE_MASK = (1 << BYTE_BITS) - 1
 # Words hold no white space, so a line feed can stand both before a text and for its end.
 BOUNDARY = b"\n"
+# A phrase has this many words on average, and this many bytes before it are its context.
+PHRASE_WORDS, PHRASE_CONTEXT_BYTES = 16, 30
 
 N_PREDICTORS = len(CONTEXT_LENGTHS)
 # Another byte parts from a gram's own at one of eight bits, or not at all.
@@ -48,10 +53,52 @@ def text_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ends = bounds_of(lengths + len(padding))[1:-1] - len(padding)
     between_texts = ranges(ends, np.full(len(ends), len(padding)))
     grams = np.delete(eight_bytes.astype(np.int64), between_texts)
-    grams &= (1 << 8 * (ORDER + 1)) - 1
+    grams &= BYTE_MASK
+    _add_word_hashes(grams)
     return grams, bounds_of(lengths)
 
 
+def _is_separator(grams: np.ndarray) -> np.ndarray:
+    last_bytes = grams.astype(np.uint8)
+    return (last_bytes == ord(" ")) | (last_bytes == ord(BOUNDARY))
+
+
+def _add_word_hashes(grams: np.ndarray) -> None:
+    """Hash the word so far into each gram that doesn't reach back to the separator before its word."""
+    ends = np.flatnonzero(_is_separator(grams))
+    n_beyond = np.diff(ends, prepend=-1) - ORDER
+    ends, n_beyond = ends[n_beyond > 0], n_beyond[n_beyond > 0]
+    within_word = ranges(ends - n_beyond, n_beyond)
+    running = bounds_of(_scrambled(grams[within_word] & BYTE_MASK >> 8))
+    hashes = running[1:] - np.repeat(running[bounds_of(n_beyond)[:-1]], n_beyond)
+    grams[within_word + 1] |= hashes & (1 << WORD_HASH_BITS) - 1 << BYTE_BITS
+
+
+def cut_phrases(grams: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bounds of the texts' phrases, a 64-bit hash of each one's context, and one of context and phrase together.
+
+    A phrase ends with its text, or with a word whose last bytes hash to a multiple of ``PHRASE_WORDS``.
+    """
+    ends = np.flatnonzero(_is_separator(grams))
+    cuts = np.union1d(ends[_scrambled(grams[ends] & BYTE_MASK) % PHRASE_WORDS == 0] + 1, bounds)
+    starts, text_starts = cuts[:-1], bounds[np.searchsorted(bounds, cuts[:-1], "right") - 1]
+    contexts = _hash_spans(grams, np.maximum(starts - PHRASE_CONTEXT_BYTES, text_starts), starts)
+    return cuts, contexts, _scrambled(contexts) + _hash_spans(grams, starts, cuts[1:])
+
+
+def _hash_spans(grams: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hash spans of bytes by their length and by the few grams that cover them, counted from their end."""
+    n_grams = (stops - starts + ORDER) // (ORDER + 1)
+    steps = ranges(np.zeros_like(n_grams), n_grams)
+    covering = grams[np.repeat(stops - 1, n_grams) - steps * (ORDER + 1)] & BYTE_MASK
+    running = bounds_of(_scrambled(_scrambled(covering) + steps))
+    return np.diff(running[bounds_of(n_grams)]) + stops - starts
+
+
+def _scrambled(numbers: np.ndarray) -> np.ndarray:
+    return scramble(numbers.view(np.uint64)).view(np.int64)
+
+
 def _bits(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each gram's eight bits, and for each the bits before it behind a leading 1."""
     marked = (grams[:, None] & 0xFF | 0x100) >> np.arange(7, -1, -1)
@@ -73,7 +120,7 @@ class ContextCounts:
     """
 
     def __init__(self, grams: np.ndarray, occurrences: np.ndarray, lengths: range = CONTEXT_LENGTHS):
-        self._markers = 0x100 << 8 * np.array(lengths)
+        self._markers = 1 << np.array([8 * n + 8 if n <= ORDER else BYTE_BITS + WORD_HASH_BITS for n in lengths])
         self._keys, totals = sum_by_key(self._keys_of(grams), np.repeat(occurrences, len(lengths)))
         self._running = bounds_of(totals)
 
@@ -110,7 +157,8 @@ class Evidence:
         total = zeros + ones
         standing = (total > 0) * np.uint8(N_PREDICTORS + 1) + (total >= CONFIDENT_COUNT)
         gates = np.einsum("gbp->gb", standing).astype(np.int64) * 8 + np.arange(8)
-        log_odds = np.log((ones + PSEUDO_COUNT) / (zeros + PSEUDO_COUNT))
+        # One memory layout for any number of grams, so that rounding doesn't depend on which are priced together.
+        log_odds = np.ascontiguousarray(np.log((ones + PSEUDO_COUNT) / (zeros + PSEUDO_COUNT)))
         return cls(bits.ravel(), earlier_bits.ravel(), log_odds.reshape(-1, N_PREDICTORS), gates.ravel())
 
 
@@ -168,8 +216,8 @@ class Scorer:
         return np.full(1 << CACHE_BITS, -1), np.zeros(1 << CACHE_BITS)
 
     def code_lengths(self, texts: pa.Array) -> list:
-        """Per text: the bits of the grams with a cost, its size as the model reads it, and the other grams."""
-        bits, sizes, others = [], [], []
+        """Per text: the bits of the grams with a cost, its size in grams, the other grams, and its phrases."""
+        bits, sizes, others, phrases = [], [], [], []
         for start, stop in runs_within(pc.binary_length(texts).to_numpy() + 8, BYTES_AT_ONCE):
             grams, bounds = text_grams(texts[start:stop])
             costs = self._costs_of(grams)
@@ -177,8 +225,12 @@ class Scorer:
             costs[lacking] = 0
             bits.append(np.add.reduceat(costs, bounds[:-1]))
             sizes.append(np.diff(bounds))
-            others.append(_counted(grams[lacking], np.searchsorted(bounds, lacking, "right") - 1, stop - start))
-        return [np.concatenate(bits), np.concatenate(sizes), pa.concat_arrays(others)]
+            cuts, contexts, hashes = cut_phrases(grams, bounds)
+            phrase_bounds = np.searchsorted(cuts, bounds)
+            others.append(_counted(grams[lacking], np.searchsorted(cuts, lacking, "right") - 1, phrase_bounds))
+            spelled = np.add.reduceat(costs, cuts[:-1])
+            phrases.append(_lists(phrase_bounds, context=contexts, phrase=hashes, bits=spelled))
+        return [np.concatenate(bits), np.concatenate(sizes), pa.concat_arrays(others), pa.concat_arrays(phrases)]
 
     def _costs_of(self, grams: np.ndarray) -> np.ndarray:
         (known, known_costs), places = self._recent, _cache_places(grams)
@@ -192,12 +244,17 @@ class Scorer:
         return costs
 
 
-def _counted(grams: np.ndarray, texts: np.ndarray, n_texts: int) -> pa.Array:
-    """For each text, a list of each distinct ``gram`` that it owns, with its ``frequency``."""
+def _counted(grams: np.ndarray, phrases: np.ndarray, phrase_bounds: np.ndarray) -> pa.Array:
+    """For each text, a list of each distinct ``gram`` of each phrase, its ``frequency`` and the phrase's ``number``."""
     distinct, codes = np.unique(grams, return_inverse=True)
-    pairs, frequency = np.unique(texts << 32 | codes, return_counts=True)
-    entries = pc.make_struct(distinct[pairs & 0xFFFFFFFF], frequency, field_names=["gram", "frequency"])
-    bounds = bounds_of(np.bincount(pairs >> 32, minlength=n_texts))
+    pairs, frequency = np.unique(phrases << 32 | codes, return_counts=True)
+    bounds = np.searchsorted(pairs >> 32, phrase_bounds)
+    numbers = (pairs >> 32) - phrase_bounds[owners(np.diff(bounds))]
+    return _lists(bounds, gram=distinct[pairs & 0xFFFFFFFF], frequency=frequency, number=numbers)
+
+
+def _lists(bounds: np.ndarray, **fields: np.ndarray) -> pa.Array:
+    entries = pc.make_struct(*fields.values(), field_names=list(fields))
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), entries)
 
 

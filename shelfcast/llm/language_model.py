@@ -8,10 +8,12 @@ rare gate don't dilute what the others learn about it.
 While texts are scored the model stands still, so a score depends neither on held-out texts nor on the order or
 partitioning of rows.
 
-No two contexts share a count. Grams that have a long context in common also have its last three bytes in common,
-so the table is split by those, into more buckets the larger it is. Only the counts of the shorter contexts, whose
-number the alphabet limits, are broadcast. Each distinct gram is priced once, in its bucket; the costs of the most
-frequent are broadcast, and the others are joined to the texts.
+Every context key has counts of its own. Grams that have a long context or a long word in common also have its last
+three bytes in common, so the table is split by those, into more buckets the larger it is. Only the counts of the
+shorter contexts, whose number the alphabet limits, are broadcast. Each distinct gram is priced once, in its bucket;
+the costs of the most frequent are broadcast, and the others are joined to the texts.
+
+Contexts that span several words are nearly all distinct, so they predict a phrase at a time: see ``phrase_recall``.
 """
 
 import math
@@ -37,6 +39,7 @@ from shelfcast.llm.context_mixing import (
     text_grams,
 )
 from shelfcast.llm.documents import utf8
+from shelfcast.llm.phrase_recall import Recall
 from shelfcast.llm.tasks import Batches, derive_columns, map_groups
 from shelfcast.llm.term_sums import Measure, Rest, complete_sums, count_terms, most_frequent, sum_over_terms, tally
 from shelfcast.sources.scratch import materialize
@@ -49,6 +52,10 @@ GRAMS_PER_BUCKET = 100_000
 GRAMS_PER_SHARD = 100_000
 # How much of the table of costs is broadcast. It decides how much is shuffled, and has no bearing on the scores.
 BROADCAST_BYTES, COST_BYTES = 32 << 20, 16
+CODE_LENGTHS = """
+    bits double, coded_bytes long, rare_grams array<struct<gram: long, frequency: long, number: long>>,
+    phrases array<struct<context: long, phrase: long, bits: double>>
+"""
 
 
 @dataclass(frozen=True)
@@ -72,21 +79,29 @@ class MixingModel:
                 mixer = _train(mixer, short_counts, examples, math.ceil(n_grams / GRAMS_PER_SHARD), seed=number)
         return cls(grams, short_counts, mixer)
 
-    def measure(self, documents: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> Measure:
-        """What the model adds to training texts and to those of ``documents``: their ``bits`` and ``coded_bytes``."""
+    def measure(self, documents: DataFrame, learned: Column | None, broadcast_bytes: int = BROADCAST_BYTES) -> Measure:
+        """What the model adds to training texts and to those of ``documents``: their ``bits`` and ``coded_bytes``.
+
+        Phrases are recalled from the measured rows for which ``learned`` holds, and not at all without it.
+        """
         costs = materialize(self._costs(_count_grams(documents)))
         is_frequent = most_frequent(costs, F.lit(COST_BYTES), broadcast_bytes)
         frequent = costs.where(is_frequent).select("gram", "bits").toArrow()
         scorer = costs.sparkSession.sparkContext.broadcast(Scorer(*(column.to_numpy() for column in frequent.columns)))
-        schema = "bits double, coded_bytes long, rare_grams array<struct<gram: long, frequency: long>>"
-        rest = Rest("rare_grams", costs.where(~is_frequent), "gram", ["bits"])
-        return Measure(lambda chunk: scorer.value.code_lengths(chunk), schema, rest)
+        rare = Rest("rare_grams", costs.where(~is_frequent), "gram", ["bits"])
+        rests = [rare] if learned is None else [rare, Recall(learned, rare.table)]
+        return Measure(lambda chunk: scorer.value.code_lengths(chunk), CODE_LENGTHS, rests)
+
+    def score(
+        self, documents: DataFrame, broadcast_bytes: int = BROADCAST_BYTES, learned: Column | None = None
+    ) -> DataFrame:
+        """``doc_id``, ``score`` (the log10 probability of the text) and ``bits_per_byte``.
 
-    def score(self, documents: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-        """``doc_id``, ``score`` (the log10 probability of the text) and ``bits_per_byte``."""
-        derive, schema, rest = self.measure(documents, broadcast_bytes)
-        partial = derive_columns(documents.select("doc_id", utf8()), "text", derive, schema)
-        return complete_sums(partial, [rest]).select("doc_id", *_scores())
+        With ``learned``, phrases are also recalled from those of the documents for which it is true.
+        """
+        derive, schema, rests = self.measure(documents, None if learned is None else F.col("learned"), broadcast_bytes)
+        texts = documents.select("doc_id", F.lit(learned).eqNullSafe(True).alias("learned"), utf8())
+        return complete_sums(derive_columns(texts, "text", derive, schema), rests).select("doc_id", *_scores())
 
     def _costs(self, further: DataFrame) -> DataFrame:
         """Each ``gram`` of the model or of ``further``, with its ``count`` in both and its cost in ``bits``."""
@@ -174,7 +189,8 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     (log10 probability by token counts with add-one smoothing), and the columns of ``MixingModel.score``.
 
     Every row gets its own result and is learned from, whether its id is null or repeated. A null or empty text
-    is the end alone. If nothing is left to learn from, no token is known and ``base_score`` is 0.
+    is the end alone, and a very long one is scored whole. Copies of a training text cost next to nothing. If nothing
+    is left to learn from, no token is known and ``base_score`` is 0; no documents give no rows.
     """
     texts = documents.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), utf8())
     training = texts.where(~F.col("held_out"))
@@ -185,7 +201,7 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     n_trained, vocabulary = n_words + n_ends, n_distinct + bool(n_ends)
 
     known = words.withColumns({"known_words": F.lit(1), "log_counts": F.log10(F.col("count") + 1)})
-    code_lengths = model.measure(texts.where("held_out"))
+    code_lengths = model.measure(texts.where("held_out"), learned=~F.col("held_out"))
     sums = sum_over_terms(texts, split_words, known, ["known_words", "log_counts"], also=code_lengths)
     n_tokens = F.col("n_terms") + 1
     base_score = F.col("log_counts") + math.log10(n_ends + 1) - n_tokens * math.log10(n_trained + vocabulary + 1)

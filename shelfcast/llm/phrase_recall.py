@@ -1,0 +1,86 @@
+"""The language model's memory of long contexts: which phrases followed the same thirty bytes in training.
+
+Texts are cut into *phrases* by their content, so that copies of a passage are cut alike wherever they stand. Where
+a phrase's hashed context was met in training, one more bit is coded before it: whether it is *recalled*, that is,
+one of the phrases that followed there. A recalled phrase then costs only the choice among those, and any other is
+spelled out by the mixer. The bit's probability is learned per *gate*, the contexts that were met about as often and
+with about as varied followers (secondary escape estimation; Bloom, 1998).
+
+A training phrase is left out of its own evidence, so a text is cheap only as far as the corpus repeats it. The counts
+are Spark tables with a row for every distinct phrase of the corpus.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfcast.llm.term_sums import most_frequent
+from shelfcast.sources.scratch import materialize
+
+# How much of a table of counts is broadcast. It decides how much is shuffled, and has no bearing on the scores.
+HOT_BYTES, ENTRY_BYTES = 1 << 20, 64
+VARIETY_LEVELS = 8
+
+
+class Recall(NamedTuple):
+    """What recalling changes in the ``bits`` of scored texts. Those for which ``learned`` holds are remembered.
+
+    The texts carry the ``phrases`` and ``rare_grams`` of ``Scorer.code_lengths``, and ``rare_costs`` prices the latter.
+    """
+
+    learned: Column
+    rare_costs: DataFrame
+    column: str = "phrases"
+    values: tuple[str, ...] = ("bits",)
+
+    def amounts(self, texts: DataFrame) -> DataFrame:
+        """The ``bits`` to add to each ``row``: what its phrases cost here, less what spelling the recalled ones did."""
+        numbered = texts.select("row", self.learned.cast("long").alias("own"), F.posexplode(self.column))
+        phrases = numbered.select("row", "own", F.col("pos").alias("number"), "col.*")
+        counts = materialize(_counts(phrases))
+        judged = _left_out(_join_hot_apart(phrases.drop("context"), counts, "phrase"), F.col("own"))
+        # There are at most 64 * VARIETY_LEVELS gates.
+        gated = judged.join(F.broadcast(_recall_chances(counts)), "gate", "left").fillna({"chance": 0.5})
+        chosen = -F.log2(F.col("chance") * F.col("seen") / F.col("met")) - F.col("bits")
+        bits = F.when(F.col("seen") > 0, chosen).otherwise(-F.log2(1 - F.col("chance")))
+        priced = materialize(gated.select("row", "number", "seen", bits.alias("bits")))
+
+        rare = texts.select("row", F.inline("rare_grams")).join(priced.where("seen > 0"), ["row", "number"], "semi")
+        spared = rare.join(self.rare_costs, "gram").selectExpr("row", "-frequency * bits AS bits")
+        return priced.select("row", "bits").unionByName(spared)
+
+
+def _counts(phrases: DataFrame) -> DataFrame:
+    """Each ``phrase`` whose context recurs, with its ``count`` in all texts and what training says about it.
+
+    That is how often it was ``seen``, how often its context was ``met``, and how many distinct ``followers`` that had.
+    """
+    distinct = phrases.groupBy("context", "phrase").agg(F.count("*").alias("count"), F.sum("own").alias("seen"))
+    distinct = materialize(distinct)
+    totals = [F.sum("count").alias("count"), F.sum("seen").alias("met"), F.expr("count_if(seen > 0) AS followers")]
+    contexts = materialize(distinct.groupBy("context").agg(*totals).where("count > 1 AND met > 0"))
+    return _join_hot_apart(distinct, contexts, "context").drop("context")
+
+
+def _join_hot_apart(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """An inner join in which the keys of highest ``count``, up to ``HOT_BYTES``, are looked up without a shuffle."""
+    is_hot = most_frequent(table, F.lit(ENTRY_BYTES), HOT_BYTES)
+    hot, cold = (table.where(side).drop("count") for side in (is_hot, ~is_hot))
+    others = rows.join(F.broadcast(hot.select(key)), key, "anti")
+    return rows.join(F.broadcast(hot), key).unionByName(others.join(cold.hint("merge"), key))
+
+
+def _left_out(counts: DataFrame, own: Column) -> DataFrame:
+    """The counts without ``own`` occurrences of the phrase, and their ``gate``, where the context is still known."""
+    seen, met, followers = F.col("seen"), F.col("met"), F.col("followers")
+    lost_follower = F.when(seen == 1, own).otherwise(0)
+    others = counts.withColumns({"seen": seen - own, "met": met - own, "followers": followers - lost_follower})
+    gate = F.length(F.bin(met)) * VARIETY_LEVELS + F.floor(VARIETY_LEVELS * (followers - 1) / met)
+    return others.where(met > 0).withColumn("gate", gate)
+
+
+def _recall_chances(counts: DataFrame) -> DataFrame:
+    """Per ``gate``, the ``chance`` that a training phrase could be recalled from the others."""
+    trials = _left_out(counts.where("seen > 0").withColumn("trials", F.col("seen")), F.lit(1))
+    return trials.groupBy("gate").agg(F.expr("(sum(if(seen > 0, trials, 0)) + 0.5D) / (sum(trials) + 1) AS chance"))

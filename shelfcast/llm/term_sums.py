@@ -38,13 +38,18 @@ class Rest(NamedTuple):
     key: str
     values: list[str]
 
+    def amounts(self, partial: DataFrame) -> DataFrame:
+        """What each listed key adds to the values of its ``row``."""
+        found = partial.select("row", F.inline(self.column)).join(self.table, self.key)
+        return found.select("row", *((F.col("frequency") * F.col(name)).alias(name) for name in self.values))
+
 
 class Measure(NamedTuple):
-    """A function from a chunk of texts to further columns, their schema, and the join that completes them."""
+    """A function from a chunk of texts to further columns, their schema, and the joins that complete them."""
 
     derive: Callable[[pa.Array], list]
     schema: str
-    rest: Rest
+    rests: list[Rest]
 
 
 def tally(texts: DataFrame, count: Callable[[pa.Array], tuple], key: str, key_type: str) -> DataFrame:
@@ -115,20 +120,16 @@ def sum_over_terms(
     added = f"n_terms long, {sum_columns}, rare array<struct<term: binary, frequency: long>>"
     partial = derive_columns(texts, "text", join_frequent, f"{added}, {also.schema}" if also else added, CHUNK_BYTES)
     rare_terms = Rest("rare", terms.where(~is_frequent), "term", values)
-    return complete_sums(partial, [rare_terms, also.rest] if also else [rare_terms])
+    return complete_sums(partial, [rare_terms, *also.rests] if also else [rare_terms])
 
 
 def complete_sums(partial: DataFrame, rests: list[Rest]) -> DataFrame:
     """Add to each row's sums what its lists of rare keys contribute, and drop those lists."""
     # Row numbers are stable only once they are written.
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
-
-    def joined(rest: Rest) -> DataFrame:
-        found = partial.select("row", F.inline(rest.column)).join(rest.table, rest.key)
-        return found.select("row", *((F.col("frequency") * F.col(name)).alias(name) for name in rest.values))
-
-    values, sums = [name for rest in rests for name in rest.values], partial.drop(*(rest.column for rest in rests))
-    amounts = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), map(joined, rests))
+    values = sorted({name for rest in rests for name in rest.values})
+    sums, parts = partial.drop(*(rest.column for rest in rests)), (rest.amounts(partial) for rest in rests)
+    amounts = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
     added = amounts.groupBy("row").agg(*(F.sum(name).alias(f"rare_{name}") for name in values))
     totals = {name: F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) for name in values}
     return sums.join(added, "row", "left").withColumns(totals).select(*sums.drop("row").columns)
