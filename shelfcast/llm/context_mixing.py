@@ -1,9 +1,9 @@
 """The arithmetic of a context-mixing model, on arrays of grams (Mahoney, 2005; Veness et al., 2017).
 
-A *gram* is a byte with the ``ORDER`` bytes before it and a hash of its word so far, packed into an integer. The byte
-is predicted bit by bit. Each predictor takes some of the preceding bytes or the hashed word, and the bits of this
-byte so far, as its context, and counts the zeros and ones seen there. A gate picks the set of weights that mixes the
-predictors' log odds, and an adaptive map then refines the result.
+A *gram* is a byte with the ``ORDER`` bytes before it, packed into an integer. The byte is predicted bit by bit.
+Each predictor takes some of the preceding bytes, and the bits of this one so far, as its context, and counts
+exactly the zeros and ones seen there. A gate picks the set of weights that mixes the predictors' log odds, and an
+adaptive map then refines the result. Words and phrases, which are longer than a gram, are hashed for ``recall``.
 """
 
 from dataclasses import dataclass
@@ -16,15 +16,14 @@ import pyarrow.compute as pc
 from shelfcast.llm.arrays import bounds_of, owners, ranges, runs_within, scramble, to_bytes
 
 ORDER = 5
-# One predictor for each number of preceding bytes up to ORDER. The last takes the whole word, however long.
-CONTEXT_LENGTHS = range(ORDER + 2)
-# A word's hash stands above the gram's bytes, so it only has to tell apart words whose last five bytes agree.
-BYTE_BITS, WORD_HASH_BITS = 8 * (ORDER + 1), 14
-BYTE_MASK = (1 << BYTE_BITS) - 1
+# One predictor for each of these numbers of preceding bytes.
+CONTEXT_LENGTHS = range(ORDER + 1)
 # Words hold no white space, so a line feed can stand both before a text and for its end.
 BOUNDARY = b"\n"
 # A phrase has this many words on average, and this many bytes before it are its context.
 PHRASE_WORDS, PHRASE_CONTEXT_BYTES = 16, 30
+# The hash of a word has this as its highest bit, so that words and grams can share one table of costs.
+WORD_MARK = 1 << 61
 
 N_PREDICTORS = len(CONTEXT_LENGTHS)
 # Another byte parts from a gram's own at one of eight bits, or not at all.
@@ -53,25 +52,22 @@ def text_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ends = bounds_of(lengths + len(padding))[1:-1] - len(padding)
     between_texts = ranges(ends, np.full(len(ends), len(padding)))
     grams = np.delete(eight_bytes.astype(np.int64), between_texts)
-    grams &= BYTE_MASK
-    _add_word_hashes(grams)
+    grams &= (1 << 8 * (ORDER + 1)) - 1
     return grams, bounds_of(lengths)
 
 
-def _is_separator(grams: np.ndarray) -> np.ndarray:
+def _word_ends(grams: np.ndarray) -> np.ndarray:
     last_bytes = grams.astype(np.uint8)
-    return (last_bytes == ord(" ")) | (last_bytes == ord(BOUNDARY))
+    return np.flatnonzero((last_bytes == ord(" ")) | (last_bytes == ord(BOUNDARY)))
 
 
-def _add_word_hashes(grams: np.ndarray) -> None:
-    """Hash the word so far into each gram that doesn't reach back to the separator before its word."""
-    ends = np.flatnonzero(_is_separator(grams))
-    n_beyond = np.diff(ends, prepend=-1) - ORDER
-    ends, n_beyond = ends[n_beyond > 0], n_beyond[n_beyond > 0]
-    within_word = ranges(ends - n_beyond, n_beyond)
-    running = bounds_of(_scrambled(grams[within_word] & BYTE_MASK >> 8))
-    hashes = running[1:] - np.repeat(running[bounds_of(n_beyond)[:-1]], n_beyond)
-    grams[within_word + 1] |= hashes & (1 << WORD_HASH_BITS) - 1 << BYTE_BITS
+def cut_endings(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each ending starts and stops, and its word's hash. It is all after ``ORDER`` bytes, with the blank."""
+    stops = _word_ends(grams) + 1
+    starts = np.append(0, stops[:-1]) + ORDER
+    starts, stops = starts[starts < stops], stops[starts < stops]
+    hashes = _scrambled(grams[starts]) + _hash_spans(grams, starts, stops)
+    return starts, stops, hashes & WORD_MARK - 1 | WORD_MARK
 
 
 def cut_phrases(grams: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,8 +75,8 @@ def cut_phrases(grams: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
 
     A phrase ends with its text, or with a word whose last bytes hash to a multiple of ``PHRASE_WORDS``.
     """
-    ends = np.flatnonzero(_is_separator(grams))
-    cuts = np.union1d(ends[_scrambled(grams[ends] & BYTE_MASK) % PHRASE_WORDS == 0] + 1, bounds)
+    ends = _word_ends(grams)
+    cuts = np.union1d(ends[_scrambled(grams[ends]) % PHRASE_WORDS == 0] + 1, bounds)
     starts, text_starts = cuts[:-1], bounds[np.searchsorted(bounds, cuts[:-1], "right") - 1]
     contexts = _hash_spans(grams, np.maximum(starts - PHRASE_CONTEXT_BYTES, text_starts), starts)
     return cuts, contexts, _scrambled(contexts) + _hash_spans(grams, starts, cuts[1:])
@@ -90,7 +86,7 @@ def _hash_spans(grams: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.
     """Hash spans of bytes by their length and by the few grams that cover them, counted from their end."""
     n_grams = (stops - starts + ORDER) // (ORDER + 1)
     steps = ranges(np.zeros_like(n_grams), n_grams)
-    covering = grams[np.repeat(stops - 1, n_grams) - steps * (ORDER + 1)] & BYTE_MASK
+    covering = grams[np.repeat(stops - 1, n_grams) - steps * (ORDER + 1)]
     running = bounds_of(_scrambled(_scrambled(covering) + steps))
     return np.diff(running[bounds_of(n_grams)]) + stops - starts
 
@@ -120,7 +116,7 @@ class ContextCounts:
     """
 
     def __init__(self, grams: np.ndarray, occurrences: np.ndarray, lengths: range = CONTEXT_LENGTHS):
-        self._markers = 1 << np.array([8 * n + 8 if n <= ORDER else BYTE_BITS + WORD_HASH_BITS for n in lengths])
+        self._markers = 0x100 << 8 * np.array(lengths)
         self._keys, totals = sum_by_key(self._keys_of(grams), np.repeat(occurrences, len(lengths)))
         self._running = bounds_of(totals)
 
@@ -216,22 +212,37 @@ class Scorer:
         return np.full(1 << CACHE_BITS, -1), np.zeros(1 << CACHE_BITS)
 
     def code_lengths(self, texts: pa.Array) -> list:
-        """Per text: the bits of the grams with a cost, its size in grams, the other grams, and its phrases."""
+        """Per text: the bits of the grams and words with a cost, its size in grams, the others, and its phrases."""
         bits, sizes, others, phrases = [], [], [], []
         for start, stop in runs_within(pc.binary_length(texts).to_numpy() + 8, BYTES_AT_ONCE):
             grams, bounds = text_grams(texts[start:stop])
-            costs = self._costs_of(grams)
-            lacking = np.flatnonzero(np.isnan(costs))
-            costs[lacking] = 0
-            bits.append(np.add.reduceat(costs, bounds[:-1]))
-            sizes.append(np.diff(bounds))
+            costs, lacking, places = self._byte_costs(grams)
             cuts, contexts, hashes = cut_phrases(grams, bounds)
-            phrase_bounds = np.searchsorted(cuts, bounds)
-            others.append(_counted(grams[lacking], np.searchsorted(cuts, lacking, "right") - 1, phrase_bounds))
-            spelled = np.add.reduceat(costs, cuts[:-1])
+            spelled, phrase_bounds = np.add.reduceat(costs, cuts[:-1]), np.searchsorted(cuts, bounds)
+            bits.append(np.add.reduceat(spelled, phrase_bounds[:-1]))
+            sizes.append(np.diff(bounds))
+            others.append(_counted(lacking, np.searchsorted(cuts, places, "right") - 1, phrase_bounds))
             phrases.append(_lists(phrase_bounds, context=contexts, phrase=hashes, bits=spelled))
         return [np.concatenate(bits), np.concatenate(sizes), pa.concat_arrays(others), pa.concat_arrays(phrases)]
 
+    def ending_lengths(self, words: pa.Array) -> list:
+        """Per word, which must have an ending: its hash, the bits of the ending's grams with a cost, and the others."""
+        grams, _ = text_grams(words)
+        starts, stops, hashes = cut_endings(grams)
+        grams, word = grams[ranges(starts, stops - starts)], owners(stops - starts)
+        costs = self._costs_of(grams)
+        others = _counted(grams[np.isnan(costs)], word[np.isnan(costs)], np.arange(len(words) + 1))
+        return [hashes, np.bincount(word, np.nan_to_num(costs)), others]
+
+    def _byte_costs(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each byte's known cost, with a word's on its blank; the grams and words without one; and their places."""
+        _, stops, words = cut_endings(grams)
+        costs, word_costs = self._costs_of(grams), self._costs_of(words)
+        lacking, is_unpriced = np.flatnonzero(np.isnan(costs)), np.isnan(word_costs)
+        costs[lacking] = word_costs[is_unpriced] = 0
+        costs[stops - 1] += word_costs
+        return costs, np.append(grams[lacking], words[is_unpriced]), np.append(lacking, stops[is_unpriced] - 1)
+
     def _costs_of(self, grams: np.ndarray) -> np.ndarray:
         (known, known_costs), places = self._recent, _cache_places(grams)
         costs, missed = known_costs.take(places), np.flatnonzero(known.take(places) != grams)

@@ -8,12 +8,13 @@ rare gate don't dilute what the others learn about it.
 While texts are scored the model stands still, so a score depends neither on held-out texts nor on the order or
 partitioning of rows.
 
-Every context key has counts of its own. Grams that have a long context or a long word in common also have its last
-three bytes in common, so the table is split by those, into more buckets the larger it is. Only the counts of the
-shorter contexts, whose number the alphabet limits, are broadcast. Each distinct gram is priced once, in its bucket;
-the costs of the most frequent are broadcast, and the others are joined to the texts.
+No two contexts share a count. Grams that have a long context in common also have its last three bytes in common,
+so the table is split by those, into more shards and buckets the larger it is. Only the counts of the shorter
+contexts, whose number the alphabet limits, are broadcast. Each distinct gram is priced once, in its bucket; the costs
+of the most frequent are broadcast, and the others are joined to the texts.
 
-Contexts that span several words are nearly all distinct, so they predict a phrase at a time: see ``phrase_recall``.
+Hashed words and longer contexts are too many to price at every byte, so they predict a whole ending or phrase at a
+time: see ``recall``.
 """
 
 import math
@@ -25,11 +26,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import flatten, split_words, to_binary
+from shelfcast.llm.arrays import split_words
 from shelfcast.llm.context_mixing import (
     CONTEXT_LENGTHS,
     GRAMS_AT_ONCE,
-    N_BRANCHES,
     ContextCounts,
     Evidence,
     Mixer,
@@ -39,7 +39,7 @@ from shelfcast.llm.context_mixing import (
     text_grams,
 )
 from shelfcast.llm.documents import utf8
-from shelfcast.llm.phrase_recall import Recall
+from shelfcast.llm.recall import PhraseRecall, price_endings
 from shelfcast.llm.tasks import Batches, derive_columns, map_groups
 from shelfcast.llm.term_sums import Measure, Rest, complete_sums, count_terms, most_frequent, sum_over_terms, tally
 from shelfcast.sources.scratch import materialize
@@ -52,17 +52,17 @@ GRAMS_PER_BUCKET = 100_000
 GRAMS_PER_SHARD = 100_000
 # How much of the table of costs is broadcast. It decides how much is shuffled, and has no bearing on the scores.
 BROADCAST_BYTES, COST_BYTES = 32 << 20, 16
-CODE_LENGTHS = """
-    bits double, coded_bytes long, rare_grams array<struct<gram: long, frequency: long, number: long>>,
-    phrases array<struct<context: long, phrase: long, bits: double>>
-"""
+RARE_GRAMS = "rare_grams array<struct<gram: long, frequency: long, number: long>>"
+PHRASES = "phrases array<struct<context: long, phrase: long, bits: double>>"
+WORD_CHUNK_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
 class MixingModel:
-    """The stored table of each ``gram`` and its ``count``, its sums for the short contexts, and the trained mixer."""
+    """The stored ``count`` of each ``gram`` and ``term``, the sums for the short contexts, and the trained mixer."""
 
     grams: DataFrame
+    words: DataFrame
     short_counts: Broadcast
     mixer: Mixer
 
@@ -73,11 +73,9 @@ class MixingModel:
         endings = grams.groupBy(F.col("gram").bitwiseAND(BUCKET_MASK)).agg(F.sum("count")).toArrow()
         short = ContextCounts(*(column.to_numpy() for column in endings.columns), SHORT_CONTEXTS)
         short_counts, mixer = grams.sparkSession.sparkContext.broadcast(short), Mixer.untrained()
-        if n_grams := grams.count():
-            examples = materialize(_with_long_branches(grams))
-            for number in range(passes):
-                mixer = _train(mixer, short_counts, examples, math.ceil(n_grams / GRAMS_PER_SHARD), seed=number)
-        return cls(grams, short_counts, mixer)
+        for number in range(passes):
+            mixer = _train(mixer, short_counts, grams, seed=number)
+        return cls(grams, materialize(_count_words(documents)), short_counts, mixer)
 
     def measure(self, documents: DataFrame, learned: Column | None, broadcast_bytes: int = BROADCAST_BYTES) -> Measure:
         """What the model adds to training texts and to those of ``documents``: their ``bits`` and ``coded_bytes``.
@@ -85,12 +83,11 @@ class MixingModel:
         Phrases are recalled from the measured rows for which ``learned`` holds, and not at all without it.
         """
         costs = materialize(self._costs(_count_grams(documents)))
-        is_frequent = most_frequent(costs, F.lit(COST_BYTES), broadcast_bytes)
-        frequent = costs.where(is_frequent).select("gram", "bits").toArrow()
-        scorer = costs.sparkSession.sparkContext.broadcast(Scorer(*(column.to_numpy() for column in frequent.columns)))
-        rare = Rest("rare_grams", costs.where(~is_frequent), "gram", ["bits"])
-        rests = [rare] if learned is None else [rare, Recall(learned, rare.table)]
-        return Measure(lambda chunk: scorer.value.code_lengths(chunk), CODE_LENGTHS, rests)
+        word_costs = materialize(self._word_costs(_count_words(documents), costs, broadcast_bytes))
+        scorer, rare = _split_costs(costs.unionByName(word_costs), broadcast_bytes)
+        rests = [rare] if learned is None else [rare, PhraseRecall(learned, rare.table)]
+        schema = f"bits double, coded_bytes long, {RARE_GRAMS}, {PHRASES}"
+        return Measure(lambda chunk: scorer.value.code_lengths(chunk), schema, rests)
 
     def score(
         self, documents: DataFrame, broadcast_bytes: int = BROADCAST_BYTES, learned: Column | None = None
@@ -118,7 +115,33 @@ class MixingModel:
             yield pa.record_batch([grams, occurrences, np.concatenate(costs)], ["gram", "count", "bits"])
 
         both = self.grams.withColumn("learned", F.col("count")).unionByName(further.withColumn("learned", F.lit(0)))
-        return map_groups(_in_buckets(both), ["bucket"], price, "gram long, count long, bits double")
+        return map_groups(_in_buckets(both, GRAMS_PER_BUCKET), ["bucket"], price, "gram long, count long, bits double")
+
+    def _word_costs(self, further: DataFrame, costs: DataFrame, broadcast_bytes: int) -> DataFrame:
+        """Rows like those of ``costs`` for the words of the model or of ``further``: what recalling them changes."""
+        scorer, rare = _split_costs(costs, broadcast_bytes)
+
+        def ending_lengths(words: pa.Array) -> list:
+            return scorer.value.ending_lengths(words)
+
+        def spell(words: DataFrame) -> DataFrame:
+            schema = f"gram long, bits double, {RARE_GRAMS}"
+            return complete_sums(derive_columns(words, "term", ending_lengths, schema, WORD_CHUNK_BYTES), [rare])
+
+        both = self.words.withColumn("seen", F.col("count")).unionByName(further.withColumn("seen", F.lit(0)))
+        return price_endings(both, spell)
+
+
+def _split_costs(costs: DataFrame, broadcast_bytes: int) -> tuple[Broadcast, Rest]:
+    """A scorer that knows the most frequent costs, and the join that finds the others."""
+    is_frequent = most_frequent(costs, F.lit(COST_BYTES), broadcast_bytes)
+    frequent = costs.where(is_frequent).select("gram", "bits").toArrow()
+    scorer = costs.sparkSession.sparkContext.broadcast(Scorer(*(column.to_numpy() for column in frequent.columns)))
+    return scorer, Rest("rare_grams", costs.where(~is_frequent), "gram", ["bits"])
+
+
+def _count_words(documents: DataFrame) -> DataFrame:
+    return count_terms(documents.select(utf8()), split_words)
 
 
 def _count_grams(documents: DataFrame) -> DataFrame:
@@ -128,25 +151,11 @@ def _count_grams(documents: DataFrame) -> DataFrame:
     return materialize(tally(documents.select(utf8()), count, "gram", "long"))
 
 
-def _in_buckets(grams: DataFrame) -> DataFrame:
-    """Add a ``bucket`` that holds all grams with which a gram shares a long context."""
-    n_buckets = max(1, math.ceil(grams.count() / GRAMS_PER_BUCKET))
+def _in_buckets(grams: DataFrame, size: int, seed: int = 0) -> DataFrame:
+    """Add a ``bucket``, of about ``size`` grams, that holds all those with which a gram shares a long context."""
+    n_buckets = max(1, math.ceil(grams.count() / size))
     last_bytes = F.shiftright("gram", 8).bitwiseAND(BUCKET_MASK)
-    return grams.withColumn("bucket", F.pmod(F.xxhash64(last_bytes), F.lit(n_buckets)))
-
-
-def _with_long_branches(grams: DataFrame) -> DataFrame:
-    """Add each gram's packed ``branches`` in the long contexts, so that it can be learned from in any shard."""
-
-    def look_up(batches: Batches) -> Batches:
-        bucket = pa.concat_batches(list(batches)).select(["gram", "count"])
-        counts = ContextCounts(bucket["gram"].to_numpy(), bucket["count"].to_numpy(), LONG_CONTEXTS)
-        for part in _portions(bucket):
-            branches = counts.branches(part["gram"].to_numpy())
-            packed = to_binary(branches.ravel(), np.arange(len(part) + 1) * branches[0].size)
-            yield part.append_column("branches", packed)
-
-    return map_groups(_in_buckets(grams), ["bucket"], look_up, "gram long, count long, branches binary")
+    return grams.withColumn("bucket", F.pmod(F.xxhash64(last_bytes, F.lit(seed)), F.lit(n_buckets)))
 
 
 def _portions(grams: pa.RecordBatch) -> Batches:
@@ -158,23 +167,23 @@ def _scores() -> list[Column]:
     return [(bits * -math.log10(2)).alias("score"), (bits / F.col("coded_bytes")).alias("bits_per_byte")]
 
 
-def _train(start: Mixer, short_counts: Broadcast, grams: DataFrame, n_shards: int, seed: int) -> Mixer:
+def _train(start: Mixer, short_counts: Broadcast, grams: DataFrame, seed: int) -> Mixer:
     """One pass over all grams, in an order that only the seed decides."""
 
     def learn_shard(batches: Batches) -> Batches:
         shard = pa.concat_batches(list(batches)).sort_by("turn")
+        counts = ContextCounts(shard["gram"].to_numpy(), shard["count"].to_numpy(), LONG_CONTEXTS)
         learner = OnlineLearner(start)
         for part in _portions(shard):
             some = part["gram"].to_numpy()
-            long = flatten(part["branches"], np.int64)[0].reshape(len(part), -1, N_BRANCHES)
-            learner.learn(some, part["count"].to_numpy(), np.hstack([short_counts.value.branches(some), long]))
+            branches = np.hstack([short_counts.value.branches(some), counts.branches(some)])
+            learner.learn(some, part["count"].to_numpy(), branches)
         change = learner.mixer.parameters() - start.parameters()
         met = np.flatnonzero(evidence := learner.evidence())
         yield pa.record_batch([met, change[met].astype(np.float64), evidence[met]], ["parameter", "change", "evidence"])
 
-    shuffled = grams.withColumn("turn", F.xxhash64("gram", F.lit(seed)))
-    shards = shuffled.withColumn("shard", F.pmod("turn", F.lit(n_shards)))
-    changes = map_groups(shards, ["shard"], learn_shard, "parameter long, change double, evidence double")
+    shards = _in_buckets(grams, GRAMS_PER_SHARD, seed).withColumn("turn", F.xxhash64("gram", F.lit(seed)))
+    changes = map_groups(shards, ["bucket"], learn_shard, "parameter long, change double, evidence double")
     total = changes.groupBy("parameter").agg(F.expr("sum(change * evidence) / sum(evidence) AS change")).toArrow()
     parameters = start.parameters()
     parameters[total["parameter"].to_numpy()] += total["change"].to_numpy()
@@ -195,8 +204,7 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     texts = documents.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), utf8())
     training = texts.where(~F.col("held_out"))
     model = MixingModel.fit(training)
-    words = materialize(count_terms(training, split_words))
-    n_ends = training.count()
+    words, n_ends = model.words, training.count()
     n_words, n_distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     n_trained, vocabulary = n_words + n_ends, n_distinct + bool(n_ends)
 

@@ -15,10 +15,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm import language_model, phrase_recall
+from shelfcast.llm import language_model, recall
 from shelfcast.llm.arrays import scramble
 from shelfcast.llm.context_mixing import (
-    BYTE_MASK,
     CONFIDENT_COUNT,
     PSEUDO_COUNT,
     REFINER_RATE,
@@ -71,15 +70,15 @@ def evidence(model: MixingModel, grams: np.ndarray) -> Evidence:
 def plain_evidence(training: list[str], grams: np.ndarray, leave_out: bool = False) -> Evidence:
     def steps(some: np.ndarray):
         for gram in some.tolist():
-            digits = f"{gram:064b}"
-            for end in range(56, 64):
-                yield [digits[56 - 8 * length : end] for length in (0, 1, 2, 3, 4, 5, 7)], int(digits[end])
+            digits = f"{gram:048b}"
+            for end in range(40, 48):
+                yield [digits[40 - 8 * length : end] for length in range(6)], int(digits[end])
 
     seen = Counter((context, bit) for contexts, bit in steps(grams_of(*training)) for context in contexts)
     rows = []
     for contexts, bit in steps(grams):
         pairs = [[seen[context, value] - (leave_out and value == bit) for value in (0, 1)] for context in contexts]
-        standing = sum(8 * (sum(pair) > 0) + (sum(pair) >= CONFIDENT_COUNT) for pair in pairs)
+        standing = sum(7 * (sum(pair) > 0) + (sum(pair) >= CONFIDENT_COUNT) for pair in pairs)
         log_odds = [math.log((ones + PSEUDO_COUNT) / (zeros + PSEUDO_COUNT)) for zeros, ones in pairs]
         rows.append((bit, int("1" + contexts[0], 2), log_odds, 8 * standing + len(contexts[0])))
     return Evidence(*map(np.array, zip(*rows)))
@@ -97,38 +96,46 @@ def plain_costs(mixer: Mixer, seen: Evidence) -> np.ndarray:
     return np.reshape(costs, (-1, 8)).sum(axis=1)
 
 
-def plain_phrases(text: str) -> list[tuple[bytes, bytes, slice]]:
-    """Each phrase's context, its bytes and their place."""
-    stream = b" ".join([*text.encode().lower().split(), b"\n"])
+def plain_endings(stream: bytes) -> list[tuple[bytes, slice]]:
+    """Each ending's context and place."""
+    return [(word[1], slice(*word.span(2))) for word in re.finditer(rb"(\S{5})(\S* )", stream)]
+
+
+def plain_phrases(stream: bytes) -> list[tuple[bytes, slice]]:
+    """Each phrase's context and place."""
     ends = [separator.end() for separator in re.finditer(rb"[ \n]", stream)]
     endings = np.array([int.from_bytes((b"\n" * 5 + stream[:end])[-6:]) for end in ends], np.uint64)
     cuts = sorted({0, len(stream), *(end for end, mixed in zip(ends, scramble(endings)) if mixed % 16 == 0)})
-    return [(stream[:start][-30:], stream[start:stop], slice(start, stop)) for start, stop in pairwise(cuts)]
+    return [(stream[:start][-30:], slice(start, stop)) for start, stop in pairwise(cuts)]
+
 
+def plain_recall(training: list[str], cut):
+    """A function from a text's byte costs to those with its pieces recalled. Nothing is hashed here."""
+    followers, outcomes = defaultdict(Counter), defaultdict(Counter)
 
-def plain_recall(training: list[str], held_out: list[str], spell) -> list[float]:
-    """The bits of each text, with phrases and contexts held as bytes."""
-    followers, outcomes = defaultdict(Counter), defaultdict(list)
-    learned = [(context, phrase) for text in training for context, phrase, _ in plain_phrases(text)]
-    for context, phrase in learned:
-        followers[context][phrase] += 1
+    def pieces(text: str) -> list[tuple[bytes, bytes, slice]]:
+        stream = b" ".join([*text.encode().lower().split(), b"\n"])
+        return [(context, stream[place], place) for context, place in cut(stream)]
 
     def gate(seen: Counter) -> tuple:
         return seen.total().bit_length(), 8 * (len(seen) - 1) // seen.total()
 
-    for context, phrase in learned:
-        if seen := followers[context] - Counter([phrase]):
-            outcomes[gate(seen)].append(phrase in seen)
+    def recalled(text: str, spelled: np.ndarray, leave_out: bool = False) -> np.ndarray:
+        costs = spelled.copy()
+        for context, piece, place in pieces(text):
+            if seen := followers[context] - Counter([piece] * leave_out):
+                chance = (outcomes[gate(seen)][True] + 0.5) / (outcomes[gate(seen)].total() + 1)
+                costs[place] *= piece not in seen
+                costs[place.stop - 1] -= math.log2(chance * seen[piece] / seen.total() or 1 - chance)
+        return costs
 
-    def bits(text: str, is_learned: bool):
-        costs = spell(text)
-        for context, phrase, place in plain_phrases(text):
-            seen = followers[context] - Counter([phrase] * is_learned)
-            chance = (sum(outcomes[gate(seen)]) + 0.5) / (len(outcomes[gate(seen)]) + 1) if seen else 0
-            spelled = costs[place].sum() - math.log2(1 - chance)
-            yield -math.log2(chance * seen[phrase] / seen.total()) if phrase in seen else spelled
-
-    return [sum(bits(text, n < len(training))) for n, text in enumerate(training + held_out)]
+    learned = [(context, piece) for text in training for context, piece, _ in pieces(text)]
+    for context, piece in learned:
+        followers[context][piece] += 1
+    for context, piece in learned:
+        if others := followers[context] - Counter([piece]):
+            outcomes[gate(others)][piece in others] += 1
+    return recalled
 
 
 def bits_per_byte(model: MixingModel, text: str, mixer: Mixer | None = None) -> float:
@@ -140,23 +147,16 @@ def test_grams_start_afresh_in_each_text():
     assert [int(gram).to_bytes(6) for gram in grams_of(" A\t\n", "", "b")][:6] == expected
 
 
-def test_the_word_context_is_the_whole_word_so_far_and_nothing_before_it():
-    texts = ["a station stationary nation international", "stationary", "donation " + "long" * 40 + " nations"]
-    streams = [text.encode() + b" \n" for text in texts]
-    words = [stream[:at].rpartition(b" ")[2] for stream in streams for at in range(len(stream))]
-    grams = grams_of(*texts).tolist()
-    spelled = [(gram & BYTE_MASK, word) for gram, word in zip(grams, words, strict=True)]
-    assert len(set(grams)) == len(set(spelled)) == len(set(zip(grams, spelled)))
-
-
-def test_the_word_predictor_sees_further_than_five_bytes(spark):
-    fitted = MixingModel.fit(documents(spark, [(1, "anationala bnationalb " * 50)]))
-    assert bits_per_byte(fitted, "anationala bnationalb") + 0.1 < bits_per_byte(fitted, "anationalb bnationala")
+def test_a_word_is_recalled_from_further_back_than_five_bytes(spark):
+    # Each word closes one text, so that the end costs the same after both.
+    fitted = MixingModel.fit(documents(spark, [(1, "anationala " * 50), (2, "bnationalb " * 50)]))
+    known, crossed = sorted(fitted.score(documents(spark, [(1, "anationala"), (2, "anationalb")])).collect())
+    assert known.score > crossed.score + 2
 
 
 @pytest.mark.parametrize("hot_bytes, broadcast_bytes", [(1 << 20, 1 << 20), (640, 20_000)])
 def test_recall_equals_a_plain_version_and_sets_repeated_text_apart(spark, monkeypatch, hot_bytes, broadcast_bytes):
-    monkeypatch.setattr(phrase_recall, "HOT_BYTES", hot_bytes)
+    monkeypatch.setattr(recall, "HOT_BYTES", hot_bytes)
     passage = prose(70, 150)
     training = [*TRAINING[:6], *TRAINING[:1] * 4, TRAINING[1], *(f"{prose(n, 90)} {passage}" for n in (71, 72)), ""]
     held_out = [TRAINING[2].upper(), prose(80, 400), prose(80, 400), f"{passage} {prose(81, 90)}", "x" * 500, ""]
@@ -166,7 +166,11 @@ def test_recall_equals_a_plain_version_and_sets_repeated_text_apart(spark, monke
 
     grams = np.unique(grams_of(*training, *held_out))
     costs = plain_costs(fitted.mixer, plain_evidence(training, grams))
-    expected = plain_recall(training, held_out, lambda text: costs[np.searchsorted(grams, grams_of(text))])
+    endings, phrases = (plain_recall(training, cut) for cut in (plain_endings, plain_phrases))
+    expected = [
+        phrases(text, endings(text, costs[np.searchsorted(grams, grams_of(text))]), leave_out=n < len(training)).sum()
+        for n, text in enumerate(training + held_out)
+    ]
     assert [row.score / -math.log10(2) for row in scores] == pytest.approx(expected, rel=1e-5)
     # Held-out copies neither help each other nor the training text that they repeat.
     repeated, single = ([scores[n].bits_per_byte for n in some] for some in ([0, 1, 6, 10, 14], [2, 3, 4, 15, 16]))
@@ -195,7 +199,8 @@ def test_no_two_contexts_share_a_count_however_the_tables_are_split(spark, monke
     learned, scored = (documents(spark, list(enumerate(some))) for some in (training, texts))
     fitted = MixingModel.fit(learned)
     costs = plain_costs(fitted.mixer, plain_evidence(training, grams_of(*texts)))
-    per_text = np.split(costs, np.cumsum([len(grams_of(text)) for text in texts])[:-1])
+    spelled = np.split(costs, np.cumsum([len(grams_of(text)) for text in texts])[:-1])
+    per_text = map(plain_recall(training, plain_endings), texts, spelled)
     expected = np.array([(n, -bits.sum() * math.log10(2), bits.mean()) for n, bits in enumerate(per_text)])
     assert np.array(sorted(fitted.score(scored).collect())) == pytest.approx(expected, rel=1e-5)
 
@@ -232,9 +237,10 @@ def test_shards_that_never_meet_a_parameter_do_not_dilute_it(spark, monkeypatch,
 
 
 def test_a_score_is_the_sum_over_the_whole_text(spark, model):
-    rows = odd_documents()
-    expected = [(n, bits_per_byte(model, text or ""), len(grams_of(text or ""))) for n, text in rows]
-    scores = [(n, -rate * length * math.log10(2), rate) for n, rate, length in expected]
+    rows, endings = odd_documents(), plain_recall(TRAINING, plain_endings)
+    texts = [(n, text or "") for n, text in rows]
+    costs = [(n, endings(text, model.mixer.cost_in_bits(evidence(model, grams_of(text))))) for n, text in texts]
+    scores = [(n, -bits.sum() * math.log10(2), bits.mean()) for n, bits in costs]
     assert_same_rows(model.score(documents(spark, rows)).collect(), scores)
 
 
