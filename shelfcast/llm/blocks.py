@@ -7,11 +7,13 @@ a metric: two texts within half the allowed distance of the pivot are certain to
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import flatten, split_words
 from shelfcast.llm.minhash import ShingleSets, SignatureTable, Similarity
+from shelfcast.llm.patches import make_patches
 from shelfcast.llm.tasks import Batches, map_groups
 from shelfcast.sources.scratch import materialize
 
@@ -20,26 +22,34 @@ BLOCK_WORDS = 400_000
 WORDS_PER_TEXT = 250
 
 
-def find_cores(texts: DataFrame, closeness: Similarity, block_words: int) -> DataFrame:
-    """Each ``node`` of a crowd that reaches the threshold of ``closeness`` with the crowd's ``pivot``.
+def meet_pivots(texts: DataFrame, closeness: Similarity, block_words: int) -> DataFrame:
+    """Each ``node`` of a crowd and its ``pivot``. It is ``in_core`` if they reach the threshold of ``closeness``.
 
     ``texts`` has ``node``, ``home`` (its group), ``n_words``, ``signature``, ``text`` and ``shared_bands``. The text
     that shares the most bands with others is the pivot, since it is the likeliest to be their original.
+
+    From here on a node's ``patch`` to the pivot stands for its text. Only pivots have a ``pivot_text``.
     """
+    columns = {"node": "long", "pivot": "long", "in_core": "boolean", "patch": "binary", "pivot_text": "binary"}
 
-    def near_pivot(batches: Batches) -> Batches:
+    def meet(batches: Batches) -> Batches:
         block = pa.concat_batches(list(batches))
-        pivot = np.argmax(block["node"].to_numpy() == block["pivot"].to_numpy())
+        text, is_pivot = block["text"], block["node"].to_numpy() == block["pivot"].to_numpy()
+        pivot, in_core = np.argmax(is_pivot), np.zeros(len(block), bool)
         others = SignatureTable(flatten(block["signature"])[0], closeness).prune(pivot, np.arange(len(block)))
-        exact = ShingleSets(split_words(block["text"]), closeness.shingle_words).jaccard(pivot, others)
-        yield block.select(["node", "pivot"]).take(others[exact >= closeness.threshold])
+        exact = ShingleSets(split_words(text), closeness.shingle_words).jaccard(pivot, others)
+        in_core[others] = exact >= closeness.threshold
+        patches, pivot_text = make_patches(text, text[pivot].as_py()), pc.if_else(is_pivot, text, None)
+        met = pa.record_batch([block["node"], block["pivot"], in_core, patches, pivot_text], list(columns))
+        # The pivot is in every block, and only the first reports it.
+        yield met.filter(~is_pivot) if block["number"][0].as_py() else met
 
     most_central = F.max(F.struct("shared_bands", "node"))["node"].alias("pivot")
     crowds = materialize(texts.groupBy("home").agg(_blocks_needed(block_words), most_central).where("n_blocks > 1"))
     everywhere = F.sequence(F.lit(0), F.col("n_blocks") - 1)
     numbers = F.when(F.col("node") == F.col("pivot"), everywhere).otherwise(F.array(_block_number()))
     dealt = texts.join(crowds, "home").select("pivot", F.explode(numbers).alias("number"), "node", "signature", "text")
-    return map_groups(dealt, ["pivot", "number"], near_pivot, "node long, pivot long").distinct()
+    return map_groups(dealt, ["pivot", "number"], meet, ", ".join(map(" ".join, columns.items())))
 
 
 def deal_blocks(texts: DataFrame, cores: DataFrame, block_words: int) -> DataFrame:

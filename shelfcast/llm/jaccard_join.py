@@ -7,23 +7,25 @@ Satuluri and Parthasarathy, 2012). The pairs that remain are verified exactly, o
 Pairs never leave a task. Equal texts become one *node*. Nodes that share buckets are gathered in *blocks* of
 bounded size, so a huge group of near copies is many blocks. Each two blocks that meet in a bucket form a *tile*,
 which one task compares, returning only link counts and a spanning forest. A pair lies in exactly one tile, unless
-both are in the same *core* (see ``blocks``), whose links follow from one comparison per text.
+both are in the same *core* (see ``blocks``), whose links follow from one comparison per text. Between blocks, pairs
+are pruned before any text is moved (see ``tiles``).
 """
 
 from dataclasses import replace
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import flatten, split_words, to_binary
-from shelfcast.llm.blocks import BLOCK_WORDS, blocks_to_meet, deal_blocks, find_cores
+from shelfcast.llm.arrays import split_words, to_binary
+from shelfcast.llm.blocks import BLOCK_WORDS, blocks_to_meet, deal_blocks, meet_pivots
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.documents import text_digest, utf8
-from shelfcast.llm.minhash import ShingleSets, SignatureTable, Similarity, signatures
-from shelfcast.llm.tasks import Batches, derive_columns, map_groups
+from shelfcast.llm.minhash import Similarity, signatures
+from shelfcast.llm.parity import parity_bitmaps
+from shelfcast.llm.tasks import derive_columns
+from shelfcast.llm.tiles import fill_tiles, link_tiles
 from shelfcast.sources.scratch import materialize
 
 
@@ -49,12 +51,14 @@ def similarity_classes(
     sketches = materialize(_sketch(documents, similarity))
     nodes = materialize(_distinct_texts(sketches))
     members = materialize(_bucket_members(nodes, similarity))
-    texts = materialize(_candidate_texts(documents, nodes, members))
+    texts = materialize(_with_parity(_candidate_texts(documents, nodes, members), similarity))
 
     closeness = replace(similarity, threshold=(1 + similarity.threshold) / 2) if count_links else similarity
-    blocks = deal_blocks(texts, materialize(find_cores(texts, closeness, block_words)), block_words)
+    crowds = materialize(meet_pivots(texts, closeness, block_words))
+    blocks = deal_blocks(texts, crowds.where("in_core").select("node", "pivot"), block_words)
     in_cores = blocks.where("core IS NOT NULL").select("node", F.col("least").alias("other"), "n_links")
-    links = materialize(_compare(_tiles(texts, blocks_to_meet(members, blocks)), similarity).unionByName(in_cores))
+    tiles = fill_tiles(texts, crowds, materialize(blocks_to_meet(members, blocks)), similarity)
+    links = materialize(link_tiles(tiles, similarity).unionByName(in_cores))
 
     roots = connected_components(links.select("node", "other"))
     counts = links.groupBy("node").agg(F.sum("n_links").alias("to_other_texts"))
@@ -117,36 +121,8 @@ def _candidate_texts(documents: DataFrame, nodes: DataFrame, members: DataFrame)
     return found.select("node", "home", "shared_bands", "n_words", "copies", "signature", "text").distinct()
 
 
-def _tiles(texts: DataFrame, visits: DataFrame) -> DataFrame:
-    """The text of each node, once for each tile (``low``, ``high``) in which it may have a candidate."""
-    # Near copies compress so well that their size on disk would mislead a broadcast.
-    visitors = texts.hint("merge").join(visits, "node").withColumn("met", F.explode("meets"))
-    sides = [F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high")]
-    return visitors.select(*sides, "block", "node", "copies", "signature", "text")
+def _with_parity(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    def describe(chunk: pa.Array) -> list:
+        return [chunk, *parity_bitmaps(split_words(chunk), similarity.shingle_words)]
 
-
-def _compare(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    def compare(batches: Batches) -> Batches:
-        yield link_tile(pa.concat_batches(list(batches)), similarity)
-
-    return map_groups(tiles, ["low", "high"], compare, "node long, other long, n_links long")
-
-
-def link_tile(tile: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
-    """Each linked ``node`` of a tile, an ``other`` that stands for its component there, and its ``n_links``."""
-    node, block, copies = (tile[name].to_numpy() for name in ("node", "block", "copies"))
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    table = SignatureTable(flatten(tile["signature"])[0], similarity)
-    shingles = cache(lambda: ShingleSets(split_words(tile["text"]), similarity.shingle_words))
-
-    n_links, component = np.zeros(len(node), np.int64), node.copy()
-    opposite = np.flatnonzero(block == high)
-    for text in np.flatnonzero(block == low).tolist():
-        others = table.prune(text, table.candidates(text, opposite[opposite > text] if low == high else opposite))
-        if len(others):
-            linked = others[shingles().jaccard(text, others) >= similarity.threshold]
-            n_links[text] += copies[linked].sum()
-            n_links[linked] += copies[text]
-            merged = np.unique(component[np.append(linked, text)])
-            component[np.isin(component, merged)] = merged.min()
-    return pa.record_batch([node, component, n_links], ["node", "other", "n_links"]).filter(n_links > 0)
+    return derive_columns(texts, "text", describe, "text binary, n_shingles long, parity binary")

@@ -70,17 +70,23 @@ def shingle_columns(words: Terms, size: int) -> tuple[list[np.ndarray], np.ndarr
     return [padded[offset:][starts] for offset in range(size)], counts
 
 
+def shingle_hashes(words: Terms, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """64 bits for each shingle, which are the same in every task, and the number of shingles in each text."""
+    word_hashes = np.array([*map(xxh3_64_intdigest, to_bytes(words.distinct)), 0], np.uint64)
+    columns, counts = shingle_columns(words, size)
+    hashes = np.zeros(counts.sum(), np.uint64)
+    for column in columns:
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + word_hashes[column]
+    return scramble(hashes), counts
+
+
 def signatures(words: Terms, similarity: Similarity) -> np.ndarray:
     """One row per text with one byte of each MinHash value (Li and König, 2010).
 
     Bytes of different values agree once in 256 times, which can only keep a pair longer, never lose it.
     """
-    word_hashes = np.array([*map(xxh3_64_intdigest, to_bytes(words.distinct)), 0], np.uint64)
-    columns, counts = shingle_columns(words, similarity.shingle_words)
-    hashes = np.zeros(counts.sum(), np.uint64)
-    for column in columns:
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + word_hashes[column]
-    hashes = scramble(hashes).astype(np.uint32) | 1
+    hashes, counts = shingle_hashes(words, similarity.shingle_words)
+    hashes = hashes.astype(np.uint32) | 1
 
     # Multiplying by an odd number permutes the 32-bit integers.
     multipliers = scramble(np.arange(1, similarity.n_hashes + 1, dtype=np.uint64)).astype(np.uint32) | 1
