@@ -10,7 +10,7 @@ Texts are never shuffled, only candidates with a few characters around them.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.windows import up_to_this_row
 from shelfcast.llm.pii_labelers import ABSTAIN, BASE_KINDS, FOR, KINDS, Kind, labeler_votes, passes_check
+from shelfcast.operators.joins import union_all
+from shelfcast.sources.commits import Commit, Storable
 from shelfcast.sources.scratch import materialize
 
 CONTEXT_CHARS = 48
@@ -37,24 +39,36 @@ FEATURES = ("previous_word", "next_word", "shape")
 _KIND_NAMES = [kind.name for kind in KINDS]
 
 
-def find_personal_data(documents: DataFrame, min_probability: float = MIN_PROBABILITY) -> DataFrame:
+def find_personal_data(
+    documents: DataFrame,
+    min_probability: float = MIN_PROBABILITY,
+    classifier: "SpanClassifier | None" = None,
+    keep: Sequence[Column | str] = (),
+) -> DataFrame:
     """Per document: ``doc_id`` and ``spans`` of ``kind``, ``start``, ``end``, ``is_base`` and ``probability``.
 
     Positions count code points from 0, and the end is exclusive. Spans are ordered by kind as in ``KINDS``, then by
     start. Base spans are all that pass their check, and may overlap across kinds. Any other span must reach
-    ``min_probability``, and not lie inside another span. The models learn from all documents.
+    ``min_probability``, and not lie inside another span. Without a ``classifier``, one is trained on all the
+    documents. Any columns to ``keep`` follow ``doc_id``; they are shuffled only for rows that have candidates.
 
     Every row gets its own result and counts in the fit, whether its id is null or repeated. Null and empty texts have
     no spans, a very long one is searched whole, and an empty table gives no rows.
     """
-    matches = materialize(_matches(documents))
+    matches = materialize(_matches(documents, keep))
     candidates = materialize(_candidates(matches))
-    scored = SpanClassifier.fit(candidates).score(candidates)
+    scored = (classifier or SpanClassifier.fit(candidates)).score(candidates)
     is_judged = ~F.col("kind").isin([kind.name for kind in BASE_KINDS])
     chosen = scored.withColumn("is_base", ~is_judged & F.coalesce("passes_check", F.lit(True)))
     chosen = chosen.where(F.col("is_base") | is_judged & (F.col("probability") >= min_probability))
     spans = F.coalesce("spans", F.array()).alias("spans")
-    return matches.join(_gathered(chosen).hint("merge"), "row", "left").select("doc_id", spans)
+    judged = matches.where("has_matches").join(_gathered(chosen).hint("merge"), "row", "left")
+    return union_all([judged, matches.where("NOT has_matches")]).select("kept.*", spans)
+
+
+def train_classifier(documents: DataFrame) -> "SpanClassifier":
+    """Learn from all of ``documents``, without labels, in order to judge others by the same standard."""
+    return SpanClassifier.fit(materialize(_candidates(materialize(_matches(documents)))))
 
 
 def estimate_reliabilities(patterns: Mapping[tuple[int, ...], int], n_labelers: int) -> list[float]:
@@ -80,7 +94,7 @@ def estimate_reliabilities(patterns: Mapping[tuple[int, ...], int], n_labelers:
 
 
 @dataclass(frozen=True)
-class SpanClassifier:
+class SpanClassifier(Storable):
     """Each labeler's reliability, and the log odds that each ``kind``, ``feature`` and ``slot`` adds as ``weight``."""
 
     reliabilities: list[float]
@@ -90,7 +104,7 @@ class SpanClassifier:
     def fit(cls, candidates: DataFrame) -> Self:
         """Learn from stored candidates. Only one count per combination of votes, at most 3 ** 6, is fetched."""
         patterns = {tuple(votes): count for votes, count in candidates.groupBy("votes").count().collect()}
-        reliabilities = estimate_reliabilities(patterns, max(map(len, patterns), default=0))
+        reliabilities = estimate_reliabilities(patterns, len(next(iter(patterns), None) or labeler_votes()))
 
         # Decimals add up alike in any order.
         label = _probability(_vote_log_odds(reliabilities)).cast("decimal(8, 7)").alias("label")
@@ -111,8 +125,16 @@ class SpanClassifier:
         log_odds = sum(map(F.zeroifnull, FEATURES), _vote_log_odds(self.reliabilities))
         return candidates.withColumn("probability", _probability(log_odds)).drop("slot", *FEATURES)
 
+    def write(self, commit: Commit) -> None:
+        commit.manifest["reliabilities"] = self.reliabilities
+        commit.write_table("weights", self.weights)
+
+    @classmethod
+    def read(cls, commit: Commit) -> Self:
+        return cls(commit.manifest["reliabilities"], commit.read_table("weights"))
+
 
-def _matches(documents: DataFrame) -> DataFrame:
+def _matches(documents: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
     """Per document: a ``row`` number, which is stable once it is written, and the ``matches`` of all kinds."""
     text = F.col("text")
     signs = {sign: f"sign_{number}" for number, sign in enumerate(dict.fromkeys(kind.sign for kind in KINDS))}
@@ -138,13 +160,14 @@ def _matches(documents: DataFrame) -> DataFrame:
         return F.transform(kind.name, describe)
 
     searched = (
-        documents.select("doc_id", text.cast("string"))
+        documents.select(F.struct("doc_id", *keep).alias("kept"), text.cast("string"))
         .withColumns({name: text.rlike(sign) for sign, name in signs.items()})
         .withColumns({kind.name: surfaces(kind) for kind in KINDS})
         .withColumns({f"{kind.name}_gaps": gaps(kind) for kind in KINDS})
     )
     row = F.monotonically_increasing_id().alias("row")
-    return searched.select(row, "doc_id", F.concat(*map(described, KINDS)).alias("matches"))
+    matched = searched.select(row, "kept", F.concat(*map(described, KINDS)).alias("matches"))
+    return matched.withColumn("has_matches", F.size("matches") > 0)
 
 
 def _candidates(matches: DataFrame) -> DataFrame:

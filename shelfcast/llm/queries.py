@@ -23,6 +23,7 @@ from shelfcast.llm.merkle_manifest import MerkleManifest
 from shelfcast.llm.pii_labelers import BASE_KINDS
 from shelfcast.llm.pii_spans import find_personal_data
 from shelfcast.llm.quality_votes import judge_quality
+from shelfcast.llm.redaction import redact_personal_data
 from shelfcast.llm.tasks import derive_columns, with_small_batches
 from shelfcast.llm.token_counts import count_tokens
 from shelfcast.llm.token_store import read_token_store, write_token_store
@@ -202,6 +203,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def redacted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document back with placeholders instead of its personal data."""
+    return redact_personal_data(read_table(spark, data_dir, "documents"))
+
+
 def dataset_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a Merkle tree of all documents, and give each one the proof that it belongs to the root."""
     folder = output_folder(spark, output_dir) / "manifest"

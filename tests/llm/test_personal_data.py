@@ -10,8 +10,9 @@ from itertools import product
 
 import pytest
 
-from shelfcast.llm.pii_spans import estimate_reliabilities, find_personal_data
+from shelfcast.llm.pii_spans import SpanClassifier, estimate_reliabilities, find_personal_data, train_classifier
 from shelfcast.llm.queries import personal_data
+from shelfcast.llm.redaction import redact_personal_data
 from tests.llm.corpus import documents, in_order, odd_documents, prose
 from tests.llm.plain import sha256_of
 
@@ -103,6 +104,52 @@ def test_the_classifier_learns_a_context_that_no_labeler_knows(spark):
     assert found[:201] == [[("name", "Zyx Plover")], *[[]] * 200] and all(found[201:])
 
 
+def test_a_saved_classifier_finds_unlisted_names_in_documents_that_it_never_saw(spark, folder):
+    def corpus(seeds: range, given_names: list[str]) -> list[tuple]:
+        """Every fifth document names a person, and the others a place."""
+        rows = []
+        for seed in seeds:
+            first, last = (word.capitalize() for word in re.findall(r"\b[a-z]{6}\b", prose(seed, 40))[:2])
+            person = f"the courier {random.Random(seed).choice(given_names or [first])} {last} delivered it"
+            rows.append((seed, f"{prose(seed, 20)} so {f'near {first} {last} valley' if seed % 5 else person}"))
+        return rows
+
+    train_classifier(documents(spark, corpus(range(400), ["Anna", "Luis", "Wei"]))).save(folder)
+    held_out = documents(spark, corpus(range(1000, 1200), []))
+    found = find_personal_data(held_out, classifier=SpanClassifier.load(folder))
+    assert sorted(row.doc_id for row in found.collect() if row.spans) == list(range(1000, 1200, 5))
+
+
+def test_a_classifier_that_has_seen_no_candidate_goes_by_the_votes(spark):
+    untaught = train_classifier(documents(spark, []))
+    (row,) = find_personal_data(documents(spark, [(1, "Please call (212) 555-0142")]), classifier=untaught).collect()
+    assert [span.kind for span in row.spans] == ["local_phone"]
+
+
+def plainly_redacted(text: str | None, spans: list) -> str | None:
+    pieces, reached = [], 0
+    for start, kind, end in sorted((span.start, span.kind, span.end) for span in spans):
+        if start >= reached:
+            pieces += [text[reached:start], f"<{kind.upper()}>"]
+        reached = max(reached, end)
+    return text and "".join(pieces) + text[reached:]
+
+
+def test_redaction_replaces_exactly_the_spans_and_keeps_all_other_columns(spark):
+    by_hand = {
+        "😀 a@b.c\ufeff é +1 10.0.0.1 2345 end": "😀 <EMAIL>\ufeff é <PHONE> end",
+        "a@b.c_d@e.f": "<EMAIL><EMAIL>",
+        "é 10.0.0.1 " * 30_000: "é <IP> " * 30_000,
+    }
+    table = documents(spark, [*enumerate(by_hand), *odd_documents(), *[(None, "to a@b.c")] * 2])
+    found = find_personal_data(table, keep=["text"]).collect()
+    redacted, extras = redact_personal_data(table), table.first()[2:]
+    rows = in_order(redacted)
+    assert redacted.columns == table.columns and set(by_hand.values()) <= {row[1] for row in rows}
+    assert rows == in_order((row.doc_id, plainly_redacted(row.text, row.spans), *extras) for row in found)
+    assert len(rows) == table.count()
+
+
 def test_the_fit_recovers_the_reliabilities_that_made_the_votes():
     reliabilities = (0.95, 0.9, 0.6, 0.75)
 
