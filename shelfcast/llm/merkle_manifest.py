@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import as_column
-from shelfcast.operators.joins import lookup
+from shelfcast.operators.joins import lookup, union_all
 from shelfcast.sources.commits import Commit, latest_commit, new_commit
 from shelfcast.sources.location import Location
 from shelfcast.sources.scratch import materialize
@@ -87,7 +87,8 @@ class MerkleManifest:
 
         labels = ("rank AS lo", "rank + 1 AS hi", "tree", "rank - tree AS position", "width")
         nodes = lookup(ranked, groups, ["group"], "inner").selectExpr("kept", "digest", *labels)
-        with new_commit(folder, fan_out=fan_out, subroot_level=subroot_level, root_level=root_level) as commit:
+        levels = {"subroot_level": subroot_level, "root_level": root_level}
+        with new_commit(folder, fields=list(fields), fan_out=fan_out, **levels) as commit:
             for level in range(root_level + 1):
                 commit.write_table(_table(level), _as_one_tree(nodes, n_groups) if level == subroot_level else nodes)
                 nodes = _parents(commit.read_table(_table(level)), fan_out)
@@ -121,6 +122,30 @@ class MerkleManifest:
                 reached = reached.withColumn("subroot", F.col("digest"))
         return reached.selectExpr("kept.*", "lo AS rank", "digest AS leaf", "subroot", "root", "proof")
 
+    def audit(self, copy: DataFrame, trusted_root: str | None = None) -> DataFrame:
+        """Per ``doc_id`` of the manifest or of a ``copy``: its ``recorded`` and ``presented`` rows, and a ``status``.
+
+        That is "intact" if both have the same rows equally often, and else "missing", "added" or "changed". It is
+        "unproven" if a recorded leaf doesn't fold to ``trusted_root``, by default the stored one: then the manifest
+        itself has been altered. Null ids count as one id, and against an empty side all are missing or added.
+        """
+        is_proven = fold_proof("leaf").eqNullSafe(F.lit(trusted_root or self.root())).alias("is_proven")
+        presented = copy.select("doc_id", leaf_digest(self.commit.manifest["fields"]).alias("leaf"))
+        both = union_all([self.proofs().select("doc_id", "leaf", is_proven), presented])
+        all_proven = F.bool_and("is_proven").alias("is_proven")
+        sides = {"recorded": F.count("is_proven"), "presented": F.count_if(F.isnull("is_proven"))}
+        by_leaf = both.groupBy("doc_id", "leaf").agg(all_proven, *(rows.alias(side) for side, rows in sides.items()))
+        agrees = F.expr("bool_and(recorded = presented) AS agrees")
+        by_id = by_leaf.groupBy("doc_id").agg(all_proven, agrees, *(F.sum(side).alias(side) for side in sides))
+        status = (
+            F.when(~F.col("is_proven"), "unproven")
+            .when(F.col("agrees"), "intact")
+            .when(F.col("presented") == 0, "missing")
+            .when(F.col("recorded") == 0, "added")
+            .otherwise("changed")
+        )
+        return by_id.select("doc_id", *sides, status.alias("status"))
+
 
 def _table(level: int) -> str:
     return f"level_{level}"

@@ -64,6 +64,22 @@ def test_a_stored_manifest_outlasts_a_stopped_build_and_exposes_changed_rows(spa
     assert in_order(exposed.select("doc_id")) == in_order(row[:1] for row in rows[:2])
 
 
+def test_an_audit_tells_what_became_of_every_id(spark, folder):
+    def texts(*rows):
+        return dataset(spark, [(doc_id, "web", "en", 1, text) for doc_id, text in rows])
+
+    manifest = MerkleManifest.build(texts((1, "a"), (2, "b"), (3, "c"), (4, "d"), (4, "d"), (None, None)), folder)
+    # Deliberately altered: one text is changed, one row and one of two repeats are lost, and one is slipped in.
+    copy = texts((1, "a"), (2, "B"), (4, "d"), (5, ""), (None, None))
+    fates = [(1, 1, 1, "intact"), (2, 1, 1, "changed"), (3, 1, 0, "missing"), (4, 2, 1, "changed"), (5, 0, 1, "added")]
+    assert in_order(manifest.audit(copy)) == in_order([*fates, (None, 1, 1, "intact")])
+    assert {row.status for row in manifest.audit(texts()).collect()} == {"missing"}
+
+    forged = MerkleManifest.build(copy, folder / "forged")
+    assert {row.status for row in forged.audit(copy, manifest.root()).collect()} == {"unproven"}
+    assert {row.status for row in MerkleManifest.build(texts(), folder / "empty").audit(copy).collect()} == {"added"}
+
+
 def test_the_query_equals_the_plain_tree(spark, sample_dir):
     stored = pq.read_table(Path(sample_dir, "documents.parquet")).select(DOCUMENT_FIELDS)
     assert_equals_plain_tree(dataset_manifest(spark, sample_dir), [tuple(row.values()) for row in stored.to_pylist()])
