@@ -9,16 +9,18 @@ as large as the codebooks, is fetched. Losing an executor costs at most its shar
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.llm.arrays import flatten, to_binary
 from shelfcast.llm.distance_bounds import Bounds, CodebookHistory, reassign, squared_distance
 from shelfcast.llm.tasks import Batches, chunks, derive_columns, map_batches
+from shelfcast.sources.commits import Commit, Storable
 from shelfcast.sources.scratch import materialize, scratch_folder
 
 
@@ -37,7 +39,7 @@ class CodeSettings:
 
 
 @dataclass(frozen=True)
-class CompressedVectors:
+class CompressedVectors(Storable):
     """The ``codes`` of all vectors, and the integer ``codebooks`` by part, entry and component.
 
     ``rescans`` tells for each sweep how many parts had to be compared with a whole codebook.
@@ -57,6 +59,27 @@ class CompressedVectors:
 
         return derive_columns(rows, "code", look_up, "embedding array<double>")
 
+    def encode(self, vectors: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Code further vectors with these codebooks, as ``compress_vectors`` does. Other lengths get no row."""
+        n_parts, n_entries, width = self.codebooks.shape
+        if not n_entries:
+            raise ValueError("these codebooks are empty, since they were made without any usable vector")
+        fitting = _embeddings(vectors, keep).where(F.size("embedding") == n_parts * width)
+        rows, _ = _usable(fitting, CodeSettings(n_parts, n_entries, scale=self.scale))
+        coded = _encode(rows.select("kept", _integers(self.scale)), CodebookHistory(self.codebooks[None]))
+        return coded.select("kept.*", "code", "error")
+
+    def write(self, commit: Commit) -> None:
+        entries = {"shape": self.codebooks.shape, "components": self.codebooks.ravel().tolist()}
+        commit.manifest.update(entries, scale=self.scale, rescans=list(self.rescans))
+        commit.write_table("codes", self.codes)
+
+    @classmethod
+    def read(cls, commit: Commit) -> Self:
+        facts = commit.manifest
+        codebooks = np.array(facts["components"], np.int64).reshape(facts["shape"])
+        return cls(commit.read_table("codes"), codebooks, facts["scale"], facts["rescans"])
+
 
 def compress_vectors(
     vectors: DataFrame, settings: CodeSettings = CodeSettings(), keep: Sequence[str] = ()
@@ -72,13 +95,12 @@ def compress_vectors(
     and equal ids rank by their vectors. With fewer vectors than entries the codebooks are shorter, and without any
     they and the codes are empty. Components whose distances wouldn't fit 64 bits are refused.
     """
-    kept = F.struct("vec_id", *keep).alias("kept")
-    rows, length = _usable(vectors.select(kept, F.col("embedding").cast("array<double>")), settings)
+    rows, length = _usable(_embeddings(vectors, keep), settings)
     if not length:
         nothing = rows.selectExpr("kept.*", "X'' AS code", "0L AS error")
         return CompressedVectors(nothing, np.zeros((settings.parts, 0, 0), np.int64), settings.scale)
 
-    integers = F.transform("embedding", lambda x: F.floor(x * settings.scale).cast("int")).alias("vector")
+    integers = _integers(settings.scale)
     first = rows.orderBy(F.asc_nulls_last("kept.vec_id"), "embedding").limit(settings.entries).select(integers)
     seeds = np.array([row.vector for row in first.collect()], np.int64)
     history = CodebookHistory(seeds.reshape(len(seeds), settings.parts, -1).swapaxes(0, 1)[None])
@@ -97,6 +119,14 @@ def compress_vectors(
     return CompressedVectors(codes, history.current, settings.scale, rescans)
 
 
+def _embeddings(vectors: DataFrame, keep: Sequence[str]) -> DataFrame:
+    return vectors.select(F.struct("vec_id", *keep).alias("kept"), F.col("embedding").cast("array<double>"))
+
+
+def _integers(scale: int) -> Column:
+    return F.transform("embedding", lambda x: F.floor(x * scale).cast("int")).alias("vector")
+
+
 def _usable(rows: DataFrame, settings: CodeSettings) -> tuple[DataFrame, int]:
     """The rows that can be coded, and the length of their vectors; 0 if there are none."""
     length = F.size("embedding")

@@ -15,7 +15,7 @@ from hypothesis.extra.numpy import arrays
 
 from shelfcast.llm.distance_bounds import Bounds, CodebookHistory, reassign
 from shelfcast.llm.queries import vector_codes
-from shelfcast.llm.vector_codes import CodeSettings, compress_vectors
+from shelfcast.llm.vector_codes import CodeSettings, CompressedVectors, compress_vectors
 from tests.llm.corpus import frame, in_order
 
 
@@ -85,6 +85,21 @@ def test_clustered_vectors_need_few_rescans_and_decode_to_their_clusters(spark):
         assert row.embedding == pytest.approx(centres[row.vec_id % 4], abs=0.005)
 
 
+def test_saved_codebooks_give_later_vectors_their_nearest_entries(spark, folder):
+    rng = random.Random(3)
+    rows = [(number, [rng.randrange(-8, 8) / 4096 for _ in range(4)]) for number in range(120)]
+    compress_vectors(embeddings(spark, rows[:60]), chosen := CodeSettings(parts=2, entries=4, sweeps=2)).save(folder)
+    saved, (codes, codebooks) = CompressedVectors.load(folder), plain_codes(rows[:60], chosen)
+    assert in_order(saved.codes) == in_order(codes)
+
+    for vec_id, vector in rows[60:]:
+        distances = ((4096 * np.reshape(vector, (2, 1, 2)) - codebooks) ** 2).sum(axis=-1)
+        codes.append((vec_id, bytes(distances.argmin(axis=1).tolist()), int(distances.min(axis=1).sum())))
+    misfits = [(-1, None), (-2, [math.nan] * 4), *[(-3, [0.5] * 6)] * 200]
+    assert in_order(saved.encode(embeddings(spark, [*rows, *misfits]))) == in_order(codes)
+    assert saved.encode(embeddings(spark, misfits)).isEmpty()
+
+
 def test_an_entry_that_swings_to_and_fro_causes_no_rescans():
     point, bounds = np.array([[[0]]]), Bounds.unknown(1, 1)
     # Its moves add up to 150, more than the 90 that lie between the two entries, but it is never over 30 away.
