@@ -9,7 +9,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators.boosting import TreeSettings
+from shelfcast.operators.boosting import StagedSettings, TreeSettings
 from shelfcast.operators.mean_models import mean_forecast
 from shelfcast.plans import (
     audits,
@@ -92,6 +92,7 @@ _OPTIONS = {
     "max_stages": (int, "stop after adding this many stages; a later run continues"),
     "forecast_file": (str, "a published forecast to export in place of the submitted ones"),
 }
+_STAGE_OPTIONS = ("l1_penalty", "l2_penalty", "trees_per_stage")
 
 
 def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -115,6 +116,14 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     return parser.parse_args(argv)
 
 
+def tree_settings(arguments: argparse.Namespace) -> TreeSettings:
+    """The settings that the command line of a tree job asks for."""
+    given = vars(arguments)
+    growth = {field.name: given[field.name] for field in fields(TreeSettings)}
+    staging = {name: given[name] for name in _STAGE_OPTIONS if "staged" in given and given[name] is not None}
+    return StagedSettings(**growth, **staging) if staging or given.get("staged") else TreeSettings(**growth)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, then store its result or show the first rows."""
     arguments = parse_arguments(argv)
@@ -151,6 +160,12 @@ def _add_batch_options(command: argparse.ArgumentParser, job: Callable[..., Data
         for field in fields(TreeSettings):
             text = f"tree setting (default: {field.default})"
             command.add_argument(_flag(field.name), type=field.type, default=field.default, help=text)
+    if "settings" in parameters and "trees_per_stage" not in parameters:
+        staging = command.add_argument_group("stages", "Any of these penalises the leaves and makes the fit resumable.")
+        staging.add_argument("--staged", action="store_true", help="use the defaults of the following")
+        for name in _STAGE_OPTIONS:
+            read, text = _OPTIONS[name]
+            staging.add_argument(_flag(name), type=read, help=f"{text} (default: {getattr(StagedSettings, name)})")
 
     def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         given = vars(arguments)
@@ -158,7 +173,7 @@ def _add_batch_options(command: argparse.ArgumentParser, job: Callable[..., Data
         if options.get("history"):
             options["history"] = Dataset(spark, options["history"]).history
         if "settings" in parameters:
-            options["settings"] = TreeSettings(**{field.name: given[field.name] for field in fields(TreeSettings)})
+            options["settings"] = tree_settings(arguments)
         return job(spark, **options)
 
     command.set_defaults(run=run)
