@@ -16,6 +16,7 @@ from shelfcast.operators.joins import lookup, union_all
 from shelfcast.operators.mean_models import HIERARCHY, MEAN_MODELS, all_levels, mean_forecasts
 from shelfcast.panel import HOLDOUT_START, SERIES
 from shelfcast.session import constants
+from shelfcast.sources.prepared_history import split_by_date
 from shelfcast.sources.scratch import materialize
 
 # The positions of the two measures in a ``HoldoutAndRefit``.
@@ -23,8 +24,8 @@ _BEFORE_HOLDOUT, _ALL_ROWS = range(2)
 
 
 def split_at(rows: DataFrame, start: date = HOLDOUT_START) -> tuple[DataFrame, DataFrame]:
-    """The rows dated before ``start``, and those from that day on."""
-    return rows.where(F.col("date") < start), rows.where(F.col("date") >= start)
+    """The rows dated before ``start``, and those from that day on, each from only its own stored months."""
+    return split_by_date(rows, start)
 
 
 def holdout_forecasts(
@@ -126,13 +127,12 @@ def backtest(
     starts = [last_start - timedelta(fold * fold_days) for fold in range(folds)]
     last_day = last_start + timedelta(fold_days - 1)
     measures = {f"fold{n}": F.when(F.col("date") < start, F.col("sales")) for n, start in enumerate(starts)}
-    holdouts = (
-        history.dropna(subset="sales")
-        .where(F.col("date").between(starts[-1], last_day))
-        .withColumn("fold", F.floor(F.datediff(F.lit(last_day), "date") / fold_days).cast("int"))
-    )
+    in_folds, _ = split_at(split_at(history, starts[-1])[1], last_day + timedelta(1))
+    fold = F.floor(F.datediff(F.lit(last_day), "date") / fold_days).cast("int")
+    holdouts = in_folds.dropna(subset="sales").withColumn("fold", fold)
     forecasts = {name: Fallback(levels, measure="fold").forecast() for name, levels in models.items()}
-    scored = GroupTotals.fit(history, all_levels(models), measures).apply(holdouts, forecasts)
+    earlier, _ = split_at(history, last_start)
+    scored = GroupTotals.fit(earlier, all_levels(models), measures).apply(holdouts, forecasts)
     scores = _scores_side_by_side(scored, list(models), ["fold"])
 
     every_fold = constants(history.sparkSession, F.posexplode(F.lit(starts)).alias("fold", "fold_start"))

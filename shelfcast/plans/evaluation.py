@@ -34,7 +34,7 @@ def holdout_split(
 
 def holdout_comparison_job(spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START) -> DataFrame:
     """Score the baseline and the hierarchical mean on the same holdout."""
-    return compare_models(Dataset(spark, data_dir).history, start=holdout_start)
+    return compare_models(Dataset(spark, data_dir).history_to_split, start=holdout_start)
 
 
 def holdout_error_breakdown(spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START) -> DataFrame:
@@ -49,13 +49,13 @@ def worst_series_by_family(spark: SparkSession, data_dir: str, holdout_start: da
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START) -> DataFrame:
     """Score both mean models on six consecutive 15-day holdouts, to see whether one wins steadily."""
-    return backtest(Dataset(spark, data_dir).history, last_start=holdout_start)
+    return backtest(Dataset(spark, data_dir).history_to_split, last_start=holdout_start)
 
 
 def hierarchy_ablation(spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START) -> DataFrame:
     """Score variants of the hierarchical mean, to see what promotions, holidays and log means are worth."""
     data = Dataset(spark, data_dir)
-    return ablate_hierarchy(data.history, data.events, holdout_start)
+    return ablate_hierarchy(data.history_to_split, data.events, holdout_start)
 
 
 def recursive_error_by_day(spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START) -> DataFrame:

@@ -77,7 +77,7 @@ def run_mean_models(
 ) -> DataFrame:
     """``experiment_results_job`` with the actuals in ``updates``."""
     spark, started = output.spark, datetime.now(UTC)
-    fits = HoldoutAndRefit.fit(data.history, MEAN_MODELS, holdout_start)
+    fits = HoldoutAndRefit.fit(data.history_to_split, MEAN_MODELS, holdout_start)
     scores, forecasts = run_together(
         spark,
         score_models(fits.holdout_forecasts(), list(MEAN_MODELS)).collect,

@@ -74,7 +74,7 @@ def best_model_per_series(
     """Forecast each series with the mean model that did better on its holdout, and store the choices."""
     data, output = Dataset(spark, data_dir), output_folder(spark, output_dir)
     default, challenger = "hierarchical_mean", "baseline"
-    fits = HoldoutAndRefit.fit(data.history, MEAN_MODELS, holdout_start)
+    fits = HoldoutAndRefit.fit(data.history_to_split, MEAN_MODELS, holdout_start)
     choices = choose_per_series(fits.holdout_forecasts(), default, challenger)
     stored = StoredTable(output / "reports/model_choices").replace(choices)
     return lookup(fits.forecasts(data.requests), stored, SERIES).select(
@@ -90,7 +90,7 @@ def blended_forecast(spark: SparkSession, data_dir: str, holdout_start: date = H
     ``weight`` is the hierarchical mean's share, and 1 for a family without holdout rows.
     """
     data = Dataset(spark, data_dir)
-    fits = HoldoutAndRefit.fit(data.history, MEAN_MODELS, holdout_start)
+    fits = HoldoutAndRefit.fit(data.history_to_split, MEAN_MODELS, holdout_start)
     weights = materialize(blend_weights(fits.holdout_forecasts(), *MEAN_MODELS))
     return blend(fits.forecasts(data.requests), weights, *MEAN_MODELS).select("id", "weight", "sales")
 
@@ -110,7 +110,7 @@ def outlier_capped_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_intervals(spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START) -> DataFrame:
     """Give each hierarchical forecast the range that held 80% of its family's sales in the holdout."""
     data = Dataset(spark, data_dir)
-    fits = HoldoutAndRefit.fit(data.history, {"forecast": HIERARCHY}, holdout_start)
+    fits = HoldoutAndRefit.fit(data.history_to_split, {"forecast": HIERARCHY}, holdout_start)
     bounded = with_intervals(fits.forecasts(data.requests), fits.holdout_forecasts(), "forecast")
     return bounded.selectExpr("id", "forecast AS sales", "lower_sales", "upper_sales")
 

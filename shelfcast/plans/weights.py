@@ -28,5 +28,5 @@ def linear_lag_model(
 
 def family_blend_weights(spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START) -> DataFrame:
     """Find per family the share of the hierarchical mean, against the baseline, with the least holdout error."""
-    scored = holdout_forecasts(Dataset(spark, data_dir).history, start=holdout_start)
+    scored = holdout_forecasts(Dataset(spark, data_dir).history_to_split, start=holdout_start)
     return blend_weights(scored, "hierarchical_mean", "baseline")

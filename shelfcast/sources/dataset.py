@@ -4,14 +4,13 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.functions.values import nan_to_null
 from shelfcast.sources.commits import latest_commit
 from shelfcast.sources.counted_writes import Counts
 from shelfcast.sources.csv_tables import read_csv
 from shelfcast.sources.location import Location
-from shelfcast.sources.prepared_history import PreparedHistory
+from shelfcast.sources.prepared_history import MONTH, PreparedHistory, split_by_date
 from shelfcast.sources.run_log import RunLog
 from shelfcast.sources.schemas import EXPORT_FILES, SCHEMAS, ddl
 from shelfcast.sources.stored_table import StoredTable
@@ -61,9 +60,12 @@ class Dataset:
 
     def split_history(self, start: date) -> tuple[DataFrame, DataFrame]:
         """The history before ``start`` and from that day on. Of a prepared one, each side opens only its months."""
-        if self.prepared_history:
-            return tuple(map(with_nulls_for_nan, self.prepared_history.split(start)))
-        return self.history.where(F.col("date") < start), self.history.where(F.col("date") >= start)
+        return tuple(side.drop(MONTH) for side in split_by_date(self.history_to_split, start))
+
+    @cached_property
+    def history_to_split(self) -> DataFrame:
+        """The history for operators that split it by date. A prepared one keeps the column that prunes its months."""
+        return with_nulls_for_nan(self.prepared_history.with_months()) if self.prepared_history else self.history
 
     @cached_property
     def prepared_history(self) -> PreparedHistory | None:

@@ -25,6 +25,19 @@ _ORDINARY = BucketedTable("ordinary", SERIES, ROW_ORDER, partition_by=[MONTH])
 _OVERSIZED, _SERIES = "oversized", "series"
 
 
+def split_by_date(rows: DataFrame, start: date | None) -> tuple[DataFrame, DataFrame]:
+    """The rows dated before ``start``, and those from that day on. Without a ``start``, both sides are empty.
+
+    Spark can't tell a row's partition from its date. So rows that still have their ``MONTH`` are split by it as well.
+    """
+    is_earlier, is_later = F.col("date") < start, F.col("date") >= start
+    if start and MONTH in rows.columns:
+        month, own_month = F.col(MONTH), 100 * start.year + start.month
+        is_earlier &= month < own_month if start.day == 1 else month <= own_month
+        is_later &= month >= own_month
+    return rows.where(is_earlier), rows.where(is_later)
+
+
 @dataclass(frozen=True)
 class HistoryPart:
     """Some whole series as they are ``stored``, and the ``count`` of rows that each has in ``sizes``."""
@@ -37,10 +50,7 @@ class HistoryPart:
 
     def split(self, start: date) -> tuple[DataFrame, DataFrame]:
         """The rows dated before ``start``, and those from that day on. Each side opens only its own months."""
-        day, month, own_month = F.col("date"), F.col(MONTH), 100 * start.year + start.month
-        earlier_months = month < own_month if start.day == 1 else month <= own_month
-        sides = earlier_months & (day < start), (month >= own_month) & (day >= start)
-        return tuple(self.stored.where(side).drop(MONTH) for side in sides)
+        return tuple(side.drop(MONTH) for side in split_by_date(self.stored, start))
 
 
 @dataclass(frozen=True)
@@ -86,7 +96,11 @@ class PreparedHistory:
 
     def read(self) -> DataFrame:
         """All rows."""
-        return reduce(DataFrame.unionByName, (part.read() for part in self.parts()))
+        return self.with_months().drop(MONTH)
+
+    def with_months(self) -> DataFrame:
+        """All rows with their ``MONTH``, for operators that go on to ``split_by_date``."""
+        return reduce(DataFrame.unionByName, (part.stored for part in self.parts()))
 
     def split(self, start: date) -> tuple[DataFrame, DataFrame]:
         """``HistoryPart.split`` over all series."""

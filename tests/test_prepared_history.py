@@ -6,7 +6,7 @@ from unittest import mock
 import pytest
 
 from shelfcast.operators.ordered import GROUP_LIMIT_SETTING
-from shelfcast.plans import evaluation, evaluation_sql, features, features_sql
+from shelfcast.plans import evaluation, evaluation_sql, features, features_sql, forecasts, forecasts_sql
 from shelfcast.plans.prepared import prepare_history, prepared_history_job
 from shelfcast.plans.prepared_sql import PREPARED_HISTORY_JOB
 from shelfcast.sources import bucketed_table
@@ -14,6 +14,7 @@ from shelfcast.sources.counted_writes import Counts
 from shelfcast.sources.dataset import Dataset
 from shelfcast.sources.location import Location
 from shelfcast.sources.prepared_history import PreparedHistory
+from tests.awkward_data import awkward_tables
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.plans import NO_BROADCAST, WHOLE_PATHS, executed_plan, files_opened, steps_after_scans
 from tests.tables import august, one_series, settings, stopped_before_publishing, write_tables
@@ -81,6 +82,39 @@ def test_other_jobs_prune_the_loaded_table_too(spark, data_dir, loaded):
     assert_matches_sql(breakdown, evaluation_sql.HOLDOUT_ERROR_BREAKDOWN, data_dir)
 
 
+@pytest.fixture(scope="module")
+def loaded_awkward_dir(spark, awkward_dir, tmp_path_factory) -> str:
+    """The awkward tables, with the history in its prepared form."""
+    side_tables = {name: rows for name, rows in awkward_tables().items() if name != "daily_sales"}
+    loaded_dir = write_tables(tmp_path_factory.mktemp("loaded_awkward"), **side_tables)
+    prepare_history(Dataset(spark, awkward_dir), Location(spark, loaded_dir))
+    return loaded_dir
+
+
+@pytest.mark.parametrize(
+    ("job", "sql", "first_month"),
+    [
+        (evaluation.holdout_comparison_job, evaluation_sql.HOLDOUT_COMPARISON_JOB, 201708),
+        (evaluation.rolling_origin_backtest, evaluation_sql.ROLLING_ORIGIN_BACKTEST, 201705),
+        (evaluation.hierarchy_ablation, evaluation_sql.HIERARCHY_ABLATION, 201708),
+    ],
+    ids=["comparison", "backtest", "ablation"],
+)
+def test_scoring_opens_only_the_months_that_are_scored(spark, awkward_dir, loaded_awkward_dir, job, sql, first_month):
+    with settings(spark, WHOLE_PATHS):
+        scores = job(spark, loaded_awkward_dir)
+        scans = [line for line in executed_plan(scores).splitlines() if "FileScan" in line and "/ordinary" in line]
+    filters = [scan.partition("PartitionFilters: ")[2].partition("]")[0] for scan in scans]
+    scoring = [condition for condition in filters if "< 201708" not in condition]
+    assert scoring and all(f">= {first_month}" in condition for condition in scoring)
+    assert_matches_sql(scores, sql, awkward_dir)
+
+
+def test_a_job_that_scores_and_refits_gives_the_same_from_the_loaded_table(spark, awkward_dir, loaded_awkward_dir):
+    intervals = forecasts.forecast_intervals(spark, loaded_awkward_dir)
+    assert_matches_sql(intervals, forecasts_sql.FORECAST_INTERVALS, awkward_dir)
+
+
 def test_a_session_whose_catalog_lacks_the_table_gets_its_layout_back(spark, data_dir, loaded):
     table = executed_plan(Dataset(spark, loaded.path).history).split("spark_catalog.")[1].partition("[")[0]
     # The table is external, so this takes it out of the catalog and leaves its files.
