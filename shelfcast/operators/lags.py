@@ -10,7 +10,7 @@ from shelfcast.functions.lag_inputs import LAGS, REACH, ROLLING_MEAN, ROLLING_RO
 from shelfcast.operators.joins import lookup, union_all
 from shelfcast.operators.ordered import last_rows, with_trailing
 from shelfcast.panel import ROW_ORDER, SERIES
-from shelfcast.sources.prepared_history import PreparedHistory
+from shelfcast.sources.prepared_history import MONTH, PreparedHistory, split_by_date
 from shelfcast.sources.scratch import materialize
 
 # Long enough for a series with closed days and outages to still have all the rows that a lag can reach.
@@ -44,8 +44,8 @@ def history_for(requests: DataFrame, history: DataFrame) -> DataFrame:
     For most series these lie in the last few weeks. Older rows are kept only for the series where they
     don't, which spares nearly all of a long history from being sorted.
     """
-    since = F.lit(requests.agg(F.date_sub(F.min("date"), _RECENT_DAYS)).first()[0])
-    fresh, old = history.where(F.col("date") >= since), history.where(F.col("date") < since)
+    since = requests.agg(F.date_sub(F.min("date"), _RECENT_DAYS)).first()[0]
+    old, fresh = (side.drop(MONTH) for side in split_by_date(history, since))
     sightings = requests.selectExpr(*SERIES, "0 AS rows").union(fresh.selectExpr(*SERIES, "1"))
     short = sightings.groupBy(*SERIES).agg(F.sum("rows").alias("rows")).where(F.col("rows") < REACH)
     return fresh.unionByName(lookup(old, materialize(short.select(*SERIES)), SERIES, "left_semi"))

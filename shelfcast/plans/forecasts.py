@@ -118,13 +118,13 @@ def forecast_intervals(spark: SparkSession, data_dir: str, holdout_start: date =
 def forecast_start_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each requested series its last 14 sales and the lag inputs of its first forecast step."""
     data = Dataset(spark, data_dir)
-    return start_state(data.history, data.requests)
+    return start_state(data.history_to_split, data.requests)
 
 
 def recursive_forecast(spark: SparkSession, data_dir: str, model: LagModel = FIXED_SCORER) -> DataFrame:
     """Forecast the requests day by day, feeding each forecast into the next day's lags."""
     data = Dataset(spark, data_dir)
-    return forecast_demand(data.history, data.requests, model).drop("onpromotion")
+    return forecast_demand(data.history_to_split, data.requests, model).drop("onpromotion")
 
 
 def learned_lag_forecast(spark: SparkSession, data_dir: str, training_start: date = TRAINING_START) -> DataFrame:

@@ -91,6 +91,12 @@ def loaded_awkward_dir(spark, awkward_dir, tmp_path_factory) -> str:
     return loaded_dir
 
 
+def history_filters(result) -> list[str]:
+    """The partition filters of each scan of the bucketed history."""
+    scans = [line for line in executed_plan(result).splitlines() if "FileScan" in line and "/ordinary" in line]
+    return [scan.partition("PartitionFilters: ")[2].partition("]")[0] for scan in scans]
+
+
 @pytest.mark.parametrize(
     ("job", "sql", "first_month"),
     [
@@ -103,8 +109,7 @@ def loaded_awkward_dir(spark, awkward_dir, tmp_path_factory) -> str:
 def test_scoring_opens_only_the_months_that_are_scored(spark, awkward_dir, loaded_awkward_dir, job, sql, first_month):
     with settings(spark, WHOLE_PATHS):
         scores = job(spark, loaded_awkward_dir)
-        scans = [line for line in executed_plan(scores).splitlines() if "FileScan" in line and "/ordinary" in line]
-    filters = [scan.partition("PartitionFilters: ")[2].partition("]")[0] for scan in scans]
+        filters = history_filters(scores)
     scoring = [condition for condition in filters if "< 201708" not in condition]
     assert scoring and all(f">= {first_month}" in condition for condition in scoring)
     assert_matches_sql(scores, sql, awkward_dir)
@@ -115,6 +120,16 @@ def test_a_job_that_scores_and_refits_gives_the_same_from_the_loaded_table(spark
     assert_matches_sql(intervals, forecasts_sql.FORECAST_INTERVALS, awkward_dir)
 
 
+def test_a_recursive_forecast_reads_recent_and_older_months_apart(spark, awkward_dir, loaded_awkward_dir):
+    with settings(spark, WHOLE_PATHS):
+        state = forecasts.forecast_start_state(spark, loaded_awkward_dir)
+        filters = history_filters(state)
+    assert filters and all(">= 201707" in condition or "<= 201707" in condition for condition in filters)
+    assert_matches_sql(state, forecasts_sql.FORECAST_START_STATE, awkward_dir)
+    forecast = forecasts.recursive_forecast(spark, loaded_awkward_dir)
+    assert_matches_sql(forecast, forecasts_sql.RECURSIVE_FORECAST, awkward_dir)
+
+
 def test_a_session_whose_catalog_lacks_the_table_gets_its_layout_back(spark, data_dir, loaded):
     table = executed_plan(Dataset(spark, loaded.path).history).split("spark_catalog.")[1].partition("[")[0]
     # The table is external, so this takes it out of the catalog and leaves its files.
