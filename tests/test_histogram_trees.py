@@ -92,3 +92,9 @@ def test_the_features_of_a_large_history_are_ranked(spark, data_dir, output, as_
     ranking = boosted.boosted_feature_importance(spark, data_dir, output.path, SETTINGS).collect()
     assert len(ranking) == 24 and sum(row.gain_share for row in ranking) == pytest.approx(1)
     assert ranking[0].theme == "lag" and {row.splits for row in ranking if row.theme in ("oil", "holiday")} == {0}
+
+
+def test_a_large_history_is_forecast_day_by_day(spark, data_dir, output, as_if_large):
+    rows = boosted.boosted_forecast_job(spark, data_dir, output.path, SETTINGS).where("segment = 'valid'").collect()
+    sales = {row[0]: row[4] for row in planted_history()}
+    assert rmsle((row.forecast_sales, sales[row.id]) for row in rows if sales[row.id] is not None) < 0.5
