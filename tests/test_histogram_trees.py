@@ -98,3 +98,13 @@ def test_a_large_history_is_forecast_day_by_day(spark, data_dir, output, as_if_l
     rows = boosted.boosted_forecast_job(spark, data_dir, output.path, SETTINGS).where("segment = 'valid'").collect()
     sales = {row[0]: row[4] for row in planted_history()}
     assert rmsle((row.forecast_sales, sales[row.id]) for row in rows if sales[row.id] is not None) < 0.5
+
+
+def test_large_candidates_take_turns(spark, data_dir, as_if_large):
+    running = mock.patch("shelfcast.operators.tree_search.run_concurrently", side_effect=InterruptedError)
+    with in_several_tasks(), running as run, pytest.raises(InterruptedError):
+        boosted.boosted_parameter_search(spark, data_dir, settings=SETTINGS)
+    _, trial, folders, at_once = run.call_args.args
+    assert (len(folders), at_once) == (4, 1)
+    trial(folders[-1])
+    assert BoostedTrees.load(folders[-1]).model.trees[0].depth == 7
