@@ -108,3 +108,9 @@ def test_large_candidates_take_turns(spark, data_dir, as_if_large):
     assert (len(folders), at_once) == (4, 1)
     trial(folders[-1])
     assert BoostedTrees.load(folders[-1]).model.trees[0].depth == 7
+
+
+def test_both_kinds_of_lags_start_alike_on_a_large_history(spark, data_dir, output, as_if_large):
+    rows = boosted.boosted_recursive_error_by_day(spark, data_dir, output.path, SETTINGS)
+    first_day = rows.where("date = '2017-08-01'").collect()
+    assert len(first_day) == 9 and all(row.recursive_sales == row.one_step_sales > 0 for row in first_day)
