@@ -114,3 +114,8 @@ def test_both_kinds_of_lags_start_alike_on_a_large_history(spark, data_dir, outp
     rows = boosted.boosted_recursive_error_by_day(spark, data_dir, output.path, SETTINGS)
     first_day = rows.where("date = '2017-08-01'").collect()
     assert len(first_day) == 9 and all(row.recursive_sales == row.one_step_sales > 0 for row in first_day)
+
+
+def test_a_saved_large_model_forecasts_every_request(spark, data_dir, output, as_if_large):
+    rows = boosted.boosted_saved_model_forecast(spark, data_dir, output.path, SETTINGS).collect()
+    assert len(rows) == 48 and all(0 < row.forecast_sales < math.inf for row in rows)
