@@ -119,3 +119,9 @@ def test_both_kinds_of_lags_start_alike_on_a_large_history(spark, data_dir, outp
 def test_a_saved_large_model_forecasts_every_request(spark, data_dir, output, as_if_large):
     rows = boosted.boosted_saved_model_forecast(spark, data_dir, output.path, SETTINGS).collect()
     assert len(rows) == 48 and all(0 < row.forecast_sales < math.inf for row in rows)
+
+
+def test_a_large_history_is_trained_on_and_scored(spark, data_dir, output, as_if_large):
+    fitted = boosted.boosted_train_job(spark, data_dir, output.path, SETTINGS).collect()
+    assert {row.trees for row in fitted} == {3}
+    assert rmsle((row.fitted_sales, math.expm1(row.label)) for row in fitted) < 0.3
