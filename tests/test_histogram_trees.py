@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.draws import are_drawn, is_drawn
 from shelfcast.operators import histogram_trees
 from shelfcast.operators.boosting import BoostedTrees, TreeSettings
-from shelfcast.plans import boosted
+from shelfcast.plans import boosted, selection
 from shelfcast.sources.location import Location
 from tests.brute_force import rmsle
 from tests.comparison import assert_same_rows
@@ -125,3 +125,8 @@ def test_a_large_history_is_trained_on_and_scored(spark, data_dir, output, as_if
     fitted = boosted.boosted_train_job(spark, data_dir, output.path, SETTINGS).collect()
     assert {row.trees for row in fitted} == {3}
     assert rmsle((row.fitted_sales, math.expm1(row.label)) for row in fitted) < 0.3
+
+
+def test_the_trees_of_a_large_history_compete_with_the_means(spark, data_dir, output, as_if_large):
+    scores = selection.model_selection_job(spark, data_dir, output.path, SETTINGS).first()
+    assert scores.boosted_rmsle < scores.baseline_rmsle
