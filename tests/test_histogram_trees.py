@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from shelfcast.functions.draws import are_drawn, is_drawn
 from shelfcast.operators import histogram_trees
 from shelfcast.operators.boosting import BoostedTrees, TreeSettings
+from shelfcast.operators.staged_boosting import StagedFit
 from shelfcast.plans import boosted, selection
 from shelfcast.sources.location import Location
-from tests.brute_force import rmsle
+from tests.brute_force import boosted_outputs, rmsle
 from tests.comparison import assert_same_rows
 from tests.tables import frame, settings
 from tests.test_boosted import SETTINGS, planted_history, write_inputs
@@ -130,3 +131,20 @@ def test_a_large_history_is_trained_on_and_scored(spark, data_dir, output, as_if
 def test_the_trees_of_a_large_history_compete_with_the_means(spark, data_dir, output, as_if_large):
     scores = selection.model_selection_job(spark, data_dir, output.path, SETTINGS).first()
     assert scores.boosted_rmsle < scores.baseline_rmsle
+
+
+def test_large_stages_have_penalised_leaves_and_end_alike_wherever_they_stop(spark, rows, folder, as_if_large):
+    chosen = TreeSettings(trees=3, learning_rate=0.5, max_depth=3, max_bins=32)
+    whole, stopped = (StagedFit(folder / name, chosen, features=COLUMNS) for name in ("whole", "stopped"))
+    whole.start(rows)
+    with in_several_tasks():
+        stopped.start(rows)
+    assert whole.advance() and not stopped.advance(trees_per_stage=1, max_stages=1)
+    with settings(spark, {histogram_trees.MLLIB_LIMIT_SETTING: None}):
+        assert stopped.advance(trees_per_stage=2)
+    trees = stopped.trees()
+    assert predictions(trees, rows) == predictions(whole.trees(), rows)
+
+    sampled = F.transform(F.lit([0, 1, 2]), stopped.is_sampled)
+    traced = trees.trace(rows.where("id >= 0")).withColumn("sampled", sampled).collect()
+    assert [row.prediction for row in traced] == pytest.approx(boosted_outputs(traced, chosen), rel=1e-11)
