@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.draws import are_drawn, is_drawn
 from shelfcast.operators import histogram_trees
-from shelfcast.operators.boosting import BoostedTrees, TreeSettings
+from shelfcast.operators.boosting import BoostedTrees, StagedSettings, TreeSettings
 from shelfcast.operators.staged_boosting import StagedFit
 from shelfcast.plans import boosted, selection
 from shelfcast.sources.location import Location
@@ -148,3 +148,11 @@ def test_large_stages_have_penalised_leaves_and_end_alike_wherever_they_stop(spa
     sampled = F.transform(F.lit([0, 1, 2]), stopped.is_sampled)
     traced = trees.trace(rows.where("id >= 0")).withColumn("sampled", sampled).collect()
     assert [row.prediction for row in traced] == pytest.approx(boosted_outputs(traced, chosen), rel=1e-11)
+
+
+def test_a_large_history_is_forecast_from_stages_without_caching_its_rows(spark, data_dir, as_if_large):
+    staged = StagedSettings(trees=2, learning_rate=0.9, max_depth=4, trees_per_stage=1)
+    with mock.patch.object(type(spark.range(0)), "persist", side_effect=AssertionError):
+        rows = boosted.boosted_forecast_job(spark, data_dir, settings=staged).where("segment = 'valid'").collect()
+    sales = {row[0]: row[4] for row in planted_history()}
+    assert rmsle((row.forecast_sales, sales[row.id]) for row in rows if sales[row.id] is not None) < 0.5
