@@ -13,24 +13,17 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.lag_inputs import REACH
 from shelfcast.operators.holdout import split_at
-from shelfcast.operators.joins import lookup, union_all
-from shelfcast.operators.lags import history_for, with_lag_features
+from shelfcast.operators.joins import union_all
+from shelfcast.operators.lags import rows_since, with_lag_features
 from shelfcast.operators.mean_models import MeanModel
-from shelfcast.operators.ordered import last_rows
 from shelfcast.operators.recursion import LagModel, forecast_demand
-from shelfcast.operators.updates import (
-    UPDATE_VERSION,
-    apply_updates,
-    as_unversioned,
-    effective_changes,
-    replace_by_id,
-)
+from shelfcast.operators.updates import UPDATE_VERSION, apply_updates, as_unversioned, effective_changes
 from shelfcast.operators.uploads import LINE_VERSION, UploadStore
-from shelfcast.panel import ROW_ORDER, SALES_COLUMNS, SERIES
+from shelfcast.panel import SALES_COLUMNS, SERIES
 from shelfcast.sources.commits import has_tag, is_built_from, latest_commit
 from shelfcast.sources.corrected_table import CorrectedTable
+from shelfcast.sources.id_sieve import without_ids
 from shelfcast.sources.location import Location
 from shelfcast.sources.scratch import materialize
 
@@ -97,7 +90,7 @@ class StoredLags:
 
     def __init__(self, root: Location, export: DataFrame, source: str | None = None):
         """Open the table under ``root``; a new one starts with the features of ``export``."""
-        self.table = CorrectedTable(root, source)
+        self.table = CorrectedTable(root, source, bucketed=False)
         if not self.table.is_started():
             self.table.start(as_unversioned(with_lag_features(export.drop("onpromotion"))))
 
@@ -105,22 +98,19 @@ class StoredLags:
         """Correct each touched series from its earliest touched date on, and return those rows.
 
         An update touches the place where its row goes and the place where that row was before. Rows from more
-        than a few weeks before any touched date are sorted only for series that have too few rows since.
+        than a few weeks before their series' touched date are shuffled only if it has too few rows since.
         Repeating the ``tag`` of the last refresh returns that refresh's rows again.
         """
         if has_tag(self.table.root, tag):
             return self.table.last_batch()
         place = [*SERIES, "date"]
         changes = materialize(effective_changes(self.table.find(updates), updates.select(*_LAG_SOURCE), previous=place))
-        vacated = changes.where("previous IS NOT NULL").select("previous.*").select(*place)
-        starts = materialize(changes.select(*place).union(vacated).groupBy(*SERIES).agg(F.min("date").alias("date")))
-
-        current = replace_by_id(self.table.read().select(*_LAG_SOURCE), changes.drop("previous"))
-        rows = lookup(current, starts.withColumnRenamed("date", "since"), SERIES, "inner")
-        # Unlike each series' own start, the earliest of all can be pushed down to the scan.
-        _, later = split_at(rows.where("date >= since"), starts.agg(F.min("date")).first()[0])
-        lead_in = last_rows(history_for(starts, rows.where("date < since")), SERIES, ROW_ORDER, REACH)
-        needed = materialize(lead_in.unionByName(later))
+        replacing = changes.where("previous IS NOT NULL")
+        vacated = replacing.select("previous.*").select(*place)
+        starts = materialize(changes.select(*place).union(vacated).groupBy(*SERIES).agg(F.min("date").alias("since")))
+
+        staying = without_ids(self.table.read().select(*_LAG_SOURCE), replacing.select("id"))
+        needed = rows_since(staying.unionByName(changes.drop("previous")), starts)
         return self.table.correct(with_lag_features(needed).where("date >= since").drop("since"), tag=tag)
 
 

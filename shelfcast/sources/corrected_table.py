@@ -3,6 +3,10 @@
 Its original rows are written once, in buckets of ids, and never again. A second table has the newest correction of
 each id, in ranges of ids. So an upsert rewrites only earlier corrections, and of those only the ranges that it
 touches. Where the two tables are joined, the corrections are shuffled to the buckets and the originals stay put.
+
+Buckets cost a shuffle of all originals, which pays only if all of them are joined by id later. Otherwise they are
+written as they come, and a sieve picks out the few that a correction may concern. The first batch of such a table
+serves as its corrections as it is, and is sorted into ranges only together with the second.
 """
 
 import math
@@ -11,22 +15,25 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.sources.bucketed_table import BucketedTable, bucket_count
 from shelfcast.sources.commits import Commit, Storable, is_built_from, latest_commit, new_commit
+from shelfcast.sources.id_sieve import with_ids, without_ids
 from shelfcast.sources.location import Location
 from shelfcast.sources.ranged_table import RangedTable, ranges_of
 
 _ORIGINALS = BucketedTable("originals", ["id"])
 _CORRECTIONS = RangedTable("corrections", ["id"])
-_BATCH = "batch"
+_BATCH, _ONLY_BATCH = "batch", "is_only_batch"
 
 
 class CorrectedTable:
     """The table under ``root`` that stems from ``source``, such as a signature of an export's files."""
 
-    def __init__(self, root: Location, source: str | None = None):
-        self.root, self.source = root, source
+    def __init__(self, root: Location, source: str | None = None, bucketed: bool = True):
+        """``bucketed`` counts only when the table is started."""
+        self.root, self.source, self.bucketed = root, source, bucketed
 
     def is_started(self) -> bool:
         """Whether the originals are stored, and stem from this source."""
@@ -39,7 +46,10 @@ class CorrectedTable:
         # Consecutive ids fill one range per bucket, and as many ranges again are left for new ones.
         ranges = ranges_of("id", max(1, math.ceil(n_rows / n_buckets)), 2 * n_buckets)
         with new_commit(self.root, source=self.source) as commit:
-            _ORIGINALS.write(commit, originals, n_buckets)
+            if self.bucketed:
+                _ORIGINALS.write(commit, originals, n_buckets)
+            else:
+                _write_as_they_come(commit, originals)
             _CORRECTIONS.declare(commit, originals.schema, ranges)
             if beside:
                 beside.write(commit)
@@ -48,10 +58,18 @@ class CorrectedTable:
     def correcting(self, rows: DataFrame, **facts: Any) -> Iterator[Commit]:
         """``correct``, in a commit to which the block can add what has to be published together with it."""
         previous = latest_commit(self.root)
+        _CORRECTIONS.require_columns(previous, rows)
         with new_commit(self.root, source=self.source, **facts) as commit:
             commit.write_table(_BATCH, rows)
             commit.carry_over(previous, _ORIGINALS.name)
-            _CORRECTIONS.upsert(previous, commit, commit.read_table(_BATCH))
+            batch = commit.read_table(_BATCH)
+            if previous.manifest.get(_ONLY_BATCH):
+                _CORRECTIONS.upsert(previous, commit, _overlaid(previous.read_table(_BATCH), batch))
+            elif _is_bucketed(previous) or previous.has_table(_BATCH):
+                _CORRECTIONS.upsert(previous, commit, batch)
+            else:
+                commit.carry_over(previous, _CORRECTIONS.name)
+                commit.manifest[_ONLY_BATCH] = True
             yield commit
 
     def correct(self, rows: DataFrame, **facts: Any) -> DataFrame:
@@ -64,19 +82,51 @@ class CorrectedTable:
         return latest_commit(self.root).read_table(_BATCH)
 
     def both(self, near: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-        """The originals and their corrections: all, or only those in the ranges of the ids in ``near``."""
+        """The originals and their corrections: all, or at least those of the ids in ``near``."""
         commit = latest_commit(self.root)
-        return _ORIGINALS.read(commit), _CORRECTIONS.read(commit, near)
+        corrections = commit.read_table(_BATCH) if commit.manifest.get(_ONLY_BATCH) else _CORRECTIONS.read(commit, near)
+        return _read_originals(commit), corrections.select(*commit.schema(_CORRECTIONS.name).names)
 
     def read(self) -> DataFrame:
         """The current row of every id. Later writes don't change what the result returns."""
-        return _overlaid(*self.both())
+        commit, (originals, corrections) = latest_commit(self.root), self.both()
+        if _is_bucketed(commit):
+            return _overlaid(originals, corrections)
+        return without_ids(originals, _ids_in_range(commit, corrections)).unionByName(corrections)
 
     def find(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the ids in ``wanted``."""
+        commit, (originals, corrections) = latest_commit(self.root), self.both(near=wanted)
+        if not _is_bucketed(commit):
+            corrected = corrections.join(wanted.select("id"), "id", "left_semi")
+            return _overlaid(with_ids(originals, _ids_in_range(commit, wanted)), corrected)
         # With more partitions than there are buckets, it would be the originals that Spark shuffles.
-        ids = wanted.select("id").distinct().repartition(_ORIGINALS.n_buckets(latest_commit(self.root)), "id")
-        return _overlaid(*self.both(near=wanted)).join(ids, "id", "left_semi")
+        ids = wanted.select("id").distinct().repartition(_ORIGINALS.n_buckets(commit), "id")
+        return _overlaid(originals, corrections).join(ids, "id", "left_semi")
+
+
+def _is_bucketed(commit: Commit) -> bool:
+    return "id_range" not in commit.layout(_ORIGINALS.name)
+
+
+def _write_as_they_come(commit: Commit, originals: DataFrame) -> None:
+    name = _ORIGINALS.name
+    commit.write_table(name, originals)
+    id_range = list(commit.read_table(name).agg(F.min("id"), F.max("id")).first())
+    commit.describe(name, originals.schema, [{"path": f"{commit.folder.name}/{name}"}], id_range=id_range)
+
+
+def _read_originals(commit: Commit) -> DataFrame:
+    if _is_bucketed(commit):
+        return _ORIGINALS.read(commit)
+    (part,) = commit.manifest["parts"][_ORIGINALS.name]
+    return commit.root.spark.read.schema(commit.schema(_ORIGINALS.name)).parquet((commit.root / part["path"]).path)
+
+
+def _ids_in_range(commit: Commit, rows: DataFrame) -> DataFrame:
+    """The ids of ``rows`` that originals may have, in their type. Others would only fill the sieve."""
+    in_range = rows.where(F.col("id").between(*commit.layout(_ORIGINALS.name)["id_range"]))
+    return in_range.select(F.col("id").cast(commit.schema(_ORIGINALS.name)["id"].dataType))
 
 
 def _overlaid(originals: DataFrame, corrections: DataFrame) -> DataFrame:

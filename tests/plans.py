@@ -1,8 +1,11 @@
 """Looking at the plans that Spark has executed."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 WHOLE_PATHS = {"spark.sql.maxMetadataStringLength": "1000"}
@@ -43,3 +46,20 @@ def files_opened(scan: DataFrame) -> int:
     execution.toRdd().count()
     leaves = execution.executedPlan().collectLeaves()
     return sum(leaves.apply(number).metrics().apply("numFiles").value() for number in range(leaves.size()))
+
+
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that has, after the block, the number of rows that each of its stages has shuffled."""
+    context, tag, counts = spark.sparkContext._jsc.sc(), uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield counts
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).get().stageIds()}
+    known = (stage for stage in stages if tracker.getStageInfo(stage).isDefined())
+    counts += (context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+    assert any(counts), "no shuffle was recorded"
