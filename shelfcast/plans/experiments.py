@@ -161,7 +161,7 @@ def forecast_file_export(
 
 def _horizon_scores(files: dict[str, Location], data: Dataset, updates: DataFrame) -> DataFrame:
     spark = data.folder.spark
-    paths, submitted = literal_rows(spark, zip(files), f"{FILE} string"), materialize(read_logged_files(spark, files))
+    paths, submitted = literal_rows(spark, zip(files), f"{FILE} string"), read_logged_files(spark, files)
     return check_and_score(paths, submitted, data.table("submission_template"), latest_updates(updates))
 
 

@@ -91,10 +91,11 @@ class ForecastExport:
 def _in_file_order(forecasts: DataFrame, files: DataFrame, n_parts: int) -> DataFrame:
     """Each ``file`` with the two fields of its header and of its lines, as text."""
     rows = forecasts.select("submission_path", "id", nan_to_null("sales").alias("sales")).join(files, "submission_path")
-    data = rows.selectExpr("file", "true AS is_data", "id", "sales", "string(id) AS first", "string(sales) AS second")
-    headers = files.selectExpr("file", "false AS is_data", "'id' AS first", "'sales' AS second")
+    data = rows.selectExpr("file", "true AS is_data", "id", "sales")
+    headers = files.selectExpr("file", "false AS is_data")
     # The text settles the order of 0.0 and -0.0. The origin lets a long run of equal lines be cut between parts.
-    order = ["file", "is_data", "id", F.asc_nulls_last("sales"), "second"]
+    order = ["file", "is_data", "id", F.asc_nulls_last("sales"), F.expr("IF(sales = 0, string(sales), '')")]
     lines = data.unionByName(headers, allowMissingColumns=True).withColumn("origin", F.spark_partition_id())
     ranges = lines.repartitionByRange(n_parts, *order, "origin")
-    return ranges.sortWithinPartitions(*order).select("file", "first", "second")
+    texts = ("IF(is_data, string(id), 'id') AS first", "IF(is_data, string(sales), 'sales') AS second")
+    return ranges.sortWithinPartitions(*order).selectExpr("file", *texts)

@@ -57,7 +57,8 @@ def read_logged_files(spark: SparkSession, files: Mapping[str, Location]) -> Dat
     line = F.regexp_replace(without_carriage_return(F.col("value")), r'\A\x{FEFF}|"([^",]*)"', "$1").alias("line")
     lines = text_lines(places).select("_metadata.file_path", line).where(~F.col("line").isin("", HEADER))
     fields = F.split("line", ",", 2)
-    return lines.join(parts, "file_path").select(
+    # Spark takes the list of parts to be as large as their contents, and would shuffle every line to join it.
+    return lines.join(F.broadcast(parts), "file_path").select(
         "submission_path",
         parse_strictly(fields[0], "bigint").alias("id"),
         parse_strictly(F.get(fields, 1), "double").alias("sales"),

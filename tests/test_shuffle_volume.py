@@ -1,13 +1,17 @@
 """How many rows whole jobs shuffle when no table is small enough for Spark to broadcast it unasked."""
 
+import math
+
 import pytest
 
 from shelfcast.operators import lags
+from shelfcast.operators.submissions import check_and_score
 from shelfcast.plans import refresh, refresh_sql
 from shelfcast.sources import id_sieve
-from tests.comparison import assert_matches_sql
+from shelfcast.sources.logged_files import read_logged_files
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.plans import NO_BROADCAST, shuffled_rows
-from tests.tables import august, august_at, one_series, settings, write_tables
+from tests.tables import august, august_at, frame, one_series, settings, write_tables
 
 HISTORY = [row for store in range(1, 21) for row in one_series(map(float, range(300)), store, first_day=-299)]
 
@@ -38,3 +42,17 @@ def test_overfull_sieves_change_no_lag(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(lags, "_SERIES_CELLS", 1)
     rows = refresh.incremental_lag_refresh(spark, awkward_dir)
     assert_matches_sql(rows, refresh_sql.INCREMENTAL_LAG_REFRESH, awkward_dir)
+
+
+def test_the_lines_of_logged_files_are_shuffled_once_to_be_checked_and_scored(spark, folder):
+    lines = [f"{number},3" for number in range(500)]
+    flaws = {"short": [], "twice": ["0,3", "1,3"], "unknown": ["0,3", "-1,3"], "blank": ["0,"], "right": ["0,3"]}
+    files = {name: folder / f"{name}.csv" for name in flaws}
+    for name, first in flaws.items():
+        files[name].write_text("\n".join(["id,sales", *first, *lines[1:]]))
+    paths, actuals = frame(spark, "submission_path string", zip(files)), spark.range(9).selectExpr("id", "1D AS sales")
+    with shuffled_rows(spark) as counts:
+        judged = check_and_score(paths, read_logged_files(spark, files), spark.range(500), actuals).collect()
+    assert sum(counts) < 1.5 * len(files) * len(lines)
+    rejected = [(name, 499 + len(first), False, 0, None) for name, first in flaws.items() if name != "right"]
+    assert_same_rows(judged, [*rejected, ("right", 500, True, 9, math.log(2))])
