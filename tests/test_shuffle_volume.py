@@ -6,7 +6,7 @@ import pytest
 
 from shelfcast.operators import lags
 from shelfcast.operators.submissions import check_and_score
-from shelfcast.plans import refresh, refresh_sql
+from shelfcast.plans import forecast_jobs, forecast_jobs_sql, refresh, refresh_sql
 from shelfcast.sources import id_sieve
 from shelfcast.sources.logged_files import read_logged_files
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -56,3 +56,10 @@ def test_the_lines_of_logged_files_are_shuffled_once_to_be_checked_and_scored(sp
     assert sum(counts) < 1.5 * len(files) * len(lines)
     rejected = [(name, 499 + len(first), False, 0, None) for name, first in flaws.items() if name != "right"]
     assert_same_rows(judged, [*rejected, ("right", 500, True, 9, math.log(2))])
+
+
+def test_the_next_horizon_never_shuffles_the_history(spark, data_dir):
+    with shuffled_rows(spark) as counts:
+        rows = forecast_jobs.next_horizon_job(spark, data_dir)
+    assert max(counts) < len(HISTORY) / 4
+    assert_matches_sql(rows, forecast_jobs_sql.NEXT_HORIZON_JOB, data_dir)
