@@ -147,7 +147,7 @@ def refresh_saved_means(root: Location, export: DataFrame, updates: DataFrame, s
     The sums gain the new rows and lose the ones that these replace, which are found in a copy of the rows that is
     kept beside the model. Only the model's ranges for their stores and for the whole chain are rewritten.
     """
-    rows = CorrectedTable(root, source)
+    rows = CorrectedTable(root, source, bucketed=False)
     if not rows.is_started():
         model = MeanModel.load(root) if is_built_from(root, source) else MeanModel.fit(export)
         rows.start(as_unversioned(export), beside=model)

@@ -63,3 +63,10 @@ def test_the_next_horizon_never_shuffles_the_history(spark, data_dir):
         rows = forecast_jobs.next_horizon_job(spark, data_dir)
     assert max(counts) < len(HISTORY) / 4
     assert_matches_sql(rows, forecast_jobs_sql.NEXT_HORIZON_JOB, data_dir)
+
+
+def test_a_refresh_of_the_means_never_shuffles_the_history(spark, data_dir):
+    with shuffled_rows(spark) as counts:
+        rows = refresh.incremental_means_refresh(spark, data_dir)
+    assert max(counts) < len(HISTORY) / 4
+    assert_matches_sql(rows, refresh_sql.INCREMENTAL_MEANS_REFRESH, data_dir)
