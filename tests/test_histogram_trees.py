@@ -156,3 +156,13 @@ def test_a_large_history_is_forecast_from_stages_without_caching_its_rows(spark,
         rows = boosted.boosted_forecast_job(spark, data_dir, settings=staged).where("segment = 'valid'").collect()
     sales = {row[0]: row[4] for row in planted_history()}
     assert rmsle((row.forecast_sales, sales[row.id]) for row in rows if sales[row.id] is not None) < 0.5
+
+
+def test_families_of_a_large_history_need_no_job_per_level(spark, data_dir, as_if_large):
+    more_than_any_family = {histogram_trees.MLLIB_LIMIT_SETTING: "1000"}
+    job_per_level = mock.patch.object(histogram_trees._CachedBlocks, "total", side_effect=AssertionError)
+    with settings(spark, more_than_any_family), job_per_level:
+        rows = boosted.boosted_family_models(spark, data_dir, settings=SETTINGS).collect()
+    scopes = {row.family: row.model_scope for row in rows}
+    assert scopes == {"LARGE/1": "family", "large/1": "family", "SMALL": "shared"}
+    assert rmsle((row.forecast_sales, row.sales) for row in rows) < 0.4
