@@ -6,14 +6,15 @@ groups that the batch touches are then summed anew from the ledger, because subt
 leave its rounding error behind.
 """
 
+import math
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import lookup
 from shelfcast.operators.ordered import last_rows
 from shelfcast.operators.updates import UPDATE_VERSION
+from shelfcast.session import shuffle_partitions
 from shelfcast.sources.location import Location
 from shelfcast.sources.ranged_table import UpsertTable, ranges_of
 from shelfcast.sources.stored_table import StoredTable
@@ -23,6 +24,10 @@ GROUP = ("date", "family")
 
 _PERIODS = ranges_of("unix_date(date)", width=64, count=1024)
 
+# Touched groups are broadcast by a hash with this many values. A group that shares one is just summed again too.
+_GROUP_CELLS = 1 << 20
+ENTRIES_PER_TASK = 500_000
+
 
 class LatestReportsJob(BatchwiseJob):
     """Reads a stream of ``sales_updates``. A replayed batch repeats entries of the ledger, which count once."""
@@ -49,9 +54,15 @@ class LatestReportsJob(BatchwiseJob):
         visits = batch.select("id", "newest.*", F.explode("visited").alias("visit"))
         values = F.when(F.col("visit") == F.col("group"), F.col("values")).alias("values")
         entries = visits.select("id", *UPDATE_VERSION, "visit.*", values).withColumn("period", F.expr(_PERIODS))
-        added = self.ledger.add(entries.hint("rebalance", "period").sortWithinPartitions("period", "date"))
+        # The batch stays spread by id. Most of it is of one period, which Spark doesn't split again within a stream.
+        added = self.ledger.add(entries.sortWithinPartitions("period", "date"))
 
         periods, dates = added.agg(F.collect_set("period"), F.collect_set("date")).first()
         nearby = self.ledger.read().where(F.col("period").isin(periods) & F.col("date").isin(dates))
-        touched = lookup(nearby, added.select(*GROUP).distinct(), GROUP, "left_semi")
-        self.summary.upsert(self.summarise(last_rows(touched, [*GROUP, "id"], UPDATE_VERSION)), tag)
+        cell = F.pmod(F.xxhash64(*GROUP), F.lit(_GROUP_CELLS))
+        cells = F.broadcast(added.select(cell.alias("cell")).distinct())
+        touched = nearby.join(cells, cell == F.col("cell"), "left_semi")
+        # By id, because one group can be huge. A fixed count keeps Spark from merging partitions by compressed size.
+        n_tasks = max(shuffle_partitions(self.folder.spark), math.ceil(nearby.count() / ENTRIES_PER_TASK))
+        newest = last_rows(touched.repartition(n_tasks, "id"), ["id", *GROUP], UPDATE_VERSION)
+        self.summary.upsert(self.summarise(newest), tag)
