@@ -11,13 +11,14 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import functions as F
 
 from shelfcast.functions.draws import are_drawn, is_drawn
-from shelfcast.operators import histogram_trees
+from shelfcast.operators import histogram_trees, staged_boosting
 from shelfcast.operators.boosting import BoostedTrees, StagedSettings, TreeSettings
 from shelfcast.operators.staged_boosting import StagedFit
 from shelfcast.plans import boosted, selection
 from shelfcast.sources.location import Location
 from tests.brute_force import boosted_outputs, rmsle
 from tests.comparison import assert_same_rows
+from tests.plans import shuffled_rows
 from tests.tables import frame, settings
 from tests.test_boosted import SETTINGS, planted_history, write_inputs
 
@@ -166,3 +167,27 @@ def test_families_of_a_large_history_need_no_job_per_level(spark, data_dir, as_i
     scopes = {row.family: row.model_scope for row in rows}
     assert scopes == {"LARGE/1": "family", "large/1": "family", "SMALL": "shared"}
     assert rmsle((row.forecast_sales, row.sales) for row in rows) < 0.4
+
+
+def test_large_stages_shuffle_no_rows_and_bin_them_once(spark, folder, as_if_large):
+    many = spark.range(40_000).selectExpr("id", "id % 7 AS a", "id % 11 AS b", "id / 9 AS c", "id % 7 / 2 AS label")
+    fit = StagedFit(folder, TreeSettings(trees=2, max_depth=1, max_bins=16), features=COLUMNS)
+    binning = mock.patch.object(histogram_trees, "_find_borders", wraps=histogram_trees._find_borders)
+    with in_several_tasks(), binning as find_borders, shuffled_rows(spark) as shuffled:
+        fit.start(many)
+        assert fit.advance(trees_per_stage=1)
+    assert max(shuffled) < 12_000 and find_borders.call_count == 1
+
+
+def test_a_large_stage_that_fails_keeps_those_before_it_and_leaves_nothing_cached(spark, rows, folder, as_if_large):
+    chosen, cached = TreeSettings(trees=3, learning_rate=0.5, max_depth=3, max_bins=32), spark.sparkContext._jsc
+    whole, stopped = (StagedFit(folder / name, chosen, features=COLUMNS) for name in ("whole", "stopped"))
+    whole.start(rows)
+    stopped.start(rows)
+    before = set(cached.getPersistentRDDs())
+    failing = mock.Mock(wraps=staged_boosting.save_as_mllib, side_effect=[mock.DEFAULT, InterruptedError])
+    with mock.patch.object(staged_boosting, "save_as_mllib", failing), pytest.raises(InterruptedError):
+        stopped.advance(trees_per_stage=1)
+    assert stopped.trees().model.getNumTrees == 1 and set(cached.getPersistentRDDs()) <= before
+    assert stopped.advance(trees_per_stage=1) and whole.advance()
+    assert stopped.trees().leaves == whole.trees().leaves
