@@ -191,3 +191,16 @@ def test_a_large_stage_that_fails_keeps_those_before_it_and_leaves_nothing_cache
     assert stopped.trees().model.getNumTrees == 1 and set(cached.getPersistentRDDs()) <= before
     assert stopped.advance(trees_per_stage=1) and whole.advance()
     assert stopped.trees().leaves == whole.trees().leaves
+
+
+def test_odd_features_reach_the_tasks_as_one_column_and_split_as_in_mllib(spark):
+    odd = [None, math.nan, -math.inf, -1e300, -2.5, 0.0, 4.0, 1e300, math.inf]
+    labelled = [(n, odd[n % 9], n % 2, None, float(n % 9) ** 2) for n in range(90)]
+    table = frame(spark, "id bigint, a double, b int, c double, label double", labelled)
+    chosen, kind = TreeSettings(1, max_depth=4, row_sample=1.0, feature_sample=1.0), type(table)
+    expected = BoostedTrees.fit(table, chosen, COLUMNS)
+    sending = mock.patch.object(kind, "mapInArrow", autospec=True, side_effect=kind.mapInArrow)
+    with settings(spark, ALL_ARE_LARGE), sending as sent:
+        grown = BoostedTrees.fit(table, chosen, COLUMNS)
+    assert_same_rows(predictions(grown, table), predictions(expected, table))
+    assert sent.call_args.args[0].columns == ["key", "residual", "features"]
