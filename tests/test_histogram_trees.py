@@ -1,6 +1,7 @@
 """Trees that are grown from histograms: equal to MLlib's where nothing is drawn, and alike on any partitioning."""
 
 import math
+import pickle
 import random
 from dataclasses import replace
 from unittest import mock
@@ -204,3 +205,13 @@ def test_odd_features_reach_the_tasks_as_one_column_and_split_as_in_mllib(spark)
         grown = BoostedTrees.fit(table, chosen, COLUMNS)
     assert_same_rows(predictions(grown, table), predictions(expected, table))
     assert sent.call_args.args[0].columns == ["key", "residual", "features"]
+
+
+@pytest.mark.parametrize("bin_type", [np.uint8, np.uint16])
+def test_cached_blocks_are_compressed_and_come_back_unchanged(bin_type):
+    keys = np.arange(10_000)
+    bins = np.array([keys // 400, keys % 400 // 2] * 12).astype(bin_type)
+    block = histogram_trees._Block(bins, keys, keys / 7, keys % 5 > 0)
+    cached = pickle.dumps(block)
+    assert len(cached) < 20 * len(keys)
+    assert all(map(np.array_equal, pickle.loads(cached), block)) and pickle.loads(cached).bins.dtype == bin_type
