@@ -17,6 +17,7 @@ from shelfcast.operators.boosting import BoostedTrees, StagedSettings, TreeSetti
 from shelfcast.operators.staged_boosting import StagedFit
 from shelfcast.plans import boosted, selection
 from shelfcast.sources.location import Location
+from shelfcast.sources.tree_files import Node
 from tests.brute_force import boosted_outputs, rmsle
 from tests.comparison import assert_same_rows
 from tests.plans import shuffled_rows
@@ -215,3 +216,20 @@ def test_cached_blocks_are_compressed_and_come_back_unchanged(bin_type):
     cached = pickle.dumps(block)
     assert len(cached) < 20 * len(keys)
     assert all(map(np.array_equal, pickle.loads(cached), block)) and pickle.loads(cached).bins.dtype == bin_type
+
+
+@pytest.mark.parametrize(("n_splits", "bytes_per_row"), [(0, 1), (9, 1), (127, 1), (128, 8)])
+def test_rows_end_in_the_leaves_of_a_plain_walk(n_splits, bytes_per_row):
+    rng, tree = random.Random(n_splits), [Node()]
+    for _ in range(n_splits):
+        split = rng.choice([node for node in tree if node.is_leaf])
+        split.left, split.feature, split.last_left_bin = len(tree), rng.randrange(20), rng.randrange(255)
+        tree += [Node(split.depth + 1), Node(split.depth + 1)]
+
+    def walk(row: np.ndarray, at: int = 0) -> int:
+        node = tree[at]
+        return at if node.is_leaf else walk(row, node.left if row[node.feature] <= node.last_left_bin else node.right)
+
+    bins = np.random.default_rng(1).integers(0, 256, (20, 2000), np.uint8)
+    leaves = histogram_trees._leaves_of(tree, bins)
+    assert leaves.tolist() == [walk(row) for row in bins.T] and leaves.itemsize == bytes_per_row
