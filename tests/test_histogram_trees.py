@@ -16,6 +16,7 @@ from shelfcast.operators import histogram_trees, staged_boosting
 from shelfcast.operators.boosting import BoostedTrees, StagedSettings, TreeSettings
 from shelfcast.operators.staged_boosting import StagedFit
 from shelfcast.plans import boosted, selection
+from shelfcast.plans.training_data import TrainingData
 from shelfcast.sources.location import Location
 from shelfcast.sources.tree_files import Node
 from tests.brute_force import boosted_outputs, rmsle
@@ -233,3 +234,12 @@ def test_rows_end_in_the_leaves_of_a_plain_walk(n_splits, bytes_per_row):
     bins = np.random.default_rng(1).integers(0, 256, (20, 2000), np.uint8)
     leaves = histogram_trees._leaves_of(tree, bins)
     assert leaves.tolist() == [walk(row) for row in bins.T] and leaves.itemsize == bytes_per_row
+
+
+def test_the_tasks_of_a_fit_get_even_shares_of_the_stored_rows(spark, folder):
+    one_file = spark.range(2_000_000, numPartitions=1).selectExpr("xxhash64(id) AS a", "xxhash64(id, 1) AS b")
+    with mock.patch.object(TrainingData, "fitted_rows", return_value=one_file):
+        stored = TrainingData(None, folder, "even", None).stored_rows
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8m"}):
+        shares = [n_rows for _, n_rows in stored.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 2_000_000 and max(shares) < 800_000
