@@ -3,6 +3,7 @@
 import math
 import pickle
 import random
+import threading
 from dataclasses import replace
 from unittest import mock
 
@@ -243,3 +244,14 @@ def test_the_tasks_of_a_fit_get_even_shares_of_the_stored_rows(spark, folder):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "8m"}):
         shares = [n_rows for _, n_rows in stored.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(shares) == 2_000_000 and max(shares) < 800_000
+
+
+def test_the_holdout_is_encoded_while_the_trees_are_fitted(spark, data_dir):
+    both = threading.Barrier(2, timeout=20)
+
+    def meet(*_) -> None:
+        both.wait()
+        raise InterruptedError
+
+    with mock.patch.multiple(TrainingData, forecaster=meet, encoder=mock.Mock(encode=meet)):
+        pytest.raises(InterruptedError, boosted.boosted_recursive_error_by_day, spark, data_dir)
