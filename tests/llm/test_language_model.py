@@ -29,7 +29,7 @@ from shelfcast.llm.context_mixing import (
 from shelfcast.llm.language_model import MixingModel, score_documents
 from shelfcast.llm.queries import language_model_scores
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import documents, odd_documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, odd_documents, prose
 from tests.llm.plain import lower_words
 
 TRAINING = [prose(seed, 400) for seed in range(40)]
@@ -147,6 +147,28 @@ def test_grams_start_afresh_in_each_text():
     assert [int(gram).to_bytes(6) for gram in grams_of(" A\t\n", "", "b")][:6] == expected
 
 
+def test_the_grams_of_short_and_odd_texts_equal_a_plain_version():
+    texts = [*(text or "" for text in ODD_TEXTS), "a", "", "", "Bc", "d e", "\x00", "fghi", "J"]
+    streams = [b"\n" * 5 + b" ".join([*text.encode().lower().split(), b"\n"]) for text in texts]
+    expected = [int.from_bytes(stream[start : start + 6]) for stream in streams for start in range(len(stream) - 5)]
+    assert grams_of(*texts).tolist() == expected
+
+
+def test_scoring_reads_a_text_for_its_grams_its_words_and_its_score_and_no_more(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def watch(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rows = documents(spark, list(enumerate(TRAINING))).select("doc_id", "text")
+    scores = score_documents(rows.mapInArrow(watch, rows.schema), F.col("doc_id") % 7 == 2).collect()
+    assert len(scores) == len(TRAINING)
+    # One more pass counts the training rows.
+    assert reads.value == 4 * len(TRAINING)
+
+
 def test_a_word_is_recalled_from_further_back_than_five_bytes(spark):
     # Each word closes one text, so that the end costs the same after both.
     fitted = MixingModel.fit(documents(spark, [(1, "anationala " * 50), (2, "bnationalb " * 50)]))
